@@ -1,12 +1,19 @@
 """Each query's meaning in plain DuckDB SQL, written for clarity and not for scale.
 
-The files lie in the `sql` folder of the query's package. The tests hold the Spark jobs to them.
+The files lie in the `sql` folder of the query's package, and the tests hold the Spark jobs to them.
+`{{name}}` stands for the text of another file. Files whose name starts with `_` are only such parts.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 
 def plain_sql_by_query() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+    def expand(name: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda part: expand(part[1]), texts[name])
+
+    return {name: expand(name) for name in sorted(texts) if not name.startswith("_")}
