@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from math import log
 
 import numpy as np
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,14 +84,20 @@ class Scorecard:
 
         Rows with the same levels are merged into one weighted row first, so the fit repeats no work.
         """
-        patterns = materialize(rows.groupBy(*(trait.name for trait in traits), label).count(), "patterns")
-        outcome = Trait(label, {"false": f"NOT {label}"})
-        patterns = patterns.withColumn(label, F.col(label).cast("int"))
-        *counts, (negatives, positives) = level_counts(patterns, [*traits, outcome], "count")
-        if negatives and positives:
-            base, weights = _fit_logistic(patterns, traits, label, penalty * (1 / negatives + 1 / positives))
-        else:
-            base, weights = log((positives + 1) / (negatives + 1)), [np.zeros(len(count)) for count in counts]
+        patterns = rows.groupBy(*(trait.name for trait in traits)).agg(
+            F.count("*").alias("examples"), F.count_if(label).alias("positives")
+        )
+        patterns = materialize(patterns, "patterns")
+        counts = level_counts(patterns, traits, "examples")
+        positives = patterns.agg(F.sum("positives")).first()[0] or 0
+        negatives = counts[0].sum() - positives
+        # A level that all rows or none have can't be told from the base, and would make the fit singular.
+        varying = np.flatnonzero(np.concatenate([(count > 0) & (count < count.sum()) for count in counts]))
+        base, weights = log((positives + 1) / (negatives + 1)), np.zeros(sum(map(len, counts)))
+        if positives and negatives and len(varying):
+            regularization = penalty * (1 / negatives + 1 / positives)
+            base, weights[varying] = _fit_logistic(patterns, traits, varying.tolist(), regularization)
+        weights = np.split(weights, np.cumsum([len(count) for count in counts])[:-1])
 
         points = {}
         for trait, weight, count in zip(traits, weights, counts):
@@ -130,24 +137,29 @@ class Scorecard:
 
 
 def _fit_logistic(
-    patterns: DataFrame, traits: Sequence[Trait], label: str, regularization: float
-) -> tuple[float, list[np.ndarray]]:
-    """The intercept and each trait's weights. Reweighted least squares needs only a handful of passes."""
-    sizes = [len(trait.levels) for trait in traits]
+    patterns: DataFrame, traits: Sequence[Trait], levels: list[int], regularization: float
+) -> tuple[float, np.ndarray]:
+    """The intercept and the weights of `levels`, which are counted through all traits.
+
+    Reweighted least squares needs only a handful of passes over the patterns.
+    """
     names, vectors = [trait.name for trait in traits], [f"{trait.name}_vector" for trait in traits]
-    # Declaring the levels gives unseen ones a weight too, and spares the encoder a pass to find them.
     declared = [
-        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in zip(names, sizes)
+        F.col(trait.name).alias(trait.name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(trait.levels)}})
+        for trait in traits
     ]
-    patterns = patterns.select(*declared, label, "count")
-    encoded = OneHotEncoder(inputCols=names, outputCols=vectors, dropLast=False).fit(patterns).transform(patterns)
-    examples = VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
-    examples = examples.select("features", label, "count").persist()
+    patterns = patterns.select(*declared, "examples", F.expr("positives / examples AS label"))
+    encoding = Pipeline(
+        stages=[
+            OneHotEncoder(inputCols=names, outputCols=vectors, dropLast=False),
+            VectorAssembler(inputCols=vectors, outputCol="levels"),
+            VectorSlicer(inputCol="levels", outputCol="features", indices=levels),
+        ]
+    )
+    encoded = encoding.fit(patterns).transform(patterns).select("features", "label", "examples").persist()
     try:
-        model = GeneralizedLinearRegression(
-            family="binomial", labelCol=label, weightCol="count", regParam=regularization, tol=1e-3
-        ).fit(examples)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=regularization, tol=1e-3)
+        model = regression.fit(encoded)
     finally:
-        examples.unpersist()
-    return model.intercept, np.split(model.coefficients.toArray(), np.cumsum(sizes)[:-1])
+        encoded.unpersist()
+    return model.intercept, model.coefficients.toArray()

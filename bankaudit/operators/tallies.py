@@ -160,7 +160,7 @@ def tallies_for(tables: Tables, checks: Sequence[Check]) -> list[Tally]:
 
 def total_violations(parts: Sequence[DataFrame]) -> dict[int, int]:
     """Sum the results of `Tally.violations` to one number per check. Checks without any are left out."""
-    return dict(union_all(parts).groupBy("check_order").agg(F.sum("violations")).collect())
+    return dict(union_all(parts).groupBy("check_order").agg(F.sum("violations")).collect()) if parts else {}
 
 
 def count_violations(tables: Tables, checks: Sequence[Check]) -> list[int]:

@@ -10,8 +10,8 @@ from random import Random
 from bankaudit.schema import DATE, DEVICE, DEVICE_CHANGE, ID, MONEY, PAYMENT, SCORE, TABLES_BY_NAME, TIME
 
 SIZES = {
-    "bank_customer": 24,
-    "bank_account": 40,
+    "bank_customer": 60,
+    "bank_account": 80,
     "bank_card": 20,
     "merchant": 40,
     "device": 200,
@@ -73,7 +73,8 @@ def _value(random, table, field, key):
 
     model = {"payment_intake": PAYMENT, DEVICE_CHANGE.name: DEVICE}.get(table.name, table)
     if allowed := model.field(field.name).allowed:
-        value = random.choice(allowed)
+        # One strong log exempts a whole day, so they must be rare for any limit to be breached.
+        value = random.choice(allowed + ("Password",) * 6 if field.name == "auth_type" else allowed)
         return value if random.random() < 0.9 else random.choice([value.upper(), f" {value} ", f"{value}\t", "Lost", ""])
     usual = {"amount": random.choice(AMOUNTS), "transaction_date": f"{_instant(random):%Y-%m-%d %H:%M:%S}"}
     if random.random() < 0.8 and field.name not in ("category", "alert_type"):

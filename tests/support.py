@@ -39,7 +39,7 @@ def row(key, **values):
 
 
 def record(table, key, values):
-    plain = {table.arrival: NOON, "is_delete": False} | (_PLAIN_MESSAGE if table is PAYMENT_INTAKE else {})
+    plain = {table.arrival: NOON, "is_delete": False, "changed_at": NOON} | (_PLAIN_MESSAGE if table is PAYMENT_INTAKE else {})
     for field in table.fields:
         if field.required:
             usual = field.allowed[0] if field.allowed else _PLAIN_VALUES[field.data_type]

@@ -3,7 +3,7 @@
 import pytest
 
 from bankaudit.cli import named_queries
-from tests.support import PLAIN_SQL, assert_matches_sql
+from tests.support import PLAIN_SQL, assert_matches_sql, duck
 
 QUERIES = named_queries()
 ON_BANK_TABLES = [name for name in PLAIN_SQL if name != "duplicate_composite_keys"]
@@ -22,3 +22,7 @@ def test_on_awkward_rows_spread_over_many_partitions(spark, spread_out, awkward_
 @pytest.mark.parametrize("name", ON_BANK_TABLES)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+
+
+def test_the_awkward_rows_give_every_query_something_to_find(awkward_dir):
+    assert [name for name in ON_BANK_TABLES if not duck(awkward_dir, PLAIN_SQL[name])] == []
