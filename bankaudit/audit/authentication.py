@@ -116,8 +116,8 @@ def _unreturned_claims(side: str, claimants: DataFrame, others: DataFrame) -> Da
 
 def _payment_moments(tables: Tables, *columns: str, where: str = "true") -> DataFrame:
     dated = tables[PAYMENT.name].where(where).where("transaction_date IS NOT NULL")
-    moments = with_owner(dated, tables).select("transaction_id", "customer_id", F.col("transaction_date").alias(AT), *columns)
-    return moments.distinct()
+    moments = with_owner(dated, tables).withColumnRenamed("transaction_date", AT)
+    return moments.select("transaction_id", "customer_id", AT, *columns).distinct()
 
 
 def _attempts(tables: Tables, *columns: str, where: str) -> DataFrame:

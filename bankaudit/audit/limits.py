@@ -8,12 +8,20 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.audit.facts import SPENDING, by_customer, strong_logs, with_customer, with_owner, with_spending, with_strong
+from bankaudit.audit.facts import (
+    SPENDING,
+    by_customer,
+    strong_logs,
+    with_customer,
+    with_owner,
+    with_spending,
+    with_strong,
+)
 from bankaudit.audit.rules import recent_spending
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
 from bankaudit.functions.times import HOUR, MICROSECOND, day_of, interval
-from bankaudit.operators.frames import once, union_all
+from bankaudit.operators.frames import once, summary_rows, union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.ordered import AT, measure_at
 from bankaudit.operators.sessions import sessions
@@ -76,9 +84,10 @@ def rolling_breaches(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> Da
         (sign * F.col("strong").cast("int")).alias("strong_payments"),
     )
     weak = payments.where("NOT strong").select("transaction_id", "customer_id", AT)
-    spans = measure_at(weak, movements, "customer_id", {"payments": F.sum, "total_amount": F.sum, "strong_payments": F.sum})
+    measures = dict.fromkeys(["payments", "total_amount", "strong_payments"], F.sum)
     return (
-        spans.withColumn("any_strong", F.col("strong_payments") > 0)
+        measure_at(weak, movements, "customer_id", measures)
+        .withColumn("any_strong", F.col("strong_payments") > 0)
         .where(policy.is_breach())
         .select(
             "transaction_id",
@@ -140,7 +149,8 @@ def split_payment_bursts(
 ) -> DataFrame:
     """Runs of two or more weak payments, each within `margin` below the high-value limit and `gap` of the last."""
     just_under = F.col("amount").between(policy.high_value_limit - margin, policy.high_value_limit)
-    weak = join_parent(_dated_payments(tables).where(just_under), strong_logs(tables, policy), "auth_log_id", "left_anti")
+    candidates = _dated_payments(tables).where(just_under)
+    weak = join_parent(candidates, strong_logs(tables, policy), "auth_log_id", "left_anti")
     payments = with_owner(weak, tables).select(
         "customer_id",
         "transaction_date",
@@ -168,12 +178,12 @@ def _payments_by_day(tables: Tables, *columns: str) -> DataFrame:
 
 def _findings_per_limit(rule: str, candidates: DataFrame, amount: str, limits: Sequence[int]) -> DataFrame:
     outcomes = [
-        F.struct(
-            F.lit(limit).cast(MONEY).alias("limit_amount"),
-            F.count_if(F.col(amount) > limit).alias("findings"),
-            money_total(F.when(F.col(amount) > limit, F.col(amount))).alias("flagged_amount"),
-        )
+        {
+            "rule_name": f"'{rule}'",
+            "limit_amount": f"CAST({limit} AS {MONEY.simpleString()})",
+            "findings": f"count_if({amount} > {limit})",
+            "flagged_amount": f"coalesce(sum({amount}) FILTER (WHERE {amount} > {limit}), 0)",
+        }
         for limit in limits
     ]
-    swept = candidates.agg(F.array(*outcomes).alias("outcomes"))
-    return swept.select(F.lit(rule).alias("rule_name"), F.inline("outcomes"))
+    return summary_rows(candidates, outcomes).withColumn("flagged_amount", F.col("flagged_amount").cast(MONEY_TOTAL))

@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--parquet", metavar="FOLDER", help="read <table>.parquet")
         source.add_argument("--csv", metavar="FOLDER", help="read <table>.csv")
         source.add_argument("--store", metavar="FOLDER", help="read a store")
-        source.add_argument("--jdbc", metavar="URL", help=f"read a database, as {' and '.join(CREDENTIAL_VARIABLES.values())}")
+        source.add_argument("--jdbc", metavar="URL", help="read a database as $BANKAUDIT_DB_USER")
         if each is daily:
             source.add_argument("--batches", type=int, help="invent this many batches")
         each.add_argument("--camel-case", action="store_true", help="the database has names like BankAccount.AccountID")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from bankaudit.concurrency import run_for_each, run_together
 from bankaudit.functions.enums import refusal
 from bankaudit.functions.parsing import is_unreadable
-from bankaudit.loading.payloads import field_value, unpack
+from bankaudit.loading.payloads import ITEMS, field_value, unpack
 from bankaudit.operators.frames import highest, union_all
 from bankaudit.operators.ordered import with_offsets
-from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, ID, ONBOARDING_RECORD, TEXT, Table, Tables
+from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, ID, ONBOARDING_RECORD, TEXT, Table, Tables, struct_of
 from bankaudit.sources.commits import AppendTable
-from bankaudit.sources.scratch import materialize
 
 PARENTS = {CUSTOMER: None, ACCOUNT: CUSTOMER, CARD: ACCOUNT, DEVICE: CUSTOMER}
 
@@ -21,8 +20,8 @@ PARENTS = {CUSTOMER: None, ACCOUNT: CUSTOMER, CARD: ACCOUNT, DEVICE: CUSTOMER}
 class CustomerOnboarding:
     """Stored copies of the four tables, whose new rows name the record and item they came from.
 
-    A load first admits its records in one write, each with the first id of its block in every table.
-    The four appends follow from that write alone, so a restart finishes them with the same ids.
+    A load first stores its judged records, then a block of ids for each, and only then the rows. Every write
+    follows from the ones before it, so a restart finishes a load with the same ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,8 +30,9 @@ class CustomerOnboarding:
             table: AppendTable(spark, f"{folder}/{table.name}", table.schema(record_id=ID, item_path=TEXT))
             for table in PARENTS
         }
-        first_ids = {table.key: ID for table in PARENTS}
-        self._admitted = AppendTable(spark, f"{folder}/admitted", ONBOARDING_RECORD.schema(**first_ids))
+        items, first_ids = {table.name: ITEMS for table in PARENTS}, {table.key: ID for table in PARENTS}
+        self._judged = AppendTable(spark, f"{folder}/judged", ONBOARDING_RECORD.schema(reason=TEXT, **items))
+        self._id_blocks = AppendTable(spark, f"{folder}/id_blocks", struct_of(record_id=ID, **first_ids))
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", ONBOARDING_RECORD.schema(reason=TEXT))
 
     def start_from(self, tables: Tables) -> None:
@@ -45,23 +45,16 @@ class CustomerOnboarding:
         run_for_each(self._spark, copy, PARENTS)
 
     def load(self, records: DataFrame) -> None:
-        """Accept or reject each customer record whole. Records that were loaded before are skipped."""
-        earlier_loads = self._admitted.commits()
+        """Accept or reject each customer record whole. Records that were judged before are skipped."""
+        earlier_loads = self._judged.commits()
         if earlier_loads:
-            self._append_rows(earlier_loads[-1])
+            self._finish(earlier_loads[-1])
 
-        customers = records.where("record_type = 'customer'").distinct()
-        unseen = customers.join(self._admitted.read().select("record_id"), "record_id", "left_anti")
-        sizes = [F.size(table.name).alias(f"{table.name}_rows") for table in PARENTS]
-        judged = materialize(unpack(unseen).select(*records.columns, *sizes, _rejection().alias("reason")), "records")
-
-        load_number = max(earlier_loads, default=0) + 1
-        run_together(
-            self._spark,
-            lambda: self._admit(judged.where("reason IS NULL"), load_number),
-            lambda: self._quarantine.append_missing(judged.where("reason IS NOT NULL"), "record_id"),
-        )
-        self._append_rows(load_number)
+        number = max(earlier_loads, default=0) + 1
+        unseen = records.where("record_type = 'customer'").join(self._judged.read(), "record_id", "left_anti")
+        judged = unpack(unseen.distinct()).withColumn("reason", _rejection())
+        self._judged.append(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), number)
+        self._finish(number)
 
     def tables(self) -> dict[str, DataFrame]:
         return {table.name: stored.read().select(*table.columns) for table, stored in self._tables.items()}
@@ -87,16 +80,24 @@ class CustomerOnboarding:
 
         return union_all(map(of_table, PARENTS))
 
-    def _admit(self, accepted: DataFrame, load_number: int) -> None:
-        blocks = with_offsets(accepted, ["record_id"], {table.key: F.col(f"{table.name}_rows") for table in PARENTS})
-        first_ids = {
-            table.key: highest(stored.read(), table.key) + 1 + F.col(table.key) for table, stored in self._tables.items()
-        }
-        self._admitted.append(blocks.withColumns(first_ids), load_number)
+    def _finish(self, number: int) -> None:
+        """Make those writes of a load that are still missing."""
+        judged = self._judged.read_commits([number])
+        accepted = judged.where("reason IS NULL")
+        blocks, _ = run_together(
+            self._spark,
+            lambda: self._id_blocks.append(self._reserve_ids(accepted), number),
+            lambda: self._quarantine.append(judged.where("reason IS NOT NULL"), number),
+        )
+        numbered = accepted.join(blocks, "record_id")
+        run_for_each(self._spark, lambda table: self._tables[table].append(_rows(numbered, table), number), PARENTS)
 
-    def _append_rows(self, load_number: int) -> None:
-        admitted = unpack(self._admitted.read_commits([load_number]))
-        run_for_each(self._spark, lambda table: self._tables[table].append(_rows(admitted, table), load_number), PARENTS)
+    def _reserve_ids(self, accepted: DataFrame) -> DataFrame:
+        """Each record's first id in each table. Blocks follow the stored ids without gaps, in record order."""
+        paths = accepted.selectExpr("record_id", *(f"{table.name}.item_path AS {table.name}" for table in PARENTS))
+        offsets = with_offsets(paths, ["record_id"], {table.key: F.size(table.name) for table in PARENTS})
+        in_use = {table.key: highest(stored.read(), table.key) for table, stored in self._tables.items()}
+        return offsets.withColumns({key: last_id + 1 + F.col(key) for key, last_id in in_use.items()})
 
 
 def _rejection() -> Column:
@@ -118,14 +119,14 @@ def _first_fault(table: Table) -> Column:
     return F.get(F.array_compact(F.transform(table.name, fault)), 0)
 
 
-def _rows(admitted: DataFrame, table: Table) -> DataFrame:
+def _rows(numbered: DataFrame, table: Table) -> DataFrame:
     values = {field.name: field_value(F.col("item.fields"), field) for field in table.fields if field.data_type != ID}
     values[table.key] = F.col(table.key) + F.col("position")
     if parent := PARENTS[table]:
         values[parent.key] = F.col(parent.key) + F.col("item.parent")
     else:
         values["address"] = F.replace(values["address"], F.lit("\n"), F.lit(", "))
-    return admitted.select("*", F.posexplode(table.name).alias("position", "item")).select(
+    return numbered.select("*", F.posexplode(table.name).alias("position", "item")).select(
         *(value.alias(name) for name, value in values.items()),
         F.col(ONBOARDING_RECORD.arrival).alias(table.arrival),
         "record_id",

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, MapType
 
 from bankaudit.functions.parsing import read_as
-from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, MERCHANT, MONEY, Field
+from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, MERCHANT, MONEY, TEXT, Field, struct_of
+
+ITEMS = ArrayType(struct_of(item_path=TEXT, parent=IntegerType(), fields=MapType(TEXT, TEXT)))
 
 
 def unpack(records: DataFrame) -> DataFrame:
     """Add `readable`, the top-level `fields`, and the items for the customer, account, card and device tables.
 
     A payload is readable if it is one JSON object whose lists are omitted, null or hold only objects.
-    Items are arrays named after their table. Each has an `item_path` of 1-based list positions, the
+    A table's `ITEMS` are named after it. Each has an `item_path` of 1-based list positions, the
     `parent`'s index among the items of its table, and its `fields` as a map of text.
     """
     # Spark stops parsing after the first value. Inside a list, anything that trails it is an error.
@@ -35,7 +38,7 @@ def unpack(records: DataFrame) -> DataFrame:
         .selectExpr(
             *records.columns,
             f"coalesce({readable}, false) AS readable",
-            "cast(document AS map<string, string>) AS fields",
+            f"{_scalars('document')} AS fields",
             f"array({_item('document', '0')}) AS {CUSTOMER.name}",
             f"transform(accounts, (account, i) -> {_item('account', '0', 'i + 1')}) AS {ACCOUNT.name}",
             f"flatten(transform(accounts, (account, i) -> {cards})) AS {CARD.name}",
@@ -89,6 +92,11 @@ def _is_object_list(variant: str) -> str:
     return f"({variant} IS NULL OR is_variant_null({variant}) OR {only_objects})"
 
 
+def _scalars(fields: str) -> str:
+    without_lists = f"map_filter({fields}, (name, value) -> name NOT IN ('accounts', 'cards', 'devices'))"
+    return f"cast({without_lists} AS map<string, string>)"
+
+
 def _item(fields: str, parent: str, *positions: str) -> str:
     path = ", ".join(["'.'", *positions])
-    return f"struct(concat_ws({path}) AS item_path, {parent} AS parent, cast({fields} AS map<string, string>) AS fields)"
+    return f"struct(concat_ws({path}) AS item_path, {parent} AS parent, {_scalars(fields)} AS fields)"

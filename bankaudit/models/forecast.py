@@ -22,7 +22,8 @@ def volume_forecast(spark: SparkSession, tables: Tables, start: datetime, end: d
     The expectation is the volume of the week before `start`, shared out by weekday, hour of day and type in
     the proportions of the whole history. Pooling so keeps the estimates steady for rare types and quiet hours.
     """
-    payments = once(tables, PAYMENT, "transaction_type", "transaction_date").where(F.col("transaction_type").isin(TYPES))
+    payments = once(tables, PAYMENT, "transaction_type", "transaction_date")
+    payments = payments.where(F.col("transaction_type").isin(TYPES))
     hourly = payments.groupBy("transaction_type", floor_time("transaction_date", HOUR).alias("payment_hour"))
     hourly = materialize(hourly.agg(F.count("*").alias("payments")), "hourly-payments")
 

@@ -15,7 +15,7 @@ from bankaudit.functions.times import moment
 from bankaudit.models.scorecard import Scorecard, level_counts, per_level
 from bankaudit.models.traits import ALERT_TRAITS, PAYMENT_TRAITS, alert_traits, payment_traits
 from bankaudit.operators.joins import flag_member
-from bankaudit.operators.ordered import with_offsets
+from bankaudit.operators.ordered import is_among_highest
 from bankaudit.schema import Tables
 from bankaudit.sources.parquet import save, table_path
 
@@ -64,16 +64,18 @@ def anomaly_scores(tables: Tables, flag_one_in: int = 100) -> DataFrame:
     payments = payment_traits(tables)
     counts = level_counts(payments, PAYMENT_TRAITS)
     total = int(counts[0].sum())
-    score = " + ".join(per_level(trait.name, np.log((total + 1) / (count + 1))) for trait, count in zip(PAYMENT_TRAITS, counts))
-    scored = payments.selectExpr("transaction_id", f"-({score}) AS usualness")
-    return with_offsets(scored, ["usualness", "transaction_id"], {"position": F.lit(1)}).selectExpr(
-        "transaction_id", "-usualness AS anomaly_score", f"position < {ceil(total / flag_one_in)} AS is_flagged"
-    )
+    surprises = [
+        per_level(trait.name, np.log((total + 1) / (count + 1))) for trait, count in zip(PAYMENT_TRAITS, counts)
+    ]
+    scored = payments.selectExpr("transaction_id", f"{' + '.join(surprises)} AS anomaly_score")
+    flagged = is_among_highest(scored, "anomaly_score", "transaction_id", ceil(total / flag_one_in), total)
+    return scored.withColumn("is_flagged", flagged)
 
 
 def _train(tables: Tables, cutoff: datetime, model_dir: str) -> tuple[Scorecard, DataFrame]:
     """The payment scorecard as it was saved, and the labelled payments from `cutoff` on."""
-    payments = flag_member(payment_traits(tables), confirmed_fraud(tables, "transaction_id"), "transaction_id", "is_fraud")
+    confirmed = confirmed_fraud(tables, "transaction_id")
+    payments = flag_member(payment_traits(tables), confirmed, "transaction_id", "is_fraud")
     earlier = F.col("transaction_date") < moment(cutoff)
     spark, path = payments.sparkSession, table_path(model_dir, "fraud_scorecard")
     save(Scorecard.fit(payments.where(earlier), PAYMENT_TRAITS, "is_fraud").to_frame(spark), path)

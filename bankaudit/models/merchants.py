@@ -15,7 +15,9 @@ from bankaudit.schema import ALERT, MERCHANT, MERCHANT_CATEGORIES, PAYMENT, Tabl
 from bankaudit.sources.scratch import materialize
 
 WARNING_SIGNS = ["declined", "confirmed_fraud", "merchant_alert"]
-FEATURES = [*WARNING_SIGNS, "evidence", *(f"is_{category.lower()}" for category in MERCHANT_CATEGORIES)]
+CATEGORY_FLAGS = {f"is_{category.lower()}": category for category in MERCHANT_CATEGORIES}
+FEATURES = [*WARNING_SIGNS, "evidence", *CATEGORY_FLAGS]
+LOWEST_SCORE, HIGHEST_SCORE = MERCHANT.field("risk_score").bounds
 
 PRIOR_PAYMENTS = 100
 """Rates are damped as if every merchant had this many more payments, since a handful says little."""
@@ -28,24 +30,34 @@ def merchant_risk_estimates(tables: Tables, folds: int = 5) -> DataFrame:
     merchant's own score can therefore pull its estimate toward itself.
     """
     merchants = materialize(_features(tables).withColumn("fold", F.pmod(F.hash("merchant_id"), folds)), "merchants")
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(merchants.where("valid_score IS NOT NULL"))
+    examples = merchants.where("valid_score IS NOT NULL")
     folds_with_examples = {row.fold for row in examples.select("fold").distinct().collect()}
 
-    def estimate_for(fold: int) -> str:
-        if not folds_with_examples - {fold}:
-            return "0D"
-        regression = LinearRegression(labelCol="valid_score", regParam=0.1, solver="normal")
-        model = regression.fit(examples.where(F.col("fold") != fold))
-        return " + ".join([f"{model.intercept:.6f}D", *(f"{weight:.6f}D * {name}" for name, weight in zip(FEATURES, model.coefficients))])
+    def formula_for(fold: int) -> str:
+        return _fit_formula(examples.where(F.col("fold") != fold)) if folds_with_examples - {fold} else "0D"
 
-    estimates = ", ".join(run_for_each(merchants.sparkSession, estimate_for, range(folds)))
-    return merchants.selectExpr("merchant_id", "valid_score", f"least(greatest(array({estimates})[fold], 0), 100) AS estimated_score")
+    formulas = run_for_each(merchants.sparkSession, formula_for, range(folds))
+    estimate = F.array(*map(F.expr, formulas))[F.col("fold")]
+    in_range = F.least(F.greatest(estimate, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    return merchants.select("merchant_id", "valid_score", in_range.alias("estimated_score"))
+
+
+def _fit_formula(examples: DataFrame) -> str:
+    """The regression as SQL. Six decimals hide the order in which tasks added up their sums."""
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    model = LinearRegression(labelCol="valid_score", regParam=0.1, solver="normal").fit(assembled)
+    terms = [f"{weight:.6f}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
+    return " + ".join([f"{model.intercept:.6f}D", *terms])
 
 
 def _features(tables: Tables) -> DataFrame:
-    alerts = tables[ALERT.name].groupBy("transaction_id").agg(
-        F.bool_or(F.col("status") == CONFIRMED).alias("confirmed_fraud"),
-        F.bool_or(F.col("alert_type") == "High-Risk Merchant").alias("merchant_alert"),
+    alerts = (
+        tables[ALERT.name]
+        .groupBy("transaction_id")
+        .agg(
+            F.bool_or(F.col("status") == CONFIRMED).alias("confirmed_fraud"),
+            F.bool_or(F.col("alert_type") == "High-Risk Merchant").alias("merchant_alert"),
+        )
     )
     history = (
         once(tables, PAYMENT, "merchant_id", "status")
@@ -57,10 +69,9 @@ def _features(tables: Tables) -> DataFrame:
             F.expr(f"count(*) / (count(*) + {PRIOR_PAYMENTS}) AS evidence"),
         )
     )
-    lowest, highest = MERCHANT.field("risk_score").bounds
     merchants = tables[MERCHANT.name].selectExpr(
         "merchant_id",
-        f"if(risk_score BETWEEN {lowest} AND {highest}, risk_score, NULL) AS valid_score",
-        *(f"double(category <=> {literal(category)}) AS is_{category.lower()}" for category in MERCHANT_CATEGORIES),
+        f"if(risk_score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}, risk_score, NULL) AS valid_score",
+        *(f"double(category <=> {literal(category)}) AS {flag}" for flag, category in CATEGORY_FLAGS.items()),
     )
     return merchants.join(history, "merchant_id", "left").fillna(0.0, FEATURES)

@@ -29,7 +29,7 @@ PRECISION = 6
 
 @dataclass(frozen=True)
 class Trait:
-    """A row has the first level whose SQL condition is true, or else `OTHERWISE`. Its column holds the level's index."""
+    """A column that holds the index of the row's level: the first whose SQL condition is true, else `OTHERWISE`."""
 
     name: str
     conditions: Mapping[str, str]
@@ -89,16 +89,7 @@ class Scorecard:
         )
         patterns = materialize(patterns, "patterns")
         counts = level_counts(patterns, traits, "examples")
-        positives = patterns.agg(F.sum("positives")).first()[0] or 0
-        negatives = counts[0].sum() - positives
-        # A level that all rows or none have can't be told from the base, and would make the fit singular.
-        varying = np.flatnonzero(np.concatenate([(count > 0) & (count < count.sum()) for count in counts]))
-        base, weights = log((positives + 1) / (negatives + 1)), np.zeros(sum(map(len, counts)))
-        if positives and negatives and len(varying):
-            regularization = penalty * (1 / negatives + 1 / positives)
-            base, weights[varying] = _fit_logistic(patterns, traits, varying.tolist(), regularization)
-        weights = np.split(weights, np.cumsum([len(count) for count in counts])[:-1])
-
+        base, weights = _fit_weights(patterns, traits, counts, penalty)
         points = {}
         for trait, weight, count in zip(traits, weights, counts):
             average = weight @ count / max(count.sum(), 1)
@@ -126,16 +117,38 @@ class Scorecard:
 
     def reasons(self, count: int) -> Column:
         """Up to `count` structs of `points`, `trait` and `level` that raise the row's score, strongest first."""
-        earned = ", ".join(
-            f"struct({self._points_of(trait)} AS points, {literal(trait)} AS trait, array({literals(levels)})[{trait}] AS level)"
+        earned = [
+            F.struct(
+                F.expr(self._points_of(trait)).alias("points"),
+                F.lit(trait).alias("trait"),
+                F.expr(f"array({literals(levels)})[{trait}]").alias("level"),
+            )
             for trait, levels in self.points.items()
-        )
-        return F.expr(f"slice(sort_array(filter(array({earned}), reason -> reason.points > 0), false), 1, {count})")
+        ]
+        raising = F.filter(F.array(*earned), lambda reason: reason["points"] > 0)
+        return F.slice(F.sort_array(raising, asc=False), 1, count)
 
     def _points_of(self, trait: str) -> str:
         return per_level(trait, list(self.points[trait].values()))
 
 
+def _fit_weights(
+    patterns: DataFrame, traits: Sequence[Trait], counts: Sequence[np.ndarray], penalty: float
+) -> tuple[float, list[np.ndarray]]:
+    """The intercept and each trait's weights. With nothing to tell apart, all rows get the same smoothed odds."""
+    positives = patterns.agg(F.sum("positives")).first()[0] or 0
+    negatives = counts[0].sum() - positives
+    sizes = [len(count) for count in counts]
+    intercept, weights = log((positives + 1) / (negatives + 1)), np.zeros(sum(sizes))
+    # A level that all rows or none have can't be told from the intercept, and would make the fit singular.
+    varying = np.flatnonzero(np.concatenate([(count > 0) & (count < count.sum()) for count in counts])).tolist()
+    if positives and negatives and varying:
+        # Spark weighs the penalty against the mean curvature of the loss, which grows with the rarer outcome.
+        regularization = penalty * (1 / negatives + 1 / positives)
+        intercept, weights[varying] = _fit_logistic(patterns, traits, varying, regularization)
+    return intercept, np.split(weights, np.cumsum(sizes)[:-1])
+
+
 def _fit_logistic(
     patterns: DataFrame, traits: Sequence[Trait], levels: list[int], regularization: float
 ) -> tuple[float, np.ndarray]:
@@ -157,8 +170,8 @@ def _fit_logistic(
         ]
     )
     encoded = encoding.fit(patterns).transform(patterns).select("features", "label", "examples").persist()
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=regularization, tol=1e-3)
     try:
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=regularization, tol=1e-3)
         model = regression.fit(encoded)
     finally:
         encoded.unpersist()

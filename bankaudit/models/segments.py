@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.audit.facts import by_customer
@@ -22,15 +22,17 @@ SHARES = [*(f"{kind.lower()}_share" for kind in PROFILED_TYPES), "high_value_sha
 PROFILES_PER_TASK = 100_000
 
 
-def customer_segments(tables: Tables, count: int = 5, seed: int = 42, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
+def customer_segments(
+    tables: Tables, count: int = 5, seed: int = 42, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each paying customer's `SHARES`, and as `segment` the number of the nearest of at most `count` centres."""
     profiles = materialize(_profiles(tables, policy), "profiles")
-    distances = [
-        " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARES, centre))
-        for centre in _centres(profiles, count, seed)
-    ]
-    candidates = ", ".join(f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
-    return profiles.withColumn("segment", F.expr(f"array_min(array({candidates})).number"))
+    distances = F.array(*map(_squared_distance, _centres(profiles, count, seed)))
+    return profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARES, centre)))
 
 
 def _profiles(tables: Tables, policy: AuditPolicy) -> DataFrame:

@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.times import HOUR, day_of, floor_time
 from bankaudit.models.scorecard import Trait
-from bankaudit.operators.frames import once
+from bankaudit.operators.frames import aggregate, once
 from bankaudit.operators.joins import join_parent, look_up
-from bankaudit.schema import ACCOUNT, ALERT, ALERT_TYPES, AUTH_LOG, DEVICE, MERCHANT, MERCHANT_CATEGORIES, PAYMENT, Tables
+from bankaudit.schema import (
+    ACCOUNT,
+    ALERT,
+    ALERT_TYPES,
+    AUTH_LOG,
+    DEVICE,
+    MERCHANT,
+    MERCHANT_CATEGORIES,
+    PAYMENT,
+    Tables,
+)
 from bankaudit.sources.scratch import materialize
 
-_DEVICE_STATUS = Trait.of_values("device_status", "device_status", DEVICE.field("status").allowed)
-_DEVICE_OWNER = Trait(
-    "device_owner", {"the customer": "device_owner = customer_id", "someone else": "device_owner <> customer_id"}
+_VALID_SCORE = "if(risk_score BETWEEN 0 AND 100, risk_score, NULL)"
+
+_DEVICE_AND_LOG_TRAITS = (
+    Trait.of_values("device_status", "device_status", DEVICE.field("status").allowed),
+    Trait("device_owner", {"customer": "device_owner = customer_id", "someone else": "device_owner <> customer_id"}),
+    Trait.of_values("auth_type", "auth_type", AUTH_LOG.field("auth_type").allowed),
+    Trait.of_values("auth_status", "auth_status", AUTH_LOG.field("status").allowed),
 )
-_AUTH_TYPE = Trait.of_values("auth_type", "auth_type", AUTH_LOG.field("auth_type").allowed)
-_AUTH_STATUS = Trait.of_values("auth_status", "auth_status", AUTH_LOG.field("status").allowed)
 
 PAYMENT_TRAITS = (
     Trait.of_bands("amount", "amount", (500_000, 2_000_000, 5_000_000, 8_000_000, 10_000_000, 30_000_000)),
@@ -30,20 +42,17 @@ PAYMENT_TRAITS = (
     Trait.of_values("payment_status", "status", PAYMENT.field("status").allowed),
     Trait.of_values("account_status", "account_status", ACCOUNT.field("status").allowed),
     Trait.of_values("merchant_category", "category", MERCHANT_CATEGORIES),
-    Trait.of_bands("merchant_risk", "if(risk_score BETWEEN 0 AND 100, risk_score, NULL)", (20, 40, 60, 80)),
-    _DEVICE_STATUS,
-    _DEVICE_OWNER,
-    _AUTH_TYPE,
-    _AUTH_STATUS,
+    Trait.of_bands("merchant_risk", _VALID_SCORE, (20, 40, 60, 80)),
+    *_DEVICE_AND_LOG_TRAITS,
 )
 
 _OWN_ALERT_TRAITS = (
-    Trait.of_bands("alert_score", "if(risk_score BETWEEN 0 AND 100, risk_score, NULL)", (30, 45, 60, 75)),
+    Trait.of_bands("alert_score", _VALID_SCORE, (30, 45, 60, 75)),
     Trait.of_values("alert_kind", "alert_type", ALERT_TYPES),
     Trait.of_bands("alert_hour", "hour(alert_date)", (1, 6)),
     Trait.of_bands("customer_alerts_that_day", "alerts_that_day", (2, 3, 4, 8)),
     Trait.of_bands("share_of_customer_alerts", "alerts_that_day / alerts", (0.15, 0.5, 1)),
-    *(replace(trait, name=f"alert_{trait.name}") for trait in (_DEVICE_STATUS, _DEVICE_OWNER, _AUTH_TYPE, _AUTH_STATUS)),
+    *(replace(trait, name=f"alert_{trait.name}") for trait in _DEVICE_AND_LOG_TRAITS),
 )
 
 ALERT_TRAITS = _OWN_ALERT_TRAITS + PAYMENT_TRAITS
@@ -51,53 +60,62 @@ ALERT_TRAITS = _OWN_ALERT_TRAITS + PAYMENT_TRAITS
 
 def payment_traits(tables: Tables) -> DataFrame:
     """Each payment once, with its `transaction_date` and `PAYMENT_TRAITS`, as a written table."""
-    links = ["account_id", "merchant_id", "device_id", "auth_log_id"]
-    payments = once(tables, PAYMENT, *links, "amount", "transaction_date", "transaction_type", "status")
-    payments = look_up(_with_account_habits(payments, tables), tables, ACCOUNT, "customer_id", account_status="status")
-    payments = look_up(_with_device_and_log(payments, tables), tables, MERCHANT, "category", "risk_score")
-    traits = payments.selectExpr("transaction_id", "transaction_date", *(trait.sql for trait in PAYMENT_TRAITS))
-    return materialize(traits, "payment-traits")
+    return materialize(_traits_of(tables[PAYMENT.name], tables), "payment-traits")
 
 
 def alert_traits(tables: Tables) -> DataFrame:
     """Each alert once, with its `alert_date`, `status` and `ALERT_TRAITS`, as a written table."""
     alerts = once(tables, ALERT).withColumn("day", day_of("alert_date"))
     days = alerts.groupBy("customer_id", "day").agg(F.count("*").alias("alerts_that_day"))
-    alerts = join_parent(alerts, days, ["customer_id", "day"])
-    alerts = join_parent(alerts, days.groupBy("customer_id").agg(F.sum("alerts_that_day").alias("alerts")), "customer_id")
+    customers = days.groupBy("customer_id").agg(F.sum("alerts_that_day").alias("alerts"))
+    alerts = join_parent(join_parent(alerts, days, ["customer_id", "day"]), customers, "customer_id")
     alerts = _with_device_and_log(alerts, tables).selectExpr(
         "alert_id", "alert_date", "status", "transaction_id", *(trait.sql for trait in _OWN_ALERT_TRAITS)
     )
-    alerts = join_parent(alerts, payment_traits(tables), "transaction_id")
+    named = tables[ALERT.name].select("transaction_id").distinct()
+    payments = join_parent(tables[PAYMENT.name], named, "transaction_id", "left_semi")
+    alerts = join_parent(alerts, _traits_of(payments, tables), "transaction_id")
     return materialize(alerts.fillna({trait.name: len(trait.conditions) for trait in PAYMENT_TRAITS}), "alert-traits")
 
 
+def _traits_of(payments: DataFrame, tables: Tables) -> DataFrame:
+    payments = payments.select(*PAYMENT.columns).drop("card_id", "risk_tag", "loaded_at").distinct()
+    payments = look_up(_with_device_and_log(payments, tables), tables, MERCHANT, "category", "risk_score")
+    payments = look_up(_with_account_habits(payments, tables), tables, ACCOUNT, "customer_id", account_status="status")
+    return payments.selectExpr("transaction_id", "transaction_date", *(trait.sql for trait in PAYMENT_TRAITS))
+
+
 def _with_device_and_log(rows: DataFrame, tables: Tables) -> DataFrame:
-    rows = look_up(rows, tables, DEVICE, device_status="status", device_owner="customer_id")
-    return look_up(rows, tables, AUTH_LOG, "auth_type", auth_status="status")
+    rows = look_up(rows, tables, AUTH_LOG, "auth_type", auth_status="status")
+    return look_up(rows, tables, DEVICE, device_status="status", device_owner="customer_id")
 
 
-def _account_hours(tables: Tables) -> DataFrame:
-    """Each account's payments by clock hour. Logarithms are added as whole thousandths, in which order doesn't matter."""
+def _account_activity(tables: Tables) -> DataFrame:
+    """Each account's payments in each `hour` that has several, and in all its other hours together."""
     payments = once(tables, PAYMENT, "account_id", "amount", "transaction_date")
-    return payments.groupBy("account_id", floor_time("transaction_date", HOUR).alias("hour")).agg(
-        F.expr("count(*) AS payments_that_hour"),
+    hours = payments.groupBy("account_id", floor_time("transaction_date", HOUR).alias("hour")).agg(
+        F.expr("count(*) AS payments"),
+        # As whole thousandths, the logarithms add up to the same in any order.
         F.expr("sum(floor(1000 * ln(amount))) AS log_amounts"),
         F.expr("count_if(amount > 0) AS amounts"),
+        F.expr("1 AS hours"),
     )
+    measures = dict.fromkeys(["payments", "log_amounts", "amounts", "hours"], F.sum)
+    busy_hour = F.expr("if(payments > 1, hour, NULL) AS hour")
+    return materialize(aggregate(hours, ["account_id", busy_hour], measures), "activity")
 
 
 def _with_account_habits(payments: DataFrame, tables: Tables) -> DataFrame:
     """Compare each payment with its account's geometric mean amount and its mean payments per active hour."""
-    hours = materialize(_account_hours(tables), "account-hours")
-    habits = hours.groupBy("account_id").agg(
+    activity = _account_activity(tables)
+    habits = activity.groupBy("account_id").agg(
         F.expr("exp(try_divide(sum(log_amounts), sum(amounts)) / 1000) AS usual_amount"),
-        F.expr("sum(payments_that_hour) / count(*) AS usual_per_hour"),
+        F.expr("sum(payments) / sum(hours) AS usual_pace"),
     )
-    busy_hours = hours.where("payments_that_hour > 1").select("account_id", "hour", "payments_that_hour")
-    payments = join_parent(payments.withColumn("hour", floor_time("transaction_date", HOUR)), habits, "account_id")
-    return join_parent(payments, busy_hours, ["account_id", "hour"]).selectExpr(
+    payments = payments.withColumn("hour", floor_time("transaction_date", HOUR))
+    payments = join_parent(payments, activity.select("account_id", "hour", "payments"), ["account_id", "hour"])
+    return join_parent(payments, materialize(habits, "habits"), "account_id").selectExpr(
         "*",
         "double(amount) / usual_amount AS times_usual_amount",
-        "coalesce(payments_that_hour, 1) / usual_per_hour AS times_usual_pace",
+        "coalesce(payments, 1) / usual_pace AS times_usual_pace",
     )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.logic import holds
 from bankaudit.functions.times import DAY, HOUR, SECOND, day_of, each_hour, elapsed, floor_time, interval
-from bankaudit.operators.frames import aggregate, union_all
+from bankaudit.operators.frames import aggregate, once, union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.quality.links import PARENT_ROW, key_name, links, parent_rows, table_name
-from bankaudit.schema import ALERT, AUTH_LOG, PAYMENT, Tables
+from bankaudit.schema import ALERT, AUTH_LOG, BANK_TABLES, PAYMENT, Tables, foreign_keys_of
+from bankaudit.sources.scratch import materialize
 
 EVENT_TIMES = {AUTH_LOG: "auth_date", PAYMENT: "transaction_date", ALERT: "alert_date"}
 BASELINE_DAYS = 7
@@ -26,7 +27,9 @@ def load_health(
     `low_volume` marks an hour with under half the mean distinct rows of that clock hour in the week before.
     """
     deliveries = union_all(
-        tables[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS id", f"{time} AS at", "loaded_at")
+        tables[table.name].selectExpr(
+            f"'{table.name}' AS table_name", f"{table.key} AS id", f"{time} AS at", "loaded_at"
+        )
         for table, time in EVENT_TIMES.items()
     )
     rows = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("delivered_rows"))
@@ -44,7 +47,8 @@ def load_health(
         .select(F.explode(F.lit([table.name for table in EVENT_TIMES])).alias("table_name"))
         .select("table_name", each_hour(start, end).alias("load_hour"), *(F.lit(0).alias(name) for name in counts))
     )
-    hours = aggregate(union_all([arrivals, calendar]), ["table_name", "load_hour"], counts | {"max_delay_seconds": F.max})
+    measures = counts | {"max_delay_seconds": F.max}
+    hours = aggregate(union_all([arrivals, calendar]), ["table_name", "load_hour"], measures)
 
     same_hour = Window.partitionBy("table_name", F.hour("load_hour")).orderBy(F.unix_date(day_of("load_hour")))
     baseline = F.sum("distinct_rows").over(same_hour.rangeBetween(-BASELINE_DAYS, -1))
@@ -53,21 +57,36 @@ def load_health(
 
 def orphan_history(tables: Tables) -> DataFrame:
     """For each foreign key and load day, the children whose parent came on time, later, or never."""
-    children = (
-        links(tables, "loaded_at", repeats=False)
-        .groupBy(*PARENT_ROW, "child", day_of("loaded_at").alias("batch_date"))
-        .agg(F.count("*").alias("children"))
-    )
-    parents = parent_rows(tables, day_of("loaded_at").alias("parent_date"))
+    children = {
+        table.name: once(tables, table, "loaded_at", *(link.column for link in foreign_keys_of(table)))
+        for table in BANK_TABLES
+    }
     return (
-        join_parent(children, parents, PARENT_ROW)
+        join_parent(links(children, "date(loaded_at) AS batch_date"), _awaited_parents(tables), PARENT_ROW)
         .withColumn("wait", F.datediff("parent_date", "batch_date"))
-        .groupBy(table_name("child").alias("table_name"), key_name("parent").alias("column_name"), "batch_date")
+        .groupBy("child", "parent", "batch_date")
         .agg(
-            F.expr("sum(children) AS child_rows"),
-            F.expr("sum(if(wait <= 0, children, 0)) AS on_time"),
-            F.expr("sum(if(wait > 0, children, 0)) AS healed"),
-            F.expr("sum(if(wait IS NULL, children, 0)) AS orphaned"),
-            F.expr("max(if(wait > 0, wait, NULL)) AS max_wait_days"),
+            F.expr("count(*) AS child_rows"),
+            F.expr("count_if(wait > 0) AS healed"),
+            F.expr("count_if(first_needed IS NOT NULL AND parent_date IS NULL) AS orphaned"),
+            F.expr("max(wait) FILTER (WHERE wait > 0) AS max_wait_days"),
+        )
+        .select(
+            table_name("child").alias("table_name"),
+            key_name("parent").alias("column_name"),
+            "batch_date",
+            "child_rows",
+            F.expr("child_rows - healed - orphaned AS on_time"),
+            "healed",
+            "orphaned",
+            "max_wait_days",
         )
     )
+
+
+def _awaited_parents(tables: Tables) -> DataFrame:
+    """The few parents that came on a later day than their first child, or not at all."""
+    needed = links(tables, "date(loaded_at) AS first_needed")
+    arrived = parent_rows(tables, "date(loaded_at) AS parent_date")
+    parents = aggregate(union_all([needed, arrived]), PARENT_ROW, {"first_needed": F.min, "parent_date": F.min})
+    return materialize(parents.where("parent_date IS NULL OR parent_date > first_needed"), "awaited")

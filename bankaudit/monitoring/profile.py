@@ -37,10 +37,11 @@ def value_counts(tables: Tables) -> DataFrame:
     return union_all(cells).groupBy("position", "text", "number").agg(F.count("*").alias("holders"))
 
 
-def summarize(counts: DataFrame) -> DataFrame:
-    """One row per column from its `value_counts`. It shows no value, so it can be shared freely."""
+def column_profile(tables: Tables) -> DataFrame:
+    """One row of exact figures per column. It shows no value, so it can be shared freely."""
     filled = "(text IS NOT NULL OR number IS NOT NULL)"
-    figures = counts.groupBy("position").agg(
+    by_column = value_counts(tables).groupBy("position")
+    figures = by_column.agg(
         F.expr("sum(holders) AS row_count"),
         F.expr(f"sum(holders) FILTER (WHERE NOT {filled}) AS null_count"),
         F.expr(f"count_if({filled}) AS distinct_count"),
@@ -49,12 +50,9 @@ def summarize(counts: DataFrame) -> DataFrame:
         F.expr("max(length(text)) AS max_length"),
     )
     names = small_frame(
-        counts.sparkSession,
+        figures.sparkSession,
         [(position, table.name, field.name) for position, (table, field) in enumerate(COLUMNS)],
         "position int, table_name string, column_name string",
     )
-    return names.join(figures, "position", "left").fillna(0, ["row_count", "null_count", "distinct_count", "top_count"])
-
-
-def column_profile(tables: Tables) -> DataFrame:
-    return summarize(value_counts(tables)).drop("position")
+    profile = names.join(figures, "position", "left").drop("position")
+    return profile.fillna(0, ["row_count", "null_count", "distinct_count", "top_count"])

@@ -8,27 +8,29 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from bankaudit.concurrency import run_together
-from bankaudit.functions.quoting import literal, literals
-from bankaudit.monitoring.profile import COLUMNS, summarize, value_counts
+from bankaudit.functions.quoting import literal, literals, stacked
 from bankaudit.operators.checks import Check, ForeignKeyCheck, RowCheck, UniqueCheck
-from bankaudit.operators.frames import small_frame
+from bankaudit.operators.frames import small_frame, union_all
 from bankaudit.operators.ranking import top_per_group
 from bankaudit.operators.tallies import count_violations
 from bankaudit.quality import suites
-from bankaudit.schema import ID, TEXT, Tables
-from bankaudit.sources.scratch import materialize
+from bankaudit.schema import BANK_TABLES, ID, TABLES_BY_NAME, TEXT, Tables
+from bankaudit.sketches.distinct import column_estimates
 
 FEWEST_VALUES = 20
 """With fewer non-null values than this, a column's regularities may be chance."""
 
+# An enumerated column has few spellings, dirt included, and fewer still that are common enough to be meant.
+MOST_SPELLINGS = 100
 MOST_ALLOWED_VALUES = 12
 RAREST_ALLOWED_SHARE = 0.005
 
@@ -39,15 +41,11 @@ SUGGESTIONS_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class Candidate:
+class Suggestion:
     check: Check
     rule: str
     rows_tested: int
-
-
-@dataclass(frozen=True)
-class Suggestion(Candidate):
-    violations: int
+    violations: int = 0
 
     @property
     def support(self) -> float:
@@ -56,22 +54,19 @@ class Suggestion(Candidate):
 
 def suggest_checks(spark: SparkSession, tables: Tables, min_support: float = 0.95) -> list[Suggestion]:
     """Required columns, allowed values, formats, keys and foreign keys that hold for `min_support` of the rows."""
-    counts = materialize(value_counts(tables), "value-counts")
-    profiles, spellings, shapes = run_together(
-        spark, summarize(counts).collect, _common_spellings(counts).collect, _commonest_shapes(counts).collect
+    every_column = {table: [field.name for field in table.fields] for table in BANK_TABLES}
+    columns = sorted(column_estimates(tables, every_column).where(F.col("filled_rows") >= FEWEST_VALUES).collect())
+    texts = [column for column in columns if _type_of(column) == TEXT]
+    repetitive = [column for column in texts if column.distinct_estimate <= min(MOST_SPELLINGS, column.filled_rows / 2)]
+    varied = [column for column in texts if column not in repetitive]
+    enumerations, formats = run_together(
+        spark,
+        lambda: list(_allowed_values(tables, repetitive, min_support)) if repetitive else [],
+        lambda: list(_formats(tables, varied, min_support)) if varied else [],
     )
-    profiles = {row.position: row for row in sorted(profiles) if _filled(row) >= FEWEST_VALUES}
-    enumerations = dict(_allowed_values(profiles, spellings, min_support))
-    keys = list(_keys(profiles, min_support))
-    candidates = [
-        *_required(profiles),
-        *enumerations.values(),
-        *_formats(profiles, [shape for shape in sorted(shapes) if shape.position not in enumerations], min_support),
-        *keys,
-        *_foreign_keys(profiles, [key.check for key in keys if key.check.forbid_null]),
-    ]
+    candidates = [*_required(columns, min_support), *enumerations, *formats, *_keys(columns, min_support)]
     violations = count_violations(tables, [candidate.check for candidate in candidates])
-    tested = (Suggestion(**vars(candidate), violations=count) for candidate, count in zip(candidates, violations))
+    tested = (replace(candidate, violations=count) for candidate, count in zip(candidates, violations))
     return [suggestion for suggestion in tested if suggestion.support >= min_support]
 
 
@@ -86,78 +81,82 @@ def suggestion_report(spark: SparkSession, tables: Tables) -> DataFrame:
     return small_frame(spark, rows, SUGGESTIONS_SCHEMA)
 
 
-def _common_spellings(counts: DataFrame) -> DataFrame:
-    """Each column's commonest texts. Of variants in case and spacing only the leading one counts."""
-    variants = counts.where("trim(text) <> ''").groupBy("position", F.lower(F.trim("text")))
+def _required(columns: Sequence[Row], min_support: float) -> Iterator[Suggestion]:
+    for column in columns:
+        if column.filled_rows >= min_support * column.row_count:
+            check = RowCheck(name="Null Check", **_subject(column), broken=f"{column.column_name} IS NULL")
+            yield Suggestion(check, "NOT NULL", column.row_count)
+
+
+def _allowed_values(tables: Tables, columns: Sequence[Row], min_support: float) -> Iterator[Suggestion]:
+    """Of variants in case and spacing, only the commonest is taken to be meant."""
+    spellings = _texts(tables, columns).groupBy("position", "text").agg(F.count("*").alias("holders"))
+    variants = spellings.groupBy("position", F.lower(F.trim("text")))
     leaders = variants.agg(F.max(F.struct("holders", "text")).alias("leader")).select("position", "leader.*")
-    return top_per_group(leaders, ["position"], [F.desc("holders"), "text"], MOST_ALLOWED_VALUES, "rank")
+    commonest = top_per_group(leaders, ["position"], [F.desc("holders"), "text"], MOST_ALLOWED_VALUES, "rank")
+    for position, values in groupby(sorted(commonest.collect()), key=lambda value: value.position):
+        column = columns[position]
+        too_rare = max(1, RAREST_ALLOWED_SHARE * column.filled_rows)
+        meant = {value.text: value.holders for value in values if value.text.strip() and value.holders > too_rare}
+        if sum(meant.values()) >= min_support * column.filled_rows:
+            yield _value_rule("Allowed Values", column, f"IN ({literals(sorted(meant))})")
 
 
-def _commonest_shapes(counts: DataFrame) -> DataFrame:
-    """Each column's commonest shape, which is a text with every decimal or hexadecimal digit turned to 0."""
-    shape = F.regexp_replace("text", "[1-9a-f]", "0").alias("shape")
+def _formats(tables: Tables, columns: Sequence[Row], min_support: float) -> Iterator[Suggestion]:
+    """A text's shape is the text with every decimal or hexadecimal digit turned to 0."""
     shapes = (
-        counts.where("text IS NOT NULL")
-        .groupBy("position", shape)
-        .agg(F.sum("holders").alias("holders"), F.expr("sum(if(text RLIKE '[a-f]', holders, 0)) AS hexadecimal"))
+        _texts(tables, columns)
+        .groupBy("position", F.regexp_replace("text", "[1-9a-f]", "0").alias("shape"))
+        .agg(F.count("*").alias("holders"), F.expr("count_if(text RLIKE '[a-f]') AS hexadecimal"))
     )
-    return top_per_group(shapes, ["position"], [F.desc("holders"), "shape"], 1, "rank")
-
-
-def _required(profiles: dict[int, Row]) -> Iterator[Candidate]:
-    for column in profiles.values():
-        check = RowCheck(name="Null Check", **_subject(column), broken=f"{column.column_name} IS NULL")
-        yield Candidate(check, "NOT NULL", column.row_count)
-
-
-def _allowed_values(
-    profiles: dict[int, Row], spellings: list[Row], min_support: float
-) -> Iterator[tuple[int, Candidate]]:
-    by_column = defaultdict(list)
-    for spelling in spellings:
-        by_column[spelling.position].append(spelling)
-    for position, column in profiles.items():
-        common = [row for row in by_column[position] if row.holders > max(1, RAREST_ALLOWED_SHARE * _filled(column))]
-        if sum(row.holders for row in common) >= min_support * _filled(column):
-            rule = f"IN ({literals(sorted(row.text for row in common))})"
-            check = RowCheck(name="Allowed Values", **_subject(column), broken=f"{column.column_name} NOT {rule}")
-            yield position, Candidate(check, rule, _filled(column))
-
-
-def _formats(profiles: dict[int, Row], shapes: list[Row], min_support: float) -> Iterator[Candidate]:
-    for shape in shapes:
-        column = profiles.get(shape.position)
-        if column and shape.holders >= min_support * _filled(column):
-            digit = "[0-9a-f]" if shape.hexadecimal > (1 - min_support) * shape.holders else "[0-9]"
-            runs = ("".join(run) for _, run in groupby(shape.shape))
+    for commonest in sorted(top_per_group(shapes, ["position"], [F.desc("holders"), "shape"], 1, "rank").collect()):
+        column = columns[commonest.position]
+        if commonest.holders >= min_support * column.filled_rows:
+            digit = "[0-9a-f]" if commonest.hexadecimal > (1 - min_support) * commonest.holders else "[0-9]"
+            runs = ("".join(run) for _, run in groupby(commonest.shape))
             pattern = "".join(f"{digit}{{{len(run)}}}" if run[0] == "0" else re.escape(run) for run in runs)
-            rule = "RLIKE " + literal(rf"\A{pattern}\z")
-            check = RowCheck(name="Format Check", **_subject(column), broken=f"{column.column_name} NOT {rule}")
-            yield Candidate(check, rule, _filled(column))
+            yield _value_rule("Format Check", column, "RLIKE " + literal(rf"\A{pattern}\z"))
 
 
-def _keys(profiles: dict[int, Row], min_support: float) -> Iterator[Candidate]:
+def _keys(columns: Sequence[Row], min_support: float) -> Iterator[Suggestion]:
     """Amounts and times may be distinct by chance, so only ids and texts are considered."""
-    for position, column in profiles.items():
-        data_type = COLUMNS[position][1].data_type
-        if data_type in (ID, TEXT) and column.distinct_count >= min_support * column.row_count:
-            name, rule = ("Primary Key", "PRIMARY KEY") if data_type == ID else ("Uniqueness Check", "UNIQUE")
-            yield Candidate(UniqueCheck(name=name, **_subject(column), forbid_null=data_type == ID), rule, column.row_count)
-
-
-def _foreign_keys(profiles: dict[int, Row], primary_keys: list[Check]) -> Iterator[Candidate]:
-    """Serial ids of unrelated tables overlap by chance, so a column must also have its key's name."""
-    for key in primary_keys:
-        for column in profiles.values():
-            if column.column_name == key.column and column.table_name != key.table:
-                check = ForeignKeyCheck(
-                    name="Foreign Key Integrity", **_subject(column), parent=key.table, parent_key=key.column
-                )
-                yield Candidate(check, f"FOREIGN KEY TO {key.table}.{key.column}", _filled(column))
-
-
-def _filled(column: Row) -> int:
-    return column.row_count - column.null_count
+    for column in columns:
+        if column.distinct_estimate < min_support * column.row_count:
+            continue
+        if _type_of(column) == TEXT:
+            yield Suggestion(UniqueCheck(name="Uniqueness Check", **_subject(column)), "UNIQUE", column.row_count)
+        elif _type_of(column) == ID:
+            check = UniqueCheck(name="Primary Key", **_subject(column), forbid_null=True)
+            yield Suggestion(check, "PRIMARY KEY", column.row_count)
+            yield from _foreign_keys(columns, check)
+
+
+def _foreign_keys(columns: Sequence[Row], key: Check) -> Iterator[Suggestion]:
+    """Serial ids of unrelated tables overlap by chance, so a column must also have the key's name."""
+    for column in columns:
+        if column.column_name == key.column and column.table_name != key.table:
+            check = ForeignKeyCheck(
+                name="Foreign Key Integrity", **_subject(column), parent=key.table, parent_key=key.column
+            )
+            yield Suggestion(check, f"FOREIGN KEY TO {key.table}.{key.column}", column.filled_rows)
+
+
+def _texts(tables: Tables, columns: Sequence[Row]) -> DataFrame:
+    """Every non-null `text` of the columns, with the column's `position` among them."""
+    cells = defaultdict(list)
+    for position, column in enumerate(columns):
+        cells[column.table_name].append((position, column.column_name))
+    texts = union_all(tables[table].selectExpr(stacked(["position", "text"], own)) for table, own in cells.items())
+    return texts.where("text IS NOT NULL")
+
+
+def _value_rule(name: str, column: Row, rule: str) -> Suggestion:
+    check = RowCheck(name=name, **_subject(column), broken=f"{column.column_name} NOT {rule}")
+    return Suggestion(check, rule, column.filled_rows)
+
+
+def _type_of(column: Row) -> DataType:
+    return TABLES_BY_NAME[column.table_name].field(column.column_name).data_type
 
 
 def _subject(column: Row) -> dict[str, str]:

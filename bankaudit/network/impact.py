@@ -8,12 +8,9 @@ from bankaudit.operators.frames import union_all
 from bankaudit.operators.graphs import breadth_first
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.tallies import any_broken
-from bankaudit.quality.links import PARENT_ROW, links, parent_rows, table_name
-from bankaudit.quality.suites import null_checks
-from bankaudit.schema import BANK_TABLES, Tables
-from bankaudit.sources.scratch import materialize
-
-ROW = ["row_id", "child"]
+from bankaudit.quality.links import CHILD_ROW, PARENT_ROW, broken_links, links, table_name
+from bankaudit.quality.suites import checks_on, null_checks
+from bankaudit.schema import BANK_TABLES, FOREIGN_KEYS, Tables
 
 
 def violation_impact(tables: Tables) -> DataFrame:
@@ -21,17 +18,22 @@ def violation_impact(tables: Tables) -> DataFrame:
 
     Removing them all leaves tables that pass both kinds of check.
     """
-    edges = materialize(links(tables), "links")
     incomplete = [
         tables[table.name]
-        .where(any_broken([check for check in null_checks() if check.table == table.name]))
+        .where(any_broken(checks_on(table, null_checks())))
         .selectExpr(f"{table.key} AS row_id", f"{position} AS child")
         for position, table in enumerate(BANK_TABLES)
     ]
-    orphans = join_parent(edges, parent_rows(tables), PARENT_ROW, "left_anti").select(*ROW)
+    faulty = union_all([*incomplete, broken_links(tables).select(*CHILD_ROW)]).distinct()
+    affected = breadth_first(faulty, CHILD_ROW, lambda rows: _dependents(tables, rows))
+    return affected.select(table_name("child").alias("table_name"), "row_id", "depth")
 
-    def dependents(affected: DataFrame) -> DataFrame:
-        return join_parent(edges, affected.toDF(*PARENT_ROW), PARENT_ROW, "left_semi").select(*ROW).distinct()
 
-    affected = breadth_first(union_all([*incomplete, orphans]).distinct(), ROW, dependents)
-    return affected.select(table_name("child").alias("table_name"), "row_id", "depth")
+def _dependents(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Only keys into the rows' own tables are read, which after a few steps leaves just logs and payments."""
+    reached = {BANK_TABLES[position] for (position,) in rows.select("child").distinct().collect()}
+    keys = [link for link in FOREIGN_KEYS if link.parent in reached]
+    if not keys:
+        return rows.where("false")
+    pointing = join_parent(links(tables, keys=keys), rows.toDF(*PARENT_ROW), PARENT_ROW, "left_semi")
+    return pointing.select(*CHILD_ROW).distinct()

@@ -35,6 +35,13 @@ def aggregate(rows: DataFrame, group: Sequence[Column | str], measures: Measures
     return rows.groupBy(*group).agg(*(combine(name).alias(name) for name, combine in measures.items()))
 
 
+def summary_rows(rows: DataFrame, summaries: Sequence[Mapping[str, str]]) -> DataFrame:
+    """One row for each summary, which gives a SQL aggregate per column. All come from one pass, even over no rows."""
+    columns = (", ".join(f"{sql} AS {name}" for name, sql in summary.items()) for summary in summaries)
+    structs = ", ".join(f"struct({fields})" for fields in columns)
+    return rows.selectExpr(f"array({structs}) AS summaries").select(F.inline("summaries"))
+
+
 def once(tables: Tables, table: Table, *columns: str) -> DataFrame:
     """Each row of a table once, with its key and `columns`, or whole if none are named.
 

@@ -91,3 +91,18 @@ def with_offsets(rows: DataFrame, order: Sequence[str], sizes: Mapping[str, Colu
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = [(F.col(f"_start_{name}") + F.sum(name).over(so_far) - F.col(name)).alias(name) for name in sizes]
     return sliced.join(F.broadcast(starts), SLICE).select(*rows.columns, *offsets)
+
+
+def is_among_highest(rows: DataFrame, score: str, key: str, count: int, total: int) -> Column:
+    """True for exactly `count` of the `total` rows: those with the highest score, ties going to the lowest key.
+
+    A quantile sketch with a known error rules out nearly all other rows, so only the contenders are sorted.
+    """
+    if count == 0:
+        return F.lit(False)
+    error = 0.001
+    (floor,) = rows.approxQuantile(score, [max(0.0, 1 - (count + 2) / total - 2 * error)], error)
+    contenders = rows.where(F.col(score) >= floor).select(score, key, (-F.col(score)).alias("_descending"))
+    ranked = with_offsets(contenders, ["_descending", key], {"_rank": F.lit(1)})
+    last = ranked.where(F.col("_rank") == count - 1).first()
+    return (F.col(score) > last[score]) | ((F.col(score) == last[score]) & (F.col(key) <= last[key]))

@@ -31,7 +31,8 @@ def near_pairs(rows: DataFrame) -> DataFrame:
     Equal texts are matched once and only then expanded to their rows.
     """
     texts = materialize(rows.select("block", "text").distinct(), "texts")
-    matches = _near_texts(texts).unionByName(texts.selectExpr("block", "text", "text AS other_text", "0 AS edit_distance"))
+    equal_texts = texts.selectExpr("block", "text", "text AS other_text", "0 AS edit_distance")
+    matches = _near_texts(texts).unionByName(equal_texts)
     others = rows.selectExpr("id AS other_id", "block", "text AS other_text")
     return (
         rows.join(matches, ["block", "text"])
@@ -43,12 +44,15 @@ def near_pairs(rows: DataFrame) -> DataFrame:
 
 def _near_texts(texts: DataFrame) -> DataFrame:
     shared_blocks = texts.groupBy("block").count().where("count > 1")
-    texts = texts.join(shared_blocks, "block", "left_semi")
+    # Spark sizes the signatures like their texts, so unaided it would use too few tasks and might broadcast them.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.join(shared_blocks, "block", "left_semi").repartition(tasks, "block", "text")
     cuts = list(_cuts())
     filed = _signatures(texts, [cut for cut in cuts if cut[2:] == (0, 0)])
     sought = _signatures(texts, cuts).withColumnRenamed("text", "other_text")
     return (
-        filed.join(sought, ["signature", "block"])
+        filed.hint("merge")
+        .join(sought, ["signature", "block"])
         .where("length(text) < length(other_text) OR length(text) = length(other_text) AND text < other_text")
         .select("block", "text", "other_text", F.levenshtein("text", "other_text", MAX_EDITS).alias("edit_distance"))
         .where("edit_distance > 0")

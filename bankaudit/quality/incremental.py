@@ -8,7 +8,6 @@ the previous report. A new row may so duplicate an old value, and a late parent
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankaudit.concurrency import run_for_each

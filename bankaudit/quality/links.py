@@ -1,44 +1,59 @@
-"""All fifteen foreign keys as one table, so that a single join tests them together.
+"""Any number of foreign keys as one table, so that a single pass tests them together.
 
 Tables are named by their position in `BANK_TABLES`, which keeps the shuffled rows narrow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.functions.quoting import literals, stacked
-from bankaudit.operators.frames import once, union_all
-from bankaudit.schema import BANK_TABLES, FOREIGN_KEYS, Table, Tables, foreign_keys_of
+from bankaudit.operators.bitmaps import missing_ids
+from bankaudit.operators.frames import union_all
+from bankaudit.operators.joins import join_parent
+from bankaudit.schema import BANK_TABLES, FOREIGN_KEYS, ForeignKey, Tables
+from bankaudit.sources.scratch import materialize
 
+CHILD_ROW = ["row_id", "child"]
 PARENT_ROW = ["parent_id", "parent"]
 
 
-def links(tables: Tables, *carry: str, repeats: bool = True) -> DataFrame:
-    """One row per non-null foreign key: `row_id`, `child`, `parent_id`, `parent` and the columns to carry."""
-
-    def of_table(table: Table) -> DataFrame:
-        keys = foreign_keys_of(table)
-        rows = tables[table.name] if repeats else once(tables, table, *(link.column for link in keys), *carry)
-        return rows.selectExpr(
-            f"{table.key} AS row_id",
-            f"{BANK_TABLES.index(table)} AS child",
-            stacked(PARENT_ROW, [(link.column, BANK_TABLES.index(link.parent)) for link in keys]),
+def links(tables: Tables, *carry: str, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """One row per non-null foreign key of each row: `CHILD_ROW`, `PARENT_ROW` and the SQL expressions to carry."""
+    return union_all(
+        tables[child.name].selectExpr(
+            f"{child.key} AS row_id",
+            f"{BANK_TABLES.index(child)} AS child",
+            stacked(PARENT_ROW, [(link.column, BANK_TABLES.index(link.parent)) for link in of_child]),
             *carry,
         )
+        for child, of_child in groupby(keys, key=lambda link: link.child)
+    ).where("parent_id IS NOT NULL")
 
-    return union_all(map(of_table, filter(foreign_keys_of, BANK_TABLES))).where("parent_id IS NOT NULL")
 
-
-def parent_rows(tables: Tables, *carry: Column) -> DataFrame:
-    """One row for each row that a foreign key can point to: `parent_id`, `parent` and the columns to carry."""
-    parents = {link.parent for link in FOREIGN_KEYS}
+def parent_rows(tables: Tables, *carry: str, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Each row that the foreign keys can point to: `PARENT_ROW` and the SQL expressions to carry."""
     return union_all(
-        tables[table.name].select(F.col(table.key).alias("parent_id"), F.lit(position).alias("parent"), *carry)
-        for position, table in enumerate(BANK_TABLES)
-        if table in parents
-    ).distinct()
+        tables[parent.name].selectExpr(f"{parent.key} AS parent_id", f"{BANK_TABLES.index(parent)} AS parent", *carry)
+        for parent in dict.fromkeys(link.parent for link in keys)
+    )
+
+
+def missing_parents(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Each `PARENT_ROW` that is pointed to but doesn't exist."""
+    return missing_ids(links(tables, keys=keys), parent_rows(tables, keys=keys), *PARENT_ROW)
+
+
+def broken_links(tables: Tables) -> DataFrame:
+    """The `links` to missing parents.
+
+    Those are written first. When Spark then finds them few, as they usually are, the links need no shuffle.
+    """
+    return join_parent(links(tables), materialize(missing_parents(tables), "missing"), PARENT_ROW, "left_semi")
 
 
 def table_name(position: str) -> Column:

@@ -1,4 +1,8 @@
-"""Split dirty tables into rows that pass every quality check and rows that are set aside."""
+"""Split dirty tables into rows that pass every quality check and rows that are set aside.
+
+Rows are always tested against the exceptions, such as the missing and quarantined parents, rather than against
+the whole of another table. The exceptions are usually few, and whole rows then stay where they were read.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,13 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.concurrency import run_for_each, run_together
+from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import first_that_holds
 from bankaudit.operators.frames import once
 from bankaudit.operators.joins import flag_member
-from bankaudit.quality.suites import citizen_id_check, null_checks
+from bankaudit.quality.links import missing_parents
+from bankaudit.quality.suites import checks_on, citizen_id_check, null_checks
+from bankaudit.quality.violations import duplicate_holders
 from bankaudit.schema import BANK_TABLES, Table, Tables, foreign_keys_of
 from bankaudit.sources.parquet import save_tables
 from bankaudit.sources.scratch import materialize
@@ -36,20 +42,25 @@ def separate(spark: SparkSession, tables: Tables, folder: str) -> Separation:
     malformed citizen ID, a unique value that a row with a lower id holds, or a required parent that
     is not kept. A kept row loses its optional links to rows that are not kept.
     """
-    judged: dict[Table, DataFrame] = {}
-    for generation in _parents_first():
-        verdicts = run_for_each(spark, lambda table: materialize(_judge(tables, table, judged), "judged"), generation)
-        judged |= zip(generation, verdicts)
-
-    kept = {table.name: _without_broken_links(table, judged) for table in BANK_TABLES}
-    set_aside = {table.name: judged[table].where(F.isnotnull(REASON)) for table in BANK_TABLES}
-    return Separation(
-        *run_together(
-            spark,
-            lambda: save_tables(spark, kept, f"{folder}/kept"),
-            lambda: save_tables(spark, set_aside, f"{folder}/quarantine"),
-        )
+    missing, later_holders = run_together(
+        spark,
+        lambda: materialize(missing_parents(tables), "missing"),
+        lambda: materialize(duplicate_holders(tables).where("row_id > first_id"), "duplicates"),
     )
+    quarantined: dict[str, DataFrame] = {}
+    lost: dict[Table, DataFrame] = {}
+    for generation in _parents_first():
+        offenders = {table.name: _offenders(tables[table.name], table, later_holders, lost) for table in generation}
+        quarantined |= save_tables(spark, offenders, f"{folder}/quarantine")
+        for table in generation:
+            absent = missing.where(F.col("parent") == BANK_TABLES.index(table)).select("parent_id")
+            lost[table] = quarantined[table.name].select(table.key).union(absent)
+
+    kept = {}
+    for table in BANK_TABLES:
+        remaining = once(tables, table).join(quarantined[table.name], table.key, "left_anti")
+        kept[table.name] = _without_lost_links(remaining, table, lost)
+    return Separation(save_tables(spark, kept, f"{folder}/kept"), quarantined)
 
 
 def _parents_first() -> Iterator[tuple[Table, ...]]:
@@ -63,33 +74,24 @@ def _parents_first() -> Iterator[tuple[Table, ...]]:
         order.done(*generation)
 
 
-def _judge(tables: Tables, table: Table, judged: dict[Table, DataFrame]) -> DataFrame:
-    rows = once(tables, table)
-    faults = {
-        f"{check.name}: {check.column}": F.expr(check.broken)
-        for check in [*null_checks(), citizen_id_check()]
-        if check.table == table.name
-    }
+def _offenders(rows: DataFrame, table: Table, later_holders: DataFrame, lost: dict[Table, DataFrame]) -> DataFrame:
+    own_checks = checks_on(table, [*null_checks(), citizen_id_check()])
+    faults = {f"{check.name}: {check.column}": F.expr(check.broken) for check in own_checks}
     for field in table.fields:
         if field.unique:
-            first_holders = tables[table.name].groupBy(field.name).agg(F.min(table.key).alias(table.key))
-            rows = flag_member(rows, first_holders, table.key, f"first_with_{field.name}")
-            faults[f"Uniqueness Check: {field.name}"] = ~F.col(f"first_with_{field.name}")
+            holders = later_holders.where(f"table_name = '{table.name}' AND column_name = '{field.name}'")
+            rows = flag_member(rows, holders.withColumnRenamed("row_id", table.key), table.key, f"taken_{field.name}")
+            faults[f"Uniqueness Check: {field.name}"] = F.col(f"taken_{field.name}")
     for link in foreign_keys_of(table):
         if link.required:
-            rows = flag_member(rows, _kept(judged[link.parent]), link.column, f"has_{link.column}")
-            faults[f"Foreign Key Integrity: {link.column}"] = ~F.col(f"has_{link.column}")
-    return rows.select(*table.columns, first_that_holds(faults).alias(REASON))
+            rows = flag_member(rows, lost[link.parent], link.column, f"lost_{link.column}")
+            faults[f"Foreign Key Integrity: {link.column}"] = F.col(f"lost_{link.column}")
+    return rows.select(*table.columns, first_that_holds(faults).alias(REASON)).where(F.isnotnull(REASON)).distinct()
 
 
-def _without_broken_links(table: Table, judged: dict[Table, DataFrame]) -> DataFrame:
-    rows = _kept(judged[table])
+def _without_lost_links(rows: DataFrame, table: Table, lost: dict[Table, DataFrame]) -> DataFrame:
     for link in foreign_keys_of(table):
         if not link.required:
-            rows = flag_member(rows, _kept(judged[link.parent]), link.column, "has_parent")
-            rows = rows.withColumn(link.column, F.when(F.col("has_parent"), F.col(link.column))).drop("has_parent")
+            rows = flag_member(rows, lost[link.parent], link.column, "lost")
+            rows = rows.withColumn(link.column, F.when(~F.col("lost"), F.col(link.column))).drop("lost")
     return rows
-
-
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull(REASON)).drop(REASON)

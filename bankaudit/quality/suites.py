@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,17 @@ from bankaudit.functions.times import day_of
 from bankaudit.operators.checks import Check, ForeignKeyCheck, QueryCheck, RowCheck, UniqueCheck
 from bankaudit.operators.frames import once
 from bankaudit.operators.joins import join_parent
-from bankaudit.schema import ACCOUNT, ALERT, BANK_TABLES, CUSTOMER, FOREIGN_KEYS, PAYMENT, Tables, declared_fields
+from bankaudit.schema import (
+    ACCOUNT,
+    ALERT,
+    BANK_TABLES,
+    CUSTOMER,
+    FOREIGN_KEYS,
+    PAYMENT,
+    Table,
+    Tables,
+    declared_fields,
+)
 
 # Wherever a column of one of these names is required it is a primary key, which has its own check.
 NOT_NULL_CHECKED = ("transaction_id", "card_id", "device_id", "auth_log_id")
@@ -35,6 +45,10 @@ def constraint_checks(collation: str | None = None) -> list[Check]:
     return [*allowed_value_checks(collation), *range_checks(), *primary_key_checks(), *width_checks()]
 
 
+def checks_on(table: Table, checks: Iterable[Check]) -> list[Check]:
+    return [check for check in checks if check.table == table.name]
+
+
 def null_checks(exclude: Collection[str] = NOT_NULL_CHECKED) -> list[RowCheck]:
     return [
         RowCheck(

@@ -19,7 +19,7 @@ from bankaudit.operators.frames import union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.tallies import any_broken
 from bankaudit.quality import suites
-from bankaudit.quality.links import PARENT_ROW, key_name, links, parent_rows, table_name
+from bankaudit.quality.links import CHILD_ROW, PARENT_ROW, broken_links, key_name, table_name
 from bankaudit.schema import BANK_TABLES, PAYMENT, PAYMENT_INTAKE, TABLES_BY_NAME, Tables
 
 COLUMN = ["table_name", "column_name"]
@@ -69,8 +69,11 @@ def duplicate_values(tables: Tables) -> DataFrame:
 
 
 def duplicate_holders(tables: Tables) -> DataFrame:
-    """The rows that hold a non-null duplicate value."""
-    return _unique_values(tables).join(duplicate_values(tables), [*COLUMN, "duplicate_value"], "left_semi")
+    """The rows that share a non-null unique value, each with the `first_id` that holds it."""
+    value = ["value_hash", *COLUMN, "duplicate_value"]
+    holders = _unique_values(tables).withColumn("value_hash", F.xxhash64("duplicate_value"))
+    shared = holders.groupBy(*value).agg(F.min("row_id").alias("first_id"), F.count("*").alias("occurrences"))
+    return join_parent(holders, shared.where("occurrences > 1"), value, "inner").select(*COLUMN, "row_id", "first_id")
 
 
 def duplicate_values_collated(tables: Tables, collation: str = suites.CASE_AND_ACCENT_BLIND) -> DataFrame:
@@ -105,9 +108,9 @@ def primary_key_violations(tables: Tables) -> DataFrame:
 
 
 def orphan_rows(tables: Tables) -> DataFrame:
-    orphans = join_parent(links(tables), parent_rows(tables), PARENT_ROW, "left_anti")
     return (
-        orphans.groupBy("child", "row_id", *PARENT_ROW)
+        broken_links(tables)
+        .groupBy(*CHILD_ROW, *PARENT_ROW)
         .agg(F.count("*").alias("copies"))
         .select(
             table_name("child").alias("table_name"),

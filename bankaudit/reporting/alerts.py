@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bankaudit.audit.facts import CONFIRMED, DISMISSED, payments_with_findings, with_owner
 from bankaudit.functions.quoting import literal, stacked
 from bankaudit.functions.times import moment
-from bankaudit.operators.frames import highest
+from bankaudit.operators.frames import highest, summary_rows
 from bankaudit.operators.ordered import with_offsets
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import ALERT, Tables
@@ -68,24 +68,19 @@ def rule_coverage(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataF
     """Precision and recall of the payment rules. One confirmed alert makes a payment fraud, whatever the others say."""
     investigated = tables[ALERT.name].where(F.col("status").isin(CONFIRMED, DISMISSED))
     labels = investigated.groupBy("transaction_id").agg(F.bool_or(F.col("status") == CONFIRMED).alias("fraud"))
-    outcomes = ", ".join(
-        f"""struct(
-            {literal(rule)} AS rule_name,
-            count_if({flagged}) AS flagged,
-            count_if({flagged} AND fraud) AS confirmed,
-            count_if({flagged} AND NOT fraud) AS dismissed,
-            count_if(NOT {flagged} AND fraud) AS missed
-        )"""
+    outcomes = [
+        {
+            "rule_name": literal(rule),
+            "flagged": f"count_if({flagged})",
+            "confirmed": f"count_if({flagged} AND fraud)",
+            "dismissed": f"count_if({flagged} AND NOT fraud)",
+            "missed": f"count_if(NOT {flagged} AND fraud)",
+        }
         for rule, flagged in RULES.items()
-    )
-    return (
-        payments_with_findings(tables, policy)
-        .join(labels, "transaction_id", "left")
-        .selectExpr(f"array({outcomes}) AS outcomes")
-        .selectExpr("inline(outcomes)")
-        .selectExpr(
-            "*",
-            "try_divide(confirmed, confirmed + dismissed) AS rule_precision",
-            "try_divide(confirmed, confirmed + missed) AS rule_recall",
-        )
+    ]
+    payments = payments_with_findings(tables, policy).join(labels, "transaction_id", "left")
+    return summary_rows(payments, outcomes).selectExpr(
+        "*",
+        "try_divide(confirmed, confirmed + dismissed) AS rule_precision",
+        "try_divide(confirmed, confirmed + missed) AS rule_recall",
     )

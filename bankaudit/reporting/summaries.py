@@ -38,8 +38,8 @@ def customer_risk_summary(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY)
         ]
     )
     figures = dict.fromkeys([*TOTALS, "breach_days", "failed_auths", "open_alerts"], _sum_or_zero)
-    summary = aggregate(contributions, ["customer_id"], figures | {"total_amount": money_total, "registered": F.bool_or})
-    return summary.where("registered").drop("registered")
+    figures |= {"total_amount": money_total, "registered": F.bool_or}
+    return aggregate(contributions, ["customer_id"], figures).where("registered").drop("registered")
 
 
 def top_exposed_merchants(tables: Tables, count: int = 10, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -63,12 +63,9 @@ def audit_cube(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFram
     dimensions = ["payment_date", "transaction_type", "category"]
     payments = look_up(_payment_totals(tables, policy, "merchant_id", "transaction_type"), tables, MERCHANT, "category")
     # A cube copies its input once per subset, so it gets the finest totals rather than the payments.
-    return (
-        aggregate(payments, dimensions, TOTALS)
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(total(name).alias(name) for name, total in TOTALS.items()))
-        .select("rolled_up", *dimensions, *TOTALS)
-    )
+    cube = aggregate(payments, dimensions, TOTALS).cube(*dimensions)
+    totals = [total(name).alias(name) for name, total in TOTALS.items()]
+    return cube.agg(F.grouping_id().cast("int").alias("rolled_up"), *totals).select("rolled_up", *dimensions, *TOTALS)
 
 
 def _payment_totals(tables: Tables, policy: AuditPolicy, *columns: str) -> DataFrame:

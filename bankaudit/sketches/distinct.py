@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,32 +11,41 @@ from pyspark.sql import functions as F
 from bankaudit.audit.facts import untrusted_devices
 from bankaudit.functions.quoting import literal
 from bankaudit.functions.times import day_of
-from bankaudit.operators.frames import union_all
+from bankaudit.operators.frames import summary_rows, union_all
 from bankaudit.operators.joins import flag_member
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.schema import BANK_TABLES, PAYMENT, Tables, foreign_keys_of
+from bankaudit.schema import BANK_TABLES, PAYMENT, Table, Tables, foreign_keys_of
 
 LOG_BUCKETS = 14
 """A sketch takes at most 16 KB and has a standard error of 0.8%."""
 
 
+def column_estimates(tables: Tables, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
+    """The rows, filled rows and estimated distinct values of some columns, from one scan per table."""
+
+    def figures(table: Table, column: str) -> dict[str, str]:
+        return {
+            "table_name": literal(table.name),
+            "column_name": literal(column),
+            "row_count": "count(*)",
+            "filled_rows": f"count({column})",
+            "distinct_estimate": f"least(count({column}), hll_sketch_estimate({_sketch(column)}))",
+        }
+
+    return union_all(
+        summary_rows(tables[table.name], [figures(table, name) for name in names])
+        for table, names in columns.items()
+        if names
+    )
+
+
 def distinct_values(tables: Tables) -> DataFrame:
-    """The filled rows and estimated distinct values of each unique column and foreign key."""
-    estimates = []
-    for table in BANK_TABLES:
-        columns = [field.name for field in table.fields if field.unique] + [link.column for link in foreign_keys_of(table)]
-        figures = ", ".join(
-            f"""struct(
-                {literal(table.name)} AS table_name,
-                {literal(column)} AS column_name,
-                count({column}) AS filled_rows,
-                least(count({column}), hll_sketch_estimate({_sketch(column)})) AS distinct_estimate
-            )"""
-            for column in columns
-        )
-        if columns:
-            estimates.append(tables[table.name].selectExpr(f"array({figures}) AS figures"))
-    return union_all(estimates).selectExpr("inline(figures)")
+    """The estimates for each unique column and foreign key."""
+    columns = {
+        table: [field.name for field in table.fields if field.unique] + [link.column for link in foreign_keys_of(table)]
+        for table in BANK_TABLES
+    }
+    return column_estimates(tables, columns).drop("row_count")
 
 
 def daily_account_sketches(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -44,7 +54,9 @@ def daily_account_sketches(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY)
     return (
         flag_member(payments, untrusted_devices(tables, policy), "device_id", "untrusted")
         .groupBy(day_of("transaction_date").alias("payment_date"))
-        .agg(F.expr(_sketch("account_id")).alias("accounts"), F.expr(_sketch("account_id", "untrusted")).alias("exposed"))
+        .agg(
+            F.expr(_sketch("account_id")).alias("accounts"), F.expr(_sketch("account_id", "untrusted")).alias("exposed")
+        )
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.functions.quoting import literal, stacked
-from bankaudit.operators.frames import once, union_all
-from bankaudit.quality.links import key_name
-from bankaudit.schema import BANK_TABLES, PAYMENT, Tables, foreign_keys_of
+from bankaudit.operators.frames import once
+from bankaudit.quality import links
+from bankaudit.schema import PAYMENT, Tables, foreign_keys_of
 
 UPPER_PER_MILLES = (500, 900, 950, 990, 999)
 
@@ -40,31 +40,15 @@ def hot_keys(tables: Tables, share: float = 0.01) -> DataFrame:
     return (
         tables[PAYMENT.name]
         .selectExpr("count(*) AS total_rows", *sketches)
-        .selectExpr("total_rows", stacked(["column_name", "leaders"], [(literal(column), column) for column in columns]))
+        .selectExpr(
+            "total_rows", stacked(["column_name", "leaders"], [(literal(column), column) for column in columns])
+        )
         .selectExpr("column_name", "inline(leaders) AS (key_id, rows_estimate)", "total_rows")
         .where(F.isnotnull("key_id") & (F.col("rows_estimate") >= 0.75 * share * F.col("total_rows")))
     )
 
 
 def missing_parents(tables: Tables) -> DataFrame:
-    """The distinct foreign-key values of payments that their parent table lacks.
-
-    Both sides are packed into bitmaps of 64 consecutive ids, so serial ids shuffle up to 64 times fewer rows
-    than a join would. Unlike a Bloom filter, bitmaps miss nothing and need not fit on one machine.
-    """
-    parents = {BANK_TABLES.index(link.parent): link.parent for link in foreign_keys_of(PAYMENT)}
-    cited = stacked(["parent", "id"], [(position, table.key) for position, table in parents.items()])
-    ids = [tables[PAYMENT.name].selectExpr(cited, "false AS stored").where("id IS NOT NULL")] + [
-        tables[table.name].selectExpr(f"{position} AS parent", f"{table.key} AS id", "true AS stored")
-        for position, table in parents.items()
-    ]
-    return (
-        union_all(ids)
-        .selectExpr("parent", "stored", "id >> 6 AS word", "1L << int(id & 63) AS bit")
-        .groupBy("parent", "word")
-        .agg(F.expr("bit_or(bit) & ~bit_or(if(stored, bit, 0L)) AS missing"))
-        .where("missing <> 0")
-        .selectExpr("*", "explode(sequence(0, 63)) AS place")
-        .where("bit_get(missing, place) = 1")
-        .select(key_name("parent").alias("column_name"), F.expr("(word << 6) + place AS missing_id"))
-    )
+    """The distinct foreign-key values of payments that their parent table lacks, from bitmaps of the ids."""
+    missing = links.missing_parents(tables, foreign_keys_of(PAYMENT))
+    return missing.select(links.key_name("parent").alias("column_name"), F.col("parent_id").alias("missing_id"))

@@ -12,8 +12,8 @@ from bankaudit.audit.facts import SPENDING, by_customer, untrusted_devices, with
 from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
-from bankaudit.functions.times import DAY, HOUR, SECOND, floor_time, interval
-from bankaudit.operators.frames import union_all
+from bankaudit.functions.times import DAY, HOUR, floor_time, interval
+from bankaudit.operators.frames import aggregate, union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import AUTH_LOG, ID, MONEY, MONEY_TOTAL, PAYMENT, TEXT, TIME, Tables, struct_of
@@ -112,7 +112,7 @@ class UntrustedDeviceTotals(StreamJob):
 class SlidingLimitWatch(StreamJob):
     """Applies the daily limit to windows as long as the look-back that start every `slide`.
 
-    A late strong payment or refund withdraws a finding.
+    Windows overlap, so spending is kept by slide. A late strong payment or refund withdraws a finding.
     """
 
     def __init__(
@@ -130,23 +130,37 @@ class SlidingLimitWatch(StreamJob):
         self._slide = slide
         self._policy = policy
         self._journal = Journal.of(self, PAYMENT, "account_id", "amount", "transaction_date", "auth_log_id")
-        window = {"customer_id": ID, "window_start": TIME, "window_end": TIME}
-        finding = window | {"payments": ID, "total_amount": MONEY_TOTAL}
-        self._windows = KeyedTable(spark, f"{folder}/windows", struct_of(**finding, any_strong=BooleanType()), window)
-        self._findings = KeyedTable(spark, f"{folder}/findings", struct_of(**finding), window)
+        spent = {"payments": ID, "total_amount": MONEY_TOTAL}
+        slides = struct_of(customer_id=ID, slide=TIME, **spent, any_strong=BooleanType())
+        self._slides = KeyedTable(spark, f"{folder}/slides", slides, ["customer_id", "slide"])
+        findings = struct_of(customer_id=ID, window_start=TIME, window_end=TIME, **spent)
+        self._findings = KeyedTable(spark, f"{folder}/findings", findings, ["customer_id", "window_start"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         payments = self._journal.take(batch.where("transaction_date IS NOT NULL"), number)
-        spending = with_spending(payments, self._tables, self._policy)
-        # Windows overlap, so payments are totalled by slide before they are copied into each.
-        slides = spending.withColumn("slide", floor_time("transaction_date", self._slide))
-        slides = by_customer(slides, self._tables, SPENDING, "slide")
-        window = F.window("slide", *(f"{length // SECOND} seconds" for length in (self._policy.look_back, self._slide)))
-        windows = slides.select("*", window).selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-
-        changed = add_to_totals(self._windows, windows, SPENDING, number)
-        reconsidered = self._findings.read(before=number).join(changed, self._findings.key, "left_semi")
-        self._findings.upsert(changed.where(self._policy.is_breach()), number, replacing=reconsidered)
+        payments = payments.withColumn("slide", floor_time("transaction_date", self._slide))
+        spending = by_customer(with_spending(payments, self._tables, self._policy), self._tables, SPENDING, "slide")
+        changed = add_to_totals(self._slides, spending, SPENDING, number)
+
+        # A customer's windows are judged again from the first to the last that holds a changed slide.
+        length = interval(self._policy.look_back)
+        reach = changed.groupBy("customer_id").agg(
+            (F.min("slide") - length).alias("after"), F.max("slide").alias("until")
+        )
+        in_reach = "window_start > after AND window_start <= until"
+        slides = join_parent(self._slides.read(before=number + 1), reach, "customer_id", "inner")
+        slides = slides.where((F.col("slide") > F.col("after")) & (F.col("slide") < F.col("until") + length))
+        findings = self._windows(slides).where(in_reach).where(self._policy.is_breach())
+        reconsidered = join_parent(self._findings.read(before=number), reach, "customer_id", "inner").where(in_reach)
+        self._findings.upsert(findings, number, replacing=reconsidered)
 
     def result(self) -> DataFrame:
         return self._findings.read()
+
+    def _windows(self, slides: DataFrame) -> DataFrame:
+        """A customer has only a few slides a day, so they are brought together before they are copied into windows."""
+        slides_back = F.explode(F.sequence(F.lit(0), F.lit(self._policy.look_back // self._slide - 1)))
+        copies = slides.repartition("customer_id").withColumn("back", slides_back)
+        start = (F.col("slide") - interval(self._slide) * F.col("back")).alias("window_start")
+        windows = aggregate(copies, ["customer_id", "after", "until", start], SPENDING)
+        return windows.withColumn("window_end", F.col("window_start") + interval(self._policy.look_back))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -73,7 +73,8 @@ class Journal:
     def of(cls, job: StreamJob, table: Table, *columns: str) -> Journal:
         """A journal of the table's key and `columns`, by `load_day`."""
         fields = [table.schema()[name] for name in (table.key, *columns)] + [StructField("load_day", DATE)]
-        return cls(AppendTable(job.spark, f"{job.folder}/{table.name}_journal", StructType(fields)), table.arrival, "load_day")
+        rows = AppendTable(job.spark, f"{job.folder}/{table.name}_journal", StructType(fields))
+        return cls(rows, table.arrival, "load_day")
 
     def take(self, batch: DataFrame, number: int) -> DataFrame:
         """Record and return the batch's rows that no earlier batch held."""

@@ -13,7 +13,7 @@ from bankaudit.operators.joins import flag_member
 from bankaudit.operators.ranking import top_per_group
 from bankaudit.operators.reports import FAIL, PASS
 from bankaudit.operators.tallies import any_broken
-from bankaudit.quality.suites import allowed_value_checks, null_checks
+from bankaudit.quality.suites import allowed_value_checks, checks_on, null_checks
 from bankaudit.schema import ACCOUNT, CUSTOMER, ID, MERCHANT, PAYMENT, TEXT, TIME, Tables, struct_of
 from bankaudit.sources.commits import KeyedTable
 from bankaudit.streaming.base import StreamJob, add_to_totals
@@ -36,8 +36,8 @@ class HourlyQuality(StreamJob):
             batch = flag_member(batch, self._tables[parent.name], parent.key, f"has_{parent.name}")
             orphaned.append(F.isnotnull(parent.key) & ~F.col(f"has_{parent.name}"))
         faults = {
-            "null_rows": F.expr(any_broken([check for check in null_checks() if check.table == PAYMENT.name])),
-            "bad_value_rows": F.expr(any_broken([check for check in allowed_value_checks() if check.table == PAYMENT.name])),
+            "null_rows": F.expr(any_broken(checks_on(PAYMENT, null_checks()))),
+            "bad_value_rows": F.expr(any_broken(checks_on(PAYMENT, allowed_value_checks()))),
             "orphan_rows": any_of(orphaned),
         }
         rows = batch.select(
@@ -65,8 +65,9 @@ class TakenValues(StreamJob):
         super().__init__(spark, folder)
         value = dict.fromkeys(self.VALUE, TEXT) | {"occurrences": ID}
         holder = struct_of(loaded_at=TIME, customer_id=ID)
-        self._values = KeyedTable(spark, f"{folder}/values", struct_of(**value, first=holder, second=holder), self.VALUE)
+        values = struct_of(**value, first=holder, second=holder)
         findings = struct_of(**value, first_customer_id=ID, duplicate_since=TIME)
+        self._values = KeyedTable(spark, f"{folder}/values", values, self.VALUE)
         self._findings = KeyedTable(spark, f"{folder}/findings", findings, self.VALUE)
 
     def process(self, batch: DataFrame, number: int) -> None:

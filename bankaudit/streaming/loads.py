@@ -20,7 +20,8 @@ class PaymentLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.payments = AppendTable(spark, f"{folder}/{PAYMENT.name}", PAYMENT.schema(payment_date=DATE), "payment_date")
+        schema = PAYMENT.schema(payment_date=DATE)
+        self.payments = AppendTable(spark, f"{folder}/{PAYMENT.name}", schema, partition_by="payment_date")
 
     def process(self, batch: DataFrame, number: int) -> None:
         Journal(self.payments, "transaction_date", "payment_date").take(batch, number)

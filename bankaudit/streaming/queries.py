@@ -45,7 +45,8 @@ def stream_duplicate_values(spark: SparkSession, data_dir: str, *, output_dir: s
 def stream_high_value_auth(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Match payments with authentications, and flag large ones whose strong log doesn't come within a day."""
     job = HighValueWatch(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(job.merge_streams(read_stream(spark, data_dir, PAYMENT), read_stream(spark, data_dir, AUTH_LOG)))
+    payments, logs = read_stream(spark, data_dir, PAYMENT), read_stream(spark, data_dir, AUTH_LOG)
+    return job.catch_up(job.merge_streams(payments, logs))
 
 
 def stream_untrusted_devices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

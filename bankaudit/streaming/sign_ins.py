@@ -23,7 +23,7 @@ ATTEMPT_ORDER = ["auth_date", "auth_log_id"]
 
 
 def failure_streaks(attempts: DataFrame, at_least: int) -> DataFrame:
-    """The unbroken runs of `at_least` failures among failed and successful attempts, with the success that ended each."""
+    """Runs of `at_least` failures among failed and successful attempts, each with the success that ended it."""
     attempts = attempts.selectExpr("customer_id", *ATTEMPT_ORDER, "status = 'Failed' AS failed")
     in_order = in_slices(attempts, ["customer_id", *ATTEMPT_ORDER]).selectExpr("*", "int(NOT failed) AS successes")
     first_failure = F.min(F.when(F.col("failed"), F.struct(*ATTEMPT_ORDER)))
@@ -62,23 +62,31 @@ class FailureStreaks(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         new = self._journal.take(batch.where(f"{PLACEABLE} AND status IN ('Failed', 'Success')"), number)
         earlier = self._journal.rows.read(before=number)
-        position = F.struct(*ATTEMPT_ORDER)
+        customers = _settled_until(new, earlier)
+        streaks = failure_streaks(new.unionByName(_unsettled(earlier, customers, ATTEMPT_ORDER)), self._at_least)
+        revised = _unsettled(self._findings.read(before=number), customers, ["started_at", "first_auth_log_id"])
+        self._findings.upsert(streaks, number, replacing=revised)
+
+    def result(self) -> DataFrame:
+        return self._findings.read()
 
-        customers = new.groupBy("customer_id").agg(F.min(position).alias("first_new"))
-        successes = join_parent(earlier.where("status = 'Success'"), customers, "customer_id", "inner")
-        settled = successes.where(position < F.col("first_new")).groupBy("customer_id").agg(F.max(position).alias("settled"))
-        customers = customers.select("customer_id").join(settled, "customer_id", "left")
 
-        def unsettled(rows: DataFrame) -> DataFrame:
-            rows = join_parent(rows, customers, "customer_id", "inner")
-            return rows.where(F.isnull("settled") | (position > F.col("settled"))).drop("settled")
+def _settled_until(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each customer with new attempts and, as `settled`, the last earlier success before all of those."""
+    position = F.struct(*ATTEMPT_ORDER)
+    customers = new.groupBy("customer_id").agg(F.min(position).alias("first_new"))
+    last_successes = (
+        join_parent(earlier.where("status = 'Success'"), customers, "customer_id", "inner")
+        .where(position < F.col("first_new"))
+        .groupBy("customer_id")
+        .agg(F.max(position).alias("settled"))
+    )
+    return customers.select("customer_id").join(last_successes, "customer_id", "left")
 
-        stored = self._findings.read(before=number).selectExpr("*", "started_at AS auth_date", "first_auth_log_id AS auth_log_id")
-        streaks = failure_streaks(new.unionByName(unsettled(earlier)), self._at_least)
-        self._findings.upsert(streaks, number, replacing=unsettled(stored))
 
-    def result(self) -> DataFrame:
-        return self._findings.read()
+def _unsettled(rows: DataFrame, customers: DataFrame, position: list[str]) -> DataFrame:
+    rows = join_parent(rows, customers, "customer_id", "inner")
+    return rows.where(F.isnull("settled") | (F.struct(*position) > F.col("settled"))).drop("settled")
 
 
 class SignInSessions(StreamJob):
@@ -90,7 +98,11 @@ class SignInSessions(StreamJob):
     MEASURES = {"attempts": F.sum, "failures": F.sum, "strong_success": F.bool_or}
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=15), policy: AuditPolicy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = timedelta(minutes=15),
+        policy: AuditPolicy = DEFAULT_POLICY,
     ):
         super().__init__(spark, folder)
         self._gap = gap

@@ -83,7 +83,7 @@ def _is_faulty(table: Table, as_of: datetime) -> Column:
         *suites.width_checks(),
         suites.citizen_id_check(),
     ]
-    faults = [check.broken for check in declared if check.table == table.name]
+    faults = [check.broken for check in suites.checks_on(table, declared)]
     faults += [f"{batch_of(link.parent)} <> {batch_of(table)}" for link in foreign_keys_of(table)]
     if event_time := EVENT_TIMES.get(table):
         faults.append(f"{event_time} NOT BETWEEN {literal(as_of - ACTIVITY_SPAN)} AND {literal(as_of)}")

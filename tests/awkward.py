@@ -24,7 +24,7 @@ SIZES = {
 }
 ID_RANGES = {TABLES_BY_NAME[name].key: size for name, size in SIZES.items()}
 
-AMOUNTS = ["-7000000", "0", "0.01", "100000", "7999999.99", "8000000", "9000000", "10000000", "10000000.01", "20000000"]
+AMOUNTS = "-7000000 0 0.01 100000 7999999.99 8000000 9000000 10000000 10000000.01 20000000 20000000.01".split()
 DAYS = [date(1900, 1, 1), date(1943, 1, 31), date(1943, 2, 1), date(2006, 1, 31), date(2006, 2, 1), date(2024, 1, 30)]
 # The last instant doesn't exist in New York, where the clocks skip that hour.
 INSTANTS = [datetime(2024, 1, day) for day in (23, 24, 28, 29, 30, 31)] + [datetime(2024, 3, 10, 2, 30)]
@@ -33,7 +33,13 @@ TEXTS = {
     "category": ["Retail", "Retail", "Retail", "Food"],
     "alert_type": ["Unusual Activity", "Suspicious Device", "x" * 256],
     "amount": ["1e5", " 5", "5\n", "1,000", "1.234", "9" * 14, "５", "+5", "5.", ""],
-    "transaction_date": ["2024-02-30 00:00:00", "0000-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01T00:00:00", ""],
+    "transaction_date": [
+        "2024-02-30 00:00:00",
+        "0000-01-01 00:00:00",
+        "2024-01-01 24:00:00",
+        "2024-01-01T00:00:00",
+        "",
+    ],
 }
 ODD_TEXTS = ["", " ", "NULL", "a@x", "A@x ", "á@x", "+99 123", "99123", 'say "hi",\r\n\\', "é" * 255, "😀" * 256]
 
@@ -75,7 +81,8 @@ def _value(random, table, field, key):
     if allowed := model.field(field.name).allowed:
         # One strong log exempts a whole day, so they must be rare for any limit to be breached.
         value = random.choice(allowed + ("Password",) * 6 if field.name == "auth_type" else allowed)
-        return value if random.random() < 0.9 else random.choice([value.upper(), f" {value} ", f"{value}\t", "Lost", ""])
+        misspelled = random.choice([value.upper(), f" {value} ", f"{value}\t", "Lost", ""])
+        return value if random.random() < 0.9 else misspelled
     usual = {"amount": random.choice(AMOUNTS), "transaction_date": f"{_instant(random):%Y-%m-%d %H:%M:%S}"}
     if random.random() < 0.8 and field.name not in ("category", "alert_type"):
         return usual.get(field.name, f"{key + 2:012}")

@@ -39,7 +39,9 @@ def row(key, **values):
 
 
 def record(table, key, values):
-    plain = {table.arrival: NOON, "is_delete": False, "changed_at": NOON} | (_PLAIN_MESSAGE if table is PAYMENT_INTAKE else {})
+    plain = {table.arrival: NOON, "is_delete": False, "changed_at": NOON}
+    if table is PAYMENT_INTAKE:
+        plain |= _PLAIN_MESSAGE
     for field in table.fields:
         if field.required:
             usual = field.allowed[0] if field.allowed else _PLAIN_VALUES[field.data_type]
@@ -65,7 +67,9 @@ def write_bank(folder, **rows_by_table):
         records = [record(table, *entry) for entry in rows_by_table.get(name, [])]
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema())), target / f"{uuid4().hex}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(table.schema())), target / f"{uuid4().hex}.parquet"
+        )
     return str(folder)
 
 
@@ -88,8 +92,7 @@ def assert_matches_sql(result, name, folder):
         expected = sorted(relation.fetchall(), key=_sort_key)
     found = values(result)
     if "double" in dict(result.dtypes).values():
-        close = [tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in cells) for cells in expected]
-        assert found == close
+        assert found == [tuple(map(_nearly, cells)) for cells in expected]
     else:
         assert (Counter(found) - Counter(expected), Counter(expected) - Counter(found)) == ({}, {})
 
@@ -137,5 +140,9 @@ def _query(connection, folder, sql):
     return connection.sql(sql)
 
 
+def _nearly(cell):
+    return pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell
+
+
 def _sort_key(cells):
     return [(cell is not None, cell) for cell in cells]

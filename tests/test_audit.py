@@ -19,7 +19,9 @@ def tables(spark):
         bank_customer=[row(key) for key in range(1, 7)],
         bank_account=[row(account, customer_id=customer) for account, customer in owners.items()],
         device=[row(1, status="Trusted"), row(2, status="Suspicious"), row(3, status="Blocked")],
-        authentication_log=[row(1, auth_type="OTP", status="Failed"), row(2, auth_type="Biometric"), row(3, auth_type="Password")],
+        authentication_log=[
+            row(1, auth_type="OTP", status="Failed"), row(2, auth_type="Biometric"), row(3, auth_type="Password")
+        ],
         payment_transaction=[
             # Exactly the high-value limit, exactly at the start of the look-back; then just over it.
             row(1, account_id=10, amount=10_000_000, transaction_date=datetime(2024, 1, 30), device_id=1),
@@ -31,11 +33,15 @@ def tables(spark):
             row(5, account_id=30, amount=30_000_000),
             row(6, account_id=30, amount=10_000, device_id=1, auth_log_id=1),
             # A future date, with a device and a log that don't exist.
-            row(7, account_id=40, amount=25_000_000, transaction_date=datetime(2024, 2, 5), device_id=99, auth_log_id=99),
+            row(
+                7, account_id=40, amount=25_000_000, transaction_date=datetime(2024, 2, 5), device_id=99, auth_log_id=99
+            ),
             # A failed OTP is still strong.
             row(8, account_id=50, amount=40_000_000, auth_log_id=1),
             # A strong payment too old to exempt.
-            row(9, account_id=60, amount=15_000_000, transaction_date=datetime(2024, 1, 10), device_id=2, auth_log_id=2),
+            row(
+                9, account_id=60, amount=15_000_000, transaction_date=datetime(2024, 1, 10), device_id=2, auth_log_id=2
+            ),
             row(10, account_id=60, amount=21_000_000, auth_log_id=3),
             # An account whose customer doesn't exist.
             row(11, account_id=90, amount=50_000_000),
@@ -106,7 +112,9 @@ def test_a_rolling_span_includes_both_ends(spark):
 
 def test_samples_are_exact_in_size_and_depend_only_on_the_seed(spark, awkward_dir):
     tables = ParquetTables(spark, awkward_dir)
-    batches = dict(duck(awkward_dir, "SELECT loaded_at::DATE, list(DISTINCT auth_log_id) FROM authentication_log GROUP BY 1"))
+    batches = dict(
+        duck(awkward_dir, "SELECT loaded_at::DATE, list(DISTINCT auth_log_id) FROM authentication_log GROUP BY 1")
+    )
     sample = values(authentication.sample_logs(tables, 10, seed=42))
 
     assert min(map(len, batches.values())) < 10 < max(map(len, batches.values()))
@@ -117,5 +125,7 @@ def test_samples_are_exact_in_size_and_depend_only_on_the_seed(spark, awkward_di
         assert set(sizes) == {len(logs)}
 
     logs = tables["authentication_log"]
-    assert values(authentication.sample_logs({"authentication_log": logs.union(logs).repartition(7)}, 10, seed=42)) == sample
+    assert values(
+        authentication.sample_logs({"authentication_log": logs.union(logs).repartition(7)}, 10, seed=42)
+    ) == sample
     assert values(authentication.sample_logs(tables, 10, seed=43)) != sample

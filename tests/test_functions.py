@@ -22,7 +22,12 @@ def evaluate(spark, expression, inputs, input_type="string"):
     [
         (
             MONEY,
-            {"0": 0, "-0.5": Decimal("-0.5"), "007.10": Decimal("7.1"), "9999999999999.99": Decimal("9999999999999.99")},
+            {
+                "0": 0,
+                "-0.5": Decimal("-0.5"),
+                "007.10": Decimal("7.1"),
+                "9999999999999.99": Decimal("9999999999999.99"),
+            },
             ["1" * 14, "1.234", "1.", ".5", "+1", "1e3", "1,000", " 1", "1\n", "１", "NaN"],
         ),
         (SCORE, {"-5": -5, "999999999": 999_999_999}, ["1234567890", "5.0", "5 "]),
@@ -33,8 +38,17 @@ def evaluate(spark, expression, inputs, input_type="string"):
         ),
         (
             TIME,
-            {"9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},
-            ["2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T00:00:00", "2024-01-01 00:00:00.5", "2024-01-01"],
+            {
+                "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
+                "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+            },
+            [
+                "2024-01-01 24:00:00",
+                "2024-01-01 23:59:60",
+                "2024-01-01T00:00:00",
+                "2024-01-01 00:00:00.5",
+                "2024-01-01",
+            ],
         ),
     ],
 )
@@ -44,7 +58,12 @@ def test_only_the_agreed_forms_are_read(spark, data_type, readable, unreadable):
 
 
 def test_hours_are_floored_before_1970_and_while_clocks_change(spark):
-    times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1), datetime.max]
+    times = [
+        datetime(1969, 12, 31, 23, 59, 59, 999_999),
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1),
+        datetime.max,
+    ]
     expected = {time: time.replace(minute=0, second=0, microsecond=0) for time in times}
     assert evaluate(spark, floor_time("value", HOUR), times, "timestamp_ntz") == expected
 

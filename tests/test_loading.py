@@ -72,11 +72,18 @@ def test_merges_survive_a_stop_and_ignore_repeated_and_older_messages(spark, tmp
 
     ledger.start_from(stored)
     merged = ledger.merge(frame(spark, PAYMENT_INTAKE, messages))
-    assert values(merged, "transaction_id", "outcome") == [(1, "updated"), (2, "unchanged"), (3, "unchanged"), (4, "inserted")]
+    assert values(merged, "transaction_id", "outcome") == [
+        (1, "updated"),
+        (2, "unchanged"),
+        (3, "unchanged"),
+        (4, "inserted"),
+    ]
     assert values(ledger.payments(), "transaction_id", "risk_tag")[:2] == [(1, "High"), (2, "Medium")]
 
     after_merge = values(ledger.payments())
-    merged = ledger.merge(frame(spark, PAYMENT_INTAKE, [*messages, row(9, amount="1"), row(8, transaction_id=2, amount="1")]))
+    merged = ledger.merge(
+        frame(spark, PAYMENT_INTAKE, [*messages, row(9, amount="1"), row(8, transaction_id=2, amount="1")])
+    )
     assert set(values(merged, "outcome")) == {"unchanged"}
     assert values(ledger.payments()) == after_merge
     assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "intake_id") == [11]
@@ -85,7 +92,11 @@ def test_merges_survive_a_stop_and_ignore_repeated_and_older_messages(spark, tmp
 def test_an_older_change_in_a_later_run_neither_overwrites_nor_revives(spark, tmp_path):
     registry = DeviceRegistry(spark, str(tmp_path))
     registry.start_from(frame(spark, DEVICE, [row(1), row(2), row(3), row(4)]))
-    newer = [row(5, device_id=1, status="Blocked"), row(6, device_id=2, is_delete=True), row(7, device_id=3, is_delete=True)]
+    newer = [
+        row(5, device_id=1, status="Blocked"),
+        row(6, device_id=2, is_delete=True),
+        row(7, device_id=3, is_delete=True),
+    ]
     later_run = [
         row(4, device_id=1, status="Suspicious"),
         row(8, device_id=2, changed_at=datetime(2024, 1, 1)),
@@ -93,7 +104,11 @@ def test_an_older_change_in_a_later_run_neither_overwrites_nor_revives(spark, tm
     ]
     for changes in (newer, later_run, newer):
         registry.merge(frame(spark, DEVICE_CHANGE, changes))
-    assert values(registry.devices(), "device_id", "status", "change_id") == [(1, "Blocked", 5), (3, "Back", 9), (4, "Trusted", None)]
+    assert values(registry.devices(), "device_id", "status", "change_id") == [
+        (1, "Blocked", 5),
+        (3, "Back", 9),
+        (4, "Trusted", None),
+    ]
 
 
 def test_linking_logs_changes_one_column_and_is_idempotent(spark, awkward_dir):
@@ -116,7 +131,9 @@ def test_encrypted_tables_decrypt_to_the_originals_under_their_key_only(spark, a
         for name in names
         if original[name] is not None
     }
-    assert sorted((cell.table_name, cell.column_name, cell.row_id, cell.recovered) for cell in cells) == sorted(originals)
+    assert sorted(
+        (cell.table_name, cell.column_name, cell.row_id, cell.recovered) for cell in cells
+    ) == sorted(originals)
     assert len({bytes(cell.cipher) for cell in cells} - {cell.recovered.encode() for cell in cells}) == len(cells)
     for name, decrypted in ColumnCipher(spark, KEY).decrypt(stored).items():
         assert values(decrypted) == values(tables[name].distinct())

@@ -53,7 +53,9 @@ def test_fraud_scores_rank_later_fraud_without_seeing_its_alerts(spark, sample_d
 
     later = rearranged["payment_transaction"].where(f"transaction_date >= '{CUTOFF}'")
     rearranged["fraud_alert"] = rearranged["fraud_alert"].join(later, "transaction_id", "left_anti")
-    assert values(fraud.fraud_scores(rearranged, CUTOFF, str(tmp_path))) == [(key, False, score) for key, _, score in scored]
+    assert values(fraud.fraud_scores(rearranged, CUTOFF, str(tmp_path))) == [
+        (key, False, score) for key, _, score in scored
+    ]
 
 
 def test_reasons_are_the_strongest_points_of_the_saved_model(spark, sample_dir, tmp_path):
@@ -112,7 +114,9 @@ def test_merchant_estimates_beat_the_mean_and_ignore_the_own_score(spark, sample
     assert abs(scores - estimates).mean() <= 0.8 * abs(scores - scores.mean()).mean()
 
     key, _, estimate = estimated[0]
-    rearranged["merchant"] = rearranged["merchant"].withColumn("risk_score", F.expr(f"if(merchant_id = {key}, 100, risk_score)"))
+    rearranged["merchant"] = rearranged["merchant"].withColumn(
+        "risk_score", F.expr(f"if(merchant_id = {key}, 100, risk_score)")
+    )
     assert values(merchants.merchant_risk_estimates(rearranged))[0] == (key, 100, estimate)
 
 
@@ -124,7 +128,10 @@ def test_the_forecast_beats_the_mean_without_seeing_its_week(spark, sample_dir,
         FROM payment_transaction WHERE transaction_date IS NOT NULL GROUP BY ALL""",
     )
     actual = {(kind, hour): count for kind, hour, count in hourly}
-    means = {kind: sum(n for each, hour, n in hourly if each == kind and hour < LAST_WEEK) / (23 * 24) for kind in forecast.TYPES}
+    means = {
+        kind: sum(n for each, hour, n in hourly if each == kind and hour < LAST_WEEK) / (23 * 24)
+        for kind in forecast.TYPES
+    }
     assert len({cell[:2] for cell in cells}) == 840
     assert all(cell.actual_payments == actual.get(cell[:2], 0) for cell in cells)
     error = sum(abs(cell.actual_payments - cell.expected_payments) for cell in cells)
@@ -146,14 +153,20 @@ def test_the_forecast_beats_the_mean_without_seeing_its_week(spark, sample_dir,
             f"count(DISTINCT transaction_id) FROM payment_transaction WHERE transaction_date >= '{CUTOFF}'",
         ),
         (queries.alert_triage_scores, "triage_score", 1, "count(DISTINCT alert_id) FROM fraud_alert"),
-        (queries.payment_anomaly_scores, "anomaly_score", 1000, "count(DISTINCT transaction_id) FROM payment_transaction"),
+        (
+            queries.payment_anomaly_scores,
+            "anomaly_score",
+            1000,
+            "count(DISTINCT transaction_id) FROM payment_transaction",
+        ),
         (queries.merchant_risk_estimates, "estimated_score", 100, "count(*) FROM merchant"),
         (queries.payment_volume_forecast, "expected_payments", 1000, "840"),
         (
             queries.customer_segments,
             "segment",
             4,
-            "count(*) FROM bank_customer SEMI JOIN (bank_account SEMI JOIN payment_transaction USING (account_id)) USING (customer_id)",
+            """count(DISTINCT customer_id) FROM bank_customer
+            JOIN bank_account USING (customer_id) JOIN payment_transaction USING (account_id)""",
         ),
     ],
 )

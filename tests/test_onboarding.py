@@ -25,7 +25,14 @@ def customer(**fields):
 
 ODD_PAYLOADS = [
     *(None, "", " ", "null", "5", '"text"', "[]", "{}", "{'status': 'Active'}", f"[{customer()}]"),
-    *(customer()[:-1], customer() + " x", customer() + "]", customer() * 2, f"{customer()}, {customer()}", f" {customer()}\n"),
+    *(
+        customer()[:-1],
+        customer() + " x",
+        customer() + "]",
+        customer() * 2,
+        f"{customer()}, {customer()}",
+        f" {customer()}\n",
+    ),
     *(customer(accounts=accounts) for accounts in (None, [], {}, "[]", 5, [None], [5], [[]], ["{}"], [{}])),
     *(customer(accounts=[ACCOUNT_FIELDS | {"cards": cards}]) for cards in (None, {}, [None], [CARD_FIELDS, {}])),
     *(customer(accounts=[ACCOUNT_FIELDS | {"balance": text}]) for text in (None, "", "null", "-1.5", "1e3", "1" * 14)),
@@ -39,7 +46,9 @@ ODD_PAYLOADS = [
     customer(
         email=" É@x ",
         address="1 Lotus\r\nHue\n",
-        accounts=[ACCOUNT_FIELDS, ACCOUNT_FIELDS | {"cards": [CARD_FIELDS] * 11}, ACCOUNT_FIELDS | {"cards": [CARD_FIELDS]}],
+        accounts=[
+            ACCOUNT_FIELDS, ACCOUNT_FIELDS | {"cards": [CARD_FIELDS] * 11}, ACCOUNT_FIELDS | {"cards": [CARD_FIELDS]}
+        ],
     ),
 ]
 
@@ -63,7 +72,9 @@ def readable_records(folder, record_type):
             raise ValueError(name)
         return items
 
-    for key, payload in duck(folder, f"SELECT DISTINCT #1, #3 FROM onboarding_record WHERE #2 = '{record_type}' ORDER BY 1"):
+    for key, payload in duck(
+        folder, f"SELECT DISTINCT #1, #3 FROM onboarding_record WHERE #2 = '{record_type}' ORDER BY 1"
+    ):
         try:
             (top,) = objects({"top": [json.loads(payload or "")]}, "top")
             items = [(CUSTOMER, "", top)]
@@ -93,7 +104,9 @@ def is_acceptable(table, fields):
 
 def test_created_rows(spark, spread_out, folder):
     natural_keys = {CUSTOMER: "email", ACCOUNT: "account_number", CARD: "card_number", DEVICE: "device_fingerprint"}
-    last_id = Counter({table: duck(folder, f"SELECT coalesce(max(#1), 0) FROM {table.name}")[0][0] for table in PARENTS})
+    last_id = Counter(
+        {table: duck(folder, f"SELECT coalesce(max(#1), 0) FROM {table.name}")[0][0] for table in PARENTS}
+    )
     expected = []
     for key, items in readable_records(folder, "customer"):
         if all(is_acceptable(table, fields) for table, _, fields in items):
@@ -124,7 +137,9 @@ def test_a_restart_finishes_a_load_with_the_same_ids_and_later_records_get_highe
     def records(*keys):
         accounts = [ACCOUNT_FIELDS | {"open_date": "2024-01-02"}, ACCOUNT_FIELDS | {"balance": None}]
         accepted = [row(key, record_type="customer", payload=customer(accounts=accounts)) for key in keys]
-        return frame(spark, ONBOARDING_RECORD, [*accepted, row(99, record_type="customer", payload=customer(status="Gone"))])
+        return frame(
+            spark, ONBOARDING_RECORD, [*accepted, row(99, record_type="customer", payload=customer(status="Gone"))]
+        )
 
     onboarding = CustomerOnboarding(spark, str(tmp_path))
     onboarding.start_from(bank(spark, bank_customer=[row(7)]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankaudit.operators.frames import small_frame, with_defaults
 from bankaudit.operators.graphs import breadth_first, connected_components
 from bankaudit.operators.joins import join_parent, update_by_key
-from bankaudit.operators.ordered import SLICE, in_slices, measure_at, with_offsets
+from bankaudit.operators.ordered import SLICE, in_slices, is_among_highest, measure_at, with_offsets
 from bankaudit.operators.ranking import sample_per_group, top_per_group
 from bankaudit.operators.similarity import near_pairs
 from bankaudit.schema import ACCOUNT
@@ -74,7 +74,9 @@ def test_slices_stay_even_when_one_key_and_instant_hold_most_rows(spark):
 def test_measure_at_equals_pairing_every_probe_with_every_event(spark):
     random = Random(1)
     probes = [(number, random.choice([1, 1, 1, 2, 3]), random.randrange(12)) for number in range(200)]
-    events = [(number, random.choice([1, 1, 2]), random.randrange(2, 12), random.randrange(-9, 9)) for number in range(200)]
+    events = [
+        (number, random.choice([1, 1, 2]), random.randrange(2, 12), random.randrange(-9, 9)) for number in range(200)
+    ]
     found = measure_at(
         small_frame(spark, probes, "id long, key long, at int"),
         small_frame(spark, events, "event long, key long, at int, total int").selectExpr("*", "event AS latest"),
@@ -95,6 +97,13 @@ def test_offsets_are_dense_and_follow_the_order(spark):
     assert values(found) == list(zip(range(-300, 300), range(600), blocks))
 
 
+@pytest.mark.parametrize("count", [0, 1, 37, 5000])
+def test_exactly_the_highest_rows_are_marked_despite_ties(spark, count):
+    rows = spark.range(5000).selectExpr("id", "double(least(pmod(hash(id), 100), 70)) AS score")
+    expected = [key for key, _ in sorted(values(rows), key=lambda entry: -entry[1])[:count]]
+    assert values(rows.where(is_among_highest(rows, "score", "id", count, 5000)), "id") == sorted(expected)
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).selectExpr("id", "id div 900 AS team"), ["team"], [F.desc("id")], 2, "rank")
     assert values(top) == [(898, 0, 2), (899, 0, 1), (998, 1, 2), (999, 1, 1)]

@@ -17,7 +17,7 @@ from bankaudit.sources.commits import AppendTable
 from bankaudit.sources.parquet import ParquetTables
 from tests.support import bank, final_plan, row, stopping_at, values
 
-EMAILS = ["a@x", "a@x", "a@x", "B@x", "b@x", "e@x", "é@x", "é@x", "c@x", "c@x ", "d.@x", "d@x", None, None]
+EMAILS = ["a@x", "a@x", "a@x", "B@x", "b@x", "e@x", "é@x", "e\u0301@x", "c@x", "c@x ", "d.@x", "d@x", None, None]
 
 
 def failures(spark, tables, checks):
@@ -61,7 +61,9 @@ def test_citizen_ids_in_the_usual_and_the_strict_form(spark):
     digits = "012345678901"
     only_usual = [digits + "\n", "１" * 12, "𝟙" * 12]
     invalid = [None, "", digits[1:], digits + "2", "B1234567", " " + digits, digits + "\r\n", digits + "\n\n"]
-    tables = bank(spark, bank_customer=[row(key, cccd_passport=text) for key, text in enumerate([digits, *only_usual, *invalid])])
+    tables = bank(
+        spark, bank_customer=[row(key, cccd_passport=text) for key, text in enumerate([digits, *only_usual, *invalid])]
+    )
     assert set(values(violations.invalid_citizen_ids(tables), "cccd_passport")) == set(invalid)
     strict = violations.invalid_citizen_ids(tables, suites.STRICT_CITIZEN_ID)
     assert set(values(strict, "cccd_passport")) == {*invalid, *only_usual}
@@ -154,7 +156,10 @@ def test_null_checks_scan_each_table_once_with_a_pushed_filter(spark, tiny_dir):
 def test_the_catalog_shows_missing_and_retyped_columns(spark):
     schemas = {table.name: table.schema() for table in BANK_TABLES}
     schemas["merchant"] = struct_of(merchant_id=ID, merchant_name=TEXT, category=TEXT, risk_score=ID)
-    assert values(schema_catalog(spark, schemas).where("NOT stored_as_declared"), "column_name") == ["location", "risk_score"]
+    assert values(schema_catalog(spark, schemas).where("NOT stored_as_declared"), "column_name") == [
+        "location",
+        "risk_score",
+    ]
 
 
 def test_repair_changes_only_what_it_can_and_only_once(spark):
@@ -163,7 +168,9 @@ def test_repair_changes_only_what_it_can_and_only_once(spark):
     expected = bank(spark, device=[row(key, status=status) for key, status in enumerate(["Trusted", *statuses[1:]])])
     repaired = repair.repaired_tables(tables)
     assert len(repaired) == 7
-    assert values(repaired["device"]) == values(repair.repaired_tables(repaired)["device"]) == values(expected["device"])
+    assert values(repaired["device"]) == values(
+        repair.repaired_tables(repaired)["device"]
+    ) == values(expected["device"])
 
 
 def test_incremental_runs_see_old_values_and_late_parents_and_survive_a_stop(spark, tmp_path):

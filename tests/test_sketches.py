@@ -30,7 +30,9 @@ def test_distinct_values(spark, folder):
 
 def test_quantiles_have_nearly_the_right_rank(spark, folder):
     distinct_payments = "(SELECT DISTINCT * FROM payment_transaction WHERE amount IS NOT NULL)"
-    amounts = dict(duck(folder, f"SELECT transaction_type, list(amount ORDER BY amount) FROM {distinct_payments} GROUP BY 1"))
+    amounts = dict(
+        duck(folder, f"SELECT transaction_type, list(amount ORDER BY amount) FROM {distinct_payments} GROUP BY 1")
+    )
     estimates = values(queries.approx_amount_quantiles(spark, folder))
     assert len(estimates) == 5 * len(amounts)
     for kind, per_mille, count, estimate in estimates:

@@ -18,14 +18,16 @@ PAIRS = struct_of(key=ID, value=TEXT)
 MONDAY, TUESDAY = date(2024, 1, 29), date(2024, 1, 30)
 
 # Deliberately troublesome text, made up for the tests.
-TEXTS = [None, "", "NULL", " a ", "007", "a,b", '"', '""', '"a" "b', "\\", '\\"', "\\N", "a\rb", "a\nb", "a\r\n", "\n", "#"]
-TEXTS += ["\t", "\0", "a\0b", "﻿x", "é😀 ", "x" * 40_000]
+TEXTS = [None, "", "NULL", " a ", "007", "a,b", '"', '""', '"a" "b', "\\", '\\"', "\\N", "#"]
+TEXTS += ["a\rb", "a\nb", "a\r\n", "\n", "\t", "\0", "a\0b", "\ufeffx", "é😀 ", "x" * 40_000]
 
 
 def troublesome_bank(spark):
     return bank(
         spark,
-        bank_customer=[row(key, first_name=text, address=text, date_of_birth=date.min) for key, text in enumerate(TEXTS)],
+        bank_customer=[
+            row(key, first_name=text, address=text, date_of_birth=date.min) for key, text in enumerate(TEXTS)
+        ],
         bank_account=[row(-5, balance="-9999999999999.99", open_date=date.max), row(2**62, balance="0.10")],
         fraud_alert=[row(1, status="False", alert_date=datetime(2024, 3, 10, 2, 30, 0, 1))] * 2,
     )
@@ -59,10 +61,19 @@ def test_a_commit_counts_wholly_and_once(spark, tmp_path):
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    changes = [({1: "a", 2: "b"}, []), ({2: "c", 3: "d"}, [1, 2]), ({4: None}, [3]), ({1: "e"}, []), ({}, [4]), ({3: "f"}, [])]
+    changes = [
+        ({1: "a", 2: "b"}, []),
+        ({2: "c", 3: "d"}, [1, 2]),
+        ({4: None}, [3]),
+        ({1: "e"}, []),
+        ({}, [4]),
+        ({3: "f"}, []),
+    ]
     states = [{}]
     for upserts, replaced in changes:
-        table.upsert(small_frame(spark, upserts.items(), PAIRS), replacing=small_frame(spark, zip(replaced), "key long"))
+        table.upsert(
+            small_frame(spark, upserts.items(), PAIRS), replacing=small_frame(spark, zip(replaced), "key long")
+        )
         states.append({key: value for key, value in states[-1].items() if key not in replaced} | upserts)
 
     assert [values(table.read(before=commit)) for commit in range(7)] == [sorted(state.items()) for state in states]
@@ -132,7 +143,7 @@ def test_csv_that_does_not_fit_the_schema_fails(spark, tmp_path, header, record)
 def test_control_totals_point_to_what_changed(spark):
     originals = bank(spark, merchant=[row(1, category=""), row(2, risk_score=5), row(3)])
     copies = bank(spark, merchant=[row(1, category=None), row(2, risk_score=6), row(3, risk_score=None)])
-    changed = column_totals(originals, copies).where("changed_ids > 0")
+    changed = column_totals(spark, originals, copies).where("changed_ids > 0")
     assert values(changed, "column_name", "changed_ids") == [("category", 1), ("risk_score", 2)]
 
 
@@ -158,7 +169,9 @@ def test_credentials_are_not_printed():
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3), "test").inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3), "test").inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -78,12 +78,16 @@ def test_payments_are_stored_unchanged_by_day_even_if_a_finished_batch_is_replay
 def test_a_late_strong_payment_withdraws_a_finding(deliver):
     static = {"bank_customer": [row(1)], "bank_account": [row(1)], "authentication_log": [row(1, auth_type="OTP")]}
     assert deliver(queries.stream_daily_limit, **static, payment_transaction=[row(1, amount=25_000_000)]).count() == 4
-    after = deliver(queries.stream_daily_limit, payment_transaction=[row(2, auth_log_id=1, transaction_date=minutes(-1))])
+    after = deliver(
+        queries.stream_daily_limit, payment_transaction=[row(2, auth_log_id=1, transaction_date=minutes(-1))]
+    )
     assert values(after, "window_start") == [NOON]
 
 
 def test_a_late_attempt_unites_two_sessions(deliver):
-    assert deliver(queries.stream_auth_sessions, authentication_log=[row(1), row(2, auth_date=minutes(30))]).count() == 2
+    assert deliver(
+        queries.stream_auth_sessions, authentication_log=[row(1), row(2, auth_date=minutes(30))]
+    ).count() == 2
     after = deliver(queries.stream_auth_sessions, authentication_log=[row(3, auth_date=minutes(15), status="Failed")])
     assert values(after) == [(1, NOON, minutes(30), 3, 1, True)]
 
@@ -103,7 +107,11 @@ def test_a_payment_waits_until_the_logs_have_passed_its_deadline(spark, deliver,
     job = HighValueWatch(spark, str(tmp_path / "out"))
     payments = [row(key, amount=15_000_000, auth_log_id=log) for key, log in ((1, 1), (2, 2), (3, None))]
 
-    deliver(queries.stream_high_value_auth, payment_transaction=payments, authentication_log=[row(9, loaded_at=minutes(day))])
+    deliver(
+        queries.stream_high_value_auth,
+        payment_transaction=payments,
+        authentication_log=[row(9, loaded_at=minutes(day))],
+    )
     assert (values(job.waiting(), "transaction_id"), values(job.findings.read(), "transaction_id")) == ([1, 2], [3])
 
     logs = [row(1, loaded_at=minutes(day)), row(2, loaded_at=minutes(day + 1))]

@@ -16,7 +16,10 @@ def test_the_declared_rules_are_rediscovered_from_dirty_rows(spark, sample_dir):
     assert columns_with("Foreign Key Integrity") == {(link.child.name, link.column) for link in FOREIGN_KEYS}
     assert columns_with("Uniqueness Check") == declared("unique") | {("merchant", "merchant_name")}
     assert columns_with("Null Check") >= declared("required")
-    assert columns_with("Allowed Values") - declared("allowed") == {("merchant", "category"), ("fraud_alert", "alert_type")}
+    assert columns_with("Allowed Values") - declared("allowed") == {
+        ("merchant", "category"),
+        ("fraud_alert", "alert_type"),
+    }
     assert ("payment_transaction", "card_id") not in columns_with("Null Check")
     assert rules["device", "status", "Allowed Values"].rule == "IN ('Blocked', 'Suspicious', 'Trusted')"
     assert rules["device", "status", "Allowed Values"].already_checked
@@ -26,10 +29,16 @@ def test_the_declared_rules_are_rediscovered_from_dirty_rows(spark, sample_dir):
 
 def test_suggestions_are_runnable_checks_that_single_out_the_dirt(spark):
     merchants = [row(key, merchant_name=f"M.{key:03}", category=["it's", "b"][key % 2]) for key in range(97)]
-    merchants += [row(97, merchant_name="Mx097"), row(98, merchant_name="M.098", category="B "), row(99, merchant_name=None)]
+    merchants += [
+        row(97, merchant_name="Mx097"),
+        row(98, merchant_name="M.098", category="B "),
+        row(99, merchant_name=None),
+    ]
     tables = bank(spark, merchant=merchants)
     offenders = {
-        (found.check.column, found.check.name): [offender.merchant_id for offender in found.check.offenders(tables).collect()]
+        (found.check.column, found.check.name): [
+            offender.merchant_id for offender in found.check.offenders(tables).collect()
+        ]
         for found in suggest_checks(spark, tables)
         if found.violations
     }

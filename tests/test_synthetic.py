@@ -7,7 +7,6 @@ from bankaudit.schema import BANK_TABLES
 from bankaudit.sources.parquet import save_tables
 from bankaudit.synthetic import queries
 from bankaudit.synthetic.census import bad_rows
-from bankaudit.synthetic.draws import Draws
 from bankaudit.synthetic.generator import generate
 from tests.support import AS_OF, duck, final_plan, values
 
@@ -37,14 +36,22 @@ def test_generated_rows_keep_every_declared_rule(tables):
         ("bank_account", "status", 2),
         ("merchant", "category", 4),
         ("device", "(status, risk_tag)", 9),
-        ("authentication_log", "(otp_code IS NULL, biometric_data IS NULL, device_id IS NULL, transaction_id IS NULL)", 16),
+        (
+            "authentication_log",
+            "(otp_code IS NULL, biometric_data IS NULL, device_id IS NULL, transaction_id IS NULL)",
+            16,
+        ),
         ("payment_transaction", "(card_id IS NULL, device_id IS NULL, auth_log_id IS NULL)", 8),
         ("payment_transaction", "(transaction_type, floor(amount / 10000000))", 25),
         ("(FROM payment_transaction WHERE amount <= 10000000)", "risk_tag", 2),
         ("fraud_alert", "(alert_type, transaction_id IS NULL)", 8),
         ("(SELECT count(*) AS n FROM bank_account GROUP BY customer_id)", "n", 3),
         ("(SELECT count(*) AS n FROM device GROUP BY customer_id)", "n", 3),
-        ("(SELECT count(card_id) AS n FROM bank_account LEFT JOIN bank_card USING (account_id) GROUP BY account_id)", "n", 3),
+        (
+            "(SELECT count(card_id) AS n FROM bank_account LEFT JOIN bank_card USING (account_id) GROUP BY account_id)",
+            "n",
+            3,
+        ),
     ],
 )
 def test_choices_are_uniform_and_independent(folder, table, expression, outcomes):
@@ -59,7 +66,10 @@ def test_choices_are_uniform_and_independent(folder, table, expression, outcomes
     [
         ("bank_account", r"account_number ~ '\d{16}' AND balance BETWEEN 100000 AND 50000000"),
         ("bank_account", "open_date BETWEEN '2022-01-31' AND '2024-01-31'"),
-        ("bank_card", r"card_number ~ '\d{16}' AND cvv ~ '\d{3}' AND expiry_date BETWEEN '2024-01-31' AND '2027-01-31'"),
+        (
+            "bank_card",
+            r"card_number ~ '\d{16}' AND cvv ~ '\d{3}' AND expiry_date BETWEEN '2024-01-31' AND '2027-01-31'",
+        ),
         ("device", r"uuid_extract_version(device_fingerprint::UUID) = 4 AND ip_address ~ '(\d{1,3}\.){3}\d{1,3}'"),
         ("authentication_log", r"coalesce(otp_code ~ '\d{6}', true) AND coalesce(length(biometric_data) = 36, true)"),
         ("bank_customer", "phone IS NOT NULL AND NOT contains(address, chr(10))"),
