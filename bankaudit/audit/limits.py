@@ -27,6 +27,7 @@ from bankaudit.operators.ordered import AT, measure_at
 from bankaudit.operators.sessions import sessions
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import MONEY, MONEY_TOTAL, PAYMENT, Tables
+from bankaudit.sources.files import output_writer
 from bankaudit.sources.scratch import materialize
 
 SWEPT_LIMITS = (5_000_000, 10_000_000, 20_000_000, 50_000_000, 100_000_000)
@@ -51,8 +52,7 @@ class BreachHistory:
     def backfill(self, tables: Tables) -> None:
         """Replace the findings of all days, in one pass over the payments."""
         findings = breaches_by_day(tables, self._policy).hint("rebalance", "payment_date")
-        writer = findings.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._path, mode="overwrite", partitionBy="payment_date")
+        output_writer(findings, self._path).parquet(self._path, partitionBy="payment_date")
 
     def replay(self, tables: Tables, day: date) -> None:
         """Replace one day's findings, even by none, and leave the other days alone."""

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.audit import authentication, limits, parties, rules, tagging
-from bankaudit.policy import DEFAULT_AS_OF
+from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_AS_OF, AuditPolicy
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.scratch import scratch_folder
 
@@ -17,6 +17,12 @@ def audit_report(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAUL
     return rules.audit_risk(spark, ParquetTables(spark, data_dir), as_of).drop("table_name", "column_name")
 
 
+def audit_report_collated(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The audit as a database that ignores case and accents would run it, so that "otp" is strong too."""
+    policy = AuditPolicy(collation=CASE_AND_ACCENT_BLIND)
+    return rules.audit_risk(spark, ParquetTables(spark, data_dir), as_of, policy).drop("table_name", "column_name")
+
+
 def high_value_weak_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments above 10 million dong without an OTP or biometric authentication."""
     return rules.high_value_weak_auth(ParquetTables(spark, data_dir))

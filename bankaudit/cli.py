@@ -16,14 +16,14 @@ from bankaudit.audit.rules import audit_risk
 from bankaudit.operators.checks import Check
 from bankaudit.operators.reports import ChecksFailed
 from bankaudit.plans.daily import run_daily
-from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
+from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_POLICY, AuditPolicy
 from bankaudit.quality import suites
 from bankaudit.quality.jobs import check_quality, require_quality
 from bankaudit.schema import Tables
 from bankaudit.session import build_session
-from bankaudit.sources import csv
+from bankaudit.sources import csv, files
 from bankaudit.sources.database import Database
-from bankaudit.sources.parquet import ParquetTables, table_path
+from bankaudit.sources.parquet import ParquetTables, save, table_path
 from bankaudit.sources.store import BankStore, day_ending_at
 from bankaudit.synthetic.jobs import DEFAULT_SEED, next_batches
 
@@ -96,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     accepted = inspect.signature(query).parameters
     result = query(spark, options.data_dir, **{name: value for name, value in given.items() if name in accepted})
     if options.output:
-        result.write.parquet(table_path(f"{options.output}/results", options.name), mode="overwrite")
+        save(result, table_path(f"{options.output}/results", options.name))
     else:
         result.show(options.rows, truncate=False)
     return 0
@@ -112,8 +112,10 @@ def _list() -> int:
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.jdbc:
         credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
-        return Database(options.jdbc, credentials, camel_case=options.camel_case).tables(spark)
+        return Database(options.jdbc, credentials, operational=options.operational).tables(spark)
     if options.store:
+        if not files.exists(spark, options.store):
+            raise FileNotFoundError(f"There is no store at {options.store}")
         return BankStore(spark, options.store).tables()
     return csv.read_extract(spark, options.csv) if options.csv else ParquetTables(spark, options.parquet)
 
@@ -152,8 +154,10 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--jdbc", metavar="URL", help="read a database as $BANKAUDIT_DB_USER")
         if each is daily:
             source.add_argument("--batches", type=int, help="invent this many batches")
-        each.add_argument("--camel-case", action="store_true", help="the database has names like BankAccount.AccountID")
-        each.add_argument("--collation", help=f"compare text under a collation such as {suites.CASE_AND_ACCENT_BLIND}")
+        each.add_argument(
+            "--operational", action="store_true", help="the database has names like BankAccount.AccountID"
+        )
+        each.add_argument("--collation", help=f"compare text under a collation such as {CASE_AND_ACCENT_BLIND}")
     for each in (check, daily):
         each.add_argument("--constraints", action="store_true", help="also test values, ranges, keys and widths")
         each.add_argument("--strict-citizen-ids", action="store_true", help="accept twelve ASCII digits only")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,9 +18,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions in the caller's job group, wait for all of them and raise the first failure."""
+    """Run the actions in the caller's job group and context, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

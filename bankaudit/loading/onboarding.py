@@ -1,7 +1,10 @@
-"""Turn nested records of new customers into customer, account, card and device rows with new ids."""
+"""Turn nested records of new customers and merchants into rows with new ids."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +14,46 @@ from bankaudit.functions.parsing import is_unreadable
 from bankaudit.loading.payloads import ITEMS, field_value, unpack
 from bankaudit.operators.frames import highest, union_all
 from bankaudit.operators.ordered import with_offsets
-from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, ID, ONBOARDING_RECORD, TEXT, Table, Tables, struct_of
+from bankaudit.schema import (
+    ACCOUNT,
+    CARD,
+    CUSTOMER,
+    DEVICE,
+    ID,
+    MERCHANT,
+    ONBOARDING_RECORD,
+    TEXT,
+    Table,
+    Tables,
+    struct_of,
+)
 from bankaudit.sources.commits import AppendTable
 
-PARENTS = {CUSTOMER: None, ACCOUNT: CUSTOMER, CARD: ACCOUNT, DEVICE: CUSTOMER}
+TABLES_BY_RECORD_TYPE = {"customer": (CUSTOMER, ACCOUNT, CARD, DEVICE), "merchant": (MERCHANT,)}
+PARENTS = {ACCOUNT: CUSTOMER, CARD: ACCOUNT, DEVICE: CUSTOMER}
+ADDRESSES = {CUSTOMER: "address", MERCHANT: "location"}
 
 
-class CustomerOnboarding:
-    """Stored copies of the four tables, whose new rows name the record and item they came from.
+class Onboarding:
+    """Stored copies of the tables that one type of record fills. New rows name the record and item they came from.
 
     A load first stores its judged records, then a block of ids for each, and only then the rows. Every write
     follows from the ones before it, so a restart finishes a load with the same ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, record_type: str):
         self._spark = spark
+        self._record_type = record_type
+        filled = TABLES_BY_RECORD_TYPE[record_type]
         self._tables = {
             table: AppendTable(spark, f"{folder}/{table.name}", table.schema(record_id=ID, item_path=TEXT))
-            for table in PARENTS
+            for table in filled
         }
-        items, first_ids = {table.name: ITEMS for table in PARENTS}, {table.key: ID for table in PARENTS}
-        self._judged = AppendTable(spark, f"{folder}/judged", ONBOARDING_RECORD.schema(reason=TEXT, **items))
-        self._id_blocks = AppendTable(spark, f"{folder}/id_blocks", struct_of(record_id=ID, **first_ids))
-        self._quarantine = AppendTable(spark, f"{folder}/quarantine", ONBOARDING_RECORD.schema(reason=TEXT))
+        items, first_ids = {table.name: ITEMS for table in filled}, {table.key: ID for table in filled}
+        own = f"{folder}/{record_type}_records"
+        self._judged = AppendTable(spark, f"{own}/judged", ONBOARDING_RECORD.schema(reason=TEXT, **items))
+        self._id_blocks = AppendTable(spark, f"{own}/id_blocks", struct_of(record_id=ID, **first_ids))
+        self._quarantine = AppendTable(spark, f"{own}/quarantine", ONBOARDING_RECORD.schema(reason=TEXT))
 
     def start_from(self, tables: Tables) -> None:
         """Copy the existing tables in. Tables that were filled before are left alone."""
@@ -42,17 +62,18 @@ class CustomerOnboarding:
             existing = tables[table.name].selectExpr("*", "NULL AS record_id", "NULL AS item_path")
             self._tables[table].append(existing, commit=0)
 
-        run_for_each(self._spark, copy, PARENTS)
+        run_for_each(self._spark, copy, self._tables)
 
     def load(self, records: DataFrame) -> None:
-        """Accept or reject each customer record whole. Records that were judged before are skipped."""
+        """Accept or reject each record of the type whole. Records that were judged before are skipped."""
         earlier_loads = self._judged.commits()
         if earlier_loads:
             self._finish(earlier_loads[-1])
 
         number = max(earlier_loads, default=0) + 1
-        unseen = records.where("record_type = 'customer'").join(self._judged.read(), "record_id", "left_anti")
-        judged = unpack(unseen.distinct()).withColumn("reason", _rejection())
+        records = records.where(F.col("record_type") == self._record_type)
+        unseen = records.join(self._judged.read(), "record_id", "left_anti")
+        judged = unpack(unseen.distinct()).withColumn("reason", _rejection(self._tables))
         self._judged.append(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), number)
         self._finish(number)
 
@@ -62,23 +83,9 @@ class CustomerOnboarding:
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
 
-    def created_rows(self) -> DataFrame:
-        """Which item became which row, with the unique value by which people know it."""
-
-        def of_table(table: Table) -> DataFrame:
-            natural_key = next(field.name for field in table.fields if field.unique)
-            created = self._tables[table].read().where("record_id IS NOT NULL")
-            return created.selectExpr(
-                f"'{table.name}' AS table_name",
-                "record_id",
-                "item_path",
-                f"{natural_key} AS natural_key",
-                f"{'address' if table is CUSTOMER else 'NULL'} AS address",
-                f"{table.key} AS new_id",
-                f"{'NULL' if table is CUSTOMER else PARENTS[table].key} AS parent_id",
-            )
-
-        return union_all(map(of_table, PARENTS))
+    def created(self, table: Table) -> DataFrame:
+        """The rows that loads have added to a table, with their `record_id` and `item_path`."""
+        return self._tables[table].read().where("record_id IS NOT NULL")
 
     def _finish(self, number: int) -> None:
         """Make those writes of a load that are still missing."""
@@ -90,19 +97,38 @@ class CustomerOnboarding:
             lambda: self._quarantine.append(judged.where("reason IS NOT NULL"), number),
         )
         numbered = accepted.join(blocks, "record_id")
-        run_for_each(self._spark, lambda table: self._tables[table].append(_rows(numbered, table), number), PARENTS)
+        appends = (partial(stored.append, _rows(numbered, table), number) for table, stored in self._tables.items())
+        run_together(self._spark, *appends)
 
     def _reserve_ids(self, accepted: DataFrame) -> DataFrame:
         """Each record's first id in each table. Blocks follow the stored ids without gaps, in record order."""
-        paths = accepted.selectExpr("record_id", *(f"{table.name}.item_path AS {table.name}" for table in PARENTS))
-        offsets = with_offsets(paths, ["record_id"], {table.key: F.size(table.name) for table in PARENTS})
+        paths = accepted.selectExpr("record_id", *(f"{table.name}.item_path AS {table.name}" for table in self._tables))
+        offsets = with_offsets(paths, ["record_id"], {table.key: F.size(table.name) for table in self._tables})
         in_use = {table.key: highest(stored.read(), table.key) for table, stored in self._tables.items()}
         return offsets.withColumns({key: last_id + 1 + F.col(key) for key, last_id in in_use.items()})
 
 
-def _rejection() -> Column:
+def assigned_ids(customers: Onboarding) -> DataFrame:
+    """Which item of a customer record became which row, with the unique value by which people know it."""
+
+    def of_table(table: Table) -> DataFrame:
+        natural_key = next(field.name for field in table.fields if field.unique)
+        return customers.created(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "record_id",
+            "item_path",
+            f"{natural_key} AS natural_key",
+            f"{ADDRESSES.get(table, 'NULL')} AS address",
+            f"{table.key} AS new_id",
+            f"{PARENTS[table].key if table in PARENTS else 'NULL'} AS parent_id",
+        )
+
+    return union_all(map(of_table, TABLES_BY_RECORD_TYPE["customer"]))
+
+
+def _rejection(tables: Iterable[Table]) -> Column:
     """The first reason to reject an unpacked record, or null."""
-    return F.coalesce(F.when(~F.col("readable"), "Unreadable payload"), *map(_first_fault, PARENTS))
+    return F.coalesce(F.when(~F.col("readable"), "Unreadable payload"), *map(_first_fault, tables))
 
 
 def _first_fault(table: Table) -> Column:
@@ -122,10 +148,10 @@ def _first_fault(table: Table) -> Column:
 def _rows(numbered: DataFrame, table: Table) -> DataFrame:
     values = {field.name: field_value(F.col("item.fields"), field) for field in table.fields if field.data_type != ID}
     values[table.key] = F.col(table.key) + F.col("position")
-    if parent := PARENTS[table]:
+    if parent := PARENTS.get(table):
         values[parent.key] = F.col(parent.key) + F.col("item.parent")
-    else:
-        values["address"] = F.replace(values["address"], F.lit("\n"), F.lit(", "))
+    if address := ADDRESSES.get(table):
+        values[address] = F.replace(values[address], F.lit("\n"), F.lit(", "))
     return numbered.select("*", F.posexplode(table.name).alias("position", "item")).select(
         *(value.alias(name) for name, value in values.items()),
         F.col(ONBOARDING_RECORD.arrival).alias(table.arrival),

@@ -17,7 +17,7 @@ ITEMS = ArrayType(struct_of(item_path=TEXT, parent=IntegerType(), fields=MapType
 
 
 def unpack(records: DataFrame) -> DataFrame:
-    """Add `readable`, the top-level `fields`, and the items for the customer, account, card and device tables.
+    """Add `readable` and the items that the payload has for the merchant, customer, account, card and device tables.
 
     A payload is readable if it is one JSON object whose lists are omitted, null or hold only objects.
     A table's `ITEMS` are named after it. Each has an `item_path` of 1-based list positions, the
@@ -38,7 +38,7 @@ def unpack(records: DataFrame) -> DataFrame:
         .selectExpr(
             *records.columns,
             f"coalesce({readable}, false) AS readable",
-            f"{_scalars('document')} AS fields",
+            f"array({_item('document', '0')}) AS {MERCHANT.name}",
             f"array({_item('document', '0')}) AS {CUSTOMER.name}",
             f"transform(accounts, (account, i) -> {_item('account', '0', 'i + 1')}) AS {ACCOUNT.name}",
             f"flatten(transform(accounts, (account, i) -> {cards})) AS {CARD.name}",
@@ -57,8 +57,8 @@ def field_value(fields: Column, field: Field) -> Column:
 
 def defaulted_values(records: DataFrame) -> DataFrame:
     """What becomes of each account's balance and each merchant's score, and why."""
-    balances = F.transform(ACCOUNT.name, lambda account: _resolution(account["fields"], ACCOUNT.field("balance")))
-    score = F.array(_resolution(F.col("fields"), MERCHANT.field("risk_score")))
+    balances = F.transform(ACCOUNT.name, lambda item: _resolution(item["fields"], ACCOUNT.field("balance")))
+    score = F.transform(MERCHANT.name, lambda item: _resolution(item["fields"], MERCHANT.field("risk_score")))
     kind = F.when(F.col("readable"), F.col("record_type"))
     values = F.when(kind == "customer", balances).when(kind == "merchant", score)
     items = unpack(records.distinct()).select("record_id", F.posexplode(values).alias("position", "value"))

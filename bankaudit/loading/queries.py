@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bankaudit.loading import devices, intake, payloads, payments, transfers
 from bankaudit.loading.auth_links import linked_logs
 from bankaudit.loading.encryption import ColumnCipher
-from bankaudit.loading.onboarding import CustomerOnboarding
-from bankaudit.schema import AUTH_LOG, DEVICE, DEVICE_CHANGE, ONBOARDING_RECORD, PAYMENT, PAYMENT_INTAKE
+from bankaudit.loading.onboarding import Onboarding, assigned_ids
+from bankaudit.schema import AUTH_LOG, DEVICE, DEVICE_CHANGE, MERCHANT, ONBOARDING_RECORD, PAYMENT, PAYMENT_INTAKE
 from bankaudit.sources.database import Database, embedded_database
 from bankaudit.sources.parquet import ParquetTables, save, save_tables, table_path
 from bankaudit.sources.scratch import scratch_folder
@@ -44,10 +44,19 @@ def database_extract(
 def load_onboarding(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Create customers with their accounts, cards and devices from onboarding records, under new ids."""
     tables = ParquetTables(spark, data_dir)
-    onboarding = CustomerOnboarding(spark, output_dir or scratch_folder(spark, "onboarding"))
-    onboarding.start_from(tables)
-    onboarding.load(tables[ONBOARDING_RECORD.name])
-    return onboarding.created_rows()
+    customers = Onboarding(spark, output_dir or scratch_folder(spark, "onboarding"), "customer")
+    customers.start_from(tables)
+    customers.load(tables[ONBOARDING_RECORD.name])
+    return assigned_ids(customers)
+
+
+def load_merchant_onboarding(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Create merchants from onboarding records, under new ids and with a score of 0 where none is given."""
+    tables = ParquetTables(spark, data_dir)
+    merchants = Onboarding(spark, output_dir or scratch_folder(spark, "onboarding"), "merchant")
+    merchants.start_from(tables)
+    merchants.load(tables[ONBOARDING_RECORD.name])
+    return merchants.created(MERCHANT).drop("item_path", MERCHANT.arrival)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def alert_traits(tables: Tables) -> DataFrame:
 def _traits_of(payments: DataFrame, tables: Tables) -> DataFrame:
     payments = payments.select(*PAYMENT.columns).drop("card_id", "risk_tag", "loaded_at").distinct()
     payments = look_up(_with_device_and_log(payments, tables), tables, MERCHANT, "category", "risk_score")
-    payments = look_up(_with_account_habits(payments, tables), tables, ACCOUNT, "customer_id", account_status="status")
+    payments = _with_account(payments, tables)
     return payments.selectExpr("transaction_id", "transaction_date", *(trait.sql for trait in PAYMENT_TRAITS))
 
 
@@ -105,16 +105,17 @@ def _account_activity(tables: Tables) -> DataFrame:
     return materialize(aggregate(hours, ["account_id", busy_hour], measures), "activity")
 
 
-def _with_account_habits(payments: DataFrame, tables: Tables) -> DataFrame:
-    """Compare each payment with its account's geometric mean amount and its mean payments per active hour."""
+def _with_account(payments: DataFrame, tables: Tables) -> DataFrame:
+    """Add the account's owner and status, and compare with its geometric mean amount and payments per active hour."""
     activity = _account_activity(tables)
     habits = activity.groupBy("account_id").agg(
         F.expr("exp(try_divide(sum(log_amounts), sum(amounts)) / 1000) AS usual_amount"),
         F.expr("sum(payments) / sum(hours) AS usual_pace"),
     )
+    accounts = materialize(look_up(habits, tables, ACCOUNT, "customer_id", account_status="status"), "accounts")
     payments = payments.withColumn("hour", floor_time("transaction_date", HOUR))
     payments = join_parent(payments, activity.select("account_id", "hour", "payments"), ["account_id", "hour"])
-    return join_parent(payments, materialize(habits, "habits"), "account_id").selectExpr(
+    return join_parent(payments, accounts, "account_id").selectExpr(
         "*",
         "double(amount) / usual_amount AS times_usual_amount",
         "coalesce(payments, 1) / usual_pace AS times_usual_pace",

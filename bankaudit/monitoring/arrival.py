@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,30 +16,44 @@ from bankaudit.schema import ALERT, AUTH_LOG, BANK_TABLES, PAYMENT, Tables, fore
 from bankaudit.sources.scratch import materialize
 
 EVENT_TIMES = {AUTH_LOG: "auth_date", PAYMENT: "transaction_date", ALERT: "alert_date"}
+LATE_AFTER = DAY
 BASELINE_DAYS = 7
 
 
-def load_health(
-    spark: SparkSession, tables: Tables, start: datetime, end: datetime, late_after: timedelta = DAY
-) -> DataFrame:
-    """One row per log and hour of arrival, including the empty hours from `start` to `end`.
-
-    `low_volume` marks an hour with under half the mean distinct rows of that clock hour in the week before.
-    """
-    deliveries = union_all(
+def deliveries(tables: Tables) -> DataFrame:
+    """Every delivered row of the three logs, which may be streams: `table_name`, `id`, `happened_at`, `loaded_at`."""
+    return union_all(
         tables[table.name].selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key} AS id", f"{time} AS at", "loaded_at"
+            f"'{table.name}' AS table_name", f"{table.key} AS id", f"{time} AS happened_at", "loaded_at"
         )
         for table, time in EVENT_TIMES.items()
     )
-    rows = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("delivered_rows"))
-    arrivals = rows.select(
+
+
+def with_delay(rows: DataFrame) -> DataFrame:
+    """Add `load_hour`, `delay_seconds` and `is_late` to deliveries."""
+    return rows.withColumns(
+        {
+            "load_hour": floor_time("loaded_at", HOUR),
+            "delay_seconds": elapsed(F.col("happened_at"), F.col("loaded_at"), SECOND),
+            "is_late": holds(F.col("loaded_at") - F.col("happened_at") > interval(LATE_AFTER)),
+        }
+    )
+
+
+def load_health(spark: SparkSession, tables: Tables, start: datetime, end: datetime) -> DataFrame:
+    """One row per log and hour of arrival, including the empty hours from `start` to `end`.
+
+    `low_volume` marks an hour with under half the mean distinct rows of that clock hour in the week before.
+    """
+    delivered = deliveries(tables)
+    arrivals = with_delay(delivered.groupBy(*delivered.columns).count()).selectExpr(
         "table_name",
-        floor_time("loaded_at", HOUR).alias("load_hour"),
-        "delivered_rows",
-        F.lit(1).alias("distinct_rows"),
-        holds(F.col("loaded_at") - F.col("at") > interval(late_after)).cast("int").alias("late_rows"),
-        elapsed(F.col("at"), F.col("loaded_at"), SECOND).alias("max_delay_seconds"),
+        "load_hour",
+        "count AS delivered_rows",
+        "1 AS distinct_rows",
+        "int(is_late) AS late_rows",
+        "delay_seconds AS max_delay_seconds",
     )
     counts = dict.fromkeys(["delivered_rows", "distinct_rows", "late_rows"], F.sum)
     calendar = (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from bankaudit.operators.joins import join_parent
-from bankaudit.sources.parquet import save
 from bankaudit.sources.scratch import materialize, scratch_folder
 
 
@@ -59,7 +58,8 @@ def breadth_first(start: DataFrame, node: Sequence[str], step: Callable[[DataFra
     schema = StructType([*start.schema, StructField("depth", IntegerType())])
     found = start
     for depth in count():
-        frontier = save(found, f"{folder}/depth={depth}")
+        found.write.parquet(f"{folder}/depth={depth}")
+        frontier = spark.read.schema(start.schema).parquet(f"{folder}/depth={depth}")
         reached = spark.read.schema(schema).parquet(folder)
         if frontier.isEmpty():
             return reached

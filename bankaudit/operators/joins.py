@@ -21,7 +21,8 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str | Sequence[str], h
       meeting in one partition.
     - Adaptive execution splits the partition of a hot key, but only if both sides come straight from
       a shuffle and nothing relies on the join's partitioning. Joining on the key's complement ensures
-      both, also next to an aggregation by the same key.
+      both, also next to an aggregation by the same key. Two such joins in a row on one key would share
+      a partitioning again, so combine their parents first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     parent_keys = {name: f"_parent_{name}" for name in keys}

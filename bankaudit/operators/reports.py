@@ -11,6 +11,7 @@ from bankaudit.operators.checks import Check
 from bankaudit.operators.frames import small_frame
 from bankaudit.operators.tallies import count_violations
 from bankaudit.schema import Tables
+from bankaudit.sources.files import output_writer
 
 PASS, FAIL, SKIPPED = "PASS", "FAIL", "SKIPPED"
 
@@ -74,6 +75,5 @@ def show_report(report: DataFrame, title: str) -> None:
 def publish_report(report: DataFrame, folder: str, name: str) -> None:
     """Replace the report `<folder>/<name>.csv`, a folder with one CSV file in check order."""
     in_order = report.coalesce(1).sortWithinPartitions("check_order")
-    in_order.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()).write.csv(
-        f"{folder}/{name}.csv", mode="overwrite", header=True, escape='"'
-    )
+    published, path = in_order.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values()), f"{folder}/{name}.csv"
+    output_writer(published, path).csv(path, header=True, escape='"')

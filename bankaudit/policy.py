@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = datetime(2024, 1, 31)
 """The business time that the ready-made queries assume unless they are given another."""
 
+CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
+"""The collation by which the operational database compares text."""
+
 
 @dataclass(frozen=True)
 class AuditPolicy:
     """Limits are in Vietnamese dong and strict: an amount equal to a limit passes.
 
-    Text compares exactly unless `collation` names a Spark collation such as UNICODE_CI_AI.
+    Text compares exactly unless `collation` names a Spark collation such as `CASE_AND_ACCENT_BLIND`.
     """
 
     high_value_limit: int = 10_000_000

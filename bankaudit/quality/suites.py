@@ -32,8 +32,6 @@ NOT_NULL_CHECKED = ("transaction_id", "card_id", "device_id", "auth_log_id")
 CITIZEN_ID = r"\A\p{Nd}{12}\n?\z"
 STRICT_CITIZEN_ID = r"\A[0-9]{12}\z"
 
-CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
-
 
 def quality_checks(collation: str | None = None, citizen_id: str = CITIZEN_ID) -> list[Check]:
     """The 68 checks that gate the daily run, in report order."""

@@ -18,6 +18,7 @@ from bankaudit.operators.checks import Check, RowCheck, duplicate_keys
 from bankaudit.operators.frames import union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.tallies import any_broken
+from bankaudit.policy import CASE_AND_ACCENT_BLIND
 from bankaudit.quality import suites
 from bankaudit.quality.links import CHILD_ROW, PARENT_ROW, broken_links, key_name, table_name
 from bankaudit.schema import BANK_TABLES, PAYMENT, PAYMENT_INTAKE, TABLES_BY_NAME, Tables
@@ -76,7 +77,7 @@ def duplicate_holders(tables: Tables) -> DataFrame:
     return join_parent(holders, shared.where("occurrences > 1"), value, "inner").select(*COLUMN, "row_id", "first_id")
 
 
-def duplicate_values_collated(tables: Tables, collation: str = suites.CASE_AND_ACCENT_BLIND) -> DataFrame:
+def duplicate_values_collated(tables: Tables, collation: str = CASE_AND_ACCENT_BLIND) -> DataFrame:
     """Groups of values that are equal under a collation, each named by its lowest id.
 
     Exact copies are merged first, so the costly collated comparison sees each spelling once.

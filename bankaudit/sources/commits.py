@@ -55,7 +55,7 @@ class AppendTable:
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Store the rows as the given or the next commit, unless it exists, and return that commit's rows."""
         commit = self.next_commit() if commit is None else commit
-        if not files.matching(self.spark, f"{self._folder(commit)}/_SUCCESS"):
+        if not files.exists(self.spark, f"{self._folder(commit)}/_SUCCESS"):
             rows = conform(rows, self.schema)
             if self._partition_by:
                 rows = rows.hint("rebalance", self._partition_by)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.concurrency import run_for_each
 from bankaudit.schema import BANK_TABLES, Table, Tables
+from bankaudit.sources.files import output_writer
 
 DIALECT = {
     "header": True,
@@ -31,8 +32,8 @@ def write_extract(spark: SparkSession, tables: Tables, folder: str) -> None:
     """Write each bank table to the folder `<name>.csv`."""
 
     def write(table: Table) -> None:
-        writer = tables[table.name].select(*table.columns).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        writer.csv(f"{folder}/{table.name}.csv", mode="overwrite")
+        rows, path = tables[table.name].select(*table.columns), f"{folder}/{table.name}.csv"
+        output_writer(rows, path).options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
     run_for_each(spark, write, BANK_TABLES)
 

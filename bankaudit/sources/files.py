@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -26,10 +32,34 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. One that exists already is refused."""
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for `path` that replaces an earlier run's output and nothing else.
+
+    A hidden marker beside the path says that a job owns it. Anybody else's files are refused, and so are
+    files from which the rows themselves are read.
+    """
+    spark = rows.sparkSession
     file_system, target = _resolve(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+    marker = f"{target.getParent().toString()}/.{target.getName()}.output"
+    if not file_system.exists(target):
+        write_text(spark, marker)
+    elif not exists(spark, marker):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    elif any(f"{target.toUri().getRawPath()}/" in name for name in rows.inputFiles()):
+        raise FileExistsError(f"{path} can't be replaced by rows that are read from it")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+class TemporaryFolder:
+    """A new folder that is removed when the application ends, or sooner. One that exists already is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._path = _resolve(spark, path)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.concurrency import run_for_each
 from bankaudit.schema import TABLES_BY_NAME, Tables
+from bankaudit.sources.files import output_writer
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,7 +46,7 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output table in place of its last one, and return the table as written."""
-    rows.write.parquet(path, mode="overwrite")
+    output_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

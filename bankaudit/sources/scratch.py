@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankaudit.sources import files
-from bankaudit.sources.parquet import save
+from bankaudit.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/bankaudit-{purpose}-{uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application or the `scratch_scope`."""
+    path = f"{_shared_root(spark)}/bankaudit-{purpose}-{uuid4().hex}"
+    folder = TemporaryFolder(spark, path)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-lived job doesn't hoard them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -23,7 +37,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and lets Spark plan the next joins from the rows' true size.
     """
-    return save(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -94,7 +94,7 @@ class BankStore:
 
     def _create(self, table: Table) -> None:
         definition = f"{self._folder(table)}/_schema.json"
-        if not files.matching(self.spark, definition):
+        if not files.exists(self.spark, definition):
             files.write_text(self.spark, definition, table.schema().json())
 
     def _read(self, table: Table) -> DataFrame:

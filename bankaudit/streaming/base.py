@@ -23,6 +23,7 @@ from bankaudit.operators.frames import Measures, aggregate, conform
 from bankaudit.schema import DATE, Table
 from bankaudit.sources.commits import AppendTable, KeyedTable
 from bankaudit.sources.parquet import table_path
+from bankaudit.sources.scratch import scratch_scope
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
@@ -38,6 +39,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators, if any, whose output `process` receives."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the job's tables up to date with one micro-batch."""
@@ -48,7 +53,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with `processingTime="1 minute"`."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(scratch_scope()(self.process))
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

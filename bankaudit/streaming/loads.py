@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bankaudit.concurrency import run_together
 from bankaudit.functions.money import money_total
-from bankaudit.functions.times import DAY, interval
+from bankaudit.functions.times import interval
 from bankaudit.loading import intake
 from bankaudit.loading.payments import SENT_COLUMNS
+from bankaudit.monitoring.arrival import LATE_AFTER
 from bankaudit.schema import DATE, ID, PAYMENT, PAYMENT_INTAKE, struct_of
 from bankaudit.sources.commits import AppendTable, KeyedTable
 from bankaudit.streaming.base import Journal, StreamJob, add_to_totals
@@ -28,7 +29,7 @@ class PaymentLoad(StreamJob):
 
     def result(self) -> DataFrame:
         """Control totals of each day."""
-        late = F.col("loaded_at") - F.col("transaction_date") > interval(DAY)
+        late = F.col("loaded_at") - F.col("transaction_date") > interval(LATE_AFTER)
         return (
             self.payments.read()
             .groupBy("payment_date")

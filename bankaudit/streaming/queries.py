@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankaudit.monitoring.arrival import EVENT_TIMES, deliveries
 from bankaudit.schema import AUTH_LOG, CUSTOMER, PAYMENT, PAYMENT_INTAKE
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.scratch import scratch_folder
 from bankaudit.streaming.audits import HighValueWatch, SlidingLimitWatch, UntrustedDeviceTotals
 from bankaudit.streaming.base import read_stream
 from bankaudit.streaming.checks import HourlyQuality, TakenValues
+from bankaudit.streaming.delays import DeliveryDelays
 from bankaudit.streaming.loads import IntakeUpsert, PaymentLoad
 from bankaudit.streaming.sign_ins import FailureStreaks, SignInSessions
 
@@ -36,6 +38,12 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, *, output_dir: str
     return job.catch_up(read_stream(spark, data_dir, PAYMENT))
 
 
+def stream_delivery_delays(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep an hourly count of the deliveries that come too late for the daily limit rule to see them."""
+    job = DeliveryDelays(spark, output_dir or scratch_folder(spark, "stream"))
+    return job.catch_up(deliveries({log.name: read_stream(spark, data_dir, log) for log in EVENT_TIMES}))
+
+
 def stream_duplicate_values(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Notice as customers arrive that an email or citizen ID is already taken."""
     job = TakenValues(spark, output_dir or scratch_folder(spark, "stream"))

@@ -125,7 +125,6 @@ def test_samples_are_exact_in_size_and_depend_only_on_the_seed(spark, awkward_di
         assert set(sizes) == {len(logs)}
 
     logs = tables["authentication_log"]
-    assert values(
-        authentication.sample_logs({"authentication_log": logs.union(logs).repartition(7)}, 10, seed=42)
-    ) == sample
+    redelivered = {"authentication_log": logs.union(logs).repartition(7)}
+    assert values(authentication.sample_logs(redelivered, 10, seed=42)) == sample
     assert values(authentication.sample_logs(tables, 10, seed=43)) != sample

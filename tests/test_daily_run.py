@@ -80,7 +80,6 @@ def test_quarantine_follows_required_links_and_clears_optional_ones(spark, tmp_p
         (4, "Format Check: cccd_passport"),
     ]
     assert values(separation.quarantined["bank_card"], REASON) == ["Foreign Key Integrity: account_id"]
-    assert values(
-        separation.quarantined["payment_transaction"].drop(REASON)
-    ) == values(tables["payment_transaction"])[1:2]
+    set_aside = separation.quarantined["payment_transaction"].drop(REASON)
+    assert values(set_aside) == values(tables["payment_transaction"].where("transaction_id = 2").distinct())
     assert values(separation.kept["payment_transaction"], "transaction_id", "card_id") == [(1, None)]

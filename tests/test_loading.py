@@ -131,9 +131,8 @@ def test_encrypted_tables_decrypt_to_the_originals_under_their_key_only(spark, a
         for name in names
         if original[name] is not None
     }
-    assert sorted(
-        (cell.table_name, cell.column_name, cell.row_id, cell.recovered) for cell in cells
-    ) == sorted(originals)
+    recovered = [(cell.table_name, cell.column_name, cell.row_id, cell.recovered) for cell in cells]
+    assert sorted(recovered) == sorted(originals)
     assert len({bytes(cell.cipher) for cell in cells} - {cell.recovered.encode() for cell in cells}) == len(cells)
     for name, decrypted in ColumnCipher(spark, KEY).decrypt(stored).items():
         assert values(decrypted) == values(tables[name].distinct())

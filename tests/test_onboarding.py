@@ -9,8 +9,8 @@ from decimal import Decimal
 import pytest
 
 from bankaudit.loading import queries
-from bankaudit.loading.onboarding import PARENTS, CustomerOnboarding
-from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, ONBOARDING_RECORD
+from bankaudit.loading.onboarding import PARENTS, Onboarding, assigned_ids
+from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, MERCHANT, ONBOARDING_RECORD
 from bankaudit.sources.commits import AppendTable
 from tests.support import NOON, bank, duck, frame, row, stopping_at, values, write_bank
 
@@ -97,7 +97,14 @@ def is_readable(name, text):
 
 
 def is_acceptable(table, fields):
-    typed = {"balance", "date_of_birth", "open_date", "expiry_date", "last_used"}.intersection(table.columns)
+    typed = {
+        "balance",
+        "risk_score",
+        "date_of_birth",
+        "open_date",
+        "expiry_date",
+        "last_used",
+    }.intersection(table.columns)
     allowed = all(fields.get(field.name) in field.allowed for field in table.fields if field.allowed)
     return allowed and all(is_readable(name, fields[name]) for name in typed if fields.get(name) is not None)
 
@@ -105,7 +112,7 @@ def is_acceptable(table, fields):
 def test_created_rows(spark, spread_out, folder):
     natural_keys = {CUSTOMER: "email", ACCOUNT: "account_number", CARD: "card_number", DEVICE: "device_fingerprint"}
     last_id = Counter(
-        {table: duck(folder, f"SELECT coalesce(max(#1), 0) FROM {table.name}")[0][0] for table in PARENTS}
+        {table: duck(folder, f"SELECT coalesce(max(#1), 0) FROM {table.name}")[0][0] for table in natural_keys}
     )
     expected = []
     for key, items in readable_records(folder, "customer"):
@@ -113,11 +120,23 @@ def test_created_rows(spark, spread_out, folder):
             for table, path, fields in items:
                 last_id[table] += 1
                 address = fields.get("address") and fields["address"].replace("\n", ", ")
-                ids = (last_id[table], last_id.get(PARENTS[table]))
+                ids = (last_id[table], last_id.get(PARENTS.get(table)))
                 expected.append((table.name, key, path, fields.get(natural_keys[table]), address, *ids))
     assert values(queries.load_onboarding(spark, folder)) == sorted(expected)
 
 
+def test_created_merchants(spark, folder):
+    [(last_id,)] = duck(folder, "SELECT coalesce(max(merchant_id), 0) FROM merchant")
+    records = [(key, items[0][2]) for key, items in readable_records(folder, "merchant")]
+    expected = []
+    for key, fields in records:
+        if is_acceptable(MERCHANT, fields):
+            location, score = fields.get("location"), fields.get("risk_score", "0")
+            described = (fields.get("merchant_name"), fields.get("category"), location and location.replace("\n", ", "))
+            expected.append((last_id + len(expected) + 1, *described, score and int(score), key))
+    assert values(queries.load_merchant_onboarding(spark, folder)) == expected
+
+
 def test_defaults(spark, folder):
     def resolve(key, number, name, fields):
         if name not in fields:
@@ -141,7 +160,7 @@ def test_a_restart_finishes_a_load_with_the_same_ids_and_later_records_get_highe
             spark, ONBOARDING_RECORD, [*accepted, row(99, record_type="customer", payload=customer(status="Gone"))]
         )
 
-    onboarding = CustomerOnboarding(spark, str(tmp_path))
+    onboarding = Onboarding(spark, str(tmp_path), "customer")
     onboarding.start_from(bank(spark, bank_customer=[row(7)]))
     with stopping_at(AppendTable, "append", lambda table, *_: table.path.endswith(ACCOUNT.name)):
         onboarding.load(records(5))
@@ -154,7 +173,7 @@ def test_a_restart_finishes_a_load_with_the_same_ids_and_later_records_get_highe
         (3, 9, 0, date(2024, 1, 2)),
         (4, 9, None, None),
     ]
-    assert values(onboarding.created_rows().where("item_path = ''"), "record_id", "new_id") == [(2, 9), (5, 8)]
+    assert values(assigned_ids(onboarding).where("item_path = ''"), "record_id", "new_id") == [(2, 9), (5, 8)]
     assert values(onboarding.quarantine(), "reason") == [
         "Invalid bank_customer.status: Gone. Must be one of ['Active', 'Suspended', 'Inactive']"
     ]

@@ -9,6 +9,7 @@ from bankaudit.operators.checks import ForeignKeyCheck, QueryCheck, RowCheck, Un
 from bankaudit.operators.frames import small_frame
 from bankaudit.operators.reports import ChecksFailed, failed_checks, run_checks
 from bankaudit.operators.tallies import count_violations
+from bankaudit.policy import CASE_AND_ACCENT_BLIND
 from bankaudit.quality import jobs, repair, suites, violations
 from bankaudit.quality.catalog import schema_catalog
 from bankaudit.quality.incremental import IncrementalQuality
@@ -36,7 +37,7 @@ def test_an_empty_string_is_not_null(spark):
     ]
 
 
-@pytest.mark.parametrize(("collation", "duplicated"), [(None, 2), (suites.CASE_AND_ACCENT_BLIND, 4)])
+@pytest.mark.parametrize(("collation", "duplicated"), [(None, 2), (CASE_AND_ACCENT_BLIND, 4)])
 def test_uniqueness_counts_values_and_takes_nulls_as_one(spark, collation, duplicated):
     tables = bank(spark, bank_customer=[row(key, email=email) for key, email in enumerate(EMAILS)])
     assert failures(spark, tables, suites.uniqueness_checks(collation)) == [
@@ -96,7 +97,7 @@ def test_constraints_at_their_boundaries(spark):
         ("risk_score", "Range", "2 values out of range found"),
         ("status", "Allowed Values", "2 disallowed values found"),
     ]
-    assert sum(count_violations(tables, suites.allowed_value_checks(suites.CASE_AND_ACCENT_BLIND))) == 1
+    assert sum(count_violations(tables, suites.allowed_value_checks(CASE_AND_ACCENT_BLIND))) == 1
 
 
 def test_each_kind_of_check_counts_exactly_its_offenders(spark, awkward_dir):
@@ -168,9 +169,8 @@ def test_repair_changes_only_what_it_can_and_only_once(spark):
     expected = bank(spark, device=[row(key, status=status) for key, status in enumerate(["Trusted", *statuses[1:]])])
     repaired = repair.repaired_tables(tables)
     assert len(repaired) == 7
-    assert values(repaired["device"]) == values(
-        repair.repaired_tables(repaired)["device"]
-    ) == values(expected["device"])
+    assert values(repaired["device"]) == values(expected["device"])
+    assert values(repair.repaired_tables(repaired)["device"]) == values(expected["device"])
 
 
 def test_incremental_runs_see_old_values_and_late_parents_and_survive_a_stop(spark, tmp_path):

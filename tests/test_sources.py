@@ -4,13 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from bankaudit.concurrency import run_together
 from bankaudit.loading.controls import column_totals
 from bankaudit.operators.frames import small_frame
 from bankaudit.schema import BANK_TABLES, ID, MERCHANT, TEXT, struct_of
 from bankaudit.sources import commits, csv, files
 from bankaudit.sources.commits import AppendTable, KeyedTable
 from bankaudit.sources.database import Database, embedded_database
-from bankaudit.sources.scratch import materialize, scratch_folder
+from bankaudit.sources.parquet import save
+from bankaudit.sources.scratch import materialize, scratch_folder, scratch_scope
 from bankaudit.sources.store import BankStore
 from tests.support import NOON, bank, row, values
 
@@ -155,7 +157,7 @@ def test_a_database_returns_what_was_inserted(spark):
 
 
 def test_an_operational_table_is_read_under_its_declared_names(spark):
-    with embedded_database(spark, camel_case=True) as database:
+    with embedded_database(spark, operational=True) as database:
         schema = "MerchantID int, MerchantName string, Category string, Location string, RiskScore short"
         small_frame(spark, [(7, "a", None, "c", 5)], schema).write.jdbc(database.url, "Merchant")
         merchants = database.read(spark, MERCHANT)
@@ -180,6 +182,25 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    earlier = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "test"))
+        assert Path(inside).exists()
+    assert (Path(earlier).exists(), Path(inside).exists()) == (True, False)
+
+
 def test_an_existing_folder_is_never_adopted_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path))
+
+
+def test_an_output_replaces_an_earlier_output_but_neither_foreign_files_nor_its_input(spark, tmp_path):
+    save(spark.range(5), f"{tmp_path}/our output")
+    ours = save(spark.range(2), f"{tmp_path}/our output")
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        save(ours, f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="read from it"):
+        save(ours.distinct(), f"{tmp_path}/our output")
+    assert (ours.count(), spark.read.parquet(f"{tmp_path}/theirs").count()) == (2, 3)

@@ -18,6 +18,7 @@ LAST_WRITES = {
     "stream_payment_load": "payment_transaction",
     "stream_intake_upsert": "quarantine",
     "stream_quality_counts": "verdicts/changes",
+    "stream_delivery_delays": "hours/changes",
     "stream_duplicate_values": "findings/changes",
     "stream_high_value_auth": "findings",
     "stream_untrusted_devices": "totals/changes",
