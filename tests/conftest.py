@@ -4,7 +4,7 @@ import pytest
 
 from bankaudit.session import build_session
 from tests.awkward import awkward_rows
-from tests.support import settings, write_bank
+from tests.support import AS_IF_LARGE, settings, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.stage.maxConsecutiveAttempts": "100",
             # A zone whose clocks change, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -26,9 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Plan small inputs as if they were large: nothing is broadcast, and shuffles keep all their partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -21,6 +21,9 @@ AS_OF = datetime(2024, 1, 31)
 NOON = datetime(2024, 1, 30, 12)
 PLAIN_SQL = plain_sql_by_query()
 
+# Plan small inputs as if they were large: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _PLAIN_VALUES = {ID: 1, TEXT: "x", SCORE: 50, DATE: date(1990, 1, 1), TIME: NOON, MONEY: 1000}
 _PLAIN_MESSAGE = {
     "transaction_id": 1,

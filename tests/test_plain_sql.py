@@ -1,27 +1,37 @@
 """Every query that has plain SQL returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bankaudit.cli import named_queries
-from tests.support import PLAIN_SQL, assert_matches_sql, duck
+from tests.support import AS_IF_LARGE, PLAIN_SQL, assert_matches_sql, duck, settings
 
 QUERIES = named_queries()
 ON_BANK_TABLES = [name for name in PLAIN_SQL if name != "duplicate_composite_keys"]
 
 
-@pytest.mark.parametrize("name", PLAIN_SQL)
-def test_on_the_sample_bank(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one bank, several at a time, since a single small query leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
 
-@pytest.mark.parametrize("name", ON_BANK_TABLES)
-def test_on_awkward_rows_spread_over_many_partitions(spark, spread_out, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", ON_BANK_TABLES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_composite_keys_of_another_systems_table(spark, sample_dir):
+    assert_matches_sql(QUERIES["duplicate_composite_keys"](spark, sample_dir), "duplicate_composite_keys", sample_dir)
 
 
 def test_the_awkward_rows_give_every_query_something_to_find(awkward_dir):
