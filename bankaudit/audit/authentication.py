@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bankaudit.audit.facts import strong_logs, with_owner
 from bankaudit.functions.logic import holds
 from bankaudit.functions.times import MICROSECOND, SECOND, day_of, elapsed, interval
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once, union_all
-from bankaudit.operators.joins import flag_member, join_parent
+from bankaudit.operators.joins import join_parent
 from bankaudit.operators.ordered import AT, measure_at
 from bankaudit.operators.ranking import sample_per_group
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import Measures, aggregate, once
-from bankaudit.operators.joins import flag_member, join_parent
+from bankaudit.operators.joins import join_parent
 from bankaudit.policy import AuditPolicy
 from bankaudit.schema import ACCOUNT, ALERT, AUTH_LOG, CUSTOMER, DEVICE, PAYMENT, Tables
 
@@ -36,7 +37,7 @@ def confirmed_fraud(tables: Tables, column: str) -> DataFrame:
 
 def with_strong(payments: DataFrame, tables: Tables, policy: AuditPolicy) -> DataFrame:
     """Add `strong`: whether the payment names a log of a strong type."""
-    return flag_member(payments, strong_logs(tables, policy), "auth_log_id", "strong")
+    return flag_member(payments, tables[AUTH_LOG.name].where(policy.is_strong()), "auth_log_id", "strong")
 
 
 def with_owner(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -134,7 +134,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """The findings that the high-value and daily rules would raise at each limit, from one pass per rule."""
     large = once(tables, PAYMENT, "amount", "auth_log_id").where(F.col("amount") > min(limits))
-    weak_payments = join_parent(large, strong_logs(tables, policy), "auth_log_id", "left_anti")
+    weak_payments = with_strong(large, tables, policy).where("NOT strong")
     weak_customers = recent_spending(tables, as_of, policy).where("NOT any_strong")
     return union_all(
         [
@@ -149,8 +149,7 @@ def split_payment_bursts(
 ) -> DataFrame:
     """Runs of two or more weak payments, each within `margin` below the high-value limit and `gap` of the last."""
     just_under = F.col("amount").between(policy.high_value_limit - margin, policy.high_value_limit)
-    candidates = _dated_payments(tables).where(just_under)
-    weak = join_parent(candidates, strong_logs(tables, policy), "auth_log_id", "left_anti")
+    weak = with_strong(_dated_payments(tables).where(just_under), tables, policy).where("NOT strong")
     payments = with_owner(weak, tables).select(
         "customer_id",
         "transaction_date",

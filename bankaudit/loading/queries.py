@@ -12,6 +12,7 @@ from bankaudit.loading.auth_links import linked_logs
 from bankaudit.loading.encryption import ColumnCipher
 from bankaudit.loading.onboarding import Onboarding, assigned_ids
 from bankaudit.schema import AUTH_LOG, DEVICE, DEVICE_CHANGE, MERCHANT, ONBOARDING_RECORD, PAYMENT, PAYMENT_INTAKE
+from bankaudit.sources.arrivals import arrival_days
 from bankaudit.sources.database import Database, embedded_database
 from bankaudit.sources.parquet import ParquetTables, save, save_tables, table_path
 from bankaudit.sources.scratch import scratch_folder
@@ -21,7 +22,12 @@ from bankaudit.sources.store import BankStore
 def load_daily_batches(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load each day's arrivals into the store as one batch, retry the latest, and list the stored batches."""
     store = BankStore(spark, output_dir or scratch_folder(spark, "store"))
-    return transfers.load_by_day(store, ParquetTables(spark, data_dir), attempts=2)
+    tables = ParquetTables(spark, data_dir)
+    days = arrival_days(tables)
+    backfill, latest = days[:-1], days[-1:]
+    for load in (backfill, latest, latest):
+        transfers.load_days(store, tables, load)
+    return store.inventory()
 
 
 def csv_extract_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def volume_forecast(spark: SparkSession, tables: Tables, start: datetime, end: d
     last_week = history.where(F.col("payment_hour") >= moment(start - 7 * DAY)).agg(F.sum("payments")).scalar()
     days = history.groupBy("weekday", day_of("payment_hour")).agg(F.sum("payments").alias("payments"))
     # Weighting each day by its own payments keeps stray dates, which make nearly empty days, out of the mean.
-    typical_day = F.expr("double(sum(decimal(payments) * payments)) / sum(payments)")
+    # In whole thousandths, the means add up to the same in any order.
+    typical_day = F.expr("sum(CAST(payments AS decimal(18)) * payments) * 1000 div sum(payments)")
     factors = {
         "weekday": days.groupBy("weekday").agg(typical_day.alias("payments")),
         "hour": history.groupBy("hour").agg(F.sum("payments").alias("payments")),

@@ -14,7 +14,7 @@ from bankaudit.functions.logic import holds
 from bankaudit.functions.times import moment
 from bankaudit.models.scorecard import Scorecard, level_counts, per_level
 from bankaudit.models.traits import ALERT_TRAITS, PAYMENT_TRAITS, alert_traits, payment_traits
-from bankaudit.operators.joins import flag_member
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.ordered import is_among_highest
 from bankaudit.schema import Tables
 from bankaudit.sources.parquet import save, table_path

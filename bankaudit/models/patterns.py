@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.audit.facts import confirmed_fraud
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once
-from bankaudit.operators.joins import flag_member, look_up
+from bankaudit.operators.joins import look_up
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import AUTH_LOG, DEVICE, MERCHANT, PAYMENT, Tables
 from bankaudit.sources.scratch import materialize

@@ -26,6 +26,12 @@ OTHERWISE = "other or unknown"
 PRECISION = 6
 """Points are kept to this many decimals, which hides the order in which tasks added up their sums."""
 
+LEAST_REGULARIZATION = 1e-6
+"""A trait's levels add up to the intercept, so even a vast number of rows needs this much for a stable fit."""
+
+DIVERGED = 100
+"""No data supports a weight of this size."""
+
 
 @dataclass(frozen=True)
 class Trait:
@@ -79,15 +85,16 @@ class Scorecard:
     SCHEMA = "line int, trait string, level string, points double"
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Sequence[Trait], label: str, penalty: float = 2.0) -> Scorecard:
-        """Learn the boolean column `label`. `penalty` pulls the points of rarely seen levels toward 0.
-
-        Rows with the same levels are merged into one weighted row first, so the fit repeats no work.
-        """
+    def fit(cls, rows: DataFrame, traits: Sequence[Trait], label: str) -> Scorecard:
+        """Learn the boolean column `label`. Rows with the same levels are merged first, so the fit repeats no work."""
         patterns = rows.groupBy(*(trait.name for trait in traits)).agg(
             F.count("*").alias("examples"), F.count_if(label).alias("positives")
         )
-        patterns = materialize(patterns, "patterns")
+        return cls.fit_patterns(materialize(patterns, "patterns"), traits)
+
+    @classmethod
+    def fit_patterns(cls, patterns: DataFrame, traits: Sequence[Trait], penalty: float = 2.0) -> Scorecard:
+        """Learn from counts of `examples` and `positives`. `penalty` pulls the points of rare levels toward 0."""
         counts = level_counts(patterns, traits, "examples")
         base, weights = _fit_weights(patterns, traits, counts, penalty)
         points = {}
@@ -144,7 +151,7 @@ def _fit_weights(
     varying = np.flatnonzero(np.concatenate([(count > 0) & (count < count.sum()) for count in counts])).tolist()
     if positives and negatives and varying:
         # Spark weighs the penalty against the mean curvature of the loss, which grows with the rarer outcome.
-        regularization = penalty * (1 / negatives + 1 / positives)
+        regularization = max(penalty * (1 / negatives + 1 / positives), LEAST_REGULARIZATION)
         intercept, weights[varying] = _fit_logistic(patterns, traits, varying, regularization)
     return intercept, np.split(weights, np.cumsum(sizes)[:-1])
 
@@ -161,7 +168,9 @@ def _fit_logistic(
         F.col(trait.name).alias(trait.name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(trait.levels)}})
         for trait in traits
     ]
-    patterns = patterns.select(*declared, "examples", F.expr("positives / examples AS label"))
+    # The solver starts a heavy pattern at its own share of positives, from where it can diverge. Weights matter
+    # only relative to each other, and tiny ones start every pattern at even odds.
+    patterns = patterns.select(*declared, F.expr("examples * 1e-15 AS weight"), F.expr("positives / examples AS label"))
     encoding = Pipeline(
         stages=[
             OneHotEncoder(inputCols=names, outputCols=vectors, dropLast=False),
@@ -169,10 +178,14 @@ def _fit_logistic(
             VectorSlicer(inputCol="levels", outputCol="features", indices=levels),
         ]
     )
-    encoded = encoding.fit(patterns).transform(patterns).select("features", "label", "examples").persist()
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=regularization, tol=1e-3)
+    encoded = encoding.fit(patterns).transform(patterns).select("features", "label", "weight").persist()
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-2)
     try:
-        model = regression.fit(encoded)
+        # The solver has no line search. If contradictory patterns still throw it off, a stronger penalty steadies it.
+        while True:
+            model = regression.setRegParam(regularization).fit(encoded)
+            if model.coefficients.norm(np.inf) < DIVERGED:
+                return model.intercept, model.coefficients.toArray()
+            regularization *= 10
     finally:
         encoded.unpersist()
-    return model.intercept, model.coefficients.toArray()

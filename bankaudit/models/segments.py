@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +17,7 @@ from bankaudit.sources.scratch import materialize
 
 PROFILED_TYPES = ("Online", "POS", "ATM", "Transfer")
 SHARES = [*(f"{kind.lower()}_share" for kind in PROFILED_TYPES), "high_value_share"]
-PROFILES_PER_TASK = 100_000
+FEWEST_TASKS, PROFILES_PER_TASK = 8, 100_000
 
 
 def customer_segments(
@@ -48,11 +46,12 @@ def _centres(profiles: DataFrame, count: int, seed: int) -> list[list[float]]:
 
     Its start is sampled partition by partition, so the profiles are first laid out by their values alone.
     """
-    customers = profiles.count()
-    if not customers:
-        return [[0.0] * len(SHARES)]
     distinct = profiles.groupBy(*SHARES).count()
-    laid_out = distinct.repartition(ceil(customers / PROFILES_PER_TASK), *SHARES).sortWithinPartitions(*SHARES)
+    size = distinct.count()
+    if size <= count:
+        return sorted(map(list, distinct.select(*SHARES).collect())) or [[0.0] * len(SHARES)]
+    tasks = max(FEWEST_TASKS, size // PROFILES_PER_TASK)
+    laid_out = distinct.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES)
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(laid_out).persist()
     try:
         model = KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=1e-5).fit(points)

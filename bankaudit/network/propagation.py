@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.audit.facts import by_customer, confirmed_fraud
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once, union_all
-from bankaudit.operators.joins import flag_member, join_parent
+from bankaudit.operators.joins import join_parent
 from bankaudit.schema import MERCHANT, PAYMENT, Tables
 from bankaudit.sources.scratch import materialize
 

@@ -1,26 +1,41 @@
-"""Set difference of integer ids through bitmaps."""
+"""Sets of integer ids as bitmaps.
+
+Every task packs its ids into words of 64 consecutive ones before the shuffle. Serial ids so take up to 64 times
+fewer rows, scattered ids no more, and repeated ids vanish. Unlike a Bloom filter, the words are exact and need
+not fit on one machine.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankaudit.operators.joins import join_parent
 
-def missing_ids(cited: DataFrame, stored: DataFrame, key: str, group: str) -> DataFrame:
-    """The distinct non-null values of `key` that are cited but not stored, within each `group`.
 
-    Every task packs its ids into words of 64 consecutive ones before the shuffle, so serial ids move up to
-    64 times fewer rows than in a join, and scattered ids no more. Unlike a Bloom filter, the words miss
-    nothing and need not fit on one machine.
-    """
+def flag_member(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the never-null column `flag`: whether the row's key is among those of `members`."""
+    words = _as_bits(members, key).groupBy("_word").agg(F.bit_or("_bit").alias("_members"))
+    return (
+        join_parent(rows.selectExpr("*", f"{key} >> 6 AS _word"), words, "_word")
+        .selectExpr("*", f"bit_get(_members, int({key} & 63)) <=> 1 AS {flag}")
+        .drop("_word", "_members")
+    )
+
+
+def missing_ids(cited: DataFrame, stored: DataFrame, key: str, group: str) -> DataFrame:
+    """The distinct non-null values of `key` that are cited but not stored, within each `group`."""
     ids = cited.selectExpr(key, group, "false AS stored").unionByName(stored.selectExpr(key, group, "true AS stored"))
     return (
-        ids.where(F.isnotnull(key))
-        .selectExpr(group, "stored", f"{key} >> 6 AS word", f"1L << int({key} & 63) AS bit")
-        .groupBy(group, "word")
-        .agg(F.expr("bit_or(bit) & ~bit_or(if(stored, bit, 0L)) AS missing"))
+        _as_bits(ids, key)
+        .groupBy(group, "_word")
+        .agg(F.expr("bit_or(_bit) & ~bit_or(if(stored, _bit, 0L)) AS missing"))
         .where("missing <> 0")
         .selectExpr("*", "explode(sequence(0, 63)) AS place")
         .where("bit_get(missing, place) = 1")
-        .selectExpr(f"(word << 6) + place AS {key}", group)
+        .selectExpr(f"(_word << 6) + place AS {key}", group)
     )
+
+
+def _as_bits(ids: DataFrame, key: str) -> DataFrame:
+    return ids.where(f"{key} IS NOT NULL").selectExpr("*", f"{key} >> 6 AS _word", f"1L << int({key} & 63) AS _bit")

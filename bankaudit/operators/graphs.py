@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         merges.append(materialize(_first_neighbours(edges, step), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        edges = materialize(_edges_between_roots(edges, merges[-1]), "edges")
         if edges.isEmpty():
             break
 
@@ -67,12 +67,20 @@ def breadth_first(start: DataFrame, node: Sequence[str], step: Callable[[DataFra
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's `root`: the first among itself and its neighbours in this step's order."""
-    ends = edges.selectExpr(f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first", "stack(2, a, b) AS node")
-    return ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS root"))
+    """Each node's `root`: the first among itself and its neighbours in this step's order.
+
+    The opening step goes by id, which folds every star into its hub at once.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+
+    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(first.alias("first"), F.explode(F.array("a", "b")).alias("node"))
+    return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("root"))
 
 
-def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def _edges_between_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = join_parent(edges, roots.toDF(end, f"root_{end}"), end, "inner")
     between = edges.where("root_a <> root_b")

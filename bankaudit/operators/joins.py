@@ -41,12 +41,6 @@ def look_up(rows: DataFrame, tables: Tables, parent: Table, *columns: str, **ren
     return join_parent(rows, parents, parent.key)
 
 
-def flag_member(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the never-null column `flag`: whether the row's key is in `members`, which holds each key once."""
-    marked = join_parent(rows, members.select(key, F.lit(True).alias(flag)), key)
-    return marked.withColumn(flag, F.isnotnull(flag))
-
-
 def update_by_key(rows: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:
     """Set `column` to the value in `updates`, even a null, on the rows whose key it holds once.
 

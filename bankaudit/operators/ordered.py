@@ -8,7 +8,6 @@ slices as it needs. Windows then run inside each slice and start from what earli
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,16 +80,15 @@ def with_offsets(rows: DataFrame, order: Sequence[str], sizes: Mapping[str, Colu
     A size of 1 numbers the rows from 0; larger sizes reserve a block of numbers for each row.
     """
     sliced = in_slices(rows.withColumns(dict(sizes)), order)
-    # One row per shuffle partition, however many rows there are.
-    totals = sorted(sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in sizes)).collect())
-    starts = small_frame(
-        rows.sparkSession,
-        zip([row[SLICE] for row in totals], *(accumulate([row[name] for row in totals], initial=0) for name in sizes)),
-        ", ".join([f"{SLICE} int", *(f"_start_{name} long" for name in sizes)]),
-    )
+    starts = _slice_starts(sliced, list(sizes))
+    schema = ", ".join([f"{SLICE} int", *(f"_start_{name} long" for name in sizes)])
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = [(F.col(f"_start_{name}") + F.sum(name).over(so_far) - F.col(name)).alias(name) for name in sizes]
-    return sliced.join(F.broadcast(starts), SLICE).select(*rows.columns, *offsets)
+    return (
+        sliced.repartitionById(max(len(starts), 1), SLICE)
+        .join(F.broadcast(small_frame(rows.sparkSession, starts, schema)), SLICE)
+        .select(*rows.columns, *offsets)
+    )
 
 
 def is_among_highest(rows: DataFrame, score: str, key: str, count: int, total: int) -> Column:
@@ -106,3 +104,12 @@ def is_among_highest(rows: DataFrame, score: str, key: str, count: int, total: i
     ranked = with_offsets(contenders, ["_descending", key], {"_rank": F.lit(1)})
     last = ranked.where(F.col("_rank") == count - 1).first()
     return (F.col(score) > last[score]) | ((F.col(score) == last[score]) & (F.col(key) <= last[key]))
+
+
+def _slice_starts(sliced: DataFrame, sizes: Sequence[str]) -> list[tuple[int, ...]]:
+    """Each slice with the sums of `sizes` before it: at most one row per shuffle partition."""
+    starts, before = [], [0] * len(sizes)
+    for number, *totals in sorted(sliced.groupBy(SLICE).sum(*sizes).collect()):
+        starts.append((number, *before))
+        before = [start + total for start, total in zip(before, totals)]
+    return starts

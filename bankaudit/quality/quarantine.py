@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import first_that_holds
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once
-from bankaudit.operators.joins import flag_member
 from bankaudit.quality.links import missing_parents
 from bankaudit.quality.suites import checks_on, citizen_id_check, null_checks
 from bankaudit.quality.violations import duplicate_holders

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bankaudit.audit.facts import untrusted_devices
 from bankaudit.functions.quoting import literal
 from bankaudit.functions.times import day_of
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import summary_rows, union_all
-from bankaudit.operators.joins import flag_member
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import BANK_TABLES, PAYMENT, Table, Tables, foreign_keys_of
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bankaudit.functions.logic import any_of
 from bankaudit.functions.quoting import literal, stacked
 from bankaudit.functions.times import HOUR, floor_time
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import union_all
-from bankaudit.operators.joins import flag_member
 from bankaudit.operators.ranking import top_per_group
 from bankaudit.operators.reports import FAIL, PASS
 from bankaudit.operators.tallies import any_broken

@@ -59,7 +59,8 @@ STREETS = "Bamboo Banyan Canal Harbour Lantern Lotus Market Orchid Pagoda River
 CITIES = ("Can Tho", "Da Lat", "Da Nang", "Ha Noi", "Hai Phong", "Ho Chi Minh City", "Hue", "Nha Trang")
 COMPANY_FORMS = ("and Partners", "Company", "Group", "Services", "Trading")
 
-BATCHES_PER_TASK = 50_000
+# A task makes enough batches to be worth its files, and few enough for them to be of a handy size.
+FEWEST_BATCHES_PER_TASK, MOST_BATCHES_PER_TASK = 1000, 50_000
 
 
 def ids_per_batch(table: Table) -> int:
@@ -91,7 +92,8 @@ def generate(spark: SparkSession, batches: range, seed: int, as_of: datetime) ->
 
 def _plan(spark: SparkSession, batches: range, seed: int) -> DataFrame:
     """One row per batch, with an array of ids named after each table, and `linked_logs`."""
-    tasks = max(spark.sparkContext.defaultParallelism, len(batches) // BATCHES_PER_TASK)
+    worthwhile = min(spark.sparkContext.defaultParallelism, len(batches) // FEWEST_BATCHES_PER_TASK)
+    tasks = max(1, worthwhile, len(batches) // MOST_BATCHES_PER_TASK)
     plan = spark.range(batches.start, batches.stop, batches.step, tasks).selectExpr(
         *(f"sequence(id * {rows} + 1, (id + 1) * {rows}) AS {table.name}" for table, rows in ROWS_PER_BATCH.items())
     )

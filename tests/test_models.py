@@ -1,7 +1,9 @@
 """Models are judged on rows they didn't learn from, and must not see what they are asked to predict."""
 
 from datetime import datetime
+from itertools import product
 from math import ceil, log
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from bankaudit.models import forecast, fraud, merchants, queries, segments
 from bankaudit.models.scorecard import Scorecard, Trait
 from bankaudit.operators.frames import small_frame
+from bankaudit.schema import BANK_TABLES
 from bankaudit.sources.parquet import ParquetTables, table_path
-from tests.support import AS_OF, duck, settings, values
+from tests.support import AS_OF, duck, row, settings, values, write_bank
 
 CUTOFF = datetime(2024, 1, 22)
 LAST_WEEK = datetime(2024, 1, 24)
@@ -24,6 +27,11 @@ def rearranged(spark, sample_dir):
     return {name: rows.repartition(5) for name, rows in ParquetTables(spark, sample_dir).items()}
 
 
+@pytest.fixture(scope="module")
+def single_row_dir(tmp_path_factory):
+    return write_bank(tmp_path_factory.mktemp("single"), **{table.name: [row(1)] for table in BANK_TABLES})
+
+
 def area_under_curve(labels, scores):
     labels = np.array(labels, dtype=bool)
     ranks = pd.Series(scores).rank().to_numpy()
@@ -40,6 +48,19 @@ def test_a_scorecard_recovers_known_odds(spark):
     assert values(rows.select(card.probability().alias("p")).distinct(), "p") == pytest.approx([0.1, 0.5], abs=0.01)
 
 
+@pytest.mark.parametrize("seed", [3, 9, 15])
+def test_a_scorecard_stays_finite_when_a_few_contradictory_patterns_hold_most_rows(spark, seed):
+    random, patterns = Random(seed), []
+    for levels in product(range(4), repeat=3):
+        if random.random() < 0.5:
+            examples = int(10 ** random.uniform(0, random.choice([1, 3, 7])))
+            patterns.append((*levels, examples, int(examples * random.choice([0, 0, 0, 1, 0.01, 0.5]))))
+    counted = small_frame(spark, patterns, "a int, b int, c int, examples long, positives long").coalesce(1)
+    card = Scorecard.fit_patterns(counted, [Trait.of_bands(name, name, (1, 2, 3)) for name in "abc"])
+    predicted, actual = counted.select(F.sum(card.probability() * F.col("examples")), F.sum("positives")).first()
+    assert predicted == pytest.approx(actual, rel=0.01)
+
+
 def test_fraud_scores_rank_later_fraud_without_seeing_its_alerts(spark, sample_dir, rearranged, tmp_path):
     scored = values(queries.fraud_payment_scores(spark, sample_dir))
     keys, labels, scores = zip(*scored)
@@ -142,7 +163,7 @@ def test_the_forecast_beats_the_mean_without_seeing_its_week(spark, sample_dir,
     assert values(blind) == sorted((*cell[:2], 0, cell.expected_payments) for cell in cells)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "single_row_dir"])
 @pytest.mark.parametrize(
     ("query", "score", "highest", "expected_rows"),
     [

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import small_frame, with_defaults
 from bankaudit.operators.graphs import breadth_first, connected_components
 from bankaudit.operators.joins import join_parent, update_by_key
@@ -51,6 +52,13 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
         assert "skew=true" not in final_plan(rows.join(parents, "key").groupBy("key").max("id"))
 
 
+def test_membership_is_exact_over_the_whole_range_of_ids(spark):
+    inside, outside = [-(2**63), -64, -1, 0, 63, 2**63 - 1], [None, -65, -2, 1, 64, 2**63 - 2]
+    rows = small_frame(spark, enumerate(inside + outside), "id long, key long")
+    flagged = flag_member(rows, small_frame(spark, zip([*inside, *inside, None]), "key long"), "key", "member")
+    assert values(flagged) == [(number, key, key in inside) for number, key in enumerate(inside + outside)]
+
+
 def test_an_update_may_clear_a_value_but_creates_no_row(spark):
     rows = small_frame(spark, [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], "id long, link long, note string")
     updates = small_frame(spark, [(1, None), (2, 20), (9, 90)], "id long, link long")
