@@ -28,6 +28,7 @@ from bankaudit.schema import (
     struct_of,
 )
 from bankaudit.sources.commits import AppendTable
+from bankaudit.sources.scratch import scratch_scope
 
 TABLES_BY_RECORD_TYPE = {"customer": (CUSTOMER, ACCOUNT, CARD, DEVICE), "merchant": (MERCHANT,)}
 PARENTS = {ACCOUNT: CUSTOMER, CARD: ACCOUNT, DEVICE: CUSTOMER}
@@ -87,6 +88,7 @@ class Onboarding:
         """The rows that loads have added to a table, with their `record_id` and `item_path`."""
         return self._tables[table].read().where("record_id IS NOT NULL")
 
+    @scratch_scope()
     def _finish(self, number: int) -> None:
         """Make those writes of a load that are still missing."""
         judged = self._judged.read_commits([number])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.quoting import literal, literals
 from bankaudit.operators.frames import small_frame
-from bankaudit.sources.scratch import materialize
+from bankaudit.sources.scratch import materialize, scratch_scope
 
 OTHERWISE = "other or unknown"
 
@@ -90,7 +90,8 @@ class Scorecard:
         patterns = rows.groupBy(*(trait.name for trait in traits)).agg(
             F.count("*").alias("examples"), F.count_if(label).alias("positives")
         )
-        return cls.fit_patterns(materialize(patterns, "patterns"), traits)
+        with scratch_scope():
+            return cls.fit_patterns(materialize(patterns, "patterns"), traits)
 
     @classmethod
     def fit_patterns(cls, patterns: DataFrame, traits: Sequence[Trait], penalty: float = 2.0) -> Scorecard:
@@ -182,10 +183,10 @@ def _fit_logistic(
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-2)
     try:
         # The solver has no line search. If contradictory patterns still throw it off, a stronger penalty steadies it.
-        while True:
-            model = regression.setRegParam(regularization).fit(encoded)
+        for strength in regularization * 10.0 ** np.arange(10):
+            model = regression.setRegParam(strength).fit(encoded)
             if model.coefficients.norm(np.inf) < DIVERGED:
                 return model.intercept, model.coefficients.toArray()
-            regularization *= 10
     finally:
         encoded.unpersist()
+    raise ArithmeticError("The scorecard's fit diverges under any penalty")

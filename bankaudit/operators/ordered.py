@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankaudit.operators.frames import Measures, aggregate, small_frame, union_all
-from bankaudit.sources.scratch import materialize
+from bankaudit.sources.scratch import materialize, scratch_scope
 
 SLICE = "_slice"
 AT = "at"
@@ -91,6 +91,7 @@ def with_offsets(rows: DataFrame, order: Sequence[str], sizes: Mapping[str, Colu
     )
 
 
+@scratch_scope()
 def is_among_highest(rows: DataFrame, score: str, key: str, count: int, total: int) -> Column:
     """True for exactly `count` of the `total` rows: those with the highest score, ties going to the lowest key.
 

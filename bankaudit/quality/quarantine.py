@@ -22,7 +22,7 @@ from bankaudit.quality.suites import checks_on, citizen_id_check, null_checks
 from bankaudit.quality.violations import duplicate_holders
 from bankaudit.schema import BANK_TABLES, Table, Tables, foreign_keys_of
 from bankaudit.sources.parquet import save_tables
-from bankaudit.sources.scratch import materialize
+from bankaudit.sources.scratch import materialize, scratch_scope
 
 REASON = "quarantine_reason"
 
@@ -35,6 +35,7 @@ class Separation:
     quarantined: Tables
 
 
+@scratch_scope()
 def separate(spark: SparkSession, tables: Tables, folder: str) -> Separation:
     """Write `kept` and `quarantine` tables under `folder`, in place of an earlier run's.
 

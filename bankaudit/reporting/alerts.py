@@ -15,6 +15,7 @@ from bankaudit.operators.ordered import with_offsets
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import ALERT, Tables
 from bankaudit.sources.commits import AppendTable
+from bankaudit.sources.scratch import scratch_scope
 
 # The type, score and tag of the alert that each kind of finding calls for.
 ALERTS_BY_FINDING = {
@@ -42,6 +43,7 @@ class AlertBook:
     def alerts(self) -> DataFrame:
         return self._table.read()
 
+    @scratch_scope()
     def raise_alerts(self, tables: Tables, as_of: datetime, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
         """Open an alert for each finding that has a customer and no alert of its type yet; return the new ones."""
         calls = stacked(

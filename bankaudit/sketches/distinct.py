@@ -15,6 +15,7 @@ from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import summary_rows, union_all
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import BANK_TABLES, PAYMENT, Table, Tables, foreign_keys_of
+from bankaudit.sketches.merging import partial_sketches
 
 LOG_BUCKETS = 14
 """A sketch takes at most 16 KB and has a standard error of 0.8%."""
@@ -22,21 +23,7 @@ LOG_BUCKETS = 14
 
 def column_estimates(tables: Tables, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
     """The rows, filled rows and estimated distinct values of some columns, from one scan per table."""
-
-    def figures(table: Table, column: str) -> dict[str, str]:
-        return {
-            "table_name": literal(table.name),
-            "column_name": literal(column),
-            "row_count": "count(*)",
-            "filled_rows": f"count({column})",
-            "distinct_estimate": f"least(count({column}), hll_sketch_estimate({_sketch(column)}))",
-        }
-
-    return union_all(
-        summary_rows(tables[table.name], [figures(table, name) for name in names])
-        for table, names in columns.items()
-        if names
-    )
+    return union_all(_estimates(tables[table.name], table, names) for table, names in columns.items() if names)
 
 
 def distinct_values(tables: Tables) -> DataFrame:
@@ -76,6 +63,25 @@ def trailing_accounts(daily: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def _estimates(rows: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
+    parts = partial_sketches(
+        rows.select(*names),
+        "count(*) AS row_count",
+        *(f"struct(count({name}) AS filled, {_sketch(name)} AS sketch) AS {name}" for name in names),
+    )
+    figures = [
+        {
+            "table_name": literal(table.name),
+            "column_name": literal(name),
+            "row_count": "coalesce(sum(row_count), 0)",
+            "filled_rows": f"coalesce(sum({name}.filled), 0)",
+            "distinct_estimate": f"least(sum({name}.filled), hll_sketch_estimate(hll_union_agg({name}.sketch)))",
+        }
+        for name in names
+    ]
+    return summary_rows(parts, figures)
+
+
 def _sketch(column: str, condition: str = "true") -> str:
     """Values are hashed first because a sketch would ignore the empty string."""
     return f"hll_sketch_agg(if({column} IS NOT NULL AND {condition}, xxhash64({column}), NULL), {LOG_BUCKETS})"

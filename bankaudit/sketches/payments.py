@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.functions.quoting import literal, stacked
-from bankaudit.operators.frames import once
+from bankaudit.operators.frames import once, summary_rows
 from bankaudit.quality import links
 from bankaudit.schema import PAYMENT, Tables, foreign_keys_of
+from bankaudit.sketches.merging import partial_sketches
 
 UPPER_PER_MILLES = (500, 900, 950, 990, 999)
 
@@ -36,13 +37,15 @@ def hot_keys(tables: Tables, share: float = 0.01) -> DataFrame:
     is under a quarter of `share`, so a cut at three quarters of it keeps both promises.
     """
     columns = [link.column for link in foreign_keys_of(PAYMENT)]
-    sketches = [f"approx_top_k({column}, {ceil(2 / share)}, {ceil(20 / share)}) AS {column}" for column in columns]
+    counters, most_reported = ceil(20 / share), ceil(2 / share)
+    sketches = [f"approx_top_k_accumulate({column}, {counters}) AS {column}" for column in columns]
+    parts = partial_sketches(tables[PAYMENT.name].select(*columns), "count(*) AS row_count", *sketches)
+    by_column = stacked(["column_name", "sketch"], [(literal(column), column) for column in columns])
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported}) AS leaders"
     return (
-        tables[PAYMENT.name]
-        .selectExpr("count(*) AS total_rows", *sketches)
-        .selectExpr(
-            "total_rows", stacked(["column_name", "leaders"], [(literal(column), column) for column in columns])
-        )
+        parts.selectExpr("row_count", by_column)
+        .groupBy("column_name")
+        .agg(F.expr(leaders), F.sum("row_count").alias("total_rows"))
         .selectExpr("column_name", "inline(leaders) AS (key_id, rows_estimate)", "total_rows")
         .where(F.isnotnull("key_id") & (F.col("rows_estimate") >= 0.75 * share * F.col("total_rows")))
     )

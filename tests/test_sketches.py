@@ -6,7 +6,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from bankaudit.sketches import distinct, payments, queries
+from bankaudit.schema import PAYMENT
+from bankaudit.sketches import distinct, merging, payments, queries
 from bankaudit.sources.parquet import read_as_stored
 from tests.support import bank, duck, row, values
 
@@ -16,6 +17,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merge_in_small_groups(monkeypatch):
+    monkeypatch.setattr(merging, "TASKS_PER_MERGE", 2)
+
+
 def close_to(exact):
     return pytest.approx(exact, rel=0.05, abs=2 if exact else 0)
 
@@ -52,6 +58,17 @@ def test_hot_keys_miss_nothing_hot_and_report_nothing_cold(spark, folder):
         assert exact[column, key] >= 0.005 * total >= abs(estimate - exact[column, key])
 
 
+def test_sketches_merged_from_many_tasks_keep_their_bounds_beyond_their_capacity(spark, spread_out):
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS account_id",
+        *(f"id div 3 AS {column}" for column in ("card_id", "merchant_id", "device_id", "auth_log_id")),
+    )
+    tables = {PAYMENT.name: rows}
+    assert values(payments.hot_keys(tables)) == [("account_id", -1, pytest.approx(3000, abs=1500), 300_000)]
+    estimates = distinct.column_estimates(tables, {PAYMENT: ["card_id"]})
+    assert values(estimates, "filled_rows", "distinct_estimate") == [(300_000, close_to(100_000))]
+
+
 def test_weeks_and_other_ranges_come_from_the_stored_daily_sketches(spark, folder, tmp_path):
     paid = duck(
         folder,
