@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
-from bankaudit.operators.bitmaps import flag_member
+from bankaudit.operators.bitmaps import flag_member, look_up_labels
 from bankaudit.operators.frames import Measures, aggregate, once
 from bankaudit.operators.joins import join_parent
 from bankaudit.policy import AuditPolicy
@@ -40,6 +40,11 @@ def with_strong(payments: DataFrame, tables: Tables, policy: AuditPolicy) -> Dat
     return flag_member(payments, tables[AUTH_LOG.name].where(policy.is_strong()), "auth_log_id", "strong")
 
 
+def with_auth_type(payments: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `auth_type` of the log that the payment names, null without one."""
+    return look_up_labels(payments, tables[AUTH_LOG.name].select("auth_log_id", "auth_type"), "auth_log_id")
+
+
 def with_owner(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the `customer_id` of the row's account, dropping rows that have none."""
     owners = once(tables, ACCOUNT, "customer_id").where("customer_id IS NOT NULL")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.audit.facts import SPENDING, by_customer, untrusted_devices, with_spending
+from bankaudit.audit.facts import SPENDING, by_customer, untrusted_devices, with_auth_type, with_spending
 from bankaudit.functions.logic import holds
 from bankaudit.functions.times import moment
 from bankaudit.operators.checks import Check, QueryCheck
@@ -15,14 +15,13 @@ from bankaudit.operators.frames import once
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.reports import enforce, run_checks, show_report
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.schema import AUTH_LOG, CUSTOMER, PAYMENT, Tables
+from bankaudit.schema import CUSTOMER, PAYMENT, Tables
 
 
 def high_value_weak_auth(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
     """High-value payments whose log is absent, unknown or not of a strong type."""
     payments = once(tables, PAYMENT, "amount", "auth_log_id").where(policy.is_high_value())
-    with_logs = join_parent(payments, once(tables, AUTH_LOG, "auth_type"), "auth_log_id")
-    return with_logs.where(~holds(policy.is_strong()))
+    return with_auth_type(payments, tables).where(~holds(policy.is_strong()))
 
 
 def untrusted_device_payments(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:

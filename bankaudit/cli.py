@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankaudit.audit.rules import audit_risk
 from bankaudit.operators.checks import Check
 from bankaudit.operators.reports import ChecksFailed
-from bankaudit.plans.daily import run_daily
+from bankaudit.plans.daily import run_daily, run_daily_incrementally
 from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_POLICY, AuditPolicy
 from bankaudit.quality import suites
 from bankaudit.quality.jobs import check_quality, require_quality
@@ -27,9 +27,7 @@ from bankaudit.sources.parquet import ParquetTables, save, table_path
 from bankaudit.sources.store import BankStore, day_ending_at
 from bankaudit.synthetic.jobs import DEFAULT_SEED, next_batches
 
-QUERY_PACKAGES = (
-    "plans quality audit synthetic loading reporting monitoring streaming network sketches models"
-).split()
+QUERY_PACKAGES = "plans quality audit synthetic loading reporting monitoring streaming network sketches models".split()
 
 # Secrets come from the environment, where other users' process listings don't show them.
 CREDENTIAL_VARIABLES = {"user": "BANKAUDIT_DB_USER", "password": "BANKAUDIT_DB_PASSWORD"}
@@ -68,8 +66,9 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the quality checks and publish their report."""
-    job = require_quality if options.gate else check_quality
-    job(spark, _tables(spark, options), options.reports, _checks(options))
+    report = check_quality(spark, _tables(spark, options), options.reports, _checks(options))
+    if options.gate:
+        require_quality(report)
     return 0
 
 
@@ -85,7 +84,12 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
         batch = _tables(spark, options)
     else:
         batch = next_batches(BankStore(spark, options.location), options.batches, options.seed, options.as_of)
-    result = run_daily(spark, options.location, options.as_of, batch, _checks(options), _policy(options))
+    if not options.incremental:
+        result = run_daily(spark, options.location, options.as_of, batch, _checks(options), _policy(options))
+    elif _checks(options) == suites.quality_checks():
+        result = run_daily_incrementally(spark, options.location, options.as_of, batch, _policy(options))
+    else:
+        raise ValueError("--incremental keeps the standard checks and can't be combined with options that change them")
     return 0 if result.succeeded else 1
 
 
@@ -135,41 +139,65 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
     commands = parser.add_subparsers(required=True)
 
-    def command(action: Callable[..., int]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable[..., int], *option_sets: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for add_options in option_sets:
+            add_options(subparser)
         return subparser
 
-    generate, check, audit, daily, run, _ = map(command, (_generate, _check, _audit, _daily, _run, _list))
-    for each in (generate, audit, daily, run):
-        each.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    for each in (generate, daily):
-        each.add_argument("location", help="folder of the store")
-        each.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for each in (check, audit, daily):
-        source = each.add_mutually_exclusive_group(required=True)
-        source.add_argument("--parquet", metavar="FOLDER", help="read <table>.parquet")
-        source.add_argument("--csv", metavar="FOLDER", help="read <table>.csv")
-        source.add_argument("--store", metavar="FOLDER", help="read a store")
-        source.add_argument("--jdbc", metavar="URL", help="read a database as $BANKAUDIT_DB_USER")
-        if each is daily:
-            source.add_argument("--batches", type=int, help="invent this many batches")
-        each.add_argument(
-            "--operational", action="store_true", help="the database has names like BankAccount.AccountID"
-        )
-        each.add_argument("--collation", help=f"compare text under a collation such as {CASE_AND_ACCENT_BLIND}")
-    for each in (check, daily):
-        each.add_argument("--constraints", action="store_true", help="also test values, ranges, keys and widths")
-        each.add_argument("--strict-citizen-ids", action="store_true", help="accept twelve ASCII digits only")
-    for each in (audit, daily):
-        each.add_argument("--high-value-limit", type=int, default=DEFAULT_POLICY.high_value_limit)
-        each.add_argument("--daily-limit", type=int, default=DEFAULT_POLICY.daily_limit)
-    for each in (check, audit):
-        each.add_argument("--gate", action="store_true", help="exit with status 1 on any FAIL")
+    generate = command("generate", _generate, _add_store, _add_as_of)
     generate.add_argument("--batches", type=int, default=1)
+
+    check = command("check", _check, _add_source, _add_checks, _add_gate)
     check.add_argument("--reports", metavar="FOLDER", default=".", help="where the CSV report goes")
+
+    command("audit", _audit, _add_source, _add_as_of, _add_limits, _add_gate)
+
+    daily = command("daily", _daily, _add_store, _add_as_of, _add_checks, _add_limits)
+    _add_source(daily, may_generate=True)
+    daily.add_argument("--incremental", action="store_true", help="check only the new batch, against saved state")
+
+    run = command("run", _run, _add_as_of)
     run.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     run.add_argument("data_dir", help="folder of <table>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="keep the query's tables and its result here")
     run.add_argument("--rows", type=int, default=100, help="rows to show when there is no --output")
+
+    command("list", _list)
     return parser
+
+
+def _add_as_of(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+
+
+def _add_store(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("location", help="folder of the store")
+    parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for invented batches")
+
+
+def _add_source(parser: argparse.ArgumentParser, may_generate: bool = False) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--parquet", metavar="FOLDER", help="read <table>.parquet")
+    source.add_argument("--csv", metavar="FOLDER", help="read <table>.csv")
+    source.add_argument("--store", metavar="FOLDER", help="read a store")
+    source.add_argument("--jdbc", metavar="URL", help=f"read a database as ${CREDENTIAL_VARIABLES['user']}")
+    if may_generate:
+        source.add_argument("--batches", type=int, help="invent this many batches")
+    parser.add_argument("--operational", action="store_true", help="the database has names like BankAccount.AccountID")
+    parser.add_argument("--collation", help=f"compare text under a collation such as {CASE_AND_ACCENT_BLIND}")
+
+
+def _add_checks(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--constraints", action="store_true", help="also test values, ranges, keys and widths")
+    parser.add_argument("--strict-citizen-ids", action="store_true", help="accept twelve ASCII digits only")
+
+
+def _add_limits(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--high-value-limit", type=int, default=DEFAULT_POLICY.high_value_limit)
+    parser.add_argument("--daily-limit", type=int, default=DEFAULT_POLICY.daily_limit)
+
+
+def _add_gate(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--gate", action="store_true", help="exit with status 1 on any FAIL")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankaudit.audit.facts import confirmed_fraud
+from bankaudit.audit.facts import confirmed_fraud, with_auth_type
 from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once
 from bankaudit.operators.joins import look_up
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.schema import AUTH_LOG, DEVICE, MERCHANT, PAYMENT, Tables
+from bankaudit.schema import DEVICE, MERCHANT, PAYMENT, Tables
 from bankaudit.sources.scratch import materialize
 
 TRAITS = ["transaction_type", "payment_status", "high_value", "category", "device_status", "auth_type"]
@@ -26,7 +26,7 @@ def fraud_patterns(tables: Tables, min_percent: int = 2, policy: AuditPolicy = D
     payments = payments.withColumns({"payment_status": F.col("status"), "high_value": policy.is_high_value()})
     payments = look_up(payments, tables, MERCHANT, "category")
     payments = look_up(payments, tables, DEVICE, device_status="status")
-    payments = look_up(payments, tables, AUTH_LOG, "auth_type")
+    payments = with_auth_type(payments, tables)
     payments = flag_member(payments, confirmed_fraud(tables, "transaction_id"), "transaction_id", "is_fraud")
     combinations = payments.groupBy(*TRAITS).agg(F.count_if("is_fraud").alias("fraud"), F.count("*").alias("payments"))
     combinations = materialize(combinations, "combinations")

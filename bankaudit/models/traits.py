@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.times import HOUR, day_of, floor_time
 from bankaudit.models.scorecard import Trait
+from bankaudit.operators.bitmaps import look_up_labels
 from bankaudit.operators.frames import aggregate, once
 from bankaudit.operators.joins import join_parent, look_up
 from bankaudit.schema import (
@@ -86,7 +87,8 @@ def _traits_of(payments: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _with_device_and_log(rows: DataFrame, tables: Tables) -> DataFrame:
-    rows = look_up(rows, tables, AUTH_LOG, "auth_type", auth_status="status")
+    logs = tables[AUTH_LOG.name].selectExpr("auth_log_id", "auth_type", "status AS auth_status")
+    rows = look_up_labels(rows, logs, "auth_log_id")
     return look_up(rows, tables, DEVICE, device_status="status", device_owner="customer_id")
 
 

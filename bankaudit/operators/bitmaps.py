@@ -16,11 +16,19 @@ from bankaudit.operators.joins import join_parent
 def flag_member(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the never-null column `flag`: whether the row's key is among those of `members`."""
     words = _as_bits(members, key).groupBy("_word").agg(F.bit_or("_bit").alias("_members"))
-    return (
-        join_parent(rows.selectExpr("*", f"{key} >> 6 AS _word"), words, "_word")
-        .selectExpr("*", f"bit_get(_members, int({key} & 63)) <=> 1 AS {flag}")
-        .drop("_word", "_members")
-    )
+    return _join_words(rows, words, key).selectExpr("*", f"{_contains('_members', key)} AS {flag}").drop("_members")
+
+
+def look_up_labels(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """A left join to `parents`, whose other columns have few distinct values and whose rows may be repeated.
+
+    The parents are kept as one bitmap per combination of values, so a word has at most 64 of them.
+    """
+    labels = [name for name in parents.columns if name != key]
+    bitmaps = _as_bits(parents, key).groupBy("_word", *labels).agg(F.bit_or("_bit").alias("_members"))
+    words = bitmaps.groupBy("_word").agg(F.collect_list(F.struct("_members", *labels)).alias("_bitmaps"))
+    own = f"get(filter(_bitmaps, bitmap -> {_contains('bitmap._members', key)}), 0) AS _own"
+    return _join_words(rows, words, key).selectExpr("*", own).select(*rows.columns, "_own.*").drop("_members")
 
 
 def missing_ids(cited: DataFrame, stored: DataFrame, key: str, group: str) -> DataFrame:
@@ -39,3 +47,11 @@ def missing_ids(cited: DataFrame, stored: DataFrame, key: str, group: str) -> Da
 
 def _as_bits(ids: DataFrame, key: str) -> DataFrame:
     return ids.where(f"{key} IS NOT NULL").selectExpr("*", f"{key} >> 6 AS _word", f"1L << int({key} & 63) AS _bit")
+
+
+def _join_words(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    return join_parent(rows.selectExpr("*", f"{key} >> 6 AS _word"), words, "_word").drop("_word")
+
+
+def _contains(word: str, key: str) -> str:
+    return f"bit_get({word}, int({key} & 63)) <=> 1"

@@ -18,7 +18,7 @@ from bankaudit.operators.checks import Check, RowCheck
 from bankaudit.operators.frames import union_all
 from bankaudit.operators.reports import ChecksFailed, publish_report, run_checks, verdicts
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.quality.jobs import require_quality
+from bankaudit.quality.jobs import check_new_batches, check_quality, require_quality
 from bankaudit.quality.quarantine import separate
 from bankaudit.schema import BANK_TABLES, Tables
 from bankaudit.sources import files
@@ -52,7 +52,19 @@ def run_daily(
     """Append `batch` to the store at `location` as the day that ends at `as_of`, then check and audit the store."""
     store = BankStore(spark, location)
     store.append(day_ending_at(as_of), batch)
-    return check_then_audit(spark, store.tables(), location, as_of, checks, policy)
+    tables = store.tables()
+    quality = check_quality(spark, tables, f"{location}/reports", checks)
+    return _gate_then_audit(quality, tables, location, as_of, policy)
+
+
+def run_daily_incrementally(
+    spark: SparkSession, location: str, as_of: datetime, batch: Tables, policy: AuditPolicy = DEFAULT_POLICY
+) -> RunResult:
+    """The same run for a store with a long history: the 68 checks read only the new batch and their saved state."""
+    store = BankStore(spark, location)
+    store.append(day_ending_at(as_of), batch)
+    quality = check_new_batches(store, f"{location}/reports")
+    return _gate_then_audit(quality, store.tables(), location, as_of, policy)
 
 
 def run_on_generated_data(spark: SparkSession, location: str, as_of: datetime, batches: int, seed: int) -> RunResult:
@@ -67,28 +79,24 @@ def run_with_quarantine(
     separation = separate(spark, tables, location)
     every_row = [RowCheck(name="Quarantined", table=table.name, broken="true") for table in BANK_TABLES]
     set_aside = run_checks(spark, separation.quarantined, every_row).select("check_order", "table_name", "violations")
-    result = check_then_audit(spark, separation.kept, location, as_of, policy=policy)
+    quality = check_quality(spark, separation.kept, f"{location}/reports")
+    result = _gate_then_audit(quality, separation.kept, location, as_of, policy)
     return replace(result, reports={"quarantine": set_aside, **result.reports})
 
 
-def check_then_audit(
-    spark: SparkSession,
-    tables: Tables,
-    location: str,
-    as_of: datetime,
-    checks: Sequence[Check] | None = None,
-    policy: AuditPolicy = DEFAULT_POLICY,
+def _gate_then_audit(
+    quality: DataFrame, tables: Tables, location: str, as_of: datetime, policy: AuditPolicy
 ) -> RunResult:
-    """Publish both reports under `<location>/reports`, and the run's status under `<location>/runs`."""
-    report_dir = f"{location}/reports"
+    """Publish the audit's report under `<location>/reports`, and the run's status under `<location>/runs`."""
+    spark = quality.sparkSession
     try:
-        quality = require_quality(spark, tables, report_dir, checks)
-    except ChecksFailed as closed:
+        require_quality(quality)
+    except ChecksFailed:
         rules = audit_checks(as_of, policy)
-        result = RunResult(False, {"quality": closed.report, "audit": verdicts(spark, rules, [None] * len(rules))})
+        result = RunResult(False, {"quality": quality, "audit": verdicts(spark, rules, [None] * len(rules))})
     else:
         result = RunResult(True, {"quality": quality, "audit": audit_risk(spark, tables, as_of, policy)})
-    publish_report(result.reports["audit"], report_dir, "risk_audit_report")
+    publish_report(result.reports["audit"], f"{location}/reports", "risk_audit_report")
     status = "SUCCEEDED" if result.succeeded else "FAILED"
     files.write_text(spark, f"{location}/runs/{day_ending_at(as_of)}.status", status)
     return result

@@ -7,16 +7,19 @@ the previous report. A new row may so duplicate an old value, and a late parent
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bankaudit.concurrency import run_for_each
 from bankaudit.operators.frames import small_frame
-from bankaudit.operators.reports import FAIL, PASS
+from bankaudit.operators.reports import FAIL, PASS, verdicts
 from bankaudit.operators.tallies import Tally, tallies_for, total_violations
 from bankaudit.quality.suites import quality_checks
 from bankaudit.schema import Tables
 from bankaudit.sources.commits import AppendTable
+from bankaudit.sources.store import BankStore
 
 HISTORY_SCHEMA = (
     "run_number int, check_order int, table_name string, column_name string, check_name string, "
@@ -37,35 +40,49 @@ class IncrementalQuality:
         """Every run's report over all rows taken until then."""
         return self._history.read()
 
+    def report(self) -> DataFrame:
+        """The quality report over all rows taken so far."""
+        return verdicts(self._spark, self._checks, self._violations_so_far())
+
     def add_batch(self, run_number: int, batch: Tables) -> None:
-        """Take the new rows of run 1, 2, 3 and so on. Repeating a run, finished or not, counts nothing twice."""
+        """Take a run's new rows. Run numbers must rise. Repeating a run, finished or not, counts nothing twice."""
         finished = self._history.commits()
         if run_number in finished:
             return
-        if run_number != len(finished) + 1:
-            raise ValueError(f"Run {len(finished) + 1} is next, not run {run_number}")
-
-        tallies = tallies_for(batch, self._checks)
-        changes = total_violations(
-            run_for_each(self._spark, lambda tally: self._save_and_compare(tally, batch, run_number), tallies)
-        )
-        previous = dict(self._history.read_commits(finished[-1:]).select("check_order", "violations").collect())
+        if finished and run_number < finished[-1]:
+            raise ValueError(f"Run {run_number} can't follow run {finished[-1]}")
+
+        def change_by(tally: Tally) -> DataFrame:
+            return self._save_and_compare(tally, batch, run_number, finished)
+
+        changes = total_violations(run_for_each(self._spark, change_by, tallies_for(batch, self._checks)))
         rows = []
-        for order, check in enumerate(self._checks, start=1):
-            change = changes.get(order, 0)
-            violations = previous.get(order, 0) + change
-            verdict = (FAIL if violations else PASS, violations, change if finished else None)
+        for order, (check, before) in enumerate(zip(self._checks, self._violations_so_far()), start=1):
+            violations = before + changes.get(order, 0)
+            verdict = (FAIL if violations else PASS, violations, violations - before if finished else None)
             rows.append((run_number, order, check.table, check.column, check.name, *verdict))
         self._history.append(small_frame(self._spark, rows, self._history.schema).coalesce(1), run_number)
 
-    def _save_and_compare(self, tally: Tally, batch: Tables, run_number: int) -> DataFrame:
+    def catch_up(self, store: BankStore) -> None:
+        """Take the store's batches that are new, each as the run numbered by its day, such as 20240130."""
+        finished = set(self._history.commits())
+        for day in sorted(store.complete_days()):
+            if (run_number := int(f"{day:%Y%m%d}")) not in finished:
+                self.add_batch(run_number, store.tables(day))
+
+    def _violations_so_far(self) -> list[int]:
+        latest = self._history.read_commits(self._history.commits()[-1:])
+        counts = dict(latest.select("check_order", "violations").collect())
+        return [counts.get(order, 0) for order in range(1, len(self._checks) + 1)]
+
+    def _save_and_compare(self, tally: Tally, batch: Tables, run_number: int, finished: Sequence[int]) -> DataFrame:
         """Save the batch's counts and return the change that they make to the violations."""
         counts = tally.count(batch)
         saved = AppendTable(self._spark, f"{self._folder}/{tally.name}", counts.schema)
         new = saved.append(counts, run_number)
-        if run_number == 1:
+        if not finished:
             return tally.violations(new)
-        earlier = saved.read(before=run_number)
+        earlier = saved.read_commits(finished).select(*new.columns)
         touched = earlier.join(new, [earlier[name].eqNullSafe(new[name]) for name in tally.group], "left_semi")
         before = tally.add_up(touched)
         after = tally.add_up(before.unionByName(new))

@@ -8,28 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.operators.checks import Check
 from bankaudit.operators.reports import enforce, failed_checks, publish_report, run_checks, show_report
+from bankaudit.quality.incremental import IncrementalQuality
 from bankaudit.quality.suites import constraint_checks, quality_checks
 from bankaudit.schema import Tables
+from bankaudit.sources.store import BankStore
 
 
 def check_quality(
     spark: SparkSession, tables: Tables, report_dir: str, checks: Sequence[Check] | None = None
 ) -> DataFrame:
     """Run the quality checks, publish `data_quality_report.csv` and show the outcome. Failures don't raise."""
-    report = run_checks(spark, tables, quality_checks() if checks is None else checks)
-    publish_report(report, report_dir, "data_quality_report")
-    show_report(report, "Data Quality Check Summary")
-    show_report(failed_checks(report), "Failed Checks")
-    return report
+    return _announce(run_checks(spark, tables, quality_checks() if checks is None else checks), report_dir)
 
 
-def require_quality(
-    spark: SparkSession, tables: Tables, report_dir: str, checks: Sequence[Check] | None = None
-) -> DataFrame:
-    """The gate: as `check_quality`, then raise `ChecksFailed` if any check failed. Bad rows stay where they are."""
-    report = check_quality(spark, tables, report_dir, checks)
+def check_new_batches(store: BankStore, report_dir: str) -> DataFrame:
+    """As `check_quality` on the whole store, but reading only the batches that came since the last call."""
+    quality = IncrementalQuality(store.spark, f"{store.location}/quality_state")
+    quality.catch_up(store)
+    return _announce(quality.report(), report_dir)
+
+
+def require_quality(report: DataFrame) -> None:
+    """The gate: raise `ChecksFailed` if any check of a published report failed. Bad rows stay where they are."""
     enforce(report, "Data quality checks failed")
-    return report
 
 
 def check_constraints(spark: SparkSession, tables: Tables, report_dir: str) -> DataFrame:
@@ -37,3 +38,10 @@ def check_constraints(spark: SparkSession, tables: Tables, report_dir: str) -> D
     report = run_checks(spark, tables, constraint_checks())
     publish_report(report, report_dir, "constraint_report")
     return report
+
+
+def _announce(report: DataFrame, report_dir: str) -> DataFrame:
+    publish_report(report, report_dir, "data_quality_report")
+    show_report(report, "Data Quality Check Summary")
+    show_report(failed_checks(report), "Failed Checks")
+    return report

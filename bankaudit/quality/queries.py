@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankaudit.concurrency import run_for_each
 from bankaudit.functions.times import DAY
 from bankaudit.operators.checks import duplicate_keys
-from bankaudit.operators.reports import ChecksFailed, failed_checks, run_checks
+from bankaudit.operators.reports import failed_checks, run_checks
 from bankaudit.policy import DEFAULT_AS_OF
 from bankaudit.quality import catalog, jobs, repair, suites, violations
 from bankaudit.quality.incremental import IncrementalQuality
@@ -24,13 +24,14 @@ def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return jobs.check_quality(spark, ParquetTables(spark, data_dir), output_dir or scratch_folder(spark, "reports"))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The failed checks that close the quality gate. No rows means that later steps may run."""
-    tables = ParquetTables(spark, data_dir)
-    try:
-        report = jobs.require_quality(spark, tables, output_dir or scratch_folder(spark, "reports"))
-    except ChecksFailed as closed:
-        report = closed.report
+def quality_gate(spark: SparkSession, data_dir: str, *, fail: bool = False, output_dir: str | None = None) -> DataFrame:
+    """The failed checks that close the quality gate. No rows means that later steps may run.
+
+    With `fail`, a closed gate raises `ChecksFailed` with those checks instead, after the full report is published.
+    """
+    report = quality_report(spark, data_dir, output_dir=output_dir)
+    if fail:
+        jobs.require_quality(report)
     return failed_checks(report)
 
 

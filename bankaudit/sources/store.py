@@ -40,10 +40,10 @@ class BankStore:
         markers = files.matching(self.spark, f"{self.location}/_complete/????-??-??")
         return {date.fromisoformat(marker.rsplit("/", 1)[1]) for marker in markers}
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The complete batches of all eight tables, each row with its `batch_date`."""
-        complete = _on_days(self.complete_days())
-        return {table.name: self._read(table).where(complete) for table in BANK_TABLES}
+    def tables(self, day: date | None = None) -> dict[str, DataFrame]:
+        """The complete batches of all eight tables, or just one day's. Each row has its `batch_date`."""
+        wanted = _on_days({complete for complete in self.complete_days() if day in (None, complete)})
+        return {table.name: self._read(table).where(wanted) for table in BANK_TABLES}
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""

@@ -49,6 +49,18 @@ def test_a_failed_check_skips_the_audit_and_leaves_the_rows_and_the_report(spark
     assert values(BankStore(spark, str(tmp_path)).tables()["merchant"], "risk_score") == [101]
 
 
+def test_an_incremental_run_reports_on_the_whole_store(spark, tmp_path):
+    location = str(tmp_path)
+    assert not daily.run_daily_incrementally(spark, location, AS_OF, bank(spark, **CLEAN | {"merchant": []})).succeeded
+
+    late_merchant = bank(spark, merchant=[row(1)])
+    result = daily.run_daily_incrementally(spark, location, AS_OF + timedelta(days=1), late_merchant)
+
+    assert result.succeeded
+    in_full = daily.run_daily(spark, location, AS_OF + timedelta(days=1), late_merchant)
+    assert values(result.summary()) == values(in_full.summary())
+
+
 def test_generated_data_passes_the_gate_day_after_day(spark, sample_dir, tmp_path):
     batches = ceil(duck(sample_dir, "SELECT count(*) FROM bank_customer")[0][0] / 10)
     summary = queries.daily_run_generated(spark, sample_dir, output_dir=str(tmp_path))

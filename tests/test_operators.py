@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bankaudit.operators.bitmaps import flag_member
+from bankaudit.operators.bitmaps import flag_member, look_up_labels
 from bankaudit.operators.frames import small_frame, with_defaults
 from bankaudit.operators.graphs import breadth_first, connected_components
 from bankaudit.operators.joins import join_parent, update_by_key
@@ -59,6 +59,13 @@ def test_membership_is_exact_over_the_whole_range_of_ids(spark):
     assert values(flagged) == [(number, key, key in inside) for number, key in enumerate(inside + outside)]
 
 
+def test_labels_from_bitmaps_equal_a_join_to_the_distinct_parents(spark):
+    rows = spark.range(-200, 200).selectExpr("id", "nullif(id, 7) AS key")
+    parents = spark.range(-150, 150, 2).selectExpr("id AS key", "string(id % 3) AS kind", "nullif(id % 5, 0) AS grade")
+    found = look_up_labels(rows, parents.union(parents), "key")
+    assert values(found) == values(rows.join(parents, "key", "left"), *found.columns)
+
+
 def test_an_update_may_clear_a_value_but_creates_no_row(spark):
     rows = small_frame(spark, [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], "id long, link long, note string")
     updates = small_frame(spark, [(1, None), (2, 20), (9, 90)], "id long, link long")

@@ -10,13 +10,13 @@ from bankaudit.operators.frames import small_frame
 from bankaudit.operators.reports import ChecksFailed, failed_checks, run_checks
 from bankaudit.operators.tallies import count_violations
 from bankaudit.policy import CASE_AND_ACCENT_BLIND
-from bankaudit.quality import jobs, repair, suites, violations
+from bankaudit.quality import jobs, queries, repair, suites, violations
 from bankaudit.quality.catalog import schema_catalog
 from bankaudit.quality.incremental import IncrementalQuality
 from bankaudit.schema import BANK_TABLES, ID, TEXT, struct_of
 from bankaudit.sources.commits import AppendTable
 from bankaudit.sources.parquet import ParquetTables
-from tests.support import bank, final_plan, row, stopping_at, values
+from tests.support import bank, final_plan, row, stopping_at, values, write_bank
 
 EMAILS = ["a@x", "a@x", "a@x", "B@x", "b@x", "e@x", "é@x", "e\u0301@x", "c@x", "c@x ", "d.@x", "d@x", None, None]
 
@@ -129,11 +129,12 @@ def test_date_checks_at_their_boundaries(spark):
 
 
 def test_a_closed_gate_raises_after_the_report_is_published(spark, tmp_path, capsys):
-    jobs.require_quality(spark, bank(spark), str(tmp_path))
+    jobs.require_quality(jobs.check_quality(spark, bank(spark), str(tmp_path)))
     assert "Failed Checks" not in capsys.readouterr().out
 
+    orphaned = write_bank(tmp_path / "in", bank_account=[row(1)])
     with pytest.raises(ChecksFailed) as closed:
-        jobs.require_quality(spark, bank(spark, bank_account=[row(1)]), str(tmp_path))
+        queries.quality_gate(spark, orphaned, fail=True, output_dir=str(tmp_path))
 
     assert str(closed.value) == "Data quality checks failed"
     assert [check["check_order"] for check in closed.value.failed] == [54]
@@ -191,5 +192,5 @@ def test_incremental_runs_see_old_values_and_late_parents_and_survive_a_stop(spa
         (2, "Null Check", 2, 1),
         (2, "Uniqueness Check", 1, 1),
     ]
-    with pytest.raises(ValueError, match="Run 3 is next"):
-        quality.add_batch(4, second)
+    with pytest.raises(ValueError, match="Run 0 can't follow run 2"):
+        quality.add_batch(0, second)
