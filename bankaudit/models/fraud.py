@@ -50,7 +50,7 @@ def fraud_reasons(tables: Tables, cutoff: datetime, model_dir: str, high: float
 def triage_scores(tables: Tables, cutoff: datetime) -> DataFrame:
     """Learn from the investigated alerts before `cutoff`, and give all others their probability of being confirmed."""
     verdict = F.when(F.col("status").isin(CONFIRMED, DISMISSED), F.col("status") == CONFIRMED)
-    alerts = alert_traits(tables).withColumn("is_confirmed", verdict)
+    alerts = alert_traits(tables, cutoff).withColumn("is_confirmed", verdict)
     is_example = F.isnotnull("is_confirmed") & holds(F.col("alert_date") < moment(cutoff))
     card = Scorecard.fit(alerts.where(is_example), ALERT_TRAITS, "is_confirmed")
     return alerts.where(~is_example).select("alert_id", "is_confirmed", card.probability().alias("triage_score"))
@@ -75,7 +75,7 @@ def anomaly_scores(tables: Tables, flag_one_in: int = 100) -> DataFrame:
 def _train(tables: Tables, cutoff: datetime, model_dir: str) -> tuple[Scorecard, DataFrame]:
     """The payment scorecard as it was saved, and the labelled payments from `cutoff` on."""
     confirmed = confirmed_fraud(tables, "transaction_id")
-    payments = flag_member(payment_traits(tables), confirmed, "transaction_id", "is_fraud")
+    payments = flag_member(payment_traits(tables, cutoff), confirmed, "transaction_id", "is_fraud")
     earlier = F.col("transaction_date") < moment(cutoff)
     spark, path = payments.sparkSession, table_path(model_dir, "fraud_scorecard")
     save(Scorecard.fit(payments.where(earlier), PAYMENT_TRAITS, "is_fraud").to_frame(spark), path)

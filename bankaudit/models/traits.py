@@ -1,13 +1,18 @@
-"""What the models know about a payment or an alert. No trait depends on an alert's status."""
+"""What the models know about a payment or an alert. No trait depends on an alert's status.
+
+An account's habits are taken from its payments before `cutoff`, so a model that learns from earlier rows owes
+nothing to the payments it will score.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankaudit.functions.times import HOUR, day_of, floor_time
+from bankaudit.functions.times import HOUR, day_of, floor_time, moment
 from bankaudit.models.scorecard import Trait
 from bankaudit.operators.bitmaps import look_up_labels
 from bankaudit.operators.frames import aggregate, once
@@ -59,12 +64,12 @@ _OWN_ALERT_TRAITS = (
 ALERT_TRAITS = _OWN_ALERT_TRAITS + PAYMENT_TRAITS
 
 
-def payment_traits(tables: Tables) -> DataFrame:
+def payment_traits(tables: Tables, cutoff: datetime = datetime.max) -> DataFrame:
     """Each payment once, with its `transaction_date` and `PAYMENT_TRAITS`, as a written table."""
-    return materialize(_traits_of(tables[PAYMENT.name], tables), "payment-traits")
+    return materialize(_traits_of(tables[PAYMENT.name], tables, cutoff), "payment-traits")
 
 
-def alert_traits(tables: Tables) -> DataFrame:
+def alert_traits(tables: Tables, cutoff: datetime) -> DataFrame:
     """Each alert once, with its `alert_date`, `status` and `ALERT_TRAITS`, as a written table."""
     alerts = once(tables, ALERT).withColumn("day", day_of("alert_date"))
     days = alerts.groupBy("customer_id", "day").agg(F.count("*").alias("alerts_that_day"))
@@ -75,14 +80,14 @@ def alert_traits(tables: Tables) -> DataFrame:
     )
     named = tables[ALERT.name].select("transaction_id").distinct()
     payments = join_parent(tables[PAYMENT.name], named, "transaction_id", "left_semi")
-    alerts = join_parent(alerts, _traits_of(payments, tables), "transaction_id")
+    alerts = join_parent(alerts, _traits_of(payments, tables, cutoff), "transaction_id")
     return materialize(alerts.fillna({trait.name: len(trait.conditions) for trait in PAYMENT_TRAITS}), "alert-traits")
 
 
-def _traits_of(payments: DataFrame, tables: Tables) -> DataFrame:
+def _traits_of(payments: DataFrame, tables: Tables, cutoff: datetime) -> DataFrame:
     payments = payments.select(*PAYMENT.columns).drop("card_id", "risk_tag", "loaded_at").distinct()
     payments = look_up(_with_device_and_log(payments, tables), tables, MERCHANT, "category", "risk_score")
-    payments = _with_account(payments, tables)
+    payments = _with_account(payments, tables, cutoff)
     return payments.selectExpr("transaction_id", "transaction_date", *(trait.sql for trait in PAYMENT_TRAITS))
 
 
@@ -92,27 +97,29 @@ def _with_device_and_log(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, tables, DEVICE, device_status="status", device_owner="customer_id")
 
 
-def _account_activity(tables: Tables) -> DataFrame:
+def _account_activity(tables: Tables, cutoff: datetime) -> DataFrame:
     """Each account's payments in each `hour` that has several, and in all its other hours together."""
     payments = once(tables, PAYMENT, "account_id", "amount", "transaction_date")
+    payments = payments.withColumn("past", F.col("transaction_date") < moment(cutoff))
     hours = payments.groupBy("account_id", floor_time("transaction_date", HOUR).alias("hour")).agg(
         F.expr("count(*) AS payments"),
+        F.expr("count_if(past) AS past_payments"),
+        F.expr("int(bool_or(past)) AS past_hours"),
+        F.expr("count_if(past AND amount > 0) AS amounts"),
         # As whole thousandths, the logarithms add up to the same in any order.
-        F.expr("sum(floor(1000 * ln(amount))) AS log_amounts"),
-        F.expr("count_if(amount > 0) AS amounts"),
-        F.expr("1 AS hours"),
+        F.expr("sum(floor(1000 * ln(amount))) FILTER (WHERE past) AS log_amounts"),
     )
-    measures = dict.fromkeys(["payments", "log_amounts", "amounts", "hours"], F.sum)
+    measures = dict.fromkeys(["payments", "past_payments", "past_hours", "amounts", "log_amounts"], F.sum)
     busy_hour = F.expr("if(payments > 1, hour, NULL) AS hour")
     return materialize(aggregate(hours, ["account_id", busy_hour], measures), "activity")
 
 
-def _with_account(payments: DataFrame, tables: Tables) -> DataFrame:
+def _with_account(payments: DataFrame, tables: Tables, cutoff: datetime) -> DataFrame:
     """Add the account's owner and status, and compare with its geometric mean amount and payments per active hour."""
-    activity = _account_activity(tables)
+    activity = _account_activity(tables, cutoff)
     habits = activity.groupBy("account_id").agg(
         F.expr("exp(try_divide(sum(log_amounts), sum(amounts)) / 1000) AS usual_amount"),
-        F.expr("sum(payments) / sum(hours) AS usual_pace"),
+        F.expr("coalesce(try_divide(sum(past_payments), sum(past_hours)), 1) AS usual_pace"),
     )
     accounts = materialize(look_up(habits, tables, ACCOUNT, "customer_id", account_status="status"), "accounts")
     payments = payments.withColumn("hour", floor_time("transaction_date", HOUR))

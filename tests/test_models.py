@@ -79,6 +79,16 @@ def test_fraud_scores_rank_later_fraud_without_seeing_its_alerts(spark, sample_d
     ]
 
 
+def test_the_fraud_model_owes_nothing_to_later_payments(spark, tiny_dir, tmp_path):
+    tables = dict(ParquetTables(spark, tiny_dir))
+    earlier = tables | {"payment_transaction": tables["payment_transaction"].where(f"transaction_date < '{CUTOFF}'")}
+    cards = []
+    for known in (tables, earlier):
+        fraud.fraud_scores(known, CUTOFF, str(tmp_path))
+        cards.append(Scorecard.load(spark, table_path(str(tmp_path), "fraud_scorecard")))
+    assert cards[0] == cards[1]
+
+
 def test_reasons_are_the_strongest_points_of_the_saved_model(spark, sample_dir, tmp_path):
     reasons = values(queries.explain_fraud_scores(spark, sample_dir, output_dir=str(tmp_path)))
     card = Scorecard.load(spark, table_path(str(tmp_path), "fraud_scorecard"))
