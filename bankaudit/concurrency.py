@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from bankaudit.schema import Table
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,3 +28,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 def run_for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     return run_together(spark, *(partial(action, item) for item in items))
+
+
+def by_table_name(
+    spark: SparkSession, action: Callable[[Table], Result], tables: Collection[Table]
+) -> dict[str, Result]:
+    """The result of an action for each table."""
+    return {table.name: result for table, result in zip(tables, run_for_each(spark, action, tables))}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +98,9 @@ class Onboarding:
             lambda: self._quarantine.append(judged.where("reason IS NOT NULL"), number),
         )
         numbered = accepted.join(blocks, "record_id")
-        appends = (partial(stored.append, _rows(numbered, table), number) for table, stored in self._tables.items())
-        run_together(self._spark, *appends)
+        run_for_each(
+            self._spark, lambda table: self._tables[table].append(_rows(numbered, table), number), self._tables
+        )
 
     def _reserve_ids(self, accepted: DataFrame) -> DataFrame:
         """Each record's first id in each table. Blocks follow the stored ids without gaps, in record order."""

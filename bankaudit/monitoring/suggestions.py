@@ -65,7 +65,7 @@ def suggest_checks(spark: SparkSession, tables: Tables, min_support: float = 0.9
         lambda: list(_formats(tables, varied, min_support)) if varied else [],
     )
     candidates = [*_required(columns, min_support), *enumerations, *formats, *_keys(columns, min_support)]
-    violations = count_violations(tables, [candidate.check for candidate in candidates])
+    violations = count_violations(spark, tables, [candidate.check for candidate in candidates])
     tested = (replace(candidate, violations=count) for candidate, count in zip(candidates, violations))
     return [suggestion for suggestion in tested if suggestion.support >= min_support]
 

@@ -43,7 +43,7 @@ class ChecksFailed(Exception):
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Run every check, whatever the others find. Using the report afterwards reads no table again."""
-    return verdicts(spark, checks, count_violations(tables, checks))
+    return verdicts(spark, checks, count_violations(spark, tables, checks))
 
 
 def verdicts(spark: SparkSession, checks: Sequence[Check], violations: Sequence[int | None]) -> DataFrame:

@@ -8,12 +8,13 @@ cost nothing extra. Tallies of different rows add up, which lets a report be kep
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankaudit.concurrency import run_for_each
 from bankaudit.functions.quoting import literals, quoted, stacked
 from bankaudit.operators.checks import Check, ForeignKeyCheck, RowCheck, UniqueCheck
 from bankaudit.operators.frames import union_all
@@ -50,34 +51,36 @@ class Tally(ABC):
 
 
 class OffenderTally(Tally):
-    """Counts the offenders of checks that share no work."""
+    """Counts the offenders of a single check that shares no work."""
 
     name = "offenders"
     group = ["check_order"]
 
     def count(self, tables: Tables) -> DataFrame:
-        return union_all(self._offences(tables)).groupBy("check_order").agg(F.count("*").alias("violations"))
+        ((order, check),) = self.checks.items()
+        return check.offenders(tables).selectExpr(f"{order} AS check_order", "count(*) AS violations")
 
     def violations(self, counts: DataFrame) -> DataFrame:
         return counts
 
-    def _offences(self, tables: Tables) -> list[DataFrame]:
-        return [check.offenders(tables).selectExpr(f"{order} AS check_order") for order, check in self.checks.items()]
 
-
-class RowTally(OffenderTally):
+class RowTally(Tally):
     """Tests all row conditions of a table in one scan, whose filter lets Parquet skip clean row groups."""
 
     name = "rows"
+    group = ["check_order"]
 
-    def _offences(self, tables: Tables) -> list[DataFrame]:
-        return [
-            tables[table]
-            .where(any_broken(checks.values()))
-            .selectExpr(stacked(["check_order", "broken"], [(order, check.broken) for order, check in checks.items()]))
-            .where("broken")
-            for table, checks in self._by_table().items()
-        ]
+    def count(self, tables: Tables) -> DataFrame:
+        def outcomes(table: str, checks: Mapping[int, RowCheck]) -> DataFrame:
+            cells = [(order, check.broken) for order, check in checks.items()]
+            suspects = tables[table].where(any_broken(checks.values()))
+            return suspects.selectExpr(stacked(["check_order", "broken"], cells))
+
+        offences = union_all(outcomes(table, checks) for table, checks in self._by_table().items()).where("broken")
+        return offences.groupBy(*self.group).agg(F.count("*").alias("violations"))
+
+    def violations(self, counts: DataFrame) -> DataFrame:
+        return counts
 
 
 class ValueTally(Tally):
@@ -140,11 +143,11 @@ class KeyTally(Tally):
         return counts.where("role_0 = 0").selectExpr(stacked(["check_order", "violations"], cells))
 
 
-def any_broken(checks: Sequence[RowCheck]) -> str:
+def any_broken(checks: Iterable[RowCheck]) -> str:
     return " OR ".join(f"({check.broken})" for check in checks)
 
 
-def tallies_for(tables: Tables, checks: Sequence[Check]) -> list[Tally]:
+def _tallies_for(tables: Tables, checks: Sequence[Check]) -> list[Tally]:
     """Share out the checks, numbered from 1. Columns share a tally only if they compare as one type."""
     shares = defaultdict(dict)
     for order, check in enumerate(checks, start=1):
@@ -152,21 +155,30 @@ def tallies_for(tables: Tables, checks: Sequence[Check]) -> list[Tally]:
             kind = (ValueTally, tables[check.table].schema[check.column].dataType, check.collation)
         elif isinstance(check, ForeignKeyCheck) and (key_type := _common_key_type(tables, check)):
             kind = (KeyTally, key_type)
+        elif isinstance(check, RowCheck):
+            kind = (RowTally,)
         else:
-            kind = (RowTally if isinstance(check, RowCheck) else OffenderTally,)
+            kind = (OffenderTally, order)
         shares[kind][order] = check
     return [tally(share) for (tally, *_), share in shares.items()]
 
 
-def total_violations(parts: Sequence[DataFrame]) -> dict[int, int]:
-    """Sum the results of `Tally.violations` to one number per check. Checks without any are left out."""
-    return dict(union_all(parts).groupBy("check_order").agg(F.sum("violations")).collect()) if parts else {}
+def _sum_by_check(violations: DataFrame) -> dict[int, int]:
+    """Reduce the result of `Tally.violations` to one number per `check_order`."""
+    return dict(violations.groupBy("check_order").agg(F.sum("violations")).collect())
+
+
+def for_all_tallies(
+    spark: SparkSession, tables: Tables, checks: Sequence[Check], violations_of: Callable[[Tally], DataFrame]
+) -> list[int]:
+    """One number per check. The tallies are worked out side by side."""
+    sums = run_for_each(spark, lambda tally: _sum_by_check(violations_of(tally)), _tallies_for(tables, checks))
+    return [ChainMap(*sums).get(order, 0) for order in range(1, len(checks) + 1)]
 
 
-def count_violations(tables: Tables, checks: Sequence[Check]) -> list[int]:
-    """The number of offenders of each check, from one Spark action."""
-    totals = total_violations([tally.violations(tally.count(tables)) for tally in tallies_for(tables, checks)])
-    return [totals.get(order, 0) for order in range(1, len(checks) + 1)]
+def count_violations(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[int]:
+    """The number of offenders of each check."""
+    return for_all_tallies(spark, tables, checks, lambda tally: tally.violations(tally.count(tables)))
 
 
 def _common_key_type(tables: Tables, check: ForeignKeyCheck) -> str | None:

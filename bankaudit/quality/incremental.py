@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bankaudit.concurrency import run_for_each
 from bankaudit.operators.frames import small_frame
 from bankaudit.operators.reports import FAIL, PASS, verdicts
-from bankaudit.operators.tallies import Tally, tallies_for, total_violations
+from bankaudit.operators.tallies import Tally, for_all_tallies
 from bankaudit.quality.suites import quality_checks
 from bankaudit.schema import Tables
 from bankaudit.sources.commits import AppendTable
@@ -55,11 +54,10 @@ class IncrementalQuality:
         def change_by(tally: Tally) -> DataFrame:
             return self._save_and_compare(tally, batch, run_number, finished)
 
-        changes = total_violations(run_for_each(self._spark, change_by, tallies_for(batch, self._checks)))
+        changes = for_all_tallies(self._spark, batch, self._checks, change_by)
         rows = []
-        for order, (check, before) in enumerate(zip(self._checks, self._violations_so_far()), start=1):
-            violations = before + changes.get(order, 0)
-            verdict = (FAIL if violations else PASS, violations, violations - before if finished else None)
+        for order, (check, before, change) in enumerate(zip(self._checks, self._violations_so_far(), changes), start=1):
+            verdict = (FAIL if before + change else PASS, before + change, change if finished else None)
             rows.append((run_number, order, check.table, check.column, check.name, *verdict))
         self._history.append(small_frame(self._spark, rows, self._history.schema).coalesce(1), run_number)
 

@@ -13,7 +13,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.concurrency import run_together
+from bankaudit.concurrency import by_table_name, run_together
 from bankaudit.functions.logic import first_that_holds
 from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once
@@ -21,7 +21,7 @@ from bankaudit.quality.links import missing_parents
 from bankaudit.quality.suites import checks_on, citizen_id_check, null_checks
 from bankaudit.quality.violations import duplicate_holders
 from bankaudit.schema import BANK_TABLES, Table, Tables, foreign_keys_of
-from bankaudit.sources.parquet import save_tables
+from bankaudit.sources.parquet import save, table_path
 from bankaudit.sources.scratch import materialize, scratch_scope
 
 REASON = "quarantine_reason"
@@ -50,18 +50,21 @@ def separate(spark: SparkSession, tables: Tables, folder: str) -> Separation:
     )
     quarantined: dict[str, DataFrame] = {}
     lost: dict[Table, DataFrame] = {}
+
+    def set_aside(table: Table) -> DataFrame:
+        offenders = _offenders(tables[table.name], table, later_holders, lost)
+        return save(offenders, table_path(f"{folder}/quarantine", table.name))
+
+    def keep(table: Table) -> DataFrame:
+        remaining = once(tables, table).join(quarantined[table.name], table.key, "left_anti")
+        return save(_without_lost_links(remaining, table, lost), table_path(f"{folder}/kept", table.name))
+
     for generation in _parents_first():
-        offenders = {table.name: _offenders(tables[table.name], table, later_holders, lost) for table in generation}
-        quarantined |= save_tables(spark, offenders, f"{folder}/quarantine")
+        quarantined |= by_table_name(spark, set_aside, generation)
         for table in generation:
             absent = missing.where(F.col("parent") == BANK_TABLES.index(table)).select("parent_id")
             lost[table] = quarantined[table.name].select(table.key).union(absent)
-
-    kept = {}
-    for table in BANK_TABLES:
-        remaining = once(tables, table).join(quarantined[table.name], table.key, "left_anti")
-        kept[table.name] = _without_lost_links(remaining, table, lost)
-    return Separation(save_tables(spark, kept, f"{folder}/kept"), quarantined)
+    return Separation(by_table_name(spark, keep, BANK_TABLES), quarantined)
 
 
 def _parents_first() -> Iterator[tuple[Table, ...]]:

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.concurrency import run_for_each
+from bankaudit.concurrency import by_table_name, run_for_each
 from bankaudit.functions.quoting import literals
 from bankaudit.functions.times import MICROSECOND, day_of
 from bankaudit.operators.frames import conform, union_all, with_defaults
@@ -43,7 +43,7 @@ class BankStore:
     def tables(self, day: date | None = None) -> dict[str, DataFrame]:
         """The complete batches of all eight tables, or just one day's. Each row has its `batch_date`."""
         wanted = _on_days({complete for complete in self.complete_days() if day in (None, complete)})
-        return {table.name: self._read(table).where(wanted) for table in BANK_TABLES}
+        return by_table_name(self.spark, lambda table: self._read(table).where(wanted), BANK_TABLES)
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""

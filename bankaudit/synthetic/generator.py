@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.audit.tagging import risk_tag
+from bankaudit.concurrency import by_table_name
 from bankaudit.functions.enums import guarded
 from bankaudit.functions.quoting import literal
 from bankaudit.operators.frames import conform
@@ -78,16 +79,17 @@ def batch_of(table: Table) -> str:
 def generate(spark: SparkSession, batches: range, seed: int, as_of: datetime) -> dict[str, DataFrame]:
     """The eight tables for a range of batch numbers. Writing a disallowed value would fail, naming its field."""
     plan = _plan(spark, batches, seed)
-    tables = {}
-    for table in BANK_TABLES:
-        columns = _columns(table, Draws(seed, table.name, table.key), as_of)
-        rows = plan.selectExpr("*", f"explode({table.name}) AS {table.key}")
-        rows = rows.selectExpr(table.key, *(f"{value} AS {name}" for name, value in columns.items()))
-        if table is PAYMENT:
-            rows = rows.withColumn("risk_tag", risk_tag(PAYMENT.key, seed))
-        guards = {field.name: guarded(table, field) for field in table.fields if field.allowed}
-        tables[table.name] = conform(rows.withColumns(guards), table.schema())
-    return tables
+    return by_table_name(spark, lambda table: _rows(plan, table, seed, as_of), BANK_TABLES)
+
+
+def _rows(plan: DataFrame, table: Table, seed: int, as_of: datetime) -> DataFrame:
+    columns = _columns(table, Draws(seed, table.name, table.key), as_of)
+    rows = plan.selectExpr("*", f"explode({table.name}) AS {table.key}")
+    rows = rows.selectExpr(table.key, *(f"{value} AS {name}" for name, value in columns.items()))
+    if table is PAYMENT:
+        rows = rows.withColumn("risk_tag", risk_tag(PAYMENT.key, seed))
+    guards = {field.name: guarded(table, field) for field in table.fields if field.allowed}
+    return conform(rows.withColumns(guards), table.schema())
 
 
 def _plan(spark: SparkSession, batches: range, seed: int) -> DataFrame:

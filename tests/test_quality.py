@@ -78,7 +78,7 @@ def test_orphans_count_by_row_and_null_keys_pass(spark, child_type, parents, orp
         "parent": small_frame(spark, zip(parents), "id long"),
     }
     check = ForeignKeyCheck(name="Owner", table="child", column="owner", parent="parent", parent_key="id")
-    assert count_violations(tables, [check]) == [orphans] == [check.offenders(tables).count()]
+    assert count_violations(spark, tables, [check]) == [orphans] == [check.offenders(tables).count()]
 
 
 def test_constraints_at_their_boundaries(spark):
@@ -97,13 +97,13 @@ def test_constraints_at_their_boundaries(spark):
         ("risk_score", "Range", "2 values out of range found"),
         ("status", "Allowed Values", "2 disallowed values found"),
     ]
-    assert sum(count_violations(tables, suites.allowed_value_checks(CASE_AND_ACCENT_BLIND))) == 1
+    assert sum(count_violations(spark, tables, suites.allowed_value_checks(CASE_AND_ACCENT_BLIND))) == 1
 
 
 def test_each_kind_of_check_counts_exactly_its_offenders(spark, awkward_dir):
     tables = ParquetTables(spark, awkward_dir)
     checks = list({check.name: check for check in suites.quality_checks() + suites.constraint_checks()}.values())
-    assert count_violations(tables, checks) == [check.offenders(tables).count() for check in checks]
+    assert count_violations(spark, tables, checks) == [check.offenders(tables).count() for check in checks]
 
 
 def test_a_caller_extends_the_suite_with_checks_on_any_table(spark):

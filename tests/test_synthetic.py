@@ -23,9 +23,9 @@ def tables(spark, folder):
     return save_tables(spark, generate(spark, range(BATCHES), 42, AS_OF), folder)
 
 
-def test_generated_rows_keep_every_declared_rule(tables):
+def test_generated_rows_keep_every_declared_rule(spark, tables):
     checks = suites.quality_checks(citizen_id=suites.STRICT_CITIZEN_ID) + suites.constraint_checks()
-    assert not any(count_violations(tables, checks + suites.date_checks(AS_OF.date())[:2]))
+    assert not any(count_violations(spark, tables, checks + suites.date_checks(AS_OF.date())[:2]))
 
 
 @pytest.mark.parametrize(
