@@ -22,7 +22,7 @@ def comparisons(request, spark):
         assert_matches_sql(QUERIES[name](spark, folder), name, folder)
 
     with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(compare, name) for name in names}
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", ON_BANK_TABLES)
