@@ -1,4 +1,4 @@
-"""Joins from many rows to one parent that survive null and hot keys."""
+"""Joins that survive null and hot keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from bankaudit.operators.frames import once
 from bankaudit.schema import Table, Tables
+from bankaudit.session import shuffle_partitions
+from bankaudit.sources.scratch import materialize
+
+TILE_SIDE = 256
 
 
 def join_parent(rows: DataFrame, parents: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +39,35 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str | Sequence[str], h
     return rows.join(parents.withColumnsRenamed(parent_keys), conditions, how).drop(*parent_keys.values())
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], side: int = TILE_SIDE) -> DataFrame:
+    """The inner join on a key that both sides may hold many times, with its output spread over all tasks.
+
+    Adaptive execution sees how many bytes enter a task, not how many pairs they make. Here the pairs of a key
+    are cut into tiles of about `side` by `side` rows. A left row belongs to one row of tiles and is copied to
+    every column, and a right row the other way round, so each pair meets exactly once.
+    """
+    sides = left.selectExpr(*key, "true AS _left").union(right.selectExpr(*key, "false"))
+    grids = sides.groupBy(*key).agg(
+        F.expr(f"int(ceil(count_if(_left) / {side})) AS _rows"),
+        F.expr(f"int(ceil(count_if(NOT _left) / {side})) AS _columns"),
+    )
+    grids = materialize(grids.where("bigint(_rows) * _columns > 1"), "grids")
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return (
+            rows.join(grids, list(key), "left")
+            .select(
+                *rows.columns,
+                F.pmod(F.hash(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+                F.expr(f"explode(sequence(0, coalesce({every}s, 1) - 1)) AS {every}"),
+            )
+            .repartition(shuffle_partitions(rows.sparkSession), *key, "_row", "_column")
+        )
+
+    tiles = dealt(left, "_row", "_column").hint("merge")
+    return tiles.join(dealt(right, "_column", "_row"), [*key, "_row", "_column"]).drop("_row", "_column")
+
+
 def look_up(rows: DataFrame, tables: Tables, parent: Table, *columns: str, **renamed: str) -> DataFrame:
     """Add columns of the row of `parent` that each row points to, null without one. `new="old"` renames."""
     parents = once(tables, parent, *columns, *renamed.values()).toDF(parent.key, *columns, *renamed)

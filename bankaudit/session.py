@@ -24,3 +24,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without `master` it runs wherever spark-submit says."""
     builder = SparkSession.builder.appName("bankaudit").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

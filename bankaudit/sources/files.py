@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    return _resolve(spark, path)[1].toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
@@ -23,11 +28,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as a marker, along with its parent folders."""
     file_system, target = _resolve(spark, path)
     stream = file_system.create(target)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

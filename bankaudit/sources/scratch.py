@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that lasts as long as the application, whatever scope it is made in."""
+    return Context().run(scratch_folder, spark, purpose)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in the block when it ends, so that a long-lived job doesn't hoard them."""
