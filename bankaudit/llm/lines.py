@@ -146,7 +146,7 @@ def repeats_in_corpus(docs: DataFrame, batches: int = 4, min_length: int = MIN_K
     """
     spark = docs.sparkSession
     lines = materialize(_hashed_lines(docs, min_length), "lines")
-    cuts = lines.approxQuantile("holder", [number / batches for number in range(1, batches)], 0.01)
+    cuts = lines.approxQuantile("holder", [number / batches for number in range(batches)], 0.01)[1:]
     batch = sum(((F.col("holder").cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
     seen = SeenLines(spark, scratch_folder(spark, "seen-lines"))
     return _dropped(lines, union_all([seen.add(number, lines.where(batch == number)) for number in range(batches)]))
