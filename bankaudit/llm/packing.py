@@ -7,6 +7,7 @@ random into shards, and each shard streams through the rule from its longest pie
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
 from math import ceil
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bankaudit.llm.arrays import Words, bounds_of, cut_bytes, owners, ranges
+from bankaudit.llm.arrays import Words, bounds_of, cut_bytes, owners, ranges, utf8_bytes
 from bankaudit.llm.rows import WORD_BATCH_BYTES, texts_of, tokenizer_file
 from bankaudit.llm.tasks import in_parts, map_batches
 
@@ -35,6 +36,7 @@ class WordTokenizer:
     """A `tokenizers` file that drops white space, so that a word's ids don't depend on its neighbours.
 
     Each distinct word of a batch is tokenised once, and a worker remembers the first `CACHED_WORDS` that it meets.
+    If the tokenizer also ignores capitals and parts punctuation from words, "Word," and "word" count as one.
     """
 
     CACHED_WORDS = 1 << 19
@@ -45,13 +47,15 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
-        probe = " one\ttwo,\n\nthree  4 "
-        if b"".join(self._tokenize(probe.split())) != b"".join(self._tokenize([probe])):
+        probe = " One\ttwo,\n\nThree.  4 "
+        as_written, simplified = self._tokenize([probe, _simplified(pa.array([probe]))[0].as_py()])
+        if b"".join(self._tokenize(probe.split())) != as_written:
             raise ValueError(f"{path} gives ids to white space, so its texts can't be tokenised word by word")
+        self._may_simplify = simplified == as_written
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
-        words = Words.of(texts)
+        words = Words.of(_simplified(texts) if self._may_simplify else texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
         spelled = list(map(self._cache.get, distinct))
         missing = [place for place, ids in enumerate(spelled) if ids is None]
@@ -60,12 +64,12 @@ class WordTokenizer:
         short = ((distinct[place], spelled[place]) for place in missing if len(distinct[place]) <= self.LONGEST_CACHED)
         self._cache.update(islice(short, self.CACHED_WORDS - len(self._cache)))
         lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
-        return words.spell(np.frombuffer(b"".join(spelled), "<u4"), bounds_of(lengths))
+        return words.spell(np.frombuffer(b"".join(spelled), np.uint32).astype("<u4"), bounds_of(lengths))
 
     def _tokenize(self, words: list[str]) -> Iterator[bytes]:
         groups = (words[start : start + 4096] for start in range(0, len(words), 4096))
         encodings = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return (np.array(encoding.ids, "<u4").tobytes() for encoding in chain.from_iterable(encodings))
+        return (array("I", encoding.ids).tobytes() for encoding in chain.from_iterable(encodings))
 
 
 def cut_into_pieces(
@@ -171,3 +175,17 @@ class SumOfSquaresPacker:
         count = len(self._with_gap[gap])
         self._leaving[gap] = 1 - 2 * count if count else self._NO_SUCH_GAP
         self._entering[gap] = 1 + 2 * count
+
+
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Lower a word's ASCII capital before an ASCII letter, and part a word's final stop or comma from such a letter."""
+    data, bounds = utf8_bytes(texts)
+    is_letter, is_space = (data | 32) - ord("a") < 26, (data == ord(" ")) | (data == ord("\n"))
+    continues_text = np.ones(len(data) + 1, bool)
+    continues_text[bounds] = False
+    inner = continues_text[1:-2] & continues_text[2:-1]
+    is_stop = (data[1:-1] == ord(".")) | (data[1:-1] == ord(","))
+    stops = 1 + np.flatnonzero(inner & is_letter[:-2] & is_stop & is_space[2:])
+    lowered = data.copy()
+    lowered[1:-1] |= (inner & is_space[:-2] & is_letter[1:-1] & is_letter[2:]) * np.uint8(32)
+    return cut_bytes(np.insert(lowered, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
