@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from bankaudit.llm.arrays import ranges
 
@@ -18,7 +19,9 @@ TOKENS_PER_NOISE_DRAW = 64
 NOISE_SYMBOLS = 16
 LEARNING_RATE = 0.15
 
-_LOGITS_PER_PRODUCT = 1 << 17
+# Blocks of these sizes stay in a processor's cache.
+_CONTEXTS_PER_PRODUCT = 128
+_TOKENS_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
@@ -82,22 +85,32 @@ class LogBilinearModel:
 
     def scores(self, contexts: np.ndarray) -> np.ndarray:
         """The unnormalised log-probability of every symbol after each context."""
-        outputs = self._unflatten(self.state[0])[2].copy()
-        outputs[:, -1] += np.log(self.frequencies)
-        return self._predict(contexts)[1] @ outputs.T
+        return self._predict(contexts)[1] @ self._outputs_with_frequencies().T
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, normalised over all symbols."""
-        found = np.empty(len(symbols))
-        step = max(_LOGITS_PER_PRODUCT // len(self.frequencies), 64)
-        ones = np.ones(len(self.frequencies), np.float32)
-        for start in range(0, len(symbols), step):
-            part = slice(start, start + step)
-            scores = self.scores(contexts[part])
-            scores -= scores.max(axis=1, keepdims=True)
-            found[part] = scores[np.arange(len(scores)), symbols[part]]
-            found[part] -= np.log(np.exp(scores, out=scores) @ ones)
-        return found
+        """The natural logarithm of each symbol's probability. Each distinct context is normalised once."""
+        keys = np.zeros(len(contexts), np.int64)
+        for column in contexts.T:
+            keys, distinct = pd.factorize(keys * (len(self.frequencies) + 1) + column)
+        examples = np.empty(len(distinct), np.int64)
+        examples[keys] = np.arange(len(keys))
+        _, predicted = self._predict(contexts[examples])
+        outputs = self._outputs_with_frequencies()
+
+        normalisers, observed = [], []
+        for block in np.array_split(predicted, 1 + len(predicted) // _CONTEXTS_PER_PRODUCT):
+            scores = outputs @ block.T
+            highest = scores.max(axis=0)
+            scores -= highest
+            normalisers.append(highest + np.log(np.exp(scores, out=scores).sum(axis=0)))
+        for rows, own in np.array_split(np.stack([keys, symbols]), 1 + len(keys) // _TOKENS_PER_PRODUCT, axis=1):
+            observed.append(np.einsum("ij,ij->i", predicted.take(rows, axis=0), outputs.take(own, axis=0)))
+        return np.concatenate(observed, dtype=np.float64) - np.concatenate(normalisers)[keys]
+
+    def _outputs_with_frequencies(self) -> np.ndarray:
+        outputs = self._unflatten(self.state[0])[2].copy()
+        outputs[:, -1] += np.log(self.frequencies)
+        return outputs
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' embeddings, and the predicted vectors with a final 1 for the bias."""

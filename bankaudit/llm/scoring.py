@@ -34,14 +34,14 @@ SUFFIX_LENGTH = 3
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Scoring costs time in proportion to `own_symbols` + `classes`.
+    """Scoring costs `own_symbols` + `classes` exponentials for each distinct `context` of a batch.
 
     The counts of at most `broadcast_words` are sent to every executor, and all others are joined.
     """
 
     own_symbols: int = 639
     classes: int = 384
-    context: int = 3
+    context: int = 2
     width: int = 16
     passes: int = 3
     broadcast_words: int = 1 << 19
