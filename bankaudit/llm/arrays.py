@@ -139,6 +139,8 @@ class WordIndex:
         """Each word's place in the list, or -1."""
         if not len(self._words):
             return np.full(len(words), -1)
-        places = self._order.take(np.searchsorted(self._hashes, hash_strings(words)), mode="clip")
+        hashes, places = hash_strings(words), np.empty(len(words), np.int32)
+        rising = np.argsort(hashes)
+        places[rising] = self._order.take(np.searchsorted(self._hashes, hashes[rising]), mode="clip")
         same = pc.equal(self._words.take(places), words.cast(pa.large_string()))
         return np.where(same.to_numpy(zero_copy_only=False), places, -1)

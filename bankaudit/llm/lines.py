@@ -8,10 +8,7 @@ next, so their number stays logarithmic. The runs are bucketed alike: only the b
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +17,7 @@ from bankaudit.llm.rows import ROW_KEY, attach, keyed_rows, keyed_texts, lower_a
 from bankaudit.operators.frames import union_all
 from bankaudit.session import shuffle_partitions
 from bankaudit.sources import files
+from bankaudit.sources.buckets import BucketedTable
 from bankaudit.sources.scratch import materialize, scratch_folder
 
 MIN_KEY_LENGTH = 10
@@ -77,15 +75,15 @@ class SeenLines:
             raise ValueError(f"The next batch is number {following}, not {batch}")
         if batch == following:
             self.compact()
-            self._write(Run(batch, batch, 0, self._buckets), self.unseen(lines).withColumn("batch", F.lit(batch)))
+            self._table(Run(batch, batch, 0, self._buckets)).write(self.unseen(lines).withColumn("batch", F.lit(batch)))
         smallest = min((run for run in self._stored() if run.covers(batch)), key=lambda run: run.level)
-        return self._read(smallest).where(F.col("batch") == batch).drop("batch")
+        return self._table(smallest).read().where(F.col("batch") == batch).drop("batch")
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Each hash that no run holds, with its smallest holder."""
         fresh = lines.groupBy("hash").agg(F.min("holder").alias("holder")).repartition(self._buckets, "hash")
         for run in self.runs():
-            fresh = fresh.join(self._read(run).select("hash").hint("merge"), "hash", "left_anti")
+            fresh = fresh.join(self._table(run).read().select("hash").hint("merge"), "hash", "left_anti")
         return fresh
 
     def compact(self) -> None:
@@ -95,8 +93,8 @@ class SeenLines:
             peers = [run for run in runs if run.level == level]
             level += 1
             if len(peers) >= self._runs_per_level:
-                merged = union_all(map(self._read, peers)).repartition(self._buckets, "hash")
-                self._write(Run(peers[0].first, peers[-1].last, level, self._buckets), merged)
+                merged = union_all(self._table(run).read() for run in peers).repartition(self._buckets, "hash")
+                self._table(Run(peers[0].first, peers[-1].last, level, self._buckets)).write(merged)
 
     def _stored(self) -> list[Run]:
         markers = files.matching(self._spark, f"{self._folder}/batches-*/_SUCCESS")
@@ -105,27 +103,8 @@ class SeenLines:
     def _path(self, run: Run) -> str:
         return f"{self._folder}/{run.name()}"
 
-    def _read(self, run: Run) -> DataFrame:
-        with self._table(run) as table:
-            return self._spark.table(table)
-
-    def _write(self, run: Run, rows: DataFrame) -> None:
-        with self._table(run) as table:
-            rows.select("hash", "holder", "batch").write.insertInto(table, overwrite=True)
-
-    @contextmanager
-    def _table(self, run: Run) -> Iterator[str]:
-        """Spark learns of buckets only from its catalog, so a run is an external table while it is opened."""
-        name = f"seen_lines_{uuid4().hex}"
-        self._spark.sql(
-            f"""CREATE TABLE {name} (hash binary, holder long, batch long) USING parquet
-            CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION {{path}}""",
-            path=files.qualified(self._spark, self._path(run)),
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
+    def _table(self, run: Run) -> BucketedTable:
+        return BucketedTable(self._spark, self._path(run), "hash binary, holder long, batch long", ["hash"], run.buckets)
 
 
 def repeats_in_batch(docs: DataFrame, seen: SeenLines, batch: int, min_length: int = MIN_KEY_LENGTH) -> DataFrame:

@@ -72,9 +72,11 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = DEFAULT_PRIVACY) -> DataFr
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return [found and _rewrite(text, found, policy.broader_terms) for text, found in rows]
 
-    affected_text = F.when(F.isnotnull("spans"), whole_text("doc.text"))
-    rows = attach(keyed_rows(docs), _spans_by_document(docs, policy))
-    return unpacked(rows, batch_udf(rewrite_texts, "string")(affected_text, "spans"))
+    # Most documents have no span. The screen lets them pass without a shuffle.
+    spans, rows = _spans_by_document(docs, policy), keyed_rows(docs)
+    may_have_spans = HashScreen(spans, "row_hash").admits_column("row_hash")
+    rewritten = batch_udf(rewrite_texts, "string")(whole_text("doc.text"), "spans")
+    return unpacked(rows.where(~may_have_spans)).union(unpacked(attach(rows.where(may_have_spans), spans), rewritten))
 
 
 def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = DEFAULT_PRIVACY) -> DataFrame:

@@ -15,6 +15,7 @@ from bankaudit.llm.arrays import Words
 from bankaudit.llm.tasks import in_parts, map_batches
 from bankaudit.operators.graphs import connected_components
 from bankaudit.operators.joins import join_parent
+from bankaudit.session import settings
 
 ROW_KEY = ["doc_id", "row_hash"]
 """Tells documents apart even where ids are null or repeated. Rows that agree in it get the same result."""
@@ -103,12 +104,8 @@ def settle(rows: DataFrame, folder: str) -> DataFrame:
     Shuffle files otherwise stay until the next garbage collection, and those of a corpus fill the executors' disks.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
+    with settings(spark, {_DROP_SHUFFLES: "true"}):
         rows.write.parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

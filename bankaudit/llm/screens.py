@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankaudit.llm.tasks import batch_udf
+
 MAX_SCREEN_BITS = 1 << 27
 BITS_PER_MEMBER = 256
 
@@ -28,3 +30,6 @@ class HashScreen:
     def admits(self, hashes: np.ndarray) -> np.ndarray:
         bitmap = self._bitmap.value
         return (bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1).astype(bool)
+
+    def admits_column(self, hashes: str) -> Column:
+        return batch_udf(lambda batch: self.admits(batch.to_numpy()), "boolean")(hashes)

@@ -66,11 +66,17 @@ def in_parts(
             yield batch[part]
 
 
+def slices_of(sizes: np.ndarray, size: int = BATCH_BYTES) -> list[slice]:
+    """Runs of consecutive rows whose `sizes` add up to about `size`."""
+    _, starts = np.unique((np.cumsum(sizes, dtype=np.int64) - sizes) // size, return_index=True)
+    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)])]
+
+
 def _parts(values: pa.Array, size: int) -> list[slice]:
+    if pa.types.is_primitive(values.type):
+        return [slice(None)]
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy().astype(np.int64)
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)
-    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(values)])]
+    return slices_of(measure(values).fill_null(0).to_numpy(), size)
 
 
 def _as_type(values, arrow_type: pa.DataType) -> pa.Array:

@@ -33,7 +33,8 @@ def test_ids_are_sentencepieces_own(spark, spread_out, pieces, library):
         "a▁b <s> </s> <unk> <0x41> 🦩 ᚠᚢ",
     ]
     found = lattice.encode_documents(documents(spark, list(enumerate(texts))), pieces, broadcast_words=500).collect()
-    assert [row.text for row in found if row.ids != library.encode(row.text)] == []
+    assert [texts[row.doc_id] for row in found if row.ids != library.encode(texts[row.doc_id])] == []
+    assert [row.doc_id for row in found if not row.round_trip] == [len(texts) - 1]
     assert sorted(row.doc_id for row in found) == list(range(len(texts)))
 
 
@@ -42,7 +43,7 @@ def test_odd_rows_come_back_as_they_were(spark, pieces, library):
     encoded = lattice.encode_documents(documents(spark, rows), pieces)
     found = encoded.withColumn("decoded", lattice.decode(F.col("ids"), pieces)).collect()
     assert sorted(row.decoded for row in found) == sorted(text or "" for _, text in rows)
-    assert all(library.decode(row.ids) == row.text == row.decoded for row in found if row.ids)
+    assert all(row.round_trip and (library.decode(row.ids) or "") == row.decoded for row in found)
 
 
 def test_decoding_skips_what_is_no_text(spark, pieces, library):

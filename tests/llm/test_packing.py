@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,6 +24,15 @@ def test_pieces_hold_the_tokenizers_own_ids(spark):
     assert bag(packing.cut_into_pieces(documents(spark, rows)), "doc_id", "piece", "start", "length", "ids") == expected
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts():
+    draw, path = random.Random(0), tokenizer_file(packing.TOKENIZER)
+    parts = [*"aaBJs'.,. \n\t1éÉß×µ!\u030c" * 20, *map(chr, range(1, 300)), "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    ids, bounds = packing.WordTokenizer(path).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         packing.WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
