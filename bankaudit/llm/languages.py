@@ -105,19 +105,21 @@ def keep_identified(
 
 def select_mixture(likelihoods: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """`shares[language, document]` from `likelihoods[language, segment]`; zero for the languages not selected."""
-    documents = np.arange(len(bounds) - 1)
-    everything, _ = _fit_mixture(likelihoods, bounds, np.ones((len(likelihoods), len(documents)), bool))
-    charge = penalty + 0.5 * np.log(np.diff(bounds))
-    shares, best = np.zeros_like(everything), np.full(len(documents), -np.inf)
+    sizes = np.diff(bounds)
+    documents = np.arange(len(sizes))
+    everything, _ = _fit_mixture(likelihoods, bounds, np.ones((len(likelihoods), len(sizes)), bool))
+    charge = penalty + 0.5 * np.log(sizes)
+    shares, best = np.zeros_like(everything), np.full(len(sizes), -np.inf)
     for candidate in np.argsort(-everything, axis=0, kind="stable"):
-        hopeful = np.isinf(best) | (everything[candidate, documents] * np.diff(bounds) >= 0.5)
-        if not hopeful.any():
+        (tried,) = (np.isinf(best) | (everything[candidate, documents] * sizes >= 0.5)).nonzero()
+        if not len(tried):
             break
         allowed = shares > 0
         allowed[candidate, documents] = True
-        trial, fit = _fit_mixture(likelihoods, bounds, allowed)
-        better = hopeful & (fit - charge > best)
-        shares[:, better], best[better] = trial[:, better], fit[better]
+        segments = likelihoods.take(ranges(bounds[tried], sizes[tried]), axis=1)
+        trial, fit = _fit_mixture(segments, bounds_of(sizes[tried]), allowed[:, tried])
+        better = fit - charge[tried] > best[tried]
+        shares[:, tried[better]], best[tried[better]] = trial[:, better], fit[better]
     return shares
 
 
@@ -125,7 +127,7 @@ def _fit_mixture(likelihoods: np.ndarray, bounds: np.ndarray, allowed: np.ndarra
     """The most likely shares of each document's allowed languages, and the log-likelihood that they reach."""
     sizes = np.diff(bounds)
     shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    for _ in range(EM_STEPS):
+    for _ in range(EM_STEPS if allowed.sum() > len(sizes) else 0):
         responsibilities = likelihoods * np.repeat(shares, sizes, axis=1)
         responsibilities /= responsibilities.sum(axis=0)
         shares = np.add.reduceat(responsibilities, bounds[:-1], axis=1) / sizes.astype(np.float32)
