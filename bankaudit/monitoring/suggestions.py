@@ -26,13 +26,8 @@ from bankaudit.quality import suites
 from bankaudit.schema import BANK_TABLES, ID, TABLES_BY_NAME, TEXT, Tables
 from bankaudit.sketches.distinct import column_estimates
 
-FEWEST_VALUES = 20
-"""With fewer non-null values than this, a column's regularities may be chance."""
-
-# An enumerated column has few spellings, dirt included, and fewer still that are common enough to be meant.
-MOST_SPELLINGS = 100
-MOST_ALLOWED_VALUES = 12
 RAREST_ALLOWED_SHARE = 0.005
+"""A value that fewer of a column's rows hold is taken for dirt, and so is one that a single row holds."""
 
 SUGGESTIONS_SCHEMA = (
     "table_name string, column_name string, check_name string, rule string, "
@@ -52,18 +47,23 @@ class Suggestion:
         return 1 - self.violations / self.rows_tested
 
 
-def suggest_checks(spark: SparkSession, tables: Tables, min_support: float = 0.95) -> list[Suggestion]:
-    """Required columns, allowed values, formats, keys and foreign keys that hold for `min_support` of the rows."""
+def suggest_checks(
+    spark: SparkSession, tables: Tables, min_support: float = 0.95, rarest_share: float = RAREST_ALLOWED_SHARE
+) -> list[Suggestion]:
+    """Required columns, allowed values, formats, keys and foreign keys that hold for `min_support` of the rows.
+
+    Every column with a value is judged, by shares alone, so the rules don't depend on the size of the tables.
+    """
     every_column = {table: [field.name for field in table.fields] for table in BANK_TABLES}
-    columns = sorted(column_estimates(tables, every_column).where(F.col("filled_rows") >= FEWEST_VALUES).collect())
+    columns = sorted(column_estimates(tables, every_column).where("filled_rows > 0").collect())
     texts = [column for column in columns if _type_of(column) == TEXT]
-    repetitive = [column for column in texts if column.distinct_estimate <= min(MOST_SPELLINGS, column.filled_rows / 2)]
-    varied = [column for column in texts if column not in repetitive]
     enumerations, formats = run_together(
         spark,
-        lambda: list(_allowed_values(tables, repetitive, min_support)) if repetitive else [],
-        lambda: list(_formats(tables, varied, min_support)) if varied else [],
+        lambda: list(_allowed_values(tables, texts, min_support, rarest_share)) if texts else [],
+        lambda: list(_formats(tables, texts, min_support)) if texts else [],
     )
+    enumerated = {(found.check.table, found.check.column) for found in enumerations}
+    formats = [found for found in formats if (found.check.table, found.check.column) not in enumerated]
     candidates = [*_required(columns, min_support), *enumerations, *formats, *_keys(columns, min_support)]
     violations = count_violations(spark, tables, [candidate.check for candidate in candidates])
     tested = (replace(candidate, violations=count) for candidate, count in zip(candidates, violations))
@@ -88,16 +88,20 @@ def _required(columns: Sequence[Row], min_support: float) -> Iterator[Suggestion
             yield Suggestion(check, "NOT NULL", column.row_count)
 
 
-def _allowed_values(tables: Tables, columns: Sequence[Row], min_support: float) -> Iterator[Suggestion]:
-    """Of variants in case and spacing, only the commonest is taken to be meant."""
+def _allowed_values(
+    tables: Tables, columns: Sequence[Row], min_support: float, rarest_share: float
+) -> Iterator[Suggestion]:
+    """Of variants in case and spacing, only the commonest is taken to be meant.
+
+    Fewer than 1 / `rarest_share` values of a column can be common, which bounds what is collected.
+    """
+    too_rare = literals(int(max(1, rarest_share * column.filled_rows)) for column in columns)
     spellings = _texts(tables, columns).groupBy("position", "text").agg(F.count("*").alias("holders"))
-    variants = spellings.groupBy("position", F.lower(F.trim("text")))
+    variants = spellings.where(f"holders > array({too_rare})[position]").groupBy("position", F.lower(F.trim("text")))
     leaders = variants.agg(F.max(F.struct("holders", "text")).alias("leader")).select("position", "leader.*")
-    commonest = top_per_group(leaders, ["position"], [F.desc("holders"), "text"], MOST_ALLOWED_VALUES, "rank")
-    for position, values in groupby(sorted(commonest.collect()), key=lambda value: value.position):
+    for position, values in groupby(sorted(leaders.collect()), key=lambda value: value.position):
         column = columns[position]
-        too_rare = max(1, RAREST_ALLOWED_SHARE * column.filled_rows)
-        meant = {value.text: value.holders for value in values if value.text.strip() and value.holders > too_rare}
+        meant = {value.text: value.holders for value in values if value.text.strip()}
         if sum(meant.values()) >= min_support * column.filled_rows:
             yield _value_rule("Allowed Values", column, f"IN ({literals(sorted(meant))})")
 

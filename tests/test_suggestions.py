@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from bankaudit.monitoring import queries
 from bankaudit.monitoring.suggestions import suggest_checks
 from bankaudit.schema import FOREIGN_KEYS, declared_fields
@@ -50,5 +53,15 @@ def test_suggestions_are_runnable_checks_that_single_out_the_dirt(spark):
     }
 
 
+@pytest.mark.parametrize("rows, kinds", [(12, 4), (10_000, 4), (100_000, 4), (20_000, 13)])
+def test_allowed_values_depend_on_shares_and_not_on_sizes(spark, rows, kinds):
+    tables = bank(spark, merchant=[row(1)])
+    numbered = tables["merchant"].withColumn("merchant_id", F.expr(f"explode(sequence(1L, {rows}))"))
+    category = F.expr(f"if(merchant_id % 200 = 0, 'junk ' || merchant_id, char(97 + merchant_id % {kinds}))")
+    found = suggest_checks(spark, tables | {"merchant": numbered.withColumn("category", category)})
+    (rule,) = (each for each in found if (each.check.column, each.check.name) == ("category", "Allowed Values"))
+    assert (rule.rule, rule.violations) == (f"IN {tuple('abcdefghijklm'[:kinds])}", rows // 200)
+
+
 def test_empty_tables_suggest_nothing(spark, empty_dir):
     assert queries.suggest_quality_rules(spark, empty_dir).isEmpty()
