@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.audit.facts import confirmed_fraud, with_owner
 from bankaudit.functions.logic import holds
-from bankaudit.operators.graphs import breadth_first, connected_components, star_edges
+from bankaudit.operators.graphs import Adjacency, breadth_first, connected_components, star_edges
 from bankaudit.operators.joins import join_parent
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import CUSTOMER, DEVICE, PAYMENT, Tables
@@ -32,9 +32,13 @@ def device_rings(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFr
 def fraud_distance(tables: Tables) -> DataFrame:
     """The fewest shared devices from each customer to confirmed fraud, and the lowest such customer."""
     uses = _device_uses(tables, DEFAULT_POLICY).drop("untrusted")
+    # A device with one user links nobody, and most are of that kind.
+    shared = uses.groupBy("device_id").count().where("count > 1")
+    uses = materialize(join_parent(uses, shared, "device_id", "left_semi"), "shared-uses")
+    uses_by = {side: Adjacency(uses, [side]) for side in ("customer_id", "device_id")}
 
     def cross(reached: DataFrame, side: str, other_side: str) -> DataFrame:
-        neighbours = join_parent(uses, reached, side, "inner").groupBy(other_side)
+        neighbours = uses_by[side].edges_of(reached).groupBy(other_side)
         return neighbours.agg(F.min("source_customer_id").alias("source_customer_id"))
 
     def hop(customers: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankaudit.operators.frames import union_all
-from bankaudit.operators.graphs import breadth_first
-from bankaudit.operators.joins import join_parent
+from bankaudit.operators.graphs import Adjacency, breadth_first
 from bankaudit.operators.tallies import any_broken
 from bankaudit.quality.links import CHILD_ROW, PARENT_ROW, broken_links, links, table_name
 from bankaudit.quality.suites import checks_on, null_checks
-from bankaudit.schema import BANK_TABLES, FOREIGN_KEYS, Tables
+from bankaudit.schema import BANK_TABLES, Tables
 
 
 def violation_impact(tables: Tables) -> DataFrame:
@@ -25,15 +25,13 @@ def violation_impact(tables: Tables) -> DataFrame:
         for position, table in enumerate(BANK_TABLES)
     ]
     faulty = union_all([*incomplete, broken_links(tables).select(*CHILD_ROW)]).distinct()
-    affected = breadth_first(faulty, CHILD_ROW, lambda rows: _dependents(tables, rows))
-    return affected.select(table_name("child").alias("table_name"), "row_id", "depth")
+    by_parent = Adjacency(links(tables), PARENT_ROW[::-1])
 
+    def dependents(rows: DataFrame) -> DataFrame:
+        """Only links into the rows' own tables are read, which after a few steps leaves just logs and payments."""
+        reached = [position for (position,) in rows.select("child").distinct().collect()]
+        pointing = by_parent.edges_of(rows.toDF(*PARENT_ROW)).where(F.col("parent").isin(reached))
+        return pointing.select(*CHILD_ROW).distinct()
 
-def _dependents(tables: Tables, rows: DataFrame) -> DataFrame:
-    """Only keys into the rows' own tables are read, which after a few steps leaves just logs and payments."""
-    reached = {BANK_TABLES[position] for (position,) in rows.select("child").distinct().collect()}
-    keys = [link for link in FOREIGN_KEYS if link.parent in reached]
-    if not keys:
-        return rows.where("false")
-    pointing = join_parent(links(tables, keys=keys), rows.toDF(*PARENT_ROW), PARENT_ROW, "left_semi")
-    return pointing.select(*CHILD_ROW).distinct()
+    affected = breadth_first(faulty, CHILD_ROW, dependents)
+    return affected.select(table_name("child").alias("table_name"), "row_id", "depth")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankaudit.audit.facts import by_customer, confirmed_fraud
+from bankaudit.concurrency import run_for_each
 from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import once, union_all
+from bankaudit.operators.graphs import Adjacency
 from bankaudit.operators.joins import join_parent
 from bankaudit.schema import MERCHANT, PAYMENT, Tables
 from bankaudit.sources.scratch import materialize
@@ -23,11 +25,14 @@ def propagate_risk(tables: Tables, iterations: int = 10, damping: float = 0.85)
     the payments between them.
 
     A side's scores follow from the other side's alone. Each pass therefore carries two consecutive
-    iterations across the edges in one direction, which halves the joins.
+    iterations across the edges in one direction, which halves the joins. The edges are laid out once by
+    each of their ends, so only scores are shuffled.
     """
     if iterations < 1:
         raise ValueError("Risk needs at least one iteration to spread")
     edges = _payment_edges(tables)
+    layouts = run_for_each(edges.sparkSession, lambda side: Adjacency(edges, [f"{side}_id"]), OTHER_SIDE)
+    edges_by = dict(zip(OTHER_SIDE, layouts))
 
     def cross_to(side: str, scores: DataFrame) -> DataFrame:
         restart = f"{1 - damping}D * max(prior)" if side == "customer" else "0D"
@@ -35,7 +40,7 @@ def propagate_risk(tables: Tables, iterations: int = 10, damping: float = 0.85)
             F.expr(f"{restart} + {damping}D * sum(payments * {score}) / sum(payments) AS {score}")
             for score in ("risk", "next_risk")
         ]
-        neighbours = join_parent(edges, scores, f"{OTHER_SIDE[side]}_id", "inner")
+        neighbours = edges_by[OTHER_SIDE[side]].edges_of(scores)
         return materialize(neighbours.groupBy(f"{side}_id").agg(*advanced), "scores")
 
     # Merchants start at 0, so a customer's score after one iteration is its share of the prior alone.

@@ -14,8 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from bankaudit.operators.joins import join_parent
+from bankaudit.session import shuffle_partitions
+from bankaudit.sources.buckets import BucketedTable
 from bankaudit.sources.scratch import materialize, scratch_folder
 
+EDGES_PER_PART = 1_000_000
+
+
+class Adjacency:
+    """Edges stored once in buckets by one of their ends, so that each step of a search moves only its nodes.
+
+    The edges of a hub are dealt into parts of about `EDGES_PER_PART`, and the hub is copied to each of them.
+    """
+
+    def __init__(self, edges: DataFrame, node: Sequence[str]):
+        spark, self._node, key = edges.sparkSession, list(node), [*node, "_part"]
+        parts = edges.groupBy(*node).agg(F.expr(f"int(ceil(count(*) / {EDGES_PER_PART})) AS _parts"))
+        self._hubs = materialize(parts.where("_parts > 1"), "hubs")
+        part = F.pmod(F.hash(*edges.columns), F.coalesce("_parts", F.lit(1))).alias("_part")
+        dealt = edges.join(self._hubs, self._node, "left").select(*edges.columns, part)
+        schema = dealt.schema.toNullable().toDDL()
+        table = BucketedTable(spark, f"{scratch_folder(spark, 'edges')}/rows", schema, key, shuffle_partitions(spark))
+        table.write(dealt.repartition(table.buckets, *key))
+        self._edges = table.read()
+
+    def edges_of(self, nodes: DataFrame) -> DataFrame:
+        """The edges of some distinct nodes, with the nodes' other columns."""
+        part = F.expr("explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part")
+        copies = nodes.join(self._hubs, self._node, "left").select(*nodes.columns, part)
+        return self._edges.join(copies, [*self._node, "_part"]).drop("_part")
+
 
 def star_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Edges `a`, `b` that connect each group: every member to the lowest, rather than all pairs."""

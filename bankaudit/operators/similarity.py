@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankaudit.operators.joins import join_in_tiles
+from bankaudit.session import shuffle_partitions
 from bankaudit.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -28,15 +30,16 @@ Cut = tuple[int, int, int, int]
 def near_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of rows (`id`, `block`, `text`) in one block: `id`, the higher `other_id`, and their `edit_distance`.
 
-    Equal texts are matched once and only then expanded to their rows.
+    Equal texts are matched once and only then expanded to their rows. The pairs of a common text, or of a
+    common signature, are cut into tiles, so that no task makes them all.
     """
-    texts = materialize(rows.select("block", "text").distinct(), "texts")
-    equal_texts = texts.selectExpr("block", "text", "text AS other_text", "0 AS edit_distance")
+    texts = materialize(rows.groupBy("block", "text").agg(F.count("*").alias("holders")), "texts")
+    equal_texts = texts.where("holders > 1").selectExpr("block", "text", "text AS other_text", "0 AS edit_distance")
     matches = _near_texts(texts).unionByName(equal_texts)
     others = rows.selectExpr("id AS other_id", "block", "text AS other_text")
+    matched = materialize(rows.join(matches, ["block", "text"]).drop("text"), "matched")
     return (
-        rows.join(matches, ["block", "text"])
-        .join(others, ["block", "other_text"])
+        join_in_tiles(matched, others, ["block", "other_text"])
         .where("edit_distance > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "edit_distance")
     )
@@ -44,15 +47,14 @@ def near_pairs(rows: DataFrame) -> DataFrame:
 
 def _near_texts(texts: DataFrame) -> DataFrame:
     shared_blocks = texts.groupBy("block").count().where("count > 1")
-    # Spark sizes the signatures like their texts, so unaided it would use too few tasks and might broadcast them.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark sizes the signatures like their texts, so unaided it would use too few tasks.
+    tasks = shuffle_partitions(texts.sparkSession)
     texts = texts.join(shared_blocks, "block", "left_semi").repartition(tasks, "block", "text")
     cuts = list(_cuts())
     filed = _signatures(texts, [cut for cut in cuts if cut[2:] == (0, 0)])
     sought = _signatures(texts, cuts).withColumnRenamed("text", "other_text")
     return (
-        filed.hint("merge")
-        .join(sought, ["signature", "block"])
+        join_in_tiles(filed, sought, ["signature", "block"])
         .where("length(text) < length(other_text) OR length(text) = length(other_text) AND text < other_text")
         .select("block", "text", "other_text", F.levenshtein("text", "other_text", MAX_EDITS).alias("edit_distance"))
         .where("edit_distance > 0")
