@@ -10,27 +10,40 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankaudit.operators.frames import conform, small_frame
+from bankaudit.operators.pruning import ranges_covering
 from bankaudit.operators.ranking import latest_per_key
 from bankaudit.sources import files
 
 COMMIT = "commit"
 REMOVED = "removed"
 COMMITS_PER_SNAPSHOT = 24
+ROWS_PER_SORTED_PAGE = 1000
 
 
 class AppendTable:
-    """A table that only gains rows, optionally kept in one folder per value of `partition_by`."""
+    """A table that only gains rows, optionally kept in one folder per value of `partition_by`.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None):
+    With `sort_by`, a filter on that column reads only the pages of each file that hold matching values.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
 
     def commits(self, before: int | None = None) -> list[int]:
         markers = files.matching(self.spark, f"{self.path}/{COMMIT}=*/_SUCCESS")
@@ -59,7 +72,11 @@ class AppendTable:
             rows = conform(rows, self.schema)
             if self._partition_by:
                 rows = rows.hint("rebalance", self._partition_by)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+            if self._sort_by:
+                rows = rows.sortWithinPartitions(self._sort_by)
+                options["parquet.page.row.count.limit"] = ROWS_PER_SORTED_PAGE
+            writer = rows.write.options(**options)
             writer.parquet(self._folder(commit), mode="overwrite", partitionBy=self._partition_by)
         return self.read_commits([commit]).drop(COMMIT)
 
@@ -76,28 +93,38 @@ class KeyedTable:
 
     A merge therefore writes as much as it changes, however large the table is. Reading lays the
     commits over the last full snapshot, and a new snapshot is taken when they become many.
+    Files are sorted by the key's first column, so a read that is narrowed by it skips the rest.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
         self.spark = spark
         self.key = list(key)
         with_flag = T.StructType([*schema, T.StructField(REMOVED, T.BooleanType())])
-        self._changes = AppendTable(spark, f"{path}/changes", with_flag)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", with_flag)
+        self._changes = AppendTable(spark, f"{path}/changes", with_flag, sort_by=key[0])
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", with_flag, sort_by=key[0])
 
     def next_commit(self) -> int:
         return self._changes.next_commit()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it was before a commit."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or the table as it was before a commit.
+
+        `where` is applied to the files. Once it holds for a row it must hold for all later versions of that row,
+        as any condition on the key does.
+        """
         commits, snapshots = self._changes.commits(before), self._snapshots.commits(before)
         source, base = (self._snapshots, snapshots[-1:]) if snapshots else (self._changes, commits[:1])
-        rows = source.read_commits(base)
+        rows = source.read_commits(base).where(where)
         if later := [commit for commit in commits if commit > base[0]]:
-            changed = latest_per_key(self._changes.read_commits(later), self.key, [COMMIT])
+            changed = latest_per_key(self._changes.read_commits(later).where(where), self.key, [COMMIT])
             rows = rows.join(changed.select(*self.key), self.key, "left_anti").unionByName(changed)
         return self._present(rows)
 
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of some keys, whose first column is an integer or a date, read from the pages around them."""
+        around = ranges_covering(keys, self.key[0]) if self._changes.commits(before) else "false"
+        return self.read(before, around).join(keys.select(*self.key).distinct(), self.key, "left_semi")
+
     def upsert(self, rows: DataFrame, commit: int | None = None, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite `rows`, which hold each key once, and return them as stored.
 
@@ -105,7 +132,7 @@ class KeyedTable:
         """
         changes = rows.withColumn(REMOVED, F.lit(False))
         if replacing is not None:
-            gone = replacing.select(*self.key).join(rows.select(*self.key), self.key, "left_anti")
+            gone = replacing.join(rows.select(*self.key), self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
         commit = self.next_commit() if commit is None else commit
         written = self._changes.append(changes, commit)

@@ -12,13 +12,15 @@ from bankaudit.audit.facts import SPENDING, by_customer, untrusted_devices, with
 from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
-from bankaudit.functions.times import DAY, HOUR, floor_time, interval
+from bankaudit.functions.times import DAY, HOUR, day_of, floor_time, interval
 from bankaudit.operators.frames import aggregate, union_all
 from bankaudit.operators.joins import join_parent
+from bankaudit.operators.pruning import ranges_covering
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.schema import AUTH_LOG, ID, MONEY, MONEY_TOTAL, PAYMENT, TEXT, TIME, Tables, struct_of
+from bankaudit.schema import AUTH_LOG, DATE, ID, MONEY, MONEY_TOTAL, PAYMENT, TEXT, TIME, Tables, struct_of
 from bankaudit.sources.commits import AppendTable, KeyedTable
-from bankaudit.streaming.base import Journal, StreamJob, add_to_totals
+from bankaudit.sources.scratch import materialize
+from bankaudit.streaming.base import Journal, StreamJob, add_to_totals, day_span
 
 
 class HighValueWatch(StreamJob):
@@ -35,6 +37,7 @@ class HighValueWatch(StreamJob):
         payment = {"transaction_id": ID, "amount": MONEY, "auth_log_id": ID, "loaded_at": TIME}
         self.findings = AppendTable(spark, f"{folder}/findings", struct_of(**payment))
         self._uncleared = AppendTable(spark, f"{folder}/uncleared", struct_of(**payment, overdue=BooleanType()))
+        self._log_clock = AppendTable(spark, f"{folder}/log_clock", struct_of(loaded_at=TIME))
         self._payments = Journal.of(self, PAYMENT, "amount", "auth_log_id", "loaded_at")
         self._strong_logs = Journal.of(self, AUTH_LOG, "loaded_at")
 
@@ -46,16 +49,19 @@ class HighValueWatch(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         logs = batch.where("transaction_id IS NULL")
-        arrived, _ = run_together(
+        last_clock = self._log_clock.read_commits(self._log_clock.commits(before=number)[-1:])
+        log_times = logs.select("loaded_at").union(last_clock.select("loaded_at"))
+        arrived, _, clock = run_together(
             self.spark,
             lambda: self._payments.take(batch.where(self._policy.is_high_value()), number),
             lambda: self._strong_logs.take(logs.where(self._policy.is_strong()), number),
+            lambda: self._log_clock.append(log_times.agg(F.max("loaded_at").alias("loaded_at")), number),
         )
-        payments = arrived.drop("load_day").unionByName(self.waiting(before=number))
+        payments = arrived.drop("day").unionByName(self.waiting(before=number))
         in_time = F.abs(F.col("log_loaded_at") - F.col("loaded_at")) <= interval(self._grace)
         uncleared = join_parent(payments, self._logs_near(payments), "auth_log_id").where(~holds(in_time))
 
-        past_deadline = logs.agg(F.max("loaded_at")).scalar() > F.col("loaded_at") + interval(self._grace)
+        past_deadline = clock.agg(F.max("loaded_at")).scalar() > F.col("loaded_at") + interval(self._grace)
         uncleared = uncleared.withColumn("overdue", F.isnull("auth_log_id") | holds(past_deadline))
         self.findings.append(self._uncleared.append(uncleared, number).where("overdue"), number)
 
@@ -71,7 +77,7 @@ class HighValueWatch(StreamJob):
         """The strong logs, less the days that are too early to clear any of these payments."""
         logs = self._strong_logs.rows.read()
         if earliest := payments.agg(F.min("loaded_at")).first()[0]:
-            logs = logs.where(F.col("load_day") >= (earliest - self._grace).date())
+            logs = logs.where(F.col("day") >= (earliest - self._grace).date())
         return logs.select("auth_log_id", F.col("loaded_at").alias("log_loaded_at"))
 
 
@@ -131,16 +137,19 @@ class SlidingLimitWatch(StreamJob):
         self._policy = policy
         self._journal = Journal.of(self, PAYMENT, "account_id", "amount", "transaction_date", "auth_log_id")
         spent = {"payments": ID, "total_amount": MONEY_TOTAL}
-        slides = struct_of(customer_id=ID, slide=TIME, **spent, any_strong=BooleanType())
-        self._slides = KeyedTable(spark, f"{folder}/slides", slides, ["customer_id", "slide"])
-        findings = struct_of(customer_id=ID, window_start=TIME, window_end=TIME, **spent)
-        self._findings = KeyedTable(spark, f"{folder}/findings", findings, ["customer_id", "window_start"])
+        slides = struct_of(day=DATE, customer_id=ID, slide=TIME, **spent, any_strong=BooleanType())
+        self._slides = KeyedTable(spark, f"{folder}/slides", slides, ["day", "customer_id", "slide"])
+        findings = struct_of(day=DATE, customer_id=ID, window_start=TIME, window_end=TIME, **spent)
+        self._findings = KeyedTable(spark, f"{folder}/findings", findings, ["day", "customer_id", "window_start"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         payments = self._journal.take(batch.where("transaction_date IS NOT NULL"), number)
         payments = payments.withColumn("slide", floor_time("transaction_date", self._slide))
-        spending = by_customer(with_spending(payments, self._tables, self._policy), self._tables, SPENDING, "slide")
+        cited_logs = {AUTH_LOG.name: self._tables[AUTH_LOG.name].where(ranges_covering(payments, "auth_log_id"))}
+        spending = by_customer(with_spending(payments, cited_logs, self._policy), self._tables, SPENDING, "slide")
+        spending = materialize(spending.withColumn("day", day_of("slide")), "spending")
         changed = add_to_totals(self._slides, spending, SPENDING, number)
+        nearby = F.col("day").between(*day_span(changed, "slide", self._policy.look_back))
 
         # A customer's windows are judged again from the first to the last that holds a changed slide.
         length = interval(self._policy.look_back)
@@ -148,14 +157,14 @@ class SlidingLimitWatch(StreamJob):
             (F.min("slide") - length).alias("after"), F.max("slide").alias("until")
         )
         in_reach = "window_start > after AND window_start <= until"
-        slides = join_parent(self._slides.read(before=number + 1), reach, "customer_id", "inner")
+        slides = join_parent(self._slides.read(number + 1, nearby), reach, "customer_id", "inner")
         slides = slides.where((F.col("slide") > F.col("after")) & (F.col("slide") < F.col("until") + length))
         findings = self._windows(slides).where(in_reach).where(self._policy.is_breach())
-        reconsidered = join_parent(self._findings.read(before=number), reach, "customer_id", "inner").where(in_reach)
-        self._findings.upsert(findings, number, replacing=reconsidered)
+        reconsidered = join_parent(self._findings.read(number, nearby), reach, "customer_id", "inner").where(in_reach)
+        self._findings.upsert(findings.withColumn("day", day_of("window_start")), number, replacing=reconsidered)
 
     def result(self) -> DataFrame:
-        return self._findings.read()
+        return self._findings.read().drop("day")
 
     def _windows(self, slides: DataFrame) -> DataFrame:
         """A customer has only a few slides a day, so they are brought together before they are copied into windows."""

@@ -7,18 +7,21 @@ streaming operators don't.
 
 Each write is committed under the number of its micro-batch and reads only earlier commits. After a stop,
 Spark replays the unfinished micro-batch, and that completes its missing writes and repeats none.
+
+State is stored in order of its day or its key, and a micro-batch reads only the days or the keys within its reach.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from bankaudit.functions.times import day_of
+from bankaudit.functions.times import day_of, interval
 from bankaudit.operators.frames import Measures, aggregate, conform
 from bankaudit.schema import DATE, Table
 from bankaudit.sources.commits import AppendTable, KeyedTable
@@ -80,11 +83,11 @@ class Journal:
         self._day = day
 
     @classmethod
-    def of(cls, job: StreamJob, table: Table, *columns: str) -> Journal:
-        """A journal of the table's key and `columns`, by `load_day`."""
-        fields = [table.schema()[name] for name in (table.key, *columns)] + [StructField("load_day", DATE)]
-        rows = AppendTable(job.spark, f"{job.folder}/{table.name}_journal", StructType(fields))
-        return cls(rows, table.arrival, "load_day")
+    def of(cls, job: StreamJob, table: Table, *columns: str, time: str | None = None) -> Journal:
+        """A journal of the table's key and `columns`, by the `day` of `time`, or else of their arrival."""
+        fields = [table.schema()[name] for name in (table.key, *columns)] + [StructField("day", DATE)]
+        rows = AppendTable(job.spark, f"{job.folder}/{table.name}_journal", StructType(fields), sort_by="day")
+        return cls(rows, time or table.arrival, "day")
 
     def take(self, batch: DataFrame, number: int) -> DataFrame:
         """Record and return the batch's rows that no earlier batch held."""
@@ -97,12 +100,19 @@ class Journal:
         return self.rows.append(new.distinct(), number)
 
 
+def day_span(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> tuple[Column, Column]:
+    """The first and the last day within `margin` of the rows' times, as constants. Without rows both are null."""
+    span = rows.agg(F.min(time) - interval(margin), F.max(time) + interval(margin)).toDF("first", "last")
+    first, last = span.select(F.unix_date(day_of("first")), F.unix_date(day_of("last"))).first()
+    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
+
+
 def add_to_totals(totals: KeyedTable, rows: DataFrame, measures: Measures, number: int, **derived: Column) -> DataFrame:
     """Fold a micro-batch's rows into running totals, and return those that changed.
 
     `derived` are further columns of the table, which are worked out anew from the totals.
     """
     added = aggregate(rows, totals.key, measures)
-    earlier = totals.read(before=number).drop(*derived).join(added, totals.key, "left_semi")
+    earlier = totals.rows_for(rows, before=number).drop(*derived)
     merged = aggregate(added.unionByName(earlier), totals.key, measures)
     return totals.upsert(merged.withColumns(derived), number)

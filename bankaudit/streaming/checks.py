@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.logic import any_of
 from bankaudit.functions.quoting import literal, stacked
-from bankaudit.functions.times import HOUR, floor_time
+from bankaudit.functions.times import HOUR, day_of, floor_time
 from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.frames import union_all
 from bankaudit.operators.ranking import top_per_group
 from bankaudit.operators.reports import FAIL, PASS
 from bankaudit.operators.tallies import any_broken
 from bankaudit.quality.suites import allowed_value_checks, checks_on, null_checks
-from bankaudit.schema import ACCOUNT, CUSTOMER, ID, MERCHANT, PAYMENT, TEXT, TIME, Tables, struct_of
+from bankaudit.schema import ACCOUNT, CUSTOMER, DATE, ID, MERCHANT, PAYMENT, TEXT, TIME, Tables, struct_of
 from bankaudit.sources.commits import KeyedTable
 from bankaudit.streaming.base import StreamJob, add_to_totals
 
@@ -27,8 +27,8 @@ class HourlyQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
         self._tables = tables
-        schema = struct_of(load_hour=TIME, **dict.fromkeys(self.COUNTS, ID), status=TEXT)
-        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", schema, ["load_hour"])
+        schema = struct_of(day=DATE, load_hour=TIME, **dict.fromkeys(self.COUNTS, ID), status=TEXT)
+        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", schema, ["day", "load_hour"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         orphaned = []
@@ -41,6 +41,7 @@ class HourlyQuality(StreamJob):
             "orphan_rows": any_of(orphaned),
         }
         rows = batch.select(
+            day_of("loaded_at").alias("day"),
             floor_time("loaded_at", HOUR).alias("load_hour"),
             F.lit(1).alias("row_count"),
             *(F.when(fault, 1).otherwise(0).alias(name) for name, fault in faults.items()),
@@ -49,7 +50,7 @@ class HourlyQuality(StreamJob):
         add_to_totals(self._verdicts, rows, dict.fromkeys(self.COUNTS, F.sum), number, status=status)
 
     def result(self) -> DataFrame:
-        return self._verdicts.read()
+        return self._verdicts.read().drop("day")
 
 
 class TakenValues(StreamJob):
@@ -59,11 +60,11 @@ class TakenValues(StreamJob):
     """
 
     COLUMNS = ("email", "cccd_passport")
-    VALUE = ["column_name", "duplicate_value"]
+    VALUE = ["value_hash", "column_name", "duplicate_value"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        value = dict.fromkeys(self.VALUE, TEXT) | {"occurrences": ID}
+        value = {"value_hash": ID, "column_name": TEXT, "duplicate_value": TEXT, "occurrences": ID}
         holder = struct_of(loaded_at=TIME, customer_id=ID)
         values = struct_of(**value, first=holder, second=holder)
         findings = struct_of(**value, first_customer_id=ID, duplicate_since=TIME)
@@ -72,11 +73,12 @@ class TakenValues(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = batch.selectExpr(
-            stacked(self.VALUE, [(literal(column), column) for column in self.COLUMNS]),
+            stacked(self.VALUE[1:], [(literal(column), column) for column in self.COLUMNS]),
             f"struct(loaded_at, {CUSTOMER.key}) AS holder",
             "1L AS occurrences",
         ).where("duplicate_value IS NOT NULL")
-        known = self._values.read(before=number).join(arrived.select(*self.VALUE).distinct(), self.VALUE, "left_semi")
+        arrived = arrived.withColumn("value_hash", F.xxhash64("duplicate_value"))
+        known = self._values.rows_for(arrived, before=number)
         remembered = known.selectExpr(*self.VALUE, "stack(2, first, occurrences, second, 0L) AS (holder, occurrences)")
         holders = arrived.unionByName(remembered.where("holder IS NOT NULL"))
 
@@ -97,4 +99,4 @@ class TakenValues(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._findings.read()
+        return self._findings.read().drop("value_hash")

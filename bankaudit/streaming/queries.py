@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of Parquet tables, each run until it has caught up.
 
 Called again with the same `output_dir`, a job resumes and takes only the files that arrived since.
-Without one, it starts afresh in a scratch folder.
+Without one, it starts afresh in a scratch folder. A backlog is taken in micro-batches of about `batch_bytes`.
 """
 
 from __future__ import annotations
@@ -19,63 +19,87 @@ from bankaudit.streaming.delays import DeliveryDelays
 from bankaudit.streaming.loads import IntakeUpsert, PaymentLoad
 from bankaudit.streaming.sign_ins import FailureStreaks, SignInSessions
 
+BATCH_BYTES = 64 << 30
 
-def stream_payment_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+
+def stream_payment_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Store each arriving payment exactly once, by payment day, and total the days."""
     job = PaymentLoad(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(read_stream(spark, data_dir, PAYMENT))
+    return job.catch_up(read_stream(spark, data_dir, PAYMENT, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_intake_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_intake_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Validate gateway messages as they arrive and keep each payment's newest valid version."""
     job = IntakeUpsert(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(read_stream(spark, data_dir, PAYMENT_INTAKE))
+    return job.catch_up(read_stream(spark, data_dir, PAYMENT_INTAKE, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Check arriving payments and keep a quality verdict for each hour."""
     job = HourlyQuality(spark, output_dir or scratch_folder(spark, "stream"), ParquetTables(spark, data_dir))
-    return job.catch_up(read_stream(spark, data_dir, PAYMENT))
+    return job.catch_up(read_stream(spark, data_dir, PAYMENT, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_delivery_delays(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_delivery_delays(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep an hourly count of the deliveries that come too late for the daily limit rule to see them."""
     job = DeliveryDelays(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(deliveries({log.name: read_stream(spark, data_dir, log) for log in EVENT_TIMES}))
+    logs = {log.name: read_stream(spark, data_dir, log, maxBytesPerTrigger=batch_bytes) for log in EVENT_TIMES}
+    return job.catch_up(deliveries(logs))
 
 
-def stream_duplicate_values(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_values(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Notice as customers arrive that an email or citizen ID is already taken."""
     job = TakenValues(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(read_stream(spark, data_dir, CUSTOMER))
+    return job.catch_up(read_stream(spark, data_dir, CUSTOMER, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_high_value_auth(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_high_value_auth(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Match payments with authentications, and flag large ones whose strong log doesn't come within a day."""
     job = HighValueWatch(spark, output_dir or scratch_folder(spark, "stream"))
-    payments, logs = read_stream(spark, data_dir, PAYMENT), read_stream(spark, data_dir, AUTH_LOG)
+    payments = read_stream(spark, data_dir, PAYMENT, maxBytesPerTrigger=batch_bytes)
+    logs = read_stream(spark, data_dir, AUTH_LOG, maxBytesPerTrigger=batch_bytes)
     return job.catch_up(job.merge_streams(payments, logs))
 
 
-def stream_untrusted_devices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_untrusted_devices(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep running totals of the payments from each suspicious or blocked device."""
     job = UntrustedDeviceTotals(spark, output_dir or scratch_folder(spark, "stream"), ParquetTables(spark, data_dir))
-    return job.catch_up(read_stream(spark, data_dir, PAYMENT))
+    return job.catch_up(read_stream(spark, data_dir, PAYMENT, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_daily_limit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_daily_limit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Watch the daily limit over 24-hour windows that start every six hours."""
     job = SlidingLimitWatch(spark, output_dir or scratch_folder(spark, "stream"), ParquetTables(spark, data_dir))
-    return job.catch_up(read_stream(spark, data_dir, PAYMENT))
+    return job.catch_up(read_stream(spark, data_dir, PAYMENT, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_failed_auth_streaks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_failed_auth_streaks(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Detect runs of three or more failed authentications by one customer, and the success that ended them."""
     job = FailureStreaks(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(read_stream(spark, data_dir, AUTH_LOG))
+    return job.catch_up(read_stream(spark, data_dir, AUTH_LOG, maxBytesPerTrigger=batch_bytes))
 
 
-def stream_auth_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_auth_sessions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Group authentication attempts into sessions, and show which never had a successful strong one."""
     job = SignInSessions(spark, output_dir or scratch_folder(spark, "stream"))
-    return job.catch_up(read_stream(spark, data_dir, AUTH_LOG))
+    return job.catch_up(read_stream(spark, data_dir, AUTH_LOG, maxBytesPerTrigger=batch_bytes))

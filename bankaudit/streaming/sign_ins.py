@@ -8,85 +8,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import holds
-from bankaudit.functions.times import interval
+from bankaudit.functions.times import day_of, interval
+from bankaudit.operators.frames import union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.ordered import in_slices, running
 from bankaudit.operators.sessions import join_spans, to_spans
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
-from bankaudit.schema import AUTH_LOG, ID, TIME, struct_of
+from bankaudit.schema import AUTH_LOG, DATE, ID, TEXT, TIME, struct_of
 from bankaudit.sources.commits import KeyedTable
-from bankaudit.streaming.base import Journal, StreamJob
+from bankaudit.sources.scratch import materialize
+from bankaudit.streaming.base import Journal, StreamJob, day_span
 
 PLACEABLE = "customer_id IS NOT NULL AND auth_date IS NOT NULL"
 ATTEMPT_ORDER = ["auth_date", "auth_log_id"]
 
 
-def failure_streaks(attempts: DataFrame, at_least: int) -> DataFrame:
-    """Runs of `at_least` failures among failed and successful attempts, each with the success that ended it."""
-    attempts = attempts.selectExpr("customer_id", *ATTEMPT_ORDER, "status = 'Failed' AS failed")
-    in_order = in_slices(attempts, ["customer_id", *ATTEMPT_ORDER]).selectExpr("*", "int(NOT failed) AS successes")
-    first_failure = F.min(F.when(F.col("failed"), F.struct(*ATTEMPT_ORDER)))
-    # A streak and the success that ends it have the same number of successes before them.
-    return (
-        running(in_order, "customer_id", ATTEMPT_ORDER, {"successes": F.sum})
-        .groupBy("customer_id", F.expr("successes - int(NOT failed) AS streak"))
-        .agg(
-            first_failure["auth_log_id"].alias("first_auth_log_id"),
-            first_failure["auth_date"].alias("started_at"),
-            F.expr("max(auth_date) FILTER (WHERE failed) AS ended_at"),
-            F.count_if("failed").alias("failures"),
-            F.expr("max(auth_log_id) FILTER (WHERE NOT failed) AS success_auth_log_id"),
-        )
-        .where(F.col("failures") >= at_least)
-        .drop("streak")
-    )
-
-
 class FailureStreaks(StreamJob):
     """Keeps the streaks of failed attempts. Attempts that neither failed nor succeeded are ignored.
 
-    New attempts can change nothing before the customer's last success that precedes them, so only the
-    attempts after that success are looked at again.
+    A customer's streaks are worked out again from the day of their earliest new attempt. All that matters of
+    earlier days is the failures that no success had ended by then, and those are kept by the day that ends them.
     """
 
+    ATTEMPT = ["customer_id", *ATTEMPT_ORDER, "status", "day"]
+
     def __init__(self, spark: SparkSession, folder: str, at_least: int = 3):
         super().__init__(spark, folder)
         self._at_least = at_least
-        self._journal = Journal.of(self, AUTH_LOG, "customer_id", "auth_date", "status")
-        schema = struct_of(
-            first_auth_log_id=ID, customer_id=ID, started_at=TIME, ended_at=TIME, failures=ID, success_auth_log_id=ID
-        )
-        self._findings = KeyedTable(spark, f"{folder}/findings", schema, ["first_auth_log_id"])
+        self._journal = Journal.of(self, AUTH_LOG, "customer_id", "auth_date", "status", time="auth_date")
+        overnight = struct_of(closed_on=DATE, auth_log_id=ID, customer_id=ID, auth_date=TIME, status=TEXT, day=DATE)
+        self._overnight = KeyedTable(spark, f"{folder}/overnight", overnight, ["closed_on", "auth_log_id"])
+        extent = {"started_at": TIME, "ended_at": TIME, "failures": ID, "success_auth_log_id": ID}
+        findings = struct_of(closed_on=DATE, first_auth_log_id=ID, customer_id=ID, **extent)
+        self._findings = KeyedTable(spark, f"{folder}/findings", findings, ["closed_on", "first_auth_log_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         new = self._journal.take(batch.where(f"{PLACEABLE} AND status IN ('Failed', 'Success')"), number)
-        earlier = self._journal.rows.read(before=number)
-        customers = _settled_until(new, earlier)
-        streaks = failure_streaks(new.unionByName(_unsettled(earlier, customers, ATTEMPT_ORDER)), self._at_least)
-        revised = _unsettled(self._findings.read(before=number), customers, ["started_at", "first_auth_log_id"])
-        self._findings.upsert(streaks, number, replacing=revised)
+        first_day, _ = day_span(new, "auth_date")
+        reach = new.groupBy("customer_id").agg(F.min("day").alias("since"))
+
+        def in_reach(rows: DataFrame, day: str) -> DataFrame:
+            return join_parent(rows, reach, "customer_id", "inner").where(f"{day} >= since")
+
+        overnight, revised = (
+            in_reach(table.read(number, F.col("closed_on") >= first_day), "closed_on")
+            for table in (self._overnight, self._findings)
+        )
+        recent = in_reach(self._journal.rows.read(before=number).where(F.col("day") >= first_day), "day")
+        attempts = union_all(rows.select(*self.ATTEMPT) for rows in (new, recent, overnight.where("day < since")))
+        attempts = materialize(_with_streak_numbers(attempts), "attempts")
+        streaks = _streaks(attempts)
+        closings = streaks.select("customer_id", "streak", "closed_on")
+        failures = join_parent(attempts.where("status = 'Failed'"), closings, ["customer_id", "streak"], "inner")
+        run_together(
+            self.spark,
+            lambda: self._overnight.upsert(failures.where("day < closed_on"), number, replacing=overnight),
+            lambda: self._findings.upsert(streaks.where(f"failures >= {self._at_least}"), number, replacing=revised),
+        )
 
     def result(self) -> DataFrame:
-        return self._findings.read()
-
-
-def _settled_until(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each customer with new attempts and, as `settled`, the last earlier success before all of those."""
-    position = F.struct(*ATTEMPT_ORDER)
-    customers = new.groupBy("customer_id").agg(F.min(position).alias("first_new"))
-    last_successes = (
-        join_parent(earlier.where("status = 'Success'"), customers, "customer_id", "inner")
-        .where(position < F.col("first_new"))
-        .groupBy("customer_id")
-        .agg(F.max(position).alias("settled"))
-    )
-    return customers.select("customer_id").join(last_successes, "customer_id", "left")
+        return self._findings.read().drop("closed_on")
+
 
+def _with_streak_numbers(attempts: DataFrame) -> DataFrame:
+    """A streak and the success that ends it have the same number of successes before them."""
+    success = F.expr("int(status = 'Success')")
+    in_order = in_slices(attempts, ["customer_id", *ATTEMPT_ORDER]).withColumn("streak", success)
+    counted = running(in_order, "customer_id", ATTEMPT_ORDER, {"streak": F.sum})
+    return counted.withColumn("streak", F.col("streak") - success)
 
-def _unsettled(rows: DataFrame, customers: DataFrame, position: list[str]) -> DataFrame:
-    rows = join_parent(rows, customers, "customer_id", "inner")
-    return rows.where(F.isnull("settled") | (F.struct(*position) > F.col("settled"))).drop("settled")
+
+def _streaks(attempts: DataFrame) -> DataFrame:
+    """Each run of failures with the success that ended it. One that is still open closes on the last of all days."""
+    first_failure = F.min(F.when(F.col("failed"), F.struct(*ATTEMPT_ORDER)))
+    return (
+        attempts.withColumn("failed", F.col("status") == "Failed")
+        .groupBy("customer_id", "streak")
+        .agg(
+            first_failure["auth_log_id"].alias("first_auth_log_id"),
+            first_failure["auth_date"].alias("started_at"),
+            F.expr("max(auth_date) FILTER (WHERE failed) AS ended_at"),
+            F.count_if("failed").alias("failures"),
+            F.expr("max(auth_log_id) FILTER (WHERE NOT failed) AS success_auth_log_id"),
+            F.expr("coalesce(max(day) FILTER (WHERE NOT failed), DATE'+99999-12-31') AS closed_on"),
+        )
+        .where("failures > 0")
+    )
 
 
 class SignInSessions(StreamJob):
@@ -108,10 +117,9 @@ class SignInSessions(StreamJob):
         self._gap = gap
         self._policy = policy
         self._journal = Journal.of(self, AUTH_LOG, "customer_id", "auth_date", "status", "auth_type")
-        schema = struct_of(
-            customer_id=ID, started_at=TIME, ended_at=TIME, attempts=ID, failures=ID, strong_success=BooleanType()
-        )
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["customer_id", "started_at"])
+        totals = {"attempts": ID, "failures": ID, "strong_success": BooleanType()}
+        schema = struct_of(first_day=DATE, last_day=DATE, customer_id=ID, started_at=TIME, ended_at=TIME, **totals)
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["first_day", "customer_id", "started_at"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         attempts = self._journal.take(batch.where(PLACEABLE), number).withColumns(
@@ -125,13 +133,17 @@ class SignInSessions(StreamJob):
             (F.min("auth_date") - interval(self._gap)).alias("reach_from"),
             (F.max("auth_date") + interval(self._gap)).alias("reach_to"),
         )
+        first_day, last_day = day_span(attempts, "auth_date", self._gap)
+        nearby = (F.col("last_day") >= first_day) & (F.col("first_day") <= last_day)
         reopened = (
-            join_parent(self._sessions.read(before=number), reach, "customer_id", "inner")
+            join_parent(self._sessions.read(number, nearby), reach, "customer_id", "inner")
             .where("ended_at >= reach_from AND started_at <= reach_to")
             .drop("reach_from", "reach_to")
         )
-        spans = to_spans(attempts, "customer_id", "auth_date", self._gap, self.MEASURES).unionByName(reopened)
-        self._sessions.upsert(join_spans(spans, "customer_id", self._gap, self.MEASURES), number, replacing=reopened)
+        spans = union_all([to_spans(attempts, "customer_id", "auth_date", self._gap, self.MEASURES), reopened])
+        sessions = join_spans(spans, "customer_id", self._gap, self.MEASURES)
+        days = {"first_day": day_of("started_at"), "last_day": day_of("ended_at")}
+        self._sessions.upsert(sessions.withColumns(days), number, replacing=reopened)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("first_day", "last_day")

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from bankaudit.session import build_session
+from bankaudit.session import build_session, settings
 from tests.awkward import awkward_rows
-from tests.support import AS_IF_LARGE, settings, write_bank
+from tests.support import AS_IF_LARGE, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -33,13 +33,18 @@ def spread_out(spark):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    return os.getenv("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 from uuid import uuid4
 
@@ -106,16 +107,22 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def records_read(spark, action):
+    """The number of rows that the action's tasks read from files."""
+
+    def by_stage():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        stages = store.stageList(None, *(getattr(store, f"stageList$default${number}")() for number in range(2, 6)))
+        newest_first = stages.iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    last, _ = next(by_stage(), (-1, 0))
+    action()
+    return sum(records for _, records in takewhile(lambda stage: stage[0] > last, by_stage()))
 
 
 class Stopped(Exception):

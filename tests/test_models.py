@@ -14,8 +14,9 @@ from bankaudit.models import forecast, fraud, merchants, queries, segments
 from bankaudit.models.scorecard import Scorecard, Trait
 from bankaudit.operators.frames import small_frame
 from bankaudit.schema import BANK_TABLES
+from bankaudit.session import settings
 from bankaudit.sources.parquet import ParquetTables, table_path
-from tests.support import AS_OF, duck, row, settings, values, write_bank
+from tests.support import AS_OF, duck, row, values, write_bank
 
 CUTOFF = datetime(2024, 1, 22)
 LAST_WEEK = datetime(2024, 1, 24)

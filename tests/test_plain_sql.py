@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from bankaudit.cli import named_queries
-from tests.support import AS_IF_LARGE, PLAIN_SQL, assert_matches_sql, duck, settings
+from bankaudit.session import settings
+from tests.support import AS_IF_LARGE, PLAIN_SQL, assert_matches_sql, duck
 
 QUERIES = named_queries()
 ON_BANK_TABLES = [name for name in PLAIN_SQL if name != "duplicate_composite_keys"]

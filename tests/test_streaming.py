@@ -11,7 +11,7 @@ from bankaudit.streaming.audits import HighValueWatch
 from bankaudit.streaming.base import read_stream
 from bankaudit.streaming.loads import PaymentLoad
 from tests.awkward import awkward_rows
-from tests.support import NOON, assert_matches_sql, row, stopping_at, values, write_bank
+from tests.support import NOON, assert_matches_sql, records_read, row, stopping_at, values, write_bank
 
 # The table that each job writes last in a micro-batch.
 LAST_WRITES = {
@@ -118,3 +118,61 @@ def test_a_payment_waits_until_the_logs_have_passed_its_deadline(spark, deliver,
     logs = [row(1, loaded_at=minutes(day)), row(2, loaded_at=minutes(day + 1))]
     deliver(queries.stream_high_value_auth, payment_transaction=payments, authentication_log=logs)
     assert (values(job.waiting(), "transaction_id"), values(job.findings.read(), "transaction_id")) == ([], [2, 3])
+
+
+def test_a_payment_is_flagged_at_once_if_the_logs_passed_its_deadline_earlier(spark, deliver, tmp_path):
+    deliver(queries.stream_high_value_auth, authentication_log=[row(9, loaded_at=NOON + timedelta(days=5))])
+    deliver(queries.stream_high_value_auth, payment_transaction=[row(1, amount=15_000_000, auth_log_id=1)])
+    assert values(HighValueWatch(spark, str(tmp_path / "out")).findings.read(), "transaction_id") == [1]
+
+
+def test_a_streak_over_many_days_is_extended_split_and_closed(deliver, tmp_path):
+    deliveries = [{1: "Failed", 5: "Failed", 9: "Failed"}, {40: "Failed", 41: "Failed"}, {7: "Success"}]
+    for attempts in [*deliveries, {3: "Failed", 90: "Success"}]:
+        logs = [row(day, auth_date=NOON + timedelta(days=day), status=status) for day, status in attempts.items()]
+        found = deliver(queries.stream_failed_auth_streaks, authentication_log=logs)
+        assert_matches_sql(found, "stream_failed_auth_streaks", tmp_path / "in")
+
+
+def activity(table, keys):
+    """2,000 rows a day, by 500 customers who each have one account and one device."""
+    rows = []
+    for key in keys:
+        time, own = minutes(key * 24 * 60 // 2000), key % 500
+        status = "Failed" if key % 7 == 0 else "Success"
+        by_table = {
+            "authentication_log": {"customer_id": own, "auth_date": time, "loaded_at": time, "status": status},
+            "payment_transaction": {"account_id": own, "device_id": own, "transaction_date": time, "loaded_at": time},
+            "payment_intake": {"transaction_id": key, "received_at": time},
+            "bank_customer": {"loaded_at": time},
+        }
+        rows.append(row(key, **by_table[table]))
+    return {table: rows}
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_failed_auth_streaks", "authentication_log"),
+        ("stream_auth_sessions", "authentication_log"),
+        ("stream_daily_limit", "payment_transaction"),
+        ("stream_untrusted_devices", "payment_transaction"),
+        ("stream_intake_upsert", "payment_intake"),
+        ("stream_duplicate_values", "bank_customer"),
+    ],
+)
+def test_one_new_row_costs_about_the_same_after_ten_times_the_days(spark, tmp_path, name, table):
+    static = {
+        "bank_customer": [row(key) for key in range(500)],
+        "bank_account": [row(key, customer_id=key) for key in range(500)],
+        "device": [row(key, status="Blocked") for key in range(500)],
+    }
+
+    def cost_after(days):
+        def deliver(rows):
+            getattr(queries, name)(spark, write_bank(tmp_path / f"in{days}", **rows), output_dir=f"{tmp_path}/{days}")
+
+        deliver(static | activity(table, range(2000 * days)))
+        return records_read(spark, lambda: deliver(activity(table, [2000 * days])))
+
+    assert cost_after(30) < 1.5 * cost_after(3)
