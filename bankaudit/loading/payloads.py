@@ -6,6 +6,8 @@ declared default, from an explicit null, which must stay visible to the null che
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType
@@ -15,17 +17,22 @@ from bankaudit.schema import ACCOUNT, CARD, CUSTOMER, DEVICE, MERCHANT, MONEY, T
 
 ITEMS = ArrayType(struct_of(item_path=TEXT, parent=IntegerType(), fields=MapType(TEXT, TEXT)))
 
+_END_MARKER = token_hex(16)
+
 
 def unpack(records: DataFrame) -> DataFrame:
     """Add `readable` and the items that the payload has for the merchant, customer, account, card and device tables.
 
     A payload is readable if it is one JSON object whose lists are omitted, null or hold only objects.
+    An object that repeats a key is ambiguous, so a payload with one is not.
     A table's `ITEMS` are named after it. Each has an `item_path` of 1-based list positions, the
     `parent`'s index among the items of its table, and its `fields` as a map of text.
     """
-    # Spark stops parsing after the first value. Inside a list, anything that trails it is an error.
-    wrapped = """try_cast(try_parse_json(concat('[', payload, ', {"end": 1}]')) AS array<map<string, variant>>)"""
-    document = "if(size(wrapped) = 2 AND map_keys(get(wrapped, 1)) = array('end'), wrapped[0], NULL)"
+    # Spark stops parsing after the first value. Inside a list, anything that trails it is an error, and the list
+    # must end in a marker that no sender can know.
+    end = f'{{"{_END_MARKER}": 1}}'
+    wrapped = f"try_cast(try_parse_json(concat('[', payload, ', {end}]')) AS array<map<string, variant>>)"
+    document = f"if(size(wrapped) = 2 AND map_keys(get(wrapped, 1)) = array('{_END_MARKER}'), wrapped[0], NULL)"
     readable = f"""
         document IS NOT NULL AND {_is_object_list("document.accounts")} AND {_is_object_list("document.devices")}
         AND forall(accounts, account -> {_is_object_list("account.cards")})

@@ -59,6 +59,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def checksum(columns: Iterable[str]) -> str:
+    """A SQL aggregate over rows in any order. The hash skips nulls, so it is also told where they are."""
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return f"sum(CAST(xxhash64({cells}) AS decimal(28)))"
+
+
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add the declared default of each column that `rows` lacks. An explicit null stays a null."""
     omitted = [field for field in table.fields if field.default is not None and field.name not in rows.columns]

@@ -10,9 +10,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankaudit.concurrency import run_for_each
+from bankaudit.concurrency import by_table_name, run_for_each
 from bankaudit.schema import BANK_TABLES, Table, Tables
 from bankaudit.sources.files import output_writer
+from bankaudit.sources.scratch import materialize
 
 DIALECT = {
     "header": True,
@@ -39,7 +40,12 @@ def write_extract(spark: SparkSession, tables: Tables, folder: str) -> None:
 
 
 def read_extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {table.name: read_table(spark, f"{folder}/{table.name}.csv", table) for table in BANK_TABLES}
+    """Parse every table once and in full. Spark parses only the columns in use, and would let the others be wrong."""
+
+    def parse(table: Table) -> DataFrame:
+        return materialize(read_table(spark, f"{folder}/{table.name}.csv", table), "csv")
+
+    return by_table_name(spark, parse, BANK_TABLES)
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:

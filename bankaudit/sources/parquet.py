@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bankaudit.concurrency import run_for_each
-from bankaudit.schema import TABLES_BY_NAME, Tables
+from bankaudit.schema import TABLES_BY_NAME, Table, Tables
 from bankaudit.sources.files import output_writer
 
 
@@ -19,6 +20,7 @@ class ParquetTables(Mapping[str, DataFrame]):
     """The bank's tables and feeds in one folder, read with their declared schemas.
 
     A table is opened when it is first asked for, so a folder needs only those that a job uses.
+    A file that lacks a column with a declared default reads as holding the default; an explicit null stays a null.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,7 +30,7 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(TABLES_BY_NAME[name].schema())
+            reader = self._spark.read.schema(_with_defaults(TABLES_BY_NAME[name]))
             self._opened[name] = reader.parquet(table_path(self._folder, name))
         return self._opened[name]
 
@@ -54,3 +56,13 @@ def save_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, D
     """Write several tables in the layout that `ParquetTables` reads."""
     written = run_for_each(spark, lambda name: save(tables[name], table_path(folder, name)), tables)
     return dict(zip(tables, written))
+
+
+def _with_defaults(table: Table) -> StructType:
+    """Spark's readers put a column's `EXISTS_DEFAULT` into the rows of each file that lacks the column."""
+    schema = table.schema()
+    for field in table.fields:
+        if field.default is not None:
+            default = f"CAST({field.default} AS {field.data_type.simpleString()})"
+            schema[field.name].metadata = {"EXISTS_DEFAULT": default}
+    return schema

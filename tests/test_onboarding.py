@@ -30,6 +30,7 @@ ODD_PAYLOADS = [
         customer() + " x",
         customer() + "]",
         customer() * 2,
+        customer(risk_score="7") + ',{"end":1}] junk',
         f"{customer()}, {customer()}",
         f" {customer()}\n",
     ),
@@ -125,6 +126,12 @@ def test_created_rows(spark, spread_out, folder):
     assert values(queries.load_onboarding(spark, folder)) == sorted(expected)
 
 
+def test_an_object_that_repeats_a_key_is_unreadable(spark, tmp_path):
+    payloads = ['{"risk_score": "7", "risk_score": "8"}', '{"risk_score": "7", "a": 1, "a": 2}', '{"risk_score": "7"}']
+    records = [row(key, record_type="merchant", payload=payload) for key, payload in enumerate(payloads)]
+    assert values(queries.apply_defaults(spark, write_bank(tmp_path, onboarding_record=records)), "record_id") == [2]
+
+
 def test_created_merchants(spark, folder):
     [(last_id,)] = duck(folder, "SELECT coalesce(max(merchant_id), 0) FROM merchant")
     records = [(key, items[0][2]) for key, items in readable_records(folder, "merchant")]
