@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankaudit.audit.rules import audit_risk
 from bankaudit.operators.checks import Check
 from bankaudit.operators.reports import ChecksFailed
-from bankaudit.plans.daily import run_daily, run_daily_incrementally
+from bankaudit.plans import daily
 from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_POLICY, AuditPolicy
 from bankaudit.quality import suites
 from bankaudit.quality.jobs import check_quality, require_quality
@@ -24,11 +24,20 @@ from bankaudit.session import build_session
 from bankaudit.sources import csv, files
 from bankaudit.sources.database import Database
 from bankaudit.sources.parquet import ParquetTables, save, table_path
-from bankaudit.sources.store import BankStore, day_ending_at
-from bankaudit.synthetic.jobs import DEFAULT_SEED, next_batches
+from bankaudit.sources.store import BankStore
+from bankaudit.synthetic.jobs import DEFAULT_SEED, add_generated
 
 QUERY_PACKAGES = "plans quality audit synthetic loading reporting monitoring streaming network sketches models".split()
 
+# For the queries that end at a quality gate, the rows of their result that show it closed.
+CLOSED_GATES = {
+    "quality_gate": "true",
+    "daily_run_accumulating": "run_number = 2 AND stage = 'quality' AND status = 'FAIL'",
+    **dict.fromkeys(
+        ["daily_run", "daily_run_generated", "daily_run_quarantined"], "stage = 'quality' AND status = 'FAIL'"
+    ),
+}
+
 # Secrets come from the environment, where other users' process listings don't show them.
 CREDENTIAL_VARIABLES = {"user": "BANKAUDIT_DB_USER", "password": "BANKAUDIT_DB_PASSWORD"}
 KEY_VARIABLE = "BANKAUDIT_AES_KEY"
@@ -59,8 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Add a day's invented batches to a store."""
-    store = BankStore(spark, options.location)
-    store.append(day_ending_at(options.as_of), next_batches(store, options.batches, options.seed, options.as_of))
+    add_generated(BankStore(spark, options.location), options.batches, options.seed, options.as_of)
     return 0
 
 
@@ -80,30 +88,29 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Add the day's batch to a store, check the store, and audit it if all checks pass."""
-    if options.batches is None:
-        batch = _tables(spark, options)
-    else:
-        batch = next_batches(BankStore(spark, options.location), options.batches, options.seed, options.as_of)
-    if not options.incremental:
-        result = run_daily(spark, options.location, options.as_of, batch, _checks(options), _policy(options))
-    elif _checks(options) == suites.quality_checks():
-        result = run_daily_incrementally(spark, options.location, options.as_of, batch, _policy(options))
+    run = (spark, options.location, options.as_of)
+    inspection = daily.Inspection(_checks(options), _policy(options), options.incremental)
+    if options.batches is not None:
+        result = daily.run_on_generated_data(*run, options.batches, options.seed, inspection)
+    elif options.snapshot or options.jdbc or options.store:
+        result = daily.run_on_snapshot(*run, _tables(spark, options), inspection)
     else:
-        raise ValueError("--incremental keeps the standard checks and can't be combined with options that change them")
+        result = daily.run_daily(*run, _tables(spark, options), inspection)
     return 0 if result.succeeded else 1
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query on a folder of Parquet tables."""
     query = named_queries()[options.name]
-    given = {"as_of": options.as_of, "output_dir": options.output, "key": bytes.fromhex(os.getenv(KEY_VARIABLE, ""))}
+    key = bytes.fromhex(os.getenv(KEY_VARIABLE, ""))
+    given = {"as_of": options.as_of, "output_dir": options.output, "collation": options.collation, "key": key}
     accepted = inspect.signature(query).parameters
     result = query(spark, options.data_dir, **{name: value for name, value in given.items() if name in accepted})
     if options.output:
         save(result, table_path(f"{options.output}/results", options.name))
     else:
         result.show(options.rows, truncate=False)
-    return 0
+    return 0 if result.where(CLOSED_GATES.get(options.name, "false")).isEmpty() else 1
 
 
 def _list() -> int:
@@ -116,7 +123,7 @@ def _list() -> int:
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.jdbc:
         credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
-        return Database(options.jdbc, credentials, operational=options.operational).tables(spark)
+        return Database(options.jdbc, credentials, options.connections, options.operational).tables(spark)
     if options.store:
         if not files.exists(spark, options.store):
             raise FileNotFoundError(f"There is no store at {options.store}")
@@ -154,14 +161,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit, _add_source, _add_as_of, _add_limits, _add_gate)
 
-    daily = command("daily", _daily, _add_store, _add_as_of, _add_checks, _add_limits)
-    _add_source(daily, may_generate=True)
-    daily.add_argument("--incremental", action="store_true", help="check only the new batch, against saved state")
+    night = command("daily", _daily, _add_store, _add_as_of, _add_checks, _add_limits)
+    _add_source(night, may_generate=True)
+    night.add_argument("--snapshot", action="store_true", help="the files hold all history, as --jdbc and --store do")
+    night.add_argument("--incremental", action="store_true", help="check only the new batch, against saved state")
 
     run = command("run", _run, _add_as_of)
     run.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     run.add_argument("data_dir", help="folder of <table>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="keep the query's tables and its result here")
+    run.add_argument("--collation", help="for quality_report: compare text under this collation")
     run.add_argument("--rows", type=int, default=100, help="rows to show when there is no --output")
 
     command("list", _list)
@@ -185,6 +194,7 @@ def _add_source(parser: argparse.ArgumentParser, may_generate: bool = False) ->
     source.add_argument("--jdbc", metavar="URL", help=f"read a database as ${CREDENTIAL_VARIABLES['user']}")
     if may_generate:
         source.add_argument("--batches", type=int, help="invent this many batches")
+    parser.add_argument("--connections", type=int, default=Database.connections, help="per table of a database")
     parser.add_argument("--operational", action="store_true", help="the database has names like BankAccount.AccountID")
     parser.add_argument("--collation", help=f"compare text under a collation such as {CASE_AND_ACCENT_BLIND}")
 

@@ -18,7 +18,9 @@ from bankaudit.concurrency import run_for_each
 from bankaudit.functions.quoting import literals, quoted, stacked
 from bankaudit.operators.checks import Check, ForeignKeyCheck, RowCheck, UniqueCheck
 from bankaudit.operators.frames import union_all
-from bankaudit.schema import Tables
+from bankaudit.schema import ID, TEXT, Tables
+
+PLACE = "place"
 
 
 class Tally(ABC):
@@ -43,6 +45,15 @@ class Tally(ABC):
         totals = [F.sum(name).alias(name) for name in counts.columns if name not in self.group]
         return counts.groupBy(*self.group).agg(*totals)
 
+    def placed(self, counts: DataFrame) -> DataFrame:
+        """Add `PLACE`, a number that equal groups share, by which saved counts are sorted and looked up.
+
+        Ids keep their order, so the recent ones lie together. Collated texts have no common hash and share a place.
+        """
+        first, last = self.group[0], self.group[-1]
+        within = {ID: last, TEXT: f"xxhash64({last})"}.get(counts.schema[last].dataType, "0L")
+        return counts.selectExpr("*", f"shiftleft(bigint({first}), 52) ^ coalesce({within}, 0L) AS {PLACE}")
+
     def _by_table(self) -> dict[str, dict[int, Check]]:
         grouped = defaultdict(dict)
         for order, check in self.checks.items():
@@ -60,6 +71,10 @@ class OffenderTally(Tally):
         ((order, check),) = self.checks.items()
         return check.offenders(tables).selectExpr(f"{order} AS check_order", "count(*) AS violations")
 
+    def placed(self, counts: DataFrame) -> DataFrame:
+        (check,) = self.checks.values()
+        raise ValueError(f"The check {check.name} needs whole tables and can't be added up batch by batch")
+
     def violations(self, counts: DataFrame) -> DataFrame:
         return counts
 

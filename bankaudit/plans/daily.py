@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.audit.rules import audit_checks, audit_risk
 from bankaudit.operators.checks import Check, RowCheck
-from bankaudit.operators.frames import union_all
+from bankaudit.operators.frames import small_frame, union_all
 from bankaudit.operators.reports import ChecksFailed, publish_report, run_checks, verdicts
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.quality.jobs import check_new_batches, check_quality, require_quality
@@ -23,7 +23,7 @@ from bankaudit.quality.quarantine import separate
 from bankaudit.schema import BANK_TABLES, Tables
 from bankaudit.sources import files
 from bankaudit.sources.store import BankStore, day_ending_at
-from bankaudit.synthetic.jobs import next_batches
+from bankaudit.synthetic.jobs import add_generated
 
 SUMMARY_COLUMNS = ["stage", "check_order", "table_name", "column_name", "check_name", "status", "violations"]
 
@@ -35,41 +35,66 @@ class RunResult:
     succeeded: bool
     reports: dict[str, DataFrame]
 
-    def summary(self) -> DataFrame:
+    def summary(self, *more_columns: str) -> DataFrame:
         """The reports of all stages as one table."""
         stages = (report.withColumn("stage", F.lit(stage)) for stage, report in self.reports.items())
-        return union_all(stages).select(*SUMMARY_COLUMNS)
+        return union_all(stages).select(*SUMMARY_COLUMNS, *more_columns)
+
+
+@dataclass(frozen=True)
+class Inspection:
+    """How a run judges the store. `incremental` checks read only the new batches and their saved state."""
+
+    checks: Sequence[Check] | None = None
+    policy: AuditPolicy = DEFAULT_POLICY
+    incremental: bool = False
+
+    def of(self, store: BankStore, as_of: datetime) -> RunResult:
+        """Check the whole store, and audit it if the gate opens."""
+        tables, reports = store.tables(), f"{store.location}/reports"
+        if self.incremental:
+            quality = check_new_batches(store, reports, self.checks)
+        else:
+            quality = check_quality(store.spark, tables, reports, self.checks)
+        return _gate_then_audit(quality, tables, store.location, as_of, self.policy)
+
+
+STANDARD_INSPECTION = Inspection()
 
 
 def run_daily(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime,
-    batch: Tables,
-    checks: Sequence[Check] | None = None,
-    policy: AuditPolicy = DEFAULT_POLICY,
+    spark: SparkSession, location: str, as_of: datetime, batch: Tables, inspection: Inspection = STANDARD_INSPECTION
 ) -> RunResult:
-    """Append `batch` to the store at `location` as the day that ends at `as_of`, then check and audit the store."""
+    """Append `batch` to the store at `location` under the day that ends at `as_of`, then check and audit the store."""
     store = BankStore(spark, location)
     store.append(day_ending_at(as_of), batch)
-    tables = store.tables()
-    quality = check_quality(spark, tables, f"{location}/reports", checks)
-    return _gate_then_audit(quality, tables, location, as_of, policy)
+    return inspection.of(store, as_of)
 
 
-def run_daily_incrementally(
-    spark: SparkSession, location: str, as_of: datetime, batch: Tables, policy: AuditPolicy = DEFAULT_POLICY
+def run_on_snapshot(
+    spark: SparkSession, location: str, as_of: datetime, snapshot: Tables, inspection: Inspection = STANDARD_INSPECTION
 ) -> RunResult:
-    """The same run for a store with a long history: the 68 checks read only the new batch and their saved state."""
+    """The daily run on a source that keeps all its history, of which only the rows with new ids are appended."""
     store = BankStore(spark, location)
-    store.append(day_ending_at(as_of), batch)
-    quality = check_new_batches(store, f"{location}/reports")
-    return _gate_then_audit(quality, store.tables(), location, as_of, policy)
+    appended = store.append_missing(day_ending_at(as_of), snapshot)
+    loaded = [(order, table.name, appended[table.name]) for order, table in enumerate(BANK_TABLES, start=1)]
+    load = small_frame(spark, loaded, "check_order int, table_name string, new_rows bigint")
+    result = inspection.of(store, as_of)
+    return replace(result, reports={"load": load, **result.reports})
 
 
-def run_on_generated_data(spark: SparkSession, location: str, as_of: datetime, batches: int, seed: int) -> RunResult:
+def run_on_generated_data(
+    spark: SparkSession,
+    location: str,
+    as_of: datetime,
+    batches: int,
+    seed: int,
+    inspection: Inspection = STANDARD_INSPECTION,
+) -> RunResult:
     """The daily run with newly generated batches as the day's data."""
-    return run_daily(spark, location, as_of, next_batches(BankStore(spark, location), batches, seed, as_of))
+    store = BankStore(spark, location)
+    add_generated(store, batches, seed, as_of)
+    return inspection.of(store, as_of)
 
 
 def run_with_quarantine(

@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.functions.times import DAY
-from bankaudit.plans import daily
-from bankaudit.policy import DEFAULT_AS_OF
+from bankaudit.operators.frames import union_all
+from bankaudit.plans import daily, intraday
+from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_AS_OF, AuditPolicy
+from bankaudit.quality.suites import quality_checks
 from bankaudit.sources.arrivals import arrived_between
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.scratch import scratch_folder
@@ -19,16 +21,46 @@ from bankaudit.synthetic.jobs import DEFAULT_SEED, batches_to_match
 def daily_run(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the last day's arrivals, check quality, and audit risk unless a check failed.
+    """Append what has arrived since the last run, check quality, and audit risk unless a check failed.
 
-    An empty store first receives all earlier rows as its opening batch.
+    An empty store first receives all rows from before the last day as its opening batch.
     """
     tables = ParquetTables(spark, data_dir)
     store = BankStore(spark, output_dir or scratch_folder(spark, "store"))
-    day_start = as_of - DAY
-    if not store.complete_days():
-        store.append(day_ending_at(day_start), arrived_between(tables, end=day_start))
-    return daily.run_daily(spark, store.location, as_of, arrived_between(tables, day_start)).summary()
+    if not store.batches():
+        store.append(day_ending_at(as_of - DAY), arrived_between(tables, end=as_of - DAY), "opening")
+    return daily.run_daily(spark, store.location, as_of, store.later_arrivals(tables)).summary()
+
+
+def daily_run_accumulating(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Two nights of the daily run on a source that keeps all history and compares text without case and accents."""
+    tables, location = ParquetTables(spark, data_dir), output_dir or scratch_folder(spark, "store")
+    inspection = daily.Inspection(quality_checks(CASE_AND_ACCENT_BLIND), AuditPolicy(collation=CASE_AND_ACCENT_BLIND))
+    nights = {as_of - DAY: arrived_between(tables, end=as_of - DAY), as_of: tables}
+    results = [daily.run_on_snapshot(spark, location, night, rows, inspection) for night, rows in nights.items()]
+    return union_all(
+        result.summary("new_rows").selectExpr(f"{number} AS run_number", "*")
+        for number, result in enumerate(results, start=1)
+    )
+
+
+def intraday_batch_runs(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The quality verdict after the history, two batches of the last day, a retry, and a backfill of the day before."""
+    tables, location = ParquetTables(spark, data_dir), output_dir or scratch_folder(spark, "store")
+    periods = {
+        "history": (None, as_of - 2 * DAY),
+        "backfill": (as_of - 2 * DAY, as_of - DAY),
+        "morning": (as_of - DAY, as_of - DAY / 2),
+        "evening": (as_of - DAY / 2, None),
+    }
+    for label in ("history", "morning", "evening", "morning", "backfill"):
+        start, end = periods[label]
+        intraday.take_batch(spark, location, label, day_ending_at(end or as_of), arrived_between(tables, start, end))
+    return intraday.run_summary(spark, location)
 
 
 def daily_run_generated(

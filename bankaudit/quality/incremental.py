@@ -3,47 +3,57 @@
 A run saves the tallies of its own rows. Only the values and keys that those rows touch can change a
 verdict, so the run compares their violations with and without the new counts and adds the difference to
 the previous report. A new row may so duplicate an old value, and a late parent clears its orphans.
+The tallies are saved in order of their keys, so a run reads only the pages around those that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankaudit.operators.checks import Check
 from bankaudit.operators.frames import small_frame
+from bankaudit.operators.pruning import ranges_covering
 from bankaudit.operators.reports import FAIL, PASS, verdicts
-from bankaudit.operators.tallies import Tally, for_all_tallies
+from bankaudit.operators.tallies import PLACE, Tally, for_all_tallies
 from bankaudit.quality.suites import quality_checks
 from bankaudit.schema import Tables
-from bankaudit.sources.commits import AppendTable
+from bankaudit.sources import files
+from bankaudit.sources.commits import COMMIT, AppendTable
 from bankaudit.sources.store import BankStore
 
 HISTORY_SCHEMA = (
     "run_number int, check_order int, table_name string, column_name string, check_name string, "
-    "status string, violations bigint, violation_change bigint"
+    "status string, violations bigint, violation_change bigint, batch string"
 )
+RUNS_PER_MERGE = 30
 
 
 class IncrementalQuality:
-    """The saved tallies and the history of reports in one folder."""
+    """The saved tallies and the history of reports of one suite of row, uniqueness and foreign-key checks.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each suite has its own state within the folder, so changing the checks starts a new history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, checks: Sequence[Check] | None = None):
         self._spark = spark
-        self._folder = folder
-        self._checks = quality_checks()
-        self._history = AppendTable(spark, f"{folder}/history", StructType.fromDDL(HISTORY_SCHEMA))
+        self._checks = quality_checks() if checks is None else list(checks)
+        self._folder = f"{folder}/suite-{sha256(repr(self._checks).encode()).hexdigest()[:12]}"
+        self._history = AppendTable(spark, f"{self._folder}/history", StructType.fromDDL(HISTORY_SCHEMA))
 
     def history(self) -> DataFrame:
         """Every run's report over all rows taken until then."""
-        return self._history.read()
+        return self._history.read().drop("batch")
 
     def report(self) -> DataFrame:
         """The quality report over all rows taken so far."""
         return verdicts(self._spark, self._checks, self._violations_so_far())
 
-    def add_batch(self, run_number: int, batch: Tables) -> None:
+    def add_batch(self, run_number: int, batch: Tables, label: str | None = None) -> None:
         """Take a run's new rows. Run numbers must rise. Repeating a run, finished or not, counts nothing twice."""
         finished = self._history.commits()
         if run_number in finished:
@@ -58,15 +68,20 @@ class IncrementalQuality:
         rows = []
         for order, (check, before, change) in enumerate(zip(self._checks, self._violations_so_far(), changes), start=1):
             verdict = (FAIL if before + change else PASS, before + change, change if finished else None)
-            rows.append((run_number, order, check.table, check.column, check.name, *verdict))
+            rows.append((run_number, order, check.table, check.column, check.name, *verdict, label))
         self._history.append(small_frame(self._spark, rows, self._history.schema).coalesce(1), run_number)
 
     def catch_up(self, store: BankStore) -> None:
-        """Take the store's batches that are new, each as the run numbered by its day, such as 20240130."""
-        finished = set(self._history.commits())
-        for day in sorted(store.complete_days()):
-            if (run_number := int(f"{day:%Y%m%d}")) not in finished:
-                self.add_batch(run_number, store.tables(day))
+        """Take each batch of the store that no run has taken, whatever its day. Tallies add up in any order."""
+        taken = {row.batch for row in self._history.read().where("check_order = 1").select("batch").collect()}
+        for batch in store.batches():
+            if str(batch) not in taken:
+                self.add_batch(self._unused_run_number(), store.tables([batch]), str(batch))
+
+    def _unused_run_number(self) -> int:
+        """A run that stopped may have saved tallies, and the next one may take another batch, so it is skipped."""
+        begun = files.matching(self._spark, f"{self._folder}/*/{COMMIT}=*")
+        return 1 + max((int(folder.rsplit("=", 1)[1]) for folder in begun), default=0)
 
     def _violations_so_far(self) -> list[int]:
         latest = self._history.read_commits(self._history.commits()[-1:])
@@ -75,14 +90,33 @@ class IncrementalQuality:
 
     def _save_and_compare(self, tally: Tally, batch: Tables, run_number: int, finished: Sequence[int]) -> DataFrame:
         """Save the batch's counts and return the change that they make to the violations."""
-        counts = tally.count(batch)
-        saved = AppendTable(self._spark, f"{self._folder}/{tally.name}", counts.schema)
+        counts = tally.placed(tally.count(batch))
+        path = f"{self._folder}/{tally.name}-{min(tally.checks)}"
+        saved = AppendTable(self._spark, path, counts.schema, sort_by=PLACE)
         new = saved.append(counts, run_number)
         if not finished:
             return tally.violations(new)
-        earlier = saved.read_commits(finished).select(*new.columns)
-        touched = earlier.join(new, [earlier[name].eqNullSafe(new[name]) for name in tally.group], "left_semi")
-        before = tally.add_up(touched)
-        after = tally.add_up(before.unionByName(new))
+        earlier = _earlier_counts(tally, saved, finished).where(ranges_covering(new, PLACE)).alias("earlier")
+        same_group = " AND ".join(f"earlier.{name} <=> new.{name}" for name in tally.group)
+        before = tally.add_up(earlier.join(new.alias("new"), F.expr(same_group), "left_semi").drop(PLACE))
+        after = tally.add_up(before.unionByName(new.drop(PLACE)))
         withdrawn = tally.violations(before).selectExpr("check_order", "-violations AS violations")
         return tally.violations(after).unionByName(withdrawn)
+
+
+def report_on_store(store: BankStore, checks: Sequence[Check] | None = None) -> DataFrame:
+    """The quality report of the whole store, reading only the batches that came since the last call."""
+    quality = IncrementalQuality(store.spark, f"{store.location}/quality_state", checks)
+    quality.catch_up(store)
+    return quality.report()
+
+
+def _earlier_counts(tally: Tally, saved: AppendTable, finished: Sequence[int]) -> DataFrame:
+    """The counts of the finished runs: their last merged total and those since, which are merged once they are many."""
+    totals = AppendTable(saved.spark, f"{saved.path}-merged", saved.schema, sort_by=PLACE)
+    merged = totals.commits()[-1:]
+    since = [run for run in finished if not merged or run > merged[0]]
+    counts = totals.read_commits(merged).unionByName(saved.read_commits(since)).drop(COMMIT)
+    if len(since) < RUNS_PER_MERGE:
+        return counts
+    return totals.append(tally.placed(tally.add_up(counts.drop(PLACE))).repartitionByRange(PLACE), since[-1])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.operators.checks import Check
 from bankaudit.operators.reports import enforce, failed_checks, publish_report, run_checks, show_report
-from bankaudit.quality.incremental import IncrementalQuality
+from bankaudit.quality.incremental import report_on_store
 from bankaudit.quality.suites import constraint_checks, quality_checks
 from bankaudit.schema import Tables
 from bankaudit.sources.store import BankStore
@@ -21,11 +21,9 @@ def check_quality(
     return _announce(run_checks(spark, tables, quality_checks() if checks is None else checks), report_dir)
 
 
-def check_new_batches(store: BankStore, report_dir: str) -> DataFrame:
+def check_new_batches(store: BankStore, report_dir: str, checks: Sequence[Check] | None = None) -> DataFrame:
     """As `check_quality` on the whole store, but reading only the batches that came since the last call."""
-    quality = IncrementalQuality(store.spark, f"{store.location}/quality_state")
-    quality.catch_up(store)
-    return _announce(quality.report(), report_dir)
+    return _announce(report_on_store(store, checks), report_dir)
 
 
 def require_quality(report: DataFrame) -> None:

@@ -19,9 +19,12 @@ from bankaudit.sources.parquet import ParquetTables, read_as_stored, save_tables
 from bankaudit.sources.scratch import scratch_folder
 
 
-def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, *, collation: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Run the null, uniqueness, citizen-ID and foreign-key checks and publish their verdicts."""
-    return jobs.check_quality(spark, ParquetTables(spark, data_dir), output_dir or scratch_folder(spark, "reports"))
+    reports = output_dir or scratch_folder(spark, "reports")
+    return jobs.check_quality(spark, ParquetTables(spark, data_dir), reports, suites.quality_checks(collation))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, *, fail: bool = False, output_dir: str | None = None) -> DataFrame:

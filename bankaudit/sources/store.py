@@ -1,26 +1,37 @@
-"""The warehouse of the eight bank tables, which grows by one batch a day.
+"""The warehouse of the eight bank tables, which grows by batches, any number of them a day.
 
-Each table has a folder per `batch_date`. Eight writes can't be atomic, so a batch is marked complete
-only after the last of them, and readers see complete batches only. Loading a complete batch again does
+Each table has a folder per `batch_date` and `batch_name`. Eight writes can't be atomic, so a batch is marked
+complete only after the last of them, and readers see complete batches only. Loading a complete batch again does
 nothing; loading an unmarked one replaces whatever an interrupted run left of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankaudit.concurrency import by_table_name, run_for_each
-from bankaudit.functions.quoting import literals
+from bankaudit.functions.quoting import literal
 from bankaudit.functions.times import MICROSECOND, day_of
-from bankaudit.operators.frames import conform, union_all, with_defaults
-from bankaudit.schema import BANK_TABLES, DATE, PAYMENT, Table, Tables
+from bankaudit.operators.frames import checksum, conform, union_all, with_defaults
+from bankaudit.schema import BANK_TABLES, DATE, PAYMENT, TEXT, Table, Tables
 from bankaudit.sources import files
 
 BATCH_DATE = "batch_date"
+BATCH_NAME = "batch_name"
+
+
+class Batch(NamedTuple):
+    day: date
+    name: str
+
+    def __str__(self) -> str:
+        return f"{self.day}.{self.name}"
 
 
 def day_ending_at(as_of: datetime) -> date:
@@ -36,47 +47,78 @@ class BankStore:
         self.location = location
         run_for_each(spark, self._create, BANK_TABLES)
 
-    def complete_days(self) -> set[date]:
-        markers = files.matching(self.spark, f"{self.location}/_complete/????-??-??")
-        return {date.fromisoformat(marker.rsplit("/", 1)[1]) for marker in markers}
+    def batches(self) -> list[Batch]:
+        """The complete batches, by day."""
+        markers = files.matching(self.spark, f"{self.location}/_complete/????-??-??.*")
+        labels = (marker.rsplit("/", 1)[1].split(".", 1) for marker in markers)
+        return sorted(Batch(date.fromisoformat(day), name) for day, name in labels)
 
-    def tables(self, day: date | None = None) -> dict[str, DataFrame]:
-        """The complete batches of all eight tables, or just one day's. Each row has its `batch_date`."""
-        wanted = _on_days({complete for complete in self.complete_days() if day in (None, complete)})
-        return by_table_name(self.spark, lambda table: self._read(table).where(wanted), BANK_TABLES)
+    def tables(self, batches: Collection[Batch] | None = None) -> dict[str, DataFrame]:
+        """The complete batches of all eight tables, or just some. Each row has its `batch_date`."""
+        labels = [str(batch) for batch in self.batches() if batches is None or batch in batches]
+        wanted = F.concat_ws(".", BATCH_DATE, BATCH_NAME).isin(labels)
+        return by_table_name(self.spark, lambda table: self._read(table).where(wanted).drop(BATCH_NAME), BANK_TABLES)
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
-    def append(self, day: date, batch: Tables) -> None:
-        """Store all rows of `batch` as the batch of one day."""
-        if day in self.complete_days():
+    def append(self, day: date, batch: Tables, name: str | None = None) -> None:
+        """Store all rows of `batch` under a day, unless that very batch is stored already, under whatever day.
+
+        A batch is known by a checksum of its rows. A `name` of letters, digits and hyphens replaces the checksum
+        where a retry brings other rows, as generated batches do, or where the caller knows the batch anyway.
+        """
+        rows = by_table_name(self.spark, lambda table: _as_stored(batch[table.name], table), BANK_TABLES)
+        if name is None:
+            checksums = _by_table(rows, lambda table: checksum(table.columns))
+            name = f"rows-{sha256(repr(sorted(checksums.items())).encode()).hexdigest()[:32]}"
+        if any(stored.name == name for stored in self.batches()):
             return
 
         def write(table: Table) -> None:
-            folder = f"{self._folder(table)}/{BATCH_DATE}={day}"
-            _as_stored(batch[table.name], table).write.parquet(folder, mode="overwrite")
+            folder = f"{self._folder(table)}/{BATCH_DATE}={day}/{BATCH_NAME}={name}"
+            rows[table.name].write.parquet(folder, mode="overwrite")
 
         run_for_each(self.spark, write, BANK_TABLES)
-        self._mark_complete(day)
+        self._mark_complete(Batch(day, name))
+
+    def append_missing(self, day: date, snapshot: Tables) -> dict[str, int]:
+        """Store, once each, the rows of a snapshot whose ids the store lacks, and return their number by table."""
+        missing = self._missing(snapshot, self.batches())
+        once_each = {table.name: missing[table.name].distinct() for table in BANK_TABLES if table.repeats}
+        batch = Batch(day, self._unused_name())
+        self.append(day, missing | once_each, batch.name)
+        return self.row_counts([batch])
 
     def append_by_arrival(self, days: Iterable[date], tables: Tables) -> None:
-        """Store the rows that arrived on each of `days` as that day's batch, in one pass per table."""
-        pending = set(days) - self.complete_days()
-        if not pending:
+        """Store the rows that arrived on each of `days`, and that the day lacks, in one pass per table."""
+        days, name = sorted(set(days)), self._unused_name()
+        begun = [batch for batch in self.batches() if batch.day in days]
+        arrived = {table.name: tables[table.name].where(day_of(table.arrival).isin(days)) for table in BANK_TABLES}
+        missing = self._missing(arrived, begun)
+        if not days or begun and not any(_by_table(missing, lambda table: "count(*)").values()):
             return
 
         def write(table: Table) -> None:
-            rows = _as_stored(tables[table.name], table).withColumn(BATCH_DATE, day_of(table.arrival))
-            writer = rows.where(_on_days(pending)).hint("rebalance", BATCH_DATE).write
+            labels = {BATCH_DATE: day_of(table.arrival), BATCH_NAME: F.lit(name)}
+            writer = _as_stored(missing[table.name], table).withColumns(labels).hint("rebalance", BATCH_DATE).write
             writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self._folder(table), mode="overwrite", partitionBy=BATCH_DATE
+                self._folder(table), mode="overwrite", partitionBy=list(labels)
             )
 
         run_for_each(self.spark, write, BANK_TABLES)
-        run_for_each(self.spark, self._mark_complete, pending)
+        run_for_each(self.spark, self._mark_complete, [Batch(day, name) for day in days])
+
+    def later_arrivals(self, tables: Tables) -> dict[str, DataFrame]:
+        """The rows of a growing extract that arrived after everything that their table holds here."""
+        latest = _by_table(self.tables(), lambda table: f"max({table.arrival})")
+        later = {name: f"loaded_at > {literal(time)}" if time else "true" for name, time in latest.items()}
+        return {name: tables[name].where(condition) for name, condition in later.items()}
+
+    def row_counts(self, batches: Collection[Batch] | None = None) -> dict[str, int]:
+        return _by_table(self.tables(batches), lambda table: "count(*)")
 
     def inventory(self) -> DataFrame:
         """The number of rows and the range of ids in each table and batch."""
@@ -99,14 +141,31 @@ class BankStore:
 
     def _read(self, table: Table) -> DataFrame:
         derived = {"payment_date": DATE} if table is PAYMENT else {}
-        return self.spark.read.schema(table.schema(**derived, batch_date=DATE)).parquet(self._folder(table))
+        schema = table.schema(**derived, batch_date=DATE, batch_name=TEXT)
+        return self.spark.read.schema(schema).parquet(self._folder(table))
+
+    def _missing(self, tables: Tables, batches: Collection[Batch]) -> dict[str, DataFrame]:
+        """The rows whose ids those batches don't hold."""
+        stored = self.tables(batches) if batches else {}
+
+        def of_table(table: Table) -> DataFrame:
+            rows = tables[table.name]
+            return rows.join(stored[table.name].select(table.key), table.key, "left_anti") if stored else rows
+
+        return by_table_name(self.spark, of_table, BANK_TABLES)
+
+    def _unused_name(self) -> str:
+        """The same after a stop as before it, so that the restart replaces what was half written."""
+        return f"load-{len(self.batches())}"
 
-    def _mark_complete(self, day: date) -> None:
-        files.write_text(self.spark, f"{self.location}/_complete/{day}")
+    def _mark_complete(self, batch: Batch) -> None:
+        files.write_text(self.spark, f"{self.location}/_complete/{batch}")
 
 
-def _on_days(days: set[date]) -> str:
-    return f"{BATCH_DATE} IN ({literals(sorted(days))})" if days else "false"
+def _by_table(tables: Tables, aggregate: Callable[[Table], str]) -> dict:
+    """One SQL aggregate of each table, in one job."""
+    figures = (tables[table.name].selectExpr(literal(table.name), aggregate(table)) for table in BANK_TABLES)
+    return dict(union_all(figure.toDF("table", "figure") for figure in figures).collect())
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:

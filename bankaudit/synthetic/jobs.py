@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame
 
 from bankaudit.operators.frames import union_all
 from bankaudit.schema import BANK_TABLES, CUSTOMER, Tables
-from bankaudit.sources.store import BankStore
+from bankaudit.sources.store import BankStore, day_ending_at
 from bankaudit.synthetic.generator import ROWS_PER_BATCH, batch_of, generate
 
 DEFAULT_SEED = 42
 
 
+def add_generated(store: BankStore, count: int, seed: int, as_of: datetime) -> None:
+    """Store `count` new batches for the run at `as_of`. Repeating that run adds nothing."""
+    name = f"generated-{as_of:%Y%m%d-%H%M%S-%f}-{count}-{seed}"
+    store.append(day_ending_at(as_of), next_batches(store, count, seed, as_of), name)
+
+
 def next_batches(store: BankStore, count: int, seed: int, as_of: datetime) -> dict[str, DataFrame]:
     """`count` batches whose ids lie above all that the store holds."""
     first = 0
-    if store.complete_days():
+    if store.batches():
         stored = store.tables()
         used = union_all(stored[table.name].selectExpr(f"{batch_of(table)} AS batch_id") for table in BANK_TABLES)
         first = used.selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]

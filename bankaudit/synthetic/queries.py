@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bankaudit.policy import DEFAULT_AS_OF
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.scratch import scratch_folder
-from bankaudit.sources.store import BankStore, day_ending_at
+from bankaudit.sources.store import BankStore
 from bankaudit.synthetic.census import census
-from bankaudit.synthetic.jobs import DEFAULT_SEED, batches_to_match, next_batches
+from bankaudit.synthetic.jobs import DEFAULT_SEED, add_generated, batches_to_match
 
 
 def generate_batches(
@@ -25,5 +25,5 @@ def generate_batches(
     """Store an invented bank with as many customers as the given one, and count and verify each batch."""
     store = BankStore(spark, output_dir or scratch_folder(spark, "store"))
     count = batches_to_match(ParquetTables(spark, data_dir))
-    store.append(day_ending_at(as_of), next_batches(store, count, seed, as_of))
+    add_generated(store, count, seed, as_of)
     return census(store.tables(), as_of)

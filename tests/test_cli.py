@@ -18,6 +18,7 @@ def test_the_steps_run_alone_and_as_one_job(tmp_path, capsys):
 def test_failed_checks_set_the_exit_status_only_behind_a_gate(tiny_dir, tmp_path):
     check = ["check", "--parquet", tiny_dir, "--reports", str(tmp_path)]
     assert (main(check), main([*check, "--gate"])) == (0, 1)
+    assert main(["run", "quality_gate", tiny_dir]) == 1
 
 
 def test_a_named_query_keeps_its_result(spark, tiny_dir, tmp_path):

@@ -3,11 +3,13 @@ from math import ceil, sqrt
 
 import pytest
 
-from bankaudit.plans import daily, queries
+from bankaudit.plans import daily, intraday, queries
 from bankaudit.quality import suites
 from bankaudit.quality.quarantine import REASON, separate
+from bankaudit.schema import BANK_TABLES
+from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.store import BankStore
-from tests.support import AS_OF, bank, duck, row, stopping_at, values
+from tests.support import AS_OF, PLAIN_SQL, bank, duck, row, stopping_at, values, write_bank
 
 CLEAN = {
     "bank_customer": [row(1)],
@@ -40,7 +42,8 @@ def test_a_failed_check_skips_the_audit_and_leaves_the_rows_and_the_report(spark
     monkeypatch.delattr(daily, "audit_risk")
     batch = bank(spark, **CLEAN | {"merchant": [row(1, risk_score=101)]})
 
-    result = daily.run_daily(spark, str(tmp_path), AS_OF, batch, suites.quality_checks() + suites.constraint_checks())
+    strict = daily.Inspection(suites.quality_checks() + suites.constraint_checks())
+    result = daily.run_daily(spark, str(tmp_path), AS_OF, batch, strict)
 
     assert not result.succeeded
     assert audit_of(result) == [(order, "SKIPPED", None) for order in (1, 2, 3)]
@@ -49,18 +52,63 @@ def test_a_failed_check_skips_the_audit_and_leaves_the_rows_and_the_report(spark
     assert values(BankStore(spark, str(tmp_path)).tables()["merchant"], "risk_score") == [101]
 
 
-def test_an_incremental_run_reports_on_the_whole_store(spark, tmp_path):
-    location = str(tmp_path)
-    assert not daily.run_daily_incrementally(spark, location, AS_OF, bank(spark, **CLEAN | {"merchant": []})).succeeded
+def assert_store_holds(spark, location, folder):
+    stored, given = BankStore(spark, location).tables(), ParquetTables(spark, folder)
+    for table in BANK_TABLES:
+        assert values(stored[table.name], *table.columns) == values(given[table.name])
 
-    late_merchant = bank(spark, merchant=[row(1)])
-    result = daily.run_daily_incrementally(spark, location, AS_OF + timedelta(days=1), late_merchant)
 
-    assert result.succeeded
-    in_full = daily.run_daily(spark, location, AS_OF + timedelta(days=1), late_merchant)
+def test_an_incremental_run_equals_a_full_one_after_a_backfill_and_under_a_collation(spark, tmp_path):
+    location, checks = str(tmp_path), suites.quality_checks("UNICODE_CI_AI")
+    incremental = daily.Inspection(checks, incremental=True)
+    first = bank(spark, **CLEAN | {"merchant": [], "bank_customer": [row(1, email="É@x")]})
+    assert not daily.run_daily(spark, location, AS_OF, first, incremental).succeeded
+
+    backfill = bank(spark, merchant=[row(1)], bank_customer=[row(2, email="e@X")])
+    result = daily.run_daily(spark, location, AS_OF - timedelta(days=1), backfill, incremental)
+
+    assert values(result.summary().where("status = 'FAIL'"), "column_name", "violations") == [("email", 1)]
+    in_full = daily.run_daily(spark, location, AS_OF, backfill, daily.Inspection(checks))
     assert values(result.summary()) == values(in_full.summary())
 
 
+def test_consecutive_days_on_a_growing_extract_store_each_row_once(spark, tmp_path):
+    folder, location = write_bank(tmp_path / "in", **CLEAN), str(tmp_path / "store")
+    queries.daily_run(spark, folder, as_of=AS_OF - timedelta(days=1), output_dir=location)
+    write_bank(folder, payment_transaction=[row(2, loaded_at=AS_OF - timedelta(hours=1))] * 2)
+    queries.daily_run(spark, folder, as_of=AS_OF, output_dir=location)
+    assert_store_holds(spark, location, folder)
+
+
+def test_two_batches_a_day_a_retry_and_a_backfill_end_with_the_whole_input(spark, tiny_dir, tmp_path):
+    location = str(tmp_path)
+    with stopping_at(intraday, "report_on_store"):
+        queries.intraday_batch_runs(spark, tiny_dir, output_dir=location)
+    runs = queries.intraday_batch_runs(spark, tiny_dir, output_dir=location)
+
+    assert_store_holds(spark, location, tiny_dir)
+    appended = dict(values(runs.groupBy("run_number").sum("appended_rows")))
+    assert [rows > 0 for rows in appended.values()] == [True, True, True, False, True]
+    assert sum(appended.values()) == sum(values(runs.where("run_number = 5"), "stored_rows"))
+    by_table = f"SELECT table_name, count_if(status = 'FAIL'), sum(violations) FROM ({PLAIN_SQL['quality_report']})"
+    last = values(runs.where("run_number = 5 AND NOT gate_open"), "table_name", "failed_checks", "violations")
+    assert last == duck(tiny_dir, f"{by_table} GROUP BY 1 ORDER BY 1")
+    assert intraday.run_reports(spark, location).read().count() == 5 * 68
+
+
+def test_clean_snapshots_pass_on_both_days_and_add_only_their_new_ids(spark, tmp_path):
+    old = {"loaded_at": AS_OF - timedelta(days=9)}
+    history = {name: [row(1, **old)] for name in CLEAN} | {"payment_transaction": [row(5, **old)] + [row(2)] * 2}
+    folder, location = write_bank(tmp_path / "in", **history), str(tmp_path / "store")
+    with stopping_at(BankStore, "_mark_complete"):
+        queries.daily_run_accumulating(spark, folder, output_dir=location)
+    runs = queries.daily_run_accumulating(spark, folder, output_dir=location)
+
+    assert values(runs.groupBy("status").count()) == [(None, 16), ("PASS", 142)]
+    assert values(runs.groupBy("run_number").sum("new_rows")) == [(1, 4), (2, 1)]
+    assert not any(BankStore(spark, location).append_missing(AS_OF.date(), ParquetTables(spark, folder)).values())
+
+
 def test_generated_data_passes_the_gate_day_after_day(spark, sample_dir, tmp_path):
     batches = ceil(duck(sample_dir, "SELECT count(*) FROM bank_customer")[0][0] / 10)
     summary = queries.daily_run_generated(spark, sample_dir, output_dir=str(tmp_path))

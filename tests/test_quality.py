@@ -4,19 +4,20 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankaudit.operators.checks import ForeignKeyCheck, QueryCheck, RowCheck, UniqueCheck
 from bankaudit.operators.frames import small_frame
 from bankaudit.operators.reports import ChecksFailed, failed_checks, run_checks
 from bankaudit.operators.tallies import count_violations
 from bankaudit.policy import CASE_AND_ACCENT_BLIND
-from bankaudit.quality import jobs, queries, repair, suites, violations
+from bankaudit.quality import incremental, jobs, queries, repair, suites, violations
 from bankaudit.quality.catalog import schema_catalog
 from bankaudit.quality.incremental import IncrementalQuality
 from bankaudit.schema import BANK_TABLES, ID, TEXT, struct_of
 from bankaudit.sources.commits import AppendTable
 from bankaudit.sources.parquet import ParquetTables
-from tests.support import bank, final_plan, row, stopping_at, values, write_bank
+from tests.support import bank, final_plan, records_read, row, stopping_at, values, write_bank
 
 EMAILS = ["a@x", "a@x", "a@x", "B@x", "b@x", "e@x", "é@x", "e\u0301@x", "c@x", "c@x ", "d.@x", "d@x", None, None]
 
@@ -194,3 +195,19 @@ def test_incremental_runs_see_old_values_and_late_parents_and_survive_a_stop(spa
     ]
     with pytest.raises(ValueError, match="Run 0 can't follow run 2"):
         quality.add_batch(0, second)
+
+
+def test_a_small_batch_reads_little_of_the_merged_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RUNS_PER_MERGE", 2)
+    template = bank(spark, bank_customer=[row(1)])
+    many = template["bank_customer"].withColumn("customer_id", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    many = many.withColumns({"customer_id": F.expr("bigint(customer_id)"), "email": F.expr("string(customer_id)")})
+    quality = IncrementalQuality(spark, str(tmp_path), [suites.uniqueness_checks()[0], suites.foreign_key_checks()[0]])
+    quality.add_batch(1, template | {"bank_customer": many})
+    for number in (2, 3):
+        quality.add_batch(number, bank(spark, bank_account=[row(number, customer_id=60_000 + number)]))
+
+    small = bank(spark, bank_customer=[row(60_002, email="777")], bank_account=[row(4, customer_id=123)])
+    assert records_read(spark, lambda: quality.add_batch(4, small)) < 10_000
+    assert values(quality.report(), "column_name", "violations") == [("customer_id", 1), ("email", 1)]
+    assert len(list(tmp_path.glob("*/*-merged/commit=2"))) == 2

@@ -5,16 +5,17 @@ from types import SimpleNamespace
 import pytest
 
 from bankaudit.concurrency import run_together
+from bankaudit.loading import transfers
 from bankaudit.loading.controls import column_totals
 from bankaudit.operators.frames import small_frame
 from bankaudit.schema import BANK_TABLES, ID, MERCHANT, TEXT, struct_of
 from bankaudit.sources import commits, csv, files
 from bankaudit.sources.commits import AppendTable, KeyedTable
 from bankaudit.sources.database import Database, embedded_database
-from bankaudit.sources.parquet import save
+from bankaudit.sources.parquet import ParquetTables, save
 from bankaudit.sources.scratch import materialize, scratch_folder, scratch_scope
 from bankaudit.sources.store import BankStore
-from tests.support import NOON, bank, row, values
+from tests.support import NOON, bank, row, values, write_bank
 
 PAIRS = struct_of(key=ID, value=TEXT)
 MONDAY, TUESDAY = date(2024, 1, 29), date(2024, 1, 30)
@@ -87,7 +88,10 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypa
 
 @pytest.mark.parametrize(
     "append",
-    [BankStore.append, lambda store, day, batch: store.append_by_arrival([day], batch)],
+    [
+        lambda store, day, batch: store.append(day, batch, f"{day:%A}"),
+        lambda store, day, batch: store.append_by_arrival([day], batch),
+    ],
     ids=["whole batch", "by arrival"],
 )
 def test_a_half_written_batch_is_unseen_until_a_restart_repairs_it(spark, tmp_path, append):
@@ -97,18 +101,18 @@ def test_a_half_written_batch_is_unseen_until_a_restart_repairs_it(spark, tmp_pa
     store = BankStore(spark, str(tmp_path))
     assert stored() == []
     append(store, MONDAY, bank(spark, merchant=[row(1, loaded_at=datetime(2024, 1, 29))]))
-    mondays_files = set(tmp_path.glob(f"*/batch_date={MONDAY}/*"))
+    mondays_files = set(tmp_path.glob(f"*/batch_date={MONDAY}/*/*"))
 
     batch = bank(spark, merchant=[row(2), row(3)], device=[row(1)])
     with pytest.raises(Exception, match="stopped on purpose"):
         append(store, TUESDAY, batch | {"device": failing(batch["device"])})
-    assert list(tmp_path.glob(f"merchant/batch_date={TUESDAY}/*.parquet"))
+    assert list(tmp_path.glob(f"merchant/batch_date={TUESDAY}/*/*.parquet"))
     assert stored() == [("merchant", MONDAY, 1)]
 
     for _ in range(2):
         append(store, TUESDAY, batch)
         assert stored() == [("device", TUESDAY, 1), ("merchant", MONDAY, 1), ("merchant", TUESDAY, 2)]
-    assert set(tmp_path.glob(f"*/batch_date={MONDAY}/*")) == mondays_files
+    assert set(tmp_path.glob(f"*/batch_date={MONDAY}/*/*")) == mondays_files
 
 
 def test_the_store_applies_defaults_and_serves_sql(spark, tmp_path):
@@ -119,6 +123,36 @@ def test_the_store_applies_defaults_and_serves_sql(spark, tmp_path):
     assert values(spark.sql("SELECT merchant_id, risk_score FROM merchant")) == [(1, 0)]
 
 
+def test_rows_that_arrive_after_their_day_was_loaded_are_added_to_it(spark, tmp_path):
+    store = BankStore(spark, str(tmp_path))
+    for merchants in ([row(1)], [row(1), row(2)]):
+        store.append_by_arrival([TUESDAY], bank(spark, merchant=merchants))
+    assert values(store.tables()["merchant"], "merchant_id", "batch_date") == [(1, TUESDAY), (2, TUESDAY)]
+
+
+def test_a_file_without_a_column_reads_as_its_default_and_a_null_stays(spark, tmp_path):
+    folder = write_bank(tmp_path, bank_account=[row(1, balance=None), row(2, balance=7)])
+    lacking = bank(spark, bank_account=[row(3)])["bank_account"].drop("balance")
+    lacking.write.parquet(f"{folder}/bank_account.parquet", mode="append")
+    accounts = ParquetTables(spark, folder)["bank_account"]
+    assert values(accounts, "account_id", "balance") == [(1, None), (2, 7), (3, 0)]
+    assert values(accounts.where("balance = 0"), "account_id") == [3]
+
+
+def test_a_csv_extract_fails_on_a_column_that_nobody_uses(spark, tmp_path):
+    csv.write_extract(spark, bank(spark), str(tmp_path))
+    (tmp_path / "merchant.csv/more.csv").write_text(f"{','.join(MERCHANT.columns)}\n1,a,b,c,5,yesterday\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv.read_extract(spark, str(tmp_path))["merchant"].select("merchant_id").collect()
+
+
+def test_a_doubled_insert_is_noticed(spark, tmp_path):
+    tables = bank(spark, merchant=[row(1)])
+    doubling = SimpleNamespace(insert=lambda *_: None, tables=lambda _: bank(spark, merchant=[row(1)] * 2))
+    with pytest.raises(RuntimeError, match="'merchant': 1"):
+        transfers.through_database(spark, tables, doubling, str(tmp_path))
+
+
 def test_csv_loses_nothing(spark, tmp_path):
     tables = troublesome_bank(spark)
     csv.write_extract(spark, tables, str(tmp_path))
