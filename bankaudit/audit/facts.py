@@ -65,13 +65,20 @@ def with_spending(payments: DataFrame, tables: Tables, policy: AuditPolicy) -> D
     )
 
 
-def by_customer(rows: DataFrame, tables: Tables, measures: Measures, *within: str) -> DataFrame:
-    """Aggregate over all accounts of each registered customer, `within` further groups such as days.
+def by_owner(rows: DataFrame, tables: Tables, measures: Measures, *within: str) -> DataFrame:
+    """Aggregate over all accounts with the same `customer_id`, `within` further groups such as days.
 
-    Totalling by account first leaves the join one row per account and group, however busy the account is.
+    Totalling by account first leaves the join one row per account and group, however busy the account is, so
+    it is a plain join that can use the totals' own partitioning.
     """
     by_account = aggregate(rows, ["account_id", *within], measures)
-    return aggregate(with_customer(by_account, tables), ["customer_id", *within], measures)
+    owned = by_account.join(once(tables, ACCOUNT, "customer_id"), "account_id")
+    return aggregate(owned, ["customer_id", *within], measures)
+
+
+def by_customer(rows: DataFrame, tables: Tables, measures: Measures, *within: str) -> DataFrame:
+    """As `by_owner`, for the customers who are registered."""
+    return by_owner(rows, tables, measures, *within).join(tables[CUSTOMER.name], "customer_id", "left_semi")
 
 
 def payments_with_findings(tables: Tables, policy: AuditPolicy, *columns: str) -> DataFrame:

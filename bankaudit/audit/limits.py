@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -56,6 +57,9 @@ class BreachHistory:
 
     def replay(self, tables: Tables, day: date) -> None:
         """Replace one day's findings, even by none, and leave the other days alone."""
+        if "payment_date" in tables[PAYMENT.name].columns:
+            # A store keeps the day beside the time, and only the day lets the scan skip files.
+            tables = ChainMap({PAYMENT.name: tables[PAYMENT.name].where(F.col("payment_date") == day)}, tables)
         findings = breaches_by_day(tables, self._policy).where(F.col("payment_date") == day)
         findings.drop("payment_date").write.parquet(f"{self._path}/payment_date={day}", mode="overwrite")
 

@@ -7,7 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankaudit.audit import authentication, limits, parties, rules, tagging
+from bankaudit.audit.ledger import FindingsLedger
+from bankaudit.functions.times import DAY
 from bankaudit.policy import CASE_AND_ACCENT_BLIND, DEFAULT_AS_OF, AuditPolicy
+from bankaudit.sources.arrivals import arrived_between
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.scratch import scratch_folder
 
@@ -23,6 +26,18 @@ def audit_report_collated(spark: SparkSession, data_dir: str, *, as_of: datetime
     return rules.audit_risk(spark, ParquetTables(spark, data_dir), as_of, policy).drop("table_name", "column_name")
 
 
+def audit_findings_ledger(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The findings of the last three nights, each marked as new, still standing or cleared."""
+    tables = ParquetTables(spark, data_dir)
+    ledger = FindingsLedger(spark, output_dir or scratch_folder(spark, "ledger"))
+    for number, night in enumerate([as_of - 2 * DAY, as_of - DAY], start=1):
+        ledger.record(number, arrived_between(tables, end=night), night)
+    ledger.record(3, tables, as_of)
+    return ledger.read()
+
+
 def high_value_weak_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments above 10 million dong without an OTP or biometric authentication."""
     return rules.high_value_weak_auth(ParquetTables(spark, data_dir))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.audit.facts import SPENDING, by_customer, untrusted_devices, with_auth_type, with_spending
+from bankaudit.audit.facts import SPENDING, by_customer, by_owner, untrusted_devices, with_auth_type, with_spending
 from bankaudit.functions.logic import holds
 from bankaudit.functions.times import moment
 from bankaudit.operators.checks import Check, QueryCheck
@@ -24,26 +24,20 @@ def high_value_weak_auth(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -
     return with_auth_type(payments, tables).where(~holds(policy.is_strong()))
 
 
-def untrusted_device_payments(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
+def untrusted_device_payments(tables: Tables, policy: AuditPolicy = DEFAULT_POLICY, *columns: str) -> DataFrame:
     """Payments from devices that are untrusted now. A missing or unknown device passes."""
-    payments = tables[PAYMENT.name].select("transaction_id", "device_id")
+    payments = tables[PAYMENT.name].select("transaction_id", "device_id", *columns)
     return join_parent(payments, untrusted_devices(tables, policy), "device_id", "inner").distinct()
 
 
 def recent_spending(tables: Tables, as_of: datetime, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each customer's spending since the start of the look-back. Payments dated after `as_of` count too."""
-    start = as_of - policy.look_back
-    recent = tables[PAYMENT.name].where(F.col("transaction_date") >= moment(start))
-    if "payment_date" in recent.columns:
-        # Implied by the filter above, but only this one lets the scan skip the older files of a store.
-        recent = recent.where(F.col("payment_date") >= start.date())
-    payments = recent.select("transaction_id", "account_id", "amount", "auth_log_id").distinct()
-    return by_customer(with_spending(payments, tables, policy), tables, SPENDING)
+    return by_customer(_recent_payments(tables, as_of, policy), tables, SPENDING)
 
 
 def daily_limit_breaches(tables: Tables, as_of: datetime, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
     """Customers over the daily limit. One strong payment of any amount exempts a customer."""
-    breaches = recent_spending(tables, as_of, policy).where(policy.is_breach())
+    breaches = by_owner(_recent_payments(tables, as_of, policy), tables, SPENDING).where(policy.is_breach())
     named = once(tables, CUSTOMER, "first_name", "last_name")
     return named.join(breaches.select("customer_id", "total_amount"), "customer_id")
 
@@ -79,5 +73,15 @@ def audit_risk(
     return report
 
 
+def _recent_payments(tables: Tables, as_of: datetime, policy: AuditPolicy) -> DataFrame:
+    start = as_of - policy.look_back
+    recent = tables[PAYMENT.name].where(F.col("transaction_date") >= moment(start))
+    if "payment_date" in recent.columns:
+        # Implied by the filter above, but only this one lets the scan skip the older files of a store.
+        recent = recent.where(F.col("payment_date") >= start.date())
+    payments = recent.select("transaction_id", "account_id", "amount", "auth_log_id").distinct()
+    return with_spending(payments, tables, policy)
+
+
 def _in_millions(amount: int) -> str:
     return f"{amount / 1_000_000:g}M"

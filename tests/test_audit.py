@@ -3,12 +3,13 @@ from decimal import Decimal
 
 import pytest
 
-from bankaudit.audit import authentication, limits, rules
+from bankaudit.audit import authentication, limits, queries, rules
 from bankaudit.operators.reports import ChecksFailed
 from bankaudit.policy import AuditPolicy
+from bankaudit.session import settings
 from bankaudit.sources.parquet import ParquetTables
 from bankaudit.sources.store import BankStore
-from tests.support import AS_OF, NOON, bank, duck, final_plan, row, settings, values
+from tests.support import AS_OF, NOON, bank, duck, final_plan, records_read, row, values, write_bank
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,18 @@ def test_the_daily_limit_pushes_its_day_into_the_scan_of_a_store(spark, tables,
     assert values(breaches, "customer_id") == [1, 4, 6]
 
 
+def test_replaying_a_day_reads_only_that_day_of_a_store(spark, tmp_path):
+    store = BankStore(spark, str(tmp_path / "store"))
+    store.append(date(2024, 1, 30), bank(spark, payment_transaction=[row(key) for key in range(1000)]))
+    history, stored = limits.BreachHistory(spark, str(tmp_path)), store.tables()
+    stored |= {name: bank(spark, **{name: [row(1)]})[name] for name in ("bank_account", "bank_customer")}
+    assert [records_read(spark, lambda: history.replay(stored, date(2024, 1, day))) for day in (29, 30)] == [0, 1000]
+
+
+def test_the_daily_limit_does_not_shuffle_its_totals_again(spark, spread_out, tiny_dir):
+    assert final_plan(rules.daily_limit_breaches(ParquetTables(spark, tiny_dir), AS_OF)).count("Exchange") <= 8
+
+
 def test_replaying_a_day_replaces_that_day_alone_even_by_nothing(spark, tables, tmp_path):
     history = limits.BreachHistory(spark, str(tmp_path))
     history.backfill(tables)
@@ -128,3 +141,27 @@ def test_samples_are_exact_in_size_and_depend_only_on_the_seed(spark, awkward_di
     redelivered = {"authentication_log": logs.union(logs).repartition(7)}
     assert values(authentication.sample_logs(redelivered, 10, seed=42)) == sample
     assert values(authentication.sample_logs(tables, 10, seed=43)) != sample
+
+
+def test_a_late_log_clears_a_finding_and_a_late_device_raises_one(spark, tmp_path):
+    early, late = datetime(2024, 1, 28, 12), datetime(2024, 1, 29, 12)
+    paid = {"transaction_date": early, "loaded_at": early}
+    payments = [row(7, amount=25_000_000, auth_log_id=1, **paid), row(8, amount=5, device_id=1, **paid)]
+    folder = write_bank(
+        tmp_path / "in",
+        bank_customer=[row(1, loaded_at=early)],
+        bank_account=[row(1, loaded_at=early)],
+        payment_transaction=payments * 2,
+        device=[row(1, status="Blocked", loaded_at=late)],
+        authentication_log=[row(1)],
+    )
+    for _ in range(2):
+        assert values(queries.audit_findings_ledger(spark, folder, output_dir=str(tmp_path / "out"))) == [
+            (1, 1, 7, "new", 25_000_000),
+            (1, 3, 1, "new", 25_000_005),
+            (2, 1, 7, "standing", 25_000_000),
+            (2, 2, 8, "new", 5),
+            (2, 3, 1, "cleared", None),
+            (3, 1, 7, "cleared", None),
+            (3, 2, 8, "standing", 5),
+        ]
