@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankaudit.network import devices, identity, impact, propagation
+from bankaudit.network import devices, identity, impact, merging, propagation
 from bankaudit.sources.parquet import ParquetTables
+from bankaudit.sources.scratch import scratch_folder
 
 
 def violation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(ParquetTables(spark, data_dir))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep one registration per person, and move the others' accounts, devices, logs and alerts to it."""
+    folder = output_dir or scratch_folder(spark, "merged")
+    return merging.merge_duplicate_customers(spark, ParquetTables(spark, data_dir), folder)
+
+
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """People registered twice with the same birth date under slightly different names."""
     return identity.similar_customers(ParquetTables(spark, data_dir))

@@ -9,10 +9,11 @@ from bankaudit.loading.auth_links import linked_logs
 from bankaudit.loading.devices import DeviceRegistry
 from bankaudit.loading.encryption import SENSITIVE_COLUMNS, ColumnCipher
 from bankaudit.loading.payments import PaymentLedger
+from bankaudit.network.queries import merge_duplicate_customers
 from bankaudit.schema import DEVICE, DEVICE_CHANGE, PAYMENT, PAYMENT_INTAKE
 from bankaudit.sources.commits import KeyedTable
 from bankaudit.sources.parquet import ParquetTables, read_as_stored
-from tests.support import NOON, frame, row, stopping_at, values
+from tests.support import NOON, bank, frame, row, stopping_at, values, write_bank
 
 # Made up for the tests; they protect nothing.
 KEY, OTHER_KEY = b"0123456789abcdef", b"fedcba9876543210"
@@ -153,3 +154,17 @@ def test_a_cipher_is_bound_to_its_row_and_the_key_stays_out_of_plans(spark, awkw
 def test_tables_are_not_kept_under_a_key_that_nobody_has(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="caller's key"):
         queries.encrypt_sensitive_columns(spark, awkward_dir, output_dir=str(tmp_path))
+
+
+def test_merged_customers_keep_their_history_and_merge_no_further(spark, tmp_path):
+    customers = [row(1, email="a@x"), row(2, email=" A@x", phone="09"), row(3, phone="0-9"), row(4)]
+    logs = [row(key, customer_id=customer) for key, customer in enumerate([3, 4, 99, None])]
+    folder = write_bank(tmp_path / "in", bank_customer=customers, authentication_log=logs * 2)
+    merge_duplicate_customers(spark, folder, output_dir=str(tmp_path / "out"))
+
+    merged = ParquetTables(spark, str(tmp_path / "out"))
+    assert values(merged["bank_customer"]) == values(bank(spark, bank_customer=customers[::3])["bank_customer"])
+    assert values(merged["authentication_log"], "auth_log_id", "customer_id") == [(0, 1), (1, 4), (2, 99), (3, None)]
+    removed = spark.read.parquet(f"{tmp_path}/out/removed_customer.parquet")
+    assert values(removed, "customer_id", "survivor_id") == [(2, 1), (3, 1)]
+    assert merge_duplicate_customers(spark, str(tmp_path / "out")).isEmpty()
