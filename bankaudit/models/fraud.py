@@ -17,6 +17,7 @@ from bankaudit.models.traits import ALERT_TRAITS, PAYMENT_TRAITS, alert_traits,
 from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.ordered import is_among_highest
 from bankaudit.schema import Tables
+from bankaudit.sources import files
 from bankaudit.sources.parquet import save, table_path
 
 
@@ -26,12 +27,13 @@ def fraud_scores(tables: Tables, cutoff: datetime, model_dir: str) -> DataFrame:
     return later.select("transaction_id", "is_fraud", card.probability().alias("fraud_score"))
 
 
-def fraud_reasons(tables: Tables, cutoff: datetime, model_dir: str, high: float = 0.1, count: int = 3) -> DataFrame:
+def fraud_reasons(tables: Tables, cutoff: datetime, model_dir: str, high: float, count: int) -> DataFrame:
     """For each payment whose `fraud_scores` score is `high` or more, the `count` traits that raise it most.
 
     `odds_factor` is what the payment's level of the trait multiplies the odds of an average payment by.
+    The model that is saved in `model_dir` is explained as it is; only if there is none is one trained.
     """
-    card, later = _train(tables, cutoff, model_dir)
+    card, later = _train(tables, cutoff, model_dir, reuse=True)
     return (
         later.withColumn("fraud_score", card.probability())
         .where(F.col("fraud_score") >= high)
@@ -72,11 +74,12 @@ def anomaly_scores(tables: Tables, flag_one_in: int = 100) -> DataFrame:
     return scored.withColumn("is_flagged", flagged)
 
 
-def _train(tables: Tables, cutoff: datetime, model_dir: str) -> tuple[Scorecard, DataFrame]:
+def _train(tables: Tables, cutoff: datetime, model_dir: str, reuse: bool = False) -> tuple[Scorecard, DataFrame]:
     """The payment scorecard as it was saved, and the labelled payments from `cutoff` on."""
     confirmed = confirmed_fraud(tables, "transaction_id")
     payments = flag_member(payment_traits(tables, cutoff), confirmed, "transaction_id", "is_fraud")
     earlier = F.col("transaction_date") < moment(cutoff)
     spark, path = payments.sparkSession, table_path(model_dir, "fraud_scorecard")
-    save(Scorecard.fit(payments.where(earlier), PAYMENT_TRAITS, "is_fraud").to_frame(spark), path)
+    if not (reuse and files.exists(spark, f"{path}/_SUCCESS")):
+        save(Scorecard.fit(payments.where(earlier), PAYMENT_TRAITS, "is_fraud").to_frame(spark), path)
     return Scorecard.load(spark, path), payments.where(~earlier)

@@ -25,11 +25,17 @@ def fraud_payment_scores(
 
 
 def explain_fraud_scores(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 0.1,
+    reasons: int = 3,
+    as_of: datetime = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The three main reasons behind each fraud score of 0.1 or more."""
+    """The main reasons behind each high fraud score, by the model in `output_dir` if one is saved there."""
     model_dir = output_dir or scratch_folder(spark, "model")
-    return fraud.fraud_reasons(ParquetTables(spark, data_dir), as_of - SCORED_PERIOD, model_dir)
+    return fraud.fraud_reasons(ParquetTables(spark, data_dir), as_of - SCORED_PERIOD, model_dir, min_score, reasons)
 
 
 def alert_triage_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

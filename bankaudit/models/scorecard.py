@@ -77,12 +77,16 @@ def level_counts(rows: DataFrame, traits: Sequence[Trait], weight: str = "1") ->
 
 @dataclass(frozen=True)
 class Scorecard:
-    """`base` is the log-odds of the average training row, and `points` say how far each level moves them."""
+    """`base` is the log-odds of the average training row, and `points` say how far each level moves them.
+
+    `regularization` is the strength of the penalty that the fit ended up using.
+    """
 
     base: float
     points: Mapping[str, Mapping[str, float]]
+    regularization: float
 
-    SCHEMA = "line int, trait string, level string, points double"
+    SCHEMA = "line int, trait string, level string, points double, regularization double"
 
     @classmethod
     def fit(cls, rows: DataFrame, traits: Sequence[Trait], label: str) -> Scorecard:
@@ -97,13 +101,13 @@ class Scorecard:
     def fit_patterns(cls, patterns: DataFrame, traits: Sequence[Trait], penalty: float = 2.0) -> Scorecard:
         """Learn from counts of `examples` and `positives`. `penalty` pulls the points of rare levels toward 0."""
         counts = level_counts(patterns, traits, "examples")
-        base, weights = _fit_weights(patterns, traits, counts, penalty)
+        base, weights, regularization = _fit_weights(patterns, traits, counts, penalty)
         points = {}
         for trait, weight, count in zip(traits, weights, counts):
             average = weight @ count / max(count.sum(), 1)
             points[trait.name] = dict(zip(trait.levels, np.around(weight - average, PRECISION).tolist()))
             base += average
-        return cls(float(np.around(base, PRECISION)), points)
+        return cls(float(np.around(base, PRECISION)), points, regularization)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:
@@ -111,12 +115,13 @@ class Scorecard:
         points = {}
         for line in lines:
             points.setdefault(line.trait, {})[line.level] = line.points
-        return cls(first.points, points)
+        return cls(first.points, points, first.regularization)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The card as a table, which is also how it is saved. The first line is the base."""
         lines = [(trait, level, value) for trait, levels in self.points.items() for level, value in levels.items()]
-        numbered = [(number, *line) for number, line in enumerate([(None, None, self.base), *lines])]
+        lines.insert(0, (None, None, self.base))
+        numbered = [(number, *line, self.regularization) for number, line in enumerate(lines)]
         return small_frame(spark, numbered, self.SCHEMA).coalesce(1)
 
     def probability(self) -> Column:
@@ -142,25 +147,25 @@ class Scorecard:
 
 def _fit_weights(
     patterns: DataFrame, traits: Sequence[Trait], counts: Sequence[np.ndarray], penalty: float
-) -> tuple[float, list[np.ndarray]]:
-    """The intercept and each trait's weights. With nothing to tell apart, all rows get the same smoothed odds."""
+) -> tuple[float, list[np.ndarray], float]:
+    """The intercept, each trait's weights and the penalty used. With nothing to tell apart, all rows get equal odds."""
     positives = patterns.agg(F.sum("positives")).first()[0] or 0
     negatives = counts[0].sum() - positives
     sizes = [len(count) for count in counts]
-    intercept, weights = log((positives + 1) / (negatives + 1)), np.zeros(sum(sizes))
+    intercept, weights, used = log((positives + 1) / (negatives + 1)), np.zeros(sum(sizes)), 0.0
     # A level that all rows or none have can't be told from the intercept, and would make the fit singular.
     varying = np.flatnonzero(np.concatenate([(count > 0) & (count < count.sum()) for count in counts])).tolist()
     if positives and negatives and varying:
         # Spark weighs the penalty against the mean curvature of the loss, which grows with the rarer outcome.
         regularization = max(penalty * (1 / negatives + 1 / positives), LEAST_REGULARIZATION)
-        intercept, weights[varying] = _fit_logistic(patterns, traits, varying, regularization)
-    return intercept, np.split(weights, np.cumsum(sizes)[:-1])
+        intercept, weights[varying], used = _fit_logistic(patterns, traits, varying, regularization)
+    return intercept, np.split(weights, np.cumsum(sizes)[:-1]), used
 
 
 def _fit_logistic(
     patterns: DataFrame, traits: Sequence[Trait], levels: list[int], regularization: float
-) -> tuple[float, np.ndarray]:
-    """The intercept and the weights of `levels`, which are counted through all traits.
+) -> tuple[float, np.ndarray, float]:
+    """The intercept, the weights of `levels`, which are counted through all traits, and the penalty used.
 
     Reweighted least squares needs only a handful of passes over the patterns.
     """
@@ -186,7 +191,7 @@ def _fit_logistic(
         for strength in regularization * 10.0 ** np.arange(10):
             model = regression.setRegParam(strength).fit(encoded)
             if model.coefficients.norm(np.inf) < DIVERGED:
-                return model.intercept, model.coefficients.toArray()
+                return model.intercept, model.coefficients.toArray(), float(strength)
     finally:
         encoded.unpersist()
     raise ArithmeticError("The scorecard's fit diverges under any penalty")
