@@ -57,17 +57,18 @@ def fingerprint_documents(docs: DataFrame, sizes: ChunkSizes = DEFAULT_SIZES) ->
 def chunk_fingerprint(text: Column, sizes: ChunkSizes = DEFAULT_SIZES) -> Column:
     """The distinct chunks of a text, sorted."""
 
+    def fingerprint(chunks: list[bytes]) -> np.ndarray:
+        digests = [xxh3_64_intdigest(chunk) & ~LENGTH_MASK | len(chunk) for chunk in chunks]
+        return np.unique(np.array(digests, np.uint64).view(np.int64))
+
     def fingerprint_texts(texts: pa.Array) -> list[np.ndarray]:
-        return [
-            np.unique(np.array([xxh3_64_intdigest(chunk) & ~LENGTH_MASK | len(chunk) for chunk in chunks], "u8").view("i8"))
-            for chunks in split_into_chunks(texts.fill_null(""), sizes)
-        ]
+        return [fingerprint(chunks) for chunks in split_into_chunks(texts.fill_null(""), sizes)]
 
     return batch_udf(fingerprint_texts, "array<long>", size=1 << 17)(text)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The share of one fingerprint's bytes that lie in chunks of another. An empty one is contained only in its like."""
+    """The share of one fingerprint's bytes in chunks of another. An empty one is contained only in an empty one."""
 
     def weight(chunks: Column) -> Column:
         return F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + chunk.bitwiseAND(LENGTH_MASK))

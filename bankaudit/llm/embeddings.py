@@ -58,11 +58,13 @@ def near_duplicate_vectors(
     )
     count, dimension = nodes.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     filters = max(FILTERS_PER_VECTOR * count, FEWEST_FILTERS)
-    code = rows.sparkSession.sparkContext.broadcast(ProductCode.design(dimension or 0, filters, min_cosine, recall, seed))
+    code = ProductCode.design(dimension or 0, filters, min_cosine, recall, seed)
+    code = rows.sparkSession.sparkContext.broadcast(code)
 
     bundles = materialize(_bundles(nodes, code), "bundles")
     verified = materialize(_verify(_meeting_bundles(bundles, code, min_cosine), bundles, min_cosine), "links")
-    labelled = with_component_ids(nodes.drop("vector"), verified.where("node <> root").selectExpr("root AS a", "node AS b"))
+    forest = verified.where("node <> root").selectExpr("root AS a", "node AS b")
+    labelled = with_component_ids(nodes.drop("vector"), forest)
     linked = labelled.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     return (
         join_parent(rows.drop("vector"), linked, ["hash", "second_hash"])
@@ -119,7 +121,8 @@ def _meeting_bundles(bundles: DataFrame, code: Broadcast, min_cosine: float) ->
         passed.toDF("cap", "length", side, f"low_{side}", f"high_{side}", f"radius_{side}") for side in ("a", "b")
     )
     distance = "bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b) - radius_a - radius_b"
-    meeting = join_in_tiles(left, right, ["cap", "length"]).where(f"a < b AND {distance} <= {sketch_tolerance(min_cosine)}")
+    may_link = f"a < b AND {distance} <= {sketch_tolerance(min_cosine)}"
+    meeting = join_in_tiles(left, right, ["cap", "length"]).where(may_link)
     return meeting.select("a", "b").distinct().union(bundles.where("size(node) > 1").select("bundle", "bundle"))
 
 

@@ -49,7 +49,7 @@ class WaveletTree:
             arranged[self._descend(depth, remaining, np.arange(self._starts[first], len(sequence)))] = remaining
 
     def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols plus that of equal ones before each of `positions[..., i]`, for `symbols[i]`."""
+        """For `symbols[i]`, the number of smaller symbols plus that of equal ones before `positions[..., i]`."""
         order = np.argsort(symbols)
         symbols, moving = symbols[order], positions.take(order, axis=-1)
         for depth, (first, *_) in enumerate(self._levels):

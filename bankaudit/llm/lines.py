@@ -23,6 +23,7 @@ from bankaudit.sources.scratch import materialize, scratch_folder
 MIN_KEY_LENGTH = 10
 WHITE_SPACE = " \t\n\v\f\r"
 
+_RUN_COLUMNS = "hash binary, holder long, batch long"
 _HOLDER = f"coalesce(doc_id, {2**63 - 1})"
 
 
@@ -104,7 +105,7 @@ class SeenLines:
         return f"{self._folder}/{run.name()}"
 
     def _table(self, run: Run) -> BucketedTable:
-        return BucketedTable(self._spark, self._path(run), "hash binary, holder long, batch long", ["hash"], run.buckets)
+        return BucketedTable(self._spark, self._path(run), _RUN_COLUMNS, ["hash"], run.buckets)
 
 
 def repeats_in_batch(docs: DataFrame, seen: SeenLines, batch: int, min_length: int = MIN_KEY_LENGTH) -> DataFrame:

@@ -108,8 +108,8 @@ class _Terms:
 def _spans_by_document(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     mentions = _mentions(docs, policy)
     kind = F.when(F.col("disclosure") >= policy.remove_at, ALIAS).otherwise(HINT).alias("kind")
-    risky = _disclosures(docs, mentions, policy).where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
-    risky = materialize(risky.select("term", kind), "risky-terms")
+    is_risky = F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)
+    risky = materialize(_disclosures(docs, mentions, policy).where(is_risky).select("term", kind), "risky-terms")
     disclosing = join_parent(_occurrences(docs, HashScreen(risky, "term"), policy), risky, "term", "inner")
 
     precedence = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")).alias("precedence")
@@ -157,8 +157,8 @@ def _mentions(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
                 yield dict(zip([*keys.schema.names, *Identifier._fields], [*keys.columns, *zip(*found)]), near=near)
 
     texts = keyed_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    schema = "doc_id long, row_hash long, text_hash long, kind string, start int, end int, value string, near array<long>"
-    found = map_batches(texts, find_mentions, schema)
+    mention = "kind string, start int, end int, value string, near array<long>"
+    found = map_batches(texts, find_mentions, f"doc_id long, row_hash long, text_hash long, {mention}")
     return materialize(found.withColumn("entity", F.xxhash64("kind", "value")).drop("value"), "mentions")
 
 

@@ -105,7 +105,8 @@ def train_model(docs: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         class_masses[crc32(word[-SUFFIX_LENGTH:].encode()) % settings.classes] -= mass
 
     documents = docs.count()
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(WordIndex(words), frequent_counts, len(own_masses), class_masses))
+    vocabulary = Vocabulary(WordIndex(words), frequent_counts, len(own_masses), class_masses)
+    vocabulary = spark.sparkContext.broadcast(vocabulary)
     masses = np.concatenate([[documents + 1], class_masses, own_masses])
     network = LogBilinearModel.untrained(masses / masses.sum(), settings.context, settings.width, settings.seed)
     for number in range(settings.passes):
@@ -171,7 +172,8 @@ def _train_and_average(
             own.train(own.contexts(symbols, bounds), symbols, random)
             seen += len(symbols)
         if seen:
-            yield {"place": np.arange(own.state.size), "value": own.state.ravel(), "seen": np.full(own.state.size, seen)}
+            values = own.state.ravel()
+            yield {"place": np.arange(len(values)), "value": values, "seen": np.full(len(values), seen)}
 
     trained = map_batches(texts.select("text"), train_on_part, "place int, value double, seen double")
     averages = trained.groupBy("place").agg(F.expr("sum(value * seen) / sum(seen)")).toArrow()

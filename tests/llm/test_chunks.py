@@ -22,7 +22,8 @@ def chunked_byte_by_byte(text, sizes=chunks.DEFAULT_SIZES):
 @pytest.mark.parametrize("sizes", [chunks.DEFAULT_SIZES, chunks.ChunkSizes(100, 512, 1000, 2)])
 def test_chunks_equal_those_of_a_rolling_hash(sizes):
     texts = [text or "" for _, text in odd_rows()]
-    assert list(chunks.split_into_chunks(pa.array(texts), sizes)) == [chunked_byte_by_byte(text, sizes) for text in texts]
+    expected = [chunked_byte_by_byte(text, sizes) for text in texts]
+    assert list(chunks.split_into_chunks(pa.array(texts), sizes)) == expected
 
 
 def test_normalisation_narrows_the_lengths():

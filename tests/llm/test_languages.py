@@ -22,7 +22,7 @@ def learned_from(spark, rows):
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(lang, written_in(lang, 200, seed)) for lang, count in zip(SYLLABLES, (30, 5, 2)) for seed in range(1, count)]
+    rows = [(lang, written_in(lang, 200, n)) for lang, count in zip(SYLLABLES, (30, 5, 2)) for n in range(1, count)]
     return learned_from(spark, [*rows, (None, "unlabelled"), ("aa", None), ("dd", "123")])
 
 
@@ -47,7 +47,8 @@ def test_the_shares_maximise_the_likelihood_unless_the_penalty_forbids():
     likelihoods = np.array([[1.0] * 70 + [0.05] * 30, [0.1] * 70 + [1.0] * 30], np.float32)
     grid = np.linspace(0, 1, 1001)
     best = grid[np.log(np.stack([grid, 1 - grid], 1) @ likelihoods).sum(axis=1).argmax()]
-    assert languages.select_mixture(likelihoods, np.array([0, 100]), 5)[:, 0] == pytest.approx([best, 1 - best], abs=2e-3)
+    shares = languages.select_mixture(likelihoods, np.array([0, 100]), 5)
+    assert shares[:, 0] == pytest.approx([best, 1 - best], abs=2e-3)
     assert languages.select_mixture(likelihoods, np.array([0, 100]), 100)[:, 0].tolist() == [1, 0]
 
 

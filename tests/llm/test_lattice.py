@@ -28,7 +28,7 @@ def test_ids_are_sentencepieces_own(spark, spread_out, pieces, library):
     texts = [
         *(" ".join(known[start : start + 50]) for start in range(0, len(known), 50)),
         *("".join(draw.choices(known[: draw.choice([500, 5000, len(known)])], k=20)) for _ in range(1500)),
-        *("".join(draw.choices(letters, k=60)) for letters in ["ab", "ls", "ein", "-=*", ". ", "оне"] for _ in range(60)),
+        *("".join(draw.choices(few, k=60)) for few in ["ab", "ls", "ein", "-=*", ". ", "оне"] for _ in range(60)),
         *(f"a{mark * count}b" for mark in " -=.*_#/\n\tox" for count in range(1, 70)),
         "a▁b <s> </s> <unk> <0x41> 🦩 ᚠᚢ",
     ]
@@ -47,7 +47,8 @@ def test_odd_rows_come_back_as_they_were(spark, pieces, library):
 
 
 def test_decoding_skips_what_is_no_text(spark, pieces, library):
-    ids = small_frame(spark, [(None,), ([],), ([1, *library.encode("ok"), None, -5, 99_999, 3 + 0xFF, 2],)], "ids array<int>")
+    junk = [1, *library.encode("ok"), None, -5, 99_999, 3 + 0xFF, 2]
+    ids = small_frame(spark, zip([None, [], junk]), "ids array<int>")
     assert [text for (text,) in ids.select(lattice.decode(ids.ids, pieces)).collect()] == [None, "", "ok�"]
 
 
@@ -68,7 +69,8 @@ def test_a_unigram_model_gets_the_most_likely_path_without_python(spark):
     found = dict(encoded.collect())
     assert found.pop("aé") == [300, 3 + 0xC3, 3 + 0xA9]
     assert all("".join(spelled[each - 300] for each in ids) == word for word, ids in found.items())
-    assert {word: sum(scores[spelled[each - 300]] for each in ids) for word, ids in found.items()} == pytest.approx(best)
+    totals = {word: sum(scores[spelled[each - 300]] for each in ids) for word, ids in found.items()}
+    assert totals == pytest.approx(best)
     assert "Python" not in final_plan(encoded) and "BroadcastHashJoin" in final_plan(encoded)
 
 

@@ -16,12 +16,14 @@ def brute_force(rows):
     ranked = [(float("inf") if doc_id is None else doc_id, doc_id, (text or "").split("\n")) for doc_id, text in rows]
     first = {key(line): rank for rank, _, own in sorted(ranked, key=lambda row: -row[0]) for line in own}
     kept = [[line for line in own if len(key(line)) < 10 or first[key(line)] == rank] for rank, _, own in ranked]
-    return Counter((doc_id, len(own), len(own) - len(left), "\n".join(left)) for (_, doc_id, own), left in zip(ranked, kept))
+    return Counter(
+        (doc_id, len(own), len(own) - len(left), "\n".join(left)) for (_, doc_id, own), left in zip(ranked, kept)
+    )
 
 
 def boilerplate_rows():
     draw = random.Random(0)
-    pool = [*(prose(4, seed) for seed in range(40)), "", "123456789", "123456789é", "École supérieure", "école supérieure"]
+    pool = [*(prose(4, n) for n in range(40)), "", "123456789", "123456789é", "École supérieure", "école supérieure"]
     forms = [str, lower_ascii, " \t{}\r".format, "\x0b{}\x0c".format, "{}\xa0".format]
     return [(n, "\n".join(draw.choice(forms)(line) for line in draw.choices(pool, k=n % 9))) for n in range(80)]
 

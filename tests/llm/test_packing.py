@@ -40,7 +40,8 @@ def test_a_tokenizer_that_encodes_white_space_is_refused():
 
 def test_every_piece_goes_where_the_sum_of_squares_is_smallest():
     def squares_after(chosen, length):
-        return sum(n**2 for gap, n in Counter(gap - length * (own == chosen) for own, gap in gaps.items()).items() if gap)
+        counts = Counter(gap - length * (own == chosen) for own, gap in gaps.items())
+        return sum(count**2 for gap, count in counts.items() if gap)
 
     draw, packer, gaps = random.Random(0), packing.SumOfSquaresPacker(30), {}
     for length in draw.choices(range(1, 31), k=400):
@@ -54,7 +55,8 @@ def test_every_piece_goes_where_the_sum_of_squares_is_smallest():
 def test_sequences_are_gapless_and_nearly_as_few_as_possible(spark):
     draw = random.Random(1)
     rows = [(number // 2, min(512, 1 + int(draw.lognormvariate(4.2, 1))), "x", None) for number in range(6000)]
-    packed = packing.pack(small_frame(spark, rows, "doc_id long, length long, shard string, offset int"), 3, 512).collect()
+    pieces = small_frame(spark, rows, "doc_id long, length long, shard string, offset int")
+    packed = packing.pack(pieces, 3, 512).collect()
     assert Counter(row[:3] for row in packed) == Counter(row[:3] for row in rows)
     sequences = defaultdict(list)
     for row in packed:

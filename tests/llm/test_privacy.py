@@ -48,7 +48,7 @@ def rows():
 
 def test_identifiers_are_the_plain_patterns_matches():
     draw = random.Random(0)
-    parts = [*"a._-+@@.. ()é", "1", "25", "256", "007", "1.2.3", "4111 1111", "1111-1111", "+1 (555)", "010-2030", "b.c"]
+    parts = [*"a._-+@@.. ()é", *"1|25|256|007|1.2.3|4111 1111|1111-1111|+1 (555)|010-2030|b.c".split("|")]
     seen = set()
     for text in ("".join(draw.choices(parts, k=30)) for _ in range(20_000)):
         expected = [

@@ -15,7 +15,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def as_documents(spark, rows):
-    return small_frame(spark, [(own, text, "xx" if own else None, None, text and len(text) or 0) for own, text in rows], SCHEMA)
+    return small_frame(spark, [(own, text, "xx" if own else None, None, len(text or "")) for own, text in rows], SCHEMA)
 
 
 @pytest.mark.parametrize(

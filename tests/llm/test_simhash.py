@@ -63,7 +63,8 @@ def test_crowded_buckets_lose_no_pair(spark, max_bits):
     unstable = [1 << bit for bit in [*range(10), 30, 31, 45, 62]]
     prints = sorted({-0x1234_5678_9ABC_DEF0 ^ sum(draw.sample(unstable, draw.randint(0, 6))) for _ in range(500)})
     found = simhash.near_pairs(small_frame(spark, zip(prints), "fingerprint long"), max_bits, bucket_size=8)
-    assert bag(found, "a", "b") == Counter((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_bits)
+    expected = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_bits]
+    assert bag(found, "a", "b") == Counter(expected)
 
 
 def test_no_rows(spark):
