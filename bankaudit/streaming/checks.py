@@ -92,7 +92,7 @@ class TakenValues(StreamJob):
                 F.expr("min(holder) FILTER (WHERE place = 2) AS second"),
             )
         )
-        duplicates = self._values.upsert(values, number).where("occurrences > 1")
+        duplicates = self._values.upsert(values.repartitionByRange("value_hash"), number).where("occurrences > 1")
         self._findings.upsert(
             duplicates.selectExpr("*", "first.customer_id AS first_customer_id", "second.loaded_at AS duplicate_since"),
             number,
