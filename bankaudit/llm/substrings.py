@@ -148,7 +148,9 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
             if len(earlier) < len(shard):
                 yield from _search_shard(shard.filter(shard["text"].is_valid()), window)
 
-    return map_batches(passages.repartition("route").sortWithinPartitions("route"), search_shards, _PASSAGES)
+    # With a full order, a task that is run again cuts the same shards and forwards the same windows.
+    routed = passages.repartition("route").sortWithinPartitions("route", "row_hash", "start", "end")
+    return map_batches(routed, search_shards, _PASSAGES)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
