@@ -1,4 +1,5 @@
 import os
+from threading import Event, Thread
 
 import pytest
 
@@ -32,6 +33,25 @@ def spread_out(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Ten times over, make Spark forget all shuffle output, as it does when the executor that held it is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def lose_output():
+        for _ in range(10):
+            if finished.wait(0.5):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose_output)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.getenv("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")

@@ -1,32 +1,11 @@
 """Jobs that slice, number or iterate give the same answer when shuffle output keeps vanishing under them."""
 
-from threading import Event, Thread
-
 import pytest
 
 from bankaudit.cli import named_queries
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Ten times over, make Spark forget all shuffle output, as it does when the executor that held it is lost."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def lose_output():
-        for _ in range(10):
-            if finished.wait(0.5):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose_output)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["rolling_limit_breaches", "raise_alerts", "customer_identity_clusters"])
 def test_lost_work_is_redone_exactly(spark, spread_out, losing_executors, awkward_dir, name):
     assert_matches_sql(named_queries()[name](spark, awkward_dir), name, awkward_dir)
