@@ -164,7 +164,8 @@ def _train_and_average(
     """Each task's model counts in proportion to the tokens that it has seen."""
 
     def train_on_part(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        own, seen = replace(network, state=network.state.copy()), 0
+        # A plain copy would keep the unpickled dtype, for which numpy adds at indices many times more slowly.
+        own, seen = replace(network, state=network.state.astype(np.float32)), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for batch in in_parts(batches, WORD_BATCH_BYTES):
             words = _tokens(batch["text"])
