@@ -1,10 +1,4 @@
 -- The quality report over the rows that arrived before the time in `cutoff`.
-WITH bank_customer AS (FROM bank_customer WHERE loaded_at < (FROM cutoff)),
-     bank_account AS (FROM bank_account WHERE loaded_at < (FROM cutoff)),
-     bank_card AS (FROM bank_card WHERE loaded_at < (FROM cutoff)),
-     merchant AS (FROM merchant WHERE loaded_at < (FROM cutoff)),
-     device AS (FROM device WHERE loaded_at < (FROM cutoff)),
-     authentication_log AS (FROM authentication_log WHERE loaded_at < (FROM cutoff)),
-     payment_transaction AS (FROM payment_transaction WHERE loaded_at < (FROM cutoff)),
-     fraud_alert AS (FROM fraud_alert WHERE loaded_at < (FROM cutoff))
+WITH periods(since, until) AS (SELECT TIMESTAMP '-infinity', * FROM cutoff),
+{{_tables_in_periods}}
 SELECT * FROM ({{quality_report}})

@@ -3,6 +3,7 @@ from math import ceil, sqrt
 
 import pytest
 
+from bankaudit.operators.reports import run_checks
 from bankaudit.plans import daily, intraday, queries
 from bankaudit.quality import suites
 from bankaudit.quality.quarantine import REASON, separate
@@ -143,3 +144,15 @@ def test_quarantine_follows_required_links_and_clears_optional_ones(spark, tmp_p
     set_aside = separation.quarantined["payment_transaction"].drop(REASON)
     assert values(set_aside) == values(tables["payment_transaction"].where("transaction_id = 2").distinct())
     assert values(separation.kept["payment_transaction"], "transaction_id", "card_id") == [(1, None)]
+
+
+def test_dirty_snapshots_are_stored_once_and_judged_like_the_whole_source(spark, tiny_dir):
+    runs = queries.daily_run_accumulating(spark, tiny_dir)
+    distinct = {table.name: ParquetTables(spark, tiny_dir)[table.name].distinct() for table in BANK_TABLES}
+    whole = run_checks(spark, distinct, suites.quality_checks("UNICODE_CI_AI"))
+
+    appended = runs.where("stage = 'load'").groupBy("table_name").sum("new_rows")
+    assert dict(values(appended)) == {name: rows.count() for name, rows in distinct.items()}
+    last = runs.where("run_number = 2 AND stage = 'quality'")
+    assert values(last, "check_order", "violations") == values(whole, "check_order", "violations")
+    assert values(runs.where("stage = 'audit'"), "status", "violations") == [("SKIPPED", None)] * 6
