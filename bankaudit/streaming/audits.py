@@ -19,7 +19,6 @@ from bankaudit.operators.pruning import ranges_covering
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import AUTH_LOG, DATE, ID, MONEY, MONEY_TOTAL, PAYMENT, TEXT, TIME, Tables, struct_of
 from bankaudit.sources.commits import AppendTable, KeyedTable
-from bankaudit.sources.scratch import materialize
 from bankaudit.streaming.base import Journal, StreamJob, add_to_totals, day_span
 
 
@@ -147,8 +146,7 @@ class SlidingLimitWatch(StreamJob):
         payments = payments.withColumn("slide", floor_time("transaction_date", self._slide))
         cited_logs = {AUTH_LOG.name: self._tables[AUTH_LOG.name].where(ranges_covering(payments, "auth_log_id"))}
         spending = by_customer(with_spending(payments, cited_logs, self._policy), self._tables, SPENDING, "slide")
-        spending = materialize(spending.withColumn("day", day_of("slide")), "spending")
-        changed = add_to_totals(self._slides, spending, SPENDING, number)
+        changed = add_to_totals(self._slides, spending.withColumn("day", day_of("slide")), SPENDING, number)
         nearby = F.col("day").between(*day_span(changed, "slide", self._policy.look_back))
 
         # A customer's windows are judged again from the first to the last that holds a changed slide.

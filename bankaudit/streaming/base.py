@@ -26,7 +26,7 @@ from bankaudit.operators.frames import Measures, aggregate, conform
 from bankaudit.schema import DATE, Table
 from bankaudit.sources.commits import AppendTable, KeyedTable
 from bankaudit.sources.parquet import table_path
-from bankaudit.sources.scratch import scratch_scope
+from bankaudit.sources.scratch import materialize, scratch_scope
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
@@ -113,6 +113,8 @@ def add_to_totals(totals: KeyedTable, rows: DataFrame, measures: Measures, numbe
     `derived` are further columns of the table, which are worked out anew from the totals.
     """
     added = aggregate(rows, totals.key, measures)
-    earlier = totals.rows_for(rows, before=number).drop(*derived)
-    merged = aggregate(added.unionByName(earlier), totals.key, measures)
-    return totals.upsert(merged.withColumns(derived), number)
+    if number:
+        added = materialize(added, "added")
+        earlier = totals.rows_for(added, before=number).drop(*derived)
+        added = aggregate(added.unionByName(earlier), totals.key, measures)
+    return totals.upsert(added.withColumns(derived), number)
