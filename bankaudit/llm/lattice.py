@@ -8,6 +8,7 @@ Documents then get their words' ids: those of frequent words by a bounded broadc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from math import ceil
 
 import numpy as np
@@ -15,63 +16,66 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from bankaudit.llm.arrays import WordIndex, Words, bounds_of, cut_bytes, list_array, utf8_bytes
-from bankaudit.llm.piece_table import SPACE_MARK, PieceTable
-from bankaudit.llm.rows import ROW_KEY, WORD_BATCH_BYTES, attach, keyed_texts, most_frequent, settle, word_counts
-from bankaudit.llm.tasks import batch_udf, in_parts, map_batches
+from bankaudit.llm.piece_table import SPACE_MARK, PieceTable, byte_pairs
+from bankaudit.llm.rows import ROW_KEY, attach, keyed_texts, most_frequent, settle, word_counts
+from bankaudit.llm.tasks import batch_udf, in_parts, map_batches, slices_of
 from bankaudit.operators.frames import small_frame
-from bankaudit.session import shuffle_partitions
+from bankaudit.session import settings, shuffle_partitions
 from bankaudit.sources.scratch import scratch_folder, scratch_scope
 
 MODEL = "piece_bpe_32k.model"
 LONGEST_WORD_BYTES = 1024
-WORDS_PER_TASK = 30_000
+WORDS_PER_TASK = 20_000
 UNKNOWN_PENALTY = 10
 """How far below the least likely piece a unigram model scores a character that it lacks."""
 
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
-def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_words: int = 1 << 20) -> DataFrame:
-    """Each document's `text` and its `ids`, without marks for its start and end. A null or empty text has none.
 
-    The ids are SentencePiece's own, except that a word is cut every `LONGEST_WORD_BYTES`, which may change the
-    tokens at those cuts but not what they decode to. `broadcast_words` doesn't affect the result.
+def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_words: int = 1 << 19) -> DataFrame:
+    """Each document's `ids`, without marks for its start and end, and whether they decode to its text (`round_trip`).
+
+    A null or empty text has no ids. They are SentencePiece's own, except that a word is cut every
+    `LONGEST_WORD_BYTES`, which may change the tokens at those cuts but not what they decode to.
+    `broadcast_words` doesn't affect the result.
     """
     spark, texts, joined = docs.sparkSession, keyed_texts(docs), pieces.joined_bytes()
+    spellings = pa.array(pieces.spellings(), pa.binary())
 
     def split(batch: pa.Array) -> Words:
         return _split(batch, joined)
 
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in in_parts(batches, WORD_BATCH_BYTES):
+        for batch in in_parts(batches):
             words = split(batch["text"])
-            yield {name: batch[name] for name in ROW_KEY} | {"words": words.select(index.value.find(words.distinct) < 0)}
-
-    def look_up_ids(batch: pa.Array, rare: pa.ListArray) -> pa.ListArray:
-        words = split(batch)
-        rare_words, rare_ids = rare.flatten().flatten()
-        places = index.value.find(words.distinct)
-        ids = pc.coalesce(
-            frequent_ids.value.take(pa.array(places, mask=places < 0)),
-            rare_ids.cast(frequent_ids.value.type).take(pc.index_in(words.distinct, rare_words.cast(pa.large_string()))),
-        )
-        spelled, bounds = words.spell(ids.flatten().to_numpy(), bounds_of(pc.list_value_length(ids).to_numpy()))
-        return list_array(bounds, spelled)
+            is_rare = index.value.find(words.distinct) < 0
+            yield {name: batch[name] for name in ROW_KEY} | {"words": words.select(is_rare)}
+
+    def look_up_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in _decompressed(batches):
+            ids = _spell(split(batch["text"]), index.value, frequent_ids.value, batch["rare"].flatten())
+            round_trip = pc.equal(_decode(ids, spellings), batch["text"].cast(pa.large_binary()))
+            yield {"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip}
 
     folder = scratch_folder(spark, "rare-words")
     with scratch_scope():
         counts = settle(word_counts(texts, split), scratch_folder(spark, "words"))
         tasks = max(shuffle_partitions(spark), ceil(counts.count() / WORDS_PER_TASK))
-        lexicon = settle(encode_words(counts.repartition(tasks, "word"), pieces), scratch_folder(spark, "lexicon"))
-        frequent = most_frequent(lexicon, broadcast_words).drop("count").toArrow()
+        with settings(spark, {_GROUPS_IN_MEMORY: 2 * WORDS_PER_TASK}):
+            lexicon = settle(encode_words(counts.repartition(tasks, "word"), pieces), scratch_folder(spark, "lexicon"))
+        frequent = most_frequent(lexicon.where("count > 1"), broadcast_words).drop("count").toArrow()
         index = spark.sparkContext.broadcast(WordIndex(frequent["word"].combine_chunks()))
         frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
 
         listed = map_batches(texts, list_rare_words, "doc_id long, row_hash long, words array<string>")
-        used = listed.select(*ROW_KEY, F.explode(F.array_distinct("words")).alias("word")).join(lexicon, "word")
-        rare = settle(used.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("word", "ids")).alias("rare")), folder)
-    ids = batch_udf(look_up_ids, "array<int>", WORD_BATCH_BYTES)("text", "rare")
-    return attach(texts, rare).select("doc_id", "text", ids.alias("ids"))
+        used = listed.select(*ROW_KEY, F.posexplode("words").alias("place", "word")).join(lexicon, "word")
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+        rare = settle(used.groupBy(*ROW_KEY).agg(in_order.alias("rare")), folder)
+    compressed = map_batches(texts, _compressed, "doc_id long, row_hash long, size long, packed binary")
+    return map_batches(attach(compressed, rare), look_up_ids, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decode(ids: Column, pieces: PieceTable) -> Column:
@@ -82,63 +86,54 @@ def decode(ids: Column, pieces: PieceTable) -> Column:
     spellings = pa.array(pieces.spellings(), pa.binary())
 
     def spell_ids(lists: pa.ListArray) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        data, ends = utf8_bytes(spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))))
-        spelled = cut_bytes(data, ends[bounds_of(pc.list_value_length(lists).fill_null(0))], pa.large_binary())
-        spelled = pc.replace_substring_regex(spelled, "^ ", "", max_replacements=1)
-        return pc.if_else(lists.is_valid(), spelled, None)
+        return _decode(lists, spellings)
 
     return F.make_valid_utf8(batch_udf(spell_ids, "binary")(ids).cast("string"))
 
 
 def encode_words(words: DataFrame, pieces: PieceTable) -> DataFrame:
     """Add the `ids` of each distinct, non-empty `word`. Of equally good paths, that with the longer last piece wins."""
-    edges, weight = _edges_and_weight(words, pieces)
+    edges, fold = _edges_and_fold(words, pieces)
     substrings = (
-        words.select(F.struct("*").alias("entry"), "word")
-        .selectExpr("*", "length(word) AS size")
-        .selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        words.selectExpr("*", "explode(sequence(0, length(word) - 1)) AS start")
         .selectExpr("*", f"substring(word, start + 1, {pieces.longest()}) AS rest")
         .selectExpr("*", "explode(sequence(start + 1, start + length(rest))) AS end")
-        .selectExpr("entry", "word", "start", "end", "left(rest, end - start) AS piece")
+        .select(*words.columns, "start", "end", F.expr("left(rest, end - start) AS piece"))
     )
     # The piece table is as large as the model's vocabulary. A character that it lacks is an edge without an id.
     lattice = substrings.join(F.broadcast(edges), "piece", "left").where("id IS NOT NULL OR end = start + 1")
     edge = F.struct("end", "start", *edges.columns[1:])
-    by_word = lattice.groupBy("word", "entry").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return by_word.select("entry.*", F.expr(_best_path(weight, pieces.first_byte_id)).alias("ids"))
+    by_word = lattice.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return by_word.select(*words.columns, F.expr(_best_path(fold, pieces.first_byte_id)).alias("ids"))
 
 
-def _edges_and_weight(words: DataFrame, pieces: PieceTable) -> tuple[DataFrame, str]:
-    """The piece table, and the weight of the path that `edge` ends, null if it can't, given `best` by position."""
+def _edges_and_fold(words: DataFrame, pieces: PieceTable) -> tuple[DataFrame, str]:
+    """The piece table, and the start and step of `best`, the last edge of the best path to each position."""
     if pieces.is_bpe:
-        schema = "piece string, id int, number int, tail int, lowest int, highest int"
+        rows, schema = pieces.merge_conditions(), "piece string, id int, number int, tail int, lowest int, highest int"
         before = "best[edge.end - edge.tail].number"
         comes_about = f"edge.end = edge.start + 1 OR {before} >= edge.lowest AND {before} <= edge.highest"
-        rows, weight = pieces.merge_conditions(), f"IF({comes_about}, double(edge.end - edge.start), NULL)"
+        step = f"IF(size(best) = edge.end AND ({comes_about}), concat(best, array(edge)), best)"
     else:
-        schema = "piece string, id int, number int, score double"
-        rows = ((piece, number, number, pieces.scores[piece]) for piece, number in pieces.ids.items())
-        weight = f"best[edge.start].weight + coalesce(edge.score, {min(pieces.scores.values()) - UNKNOWN_PENALTY}D)"
-    return small_frame(words.sparkSession, rows, schema), weight
-
-
-def _best_path(weight: str, first_byte_id: int) -> str:
+        rows = ((piece, number, pieces.scores[piece]) for piece, number in pieces.ids.items())
+        schema = "piece string, id int, score double"
+        total = f"best[edge.start].score + coalesce(edge.score, {min(pieces.scores.values()) - UNKNOWN_PENALTY}D)"
+        reached = f"struct(edge.end AS end, edge.start AS start, edge.id AS id, {total} AS score)"
+        is_best = f"size(best) = edge.end OR {total} > best[edge.end].score"
+        step = f"IF({is_best}, concat(slice(best, 1, edge.end), array({reached})), best)"
+    edges = small_frame(words.sparkSession, rows, schema)
+    origin = ", ".join(f"CAST(0 AS {kind}) AS {name}" for name, kind in edges.dtypes[1:])
+    return edges, f"array(struct(0 AS end, 0 AS start, {origin})), (best, edge) -> {step}"
+
+
+def _best_path(fold: str, first_byte_id: int) -> str:
     """Viterbi as two folds: forwards over the `edges` by their ends, and back from the word's end along the best."""
     byte_ids = f"""transform(
         regexp_extract_all(hex(substring(word, place, 1)), '..', 0), byte -> int(conv(byte, 16, 10)) + {first_byte_id}
     )"""
     return f"""aggregate(
         edges,
-        array(struct(0D AS weight, 0 AS start, int(NULL) AS id, int(NULL) AS number)),
-        (best, edge) -> IF(
-            {weight} > IF(size(best) > edge.end, best[edge.end].weight, double('-inf')),
-            concat(
-                IF(size(best) > edge.end, slice(best, 1, edge.end), best),
-                array(struct({weight} AS weight, edge.start AS start, edge.id AS id, edge.number AS number))
-            ),
-            best
-        ),
+        {fold},
         best -> aggregate(
             sequence(size(best) - 1, 1, -1),
             struct(size(best) - 1 AS reached, CAST(array() AS array<int>) AS ids),
@@ -155,12 +150,46 @@ def _best_path(weight: str, first_byte_id: int) -> str:
     )"""
 
 
+def _spell(words: Words, index: WordIndex, frequent_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
+    """`rare_ids` has an entry for each occurrence of a word that the index lacks, in their order."""
+    places = index.find(words.distinct)
+    ids = pa.concat_arrays([frequent_ids.take(pa.array(places, mask=places < 0)), rare_ids.cast(frequent_ids.type)])
+    entries = words.codes.copy()
+    entries[(places < 0)[words.codes]] = np.arange(len(places), len(ids))
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+    spelled, bounds = replace(words, codes=entries).spell(ids.flatten().to_numpy(), bounds_of(lengths))
+    return list_array(bounds, spelled)
+
+
+def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    data, ends = utf8_bytes(spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))))
+    spelled = cut_bytes(data, ends[bounds_of(pc.list_value_length(lists).fill_null(0))], pa.large_binary())
+    return pc.if_else(lists.is_valid(), pc.replace_substring_regex(spelled, "^ ", "", max_replacements=1), None)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Texts travel to their rare words in Zstandard, which takes a third less disk than the shuffle's own codec."""
+    compressor = ZstdCompressor(level=1)
+    for batch in in_parts(batches):
+        packed = map(compressor.compress, batch["text"].cast(pa.large_binary()).to_pylist())
+        yield {name: batch[name] for name in ROW_KEY} | {"size": pc.binary_length(batch["text"]), "packed": packed}
+
+
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = ZstdDecompressor()
+    for batch in batches:
+        for part in slices_of(batch["size"].to_numpy()):
+            texts = pa.array(map(decompressor.decompress, batch["packed"][part].to_pylist()), pa.string())
+            yield batch[part].append_column("text", texts)
+
+
 def _split(texts: pa.Array, joined_bytes: np.ndarray) -> Words:
     """The words of each text with a space put first. No token spans two of them."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")
     data, bounds = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " ")))
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~joined_bytes[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[1:-1] = ~joined_bytes[byte_pairs(data)]
     is_cut[bounds] = True
     (cuts,) = is_cut.nonzero()
     for word in np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES):

@@ -18,8 +18,11 @@ from math import inf
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from bankaudit.llm.arrays import utf8_bytes
+
 SPACE_MARK = "▁"
 
 
@@ -60,11 +63,11 @@ class PieceTable:
         return max(map(len, self.ids))
 
     def joined_bytes(self) -> np.ndarray:
-        """Whether two bytes, as 256 * first + second, can stand side by side within a token or a character."""
+        """For each of the `byte_pairs`, whether it can occur within a token or a character."""
         joined = np.zeros((256, 256), bool)
         joined[:, 0x80:0xC0] = True
-        for first, second in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
-            joined[first, second] = True
+        data, bounds = utf8_bytes(pa.array(list(self.ids)))
+        joined.ravel()[np.delete(byte_pairs(data), bounds[1:-1] - 1)] = True
         return joined.ravel()
 
     def spellings(self) -> list[bytes]:
@@ -108,3 +111,9 @@ class PieceTable:
             merge = Merge(*parts[place : place + 2], time)
             parts[place : place + 2] = [merge.left + merge.right]
         return merge
+
+
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """A number for each two neighbouring bytes of UTF-8. A leading byte says little, so the one after it stands in."""
+    telling = np.where(data >= 0xC0, np.roll(data, -1) | 0xC0, data)
+    return data[:-1].astype(np.uint16) << 8 | telling[1:]

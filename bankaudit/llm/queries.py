@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankaudit.llm import embeddings, identifiers, languages, lattice, lines, packing, privacy, scoring, simhash, substrings
+from bankaudit.llm import (
+    embeddings,
+    identifiers,
+    languages,
+    lattice,
+    lines,
+    packing,
+    privacy,
+    scoring,
+    simhash,
+    substrings,
+)
 from bankaudit.llm.piece_table import PieceTable
 from bankaudit.llm.rows import tokenizer_file
 from bankaudit.sources.parquet import read_as_stored
@@ -92,12 +103,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     pieces = PieceTable.load(tokenizer_file(lattice.MODEL))
-    return lattice.encode_documents(_documents(spark, data_dir), pieces).select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (lattice.decode(F.col("ids"), pieces) == F.col("text")).alias("round_trip"),
-    )
+    encoded = lattice.encode_documents(_documents(spark, data_dir), pieces)
+    return encoded.select("doc_id", F.array_size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def held_out(folds: int) -> Column:
