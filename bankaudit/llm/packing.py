@@ -7,6 +7,7 @@ random into shards, and each shard streams through the rule from its longest pie
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bankaudit.llm.arrays import Words, bounds_of, cut_bytes, owners, ranges, utf8_bytes
-from bankaudit.llm.rows import WORD_BATCH_BYTES, texts_of, tokenizer_file
+from bankaudit.llm.rows import texts_of, tokenizer_file
 from bankaudit.llm.tasks import in_parts, map_batches
 
 CAPACITY = 4096
@@ -83,7 +84,9 @@ def cut_into_pieces(
     tokenizer = docs.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer_path or tokenizer_file(TOKENIZER)))
 
     def tokenize_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in in_parts(batches, WORD_BATCH_BYTES):
+        # A task has one core. Left alone, the tokenizer starts a thread, with memory of its own, for every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for batch in in_parts(batches):
             ids, bounds = tokenizer.value.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)

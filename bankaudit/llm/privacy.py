@@ -76,7 +76,9 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = DEFAULT_PRIVACY) -> DataFr
     spans, rows = _spans_by_document(docs, policy), keyed_rows(docs)
     may_have_spans = HashScreen(spans, "row_hash").admits_column("row_hash")
     rewritten = batch_udf(rewrite_texts, "string")(whole_text("doc.text"), "spans")
-    return unpacked(rows.where(~may_have_spans)).union(unpacked(attach(rows.where(may_have_spans), spans), rewritten))
+    # The shuffle parts screening from rewriting, which in one stage would need two Python workers for every core.
+    affected = attach(rows.where(may_have_spans).repartition("row_hash"), spans)
+    return unpacked(rows.where(~may_have_spans)).union(unpacked(affected, rewritten))
 
 
 def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = DEFAULT_PRIVACY) -> DataFrame:

@@ -38,6 +38,7 @@ def map_batches(
         for columns in function(batches):
             arrays = [_as_type(columns[field.name], field.type) for field in arrow_schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, schema)
