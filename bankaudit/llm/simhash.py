@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bankaudit.llm.arrays import bounds_of, join_words, owners, ranges, split_words
-from bankaudit.llm.rows import ROW_KEY, attach, keyed_rows, row_key, unpacked, whole_text, with_component_ids
+from bankaudit.llm.rows import ROW_KEY, keyed_rows, row_key, unpacked, whole_text, with_component_ids
 from bankaudit.llm.tasks import batch_udf
 from bankaudit.operators.frames import small_frame, union_all
 from bankaudit.operators.joins import join_parent
@@ -69,7 +69,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """Exactly one row of each group of near duplicates: that with the smallest id, once even if it is repeated."""
     _, groups = _fingerprints_and_groups(docs, shingle_words, max_bits)
     firsts = groups.where("first_id = component_id").select("first_id.doc_id", "first_id.row_hash")
-    return unpacked(attach(keyed_rows(docs).dropDuplicates(ROW_KEY), firsts, "left_semi"))
+    # Without nulls the key serves a plain join, which shares the shuffle that removes repeated rows.
+    once_each = keyed_rows(docs).fillna(0, "doc_id").dropDuplicates(ROW_KEY)
+    return unpacked(once_each.join(firsts.fillna(0, "doc_id"), ROW_KEY, "left_semi"))
 
 
 def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, bucket_size: int = 128) -> DataFrame:

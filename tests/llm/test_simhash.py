@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from bankaudit.llm import simhash
 from bankaudit.operators.frames import small_frame
 from tests.llm.corpus import bag, components, documents, lower_ascii, odd_rows, prose, smallest_id, words_of
+from tests.support import final_plan
 
 UNSIGNED = 2**64 - 1
 
@@ -36,13 +37,14 @@ def test_groups_equal_brute_force(spark, spread_out, rows_and_groups):
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows_and_groups):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, spread_out, rows_and_groups):
     rows, _, groups = rows_and_groups
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = Counter((smallest_id(rows[item][0] for item in group),) for group in set(map(frozenset, groups)))
-    assert bag(kept, "doc_id") == expected
+    assert Counter((row.doc_id,) for row in kept.collect()) == expected
+    assert final_plan(kept).split("LocalTableScan")[0].count("Exchange") == 1
 
 
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
