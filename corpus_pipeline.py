@@ -2,16 +2,23 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given. Null texts and texts without a letter go in the first
-stage; an empty table stays empty; and rows that are repeated or have equal texts end as one.
+stage, as does everything if no document has a `lang` to learn from. An empty table stays empty, and rows that are
+repeated or have equal texts end as one.
+
+As a script: `spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER`.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bankaudit.llm import languages, lines, privacy, queries, simhash
+from bankaudit.llm import languages, lines, packing, privacy, queries, simhash
 from bankaudit.llm.rows import settle
-from bankaudit.sources.parquet import read_as_stored
+from bankaudit.session import build_session
+from bankaudit.sources.parquet import read_as_stored, save, table_path
 from bankaudit.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -51,9 +58,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each is written to shared storage and read again by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Write the cleaned documents, and the training sequences with their token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for documents.parquet and sequences.parquet")
+    options = parser.parse_args()
+    docs = save(_apply(STAGES[:-1], build_session(), options.tables), table_path(options.output, "documents"))
+    packed = packing.pack(packing.cut_into_pieces(docs), packing.shards_for(docs))
+    save(packing.assemble_sequences(packed), table_path(options.output, "sequences"))
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = scratch_folder(spark, name)
         with scratch_scope():
             docs = settle(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+if __name__ == "__main__":
+    main()
