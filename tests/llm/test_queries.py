@@ -23,7 +23,7 @@ def as_documents(spark, rows):
     [(queries.repeated_lines, plain_sql.REPEATED_LINES), (queries.repeated_substrings, plain_sql.REPEATED_SUBSTRINGS)],
     ids=["lines", "substrings"],
 )
-def test_query_equals_its_sql(spark, sample_dir, query, sql):
+def test_query_equals_its_sql_even_if_executors_are_lost(spark, losing_executors, sample_dir, query, sql):
     assert bag(query(spark, sample_dir), "*") == Counter(duck(sample_dir, sql))
 
 
@@ -60,3 +60,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
 def test_the_pipeline_on_odd_rows_and_on_none(spark, tmp_path, rows, kept):
     as_documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept
+
+
+def test_the_script_writes_clean_documents_and_their_sequences(spark, tmp_path, monkeypatch):
+    as_documents(spark, [(1, "ka lo"), (2, "ka lo"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "out")])
+    corpus_pipeline.main()
+    assert duck(tmp_path / "out", "SELECT doc_id, text FROM documents") == [(1, "ka lo")]
+    assert duck(tmp_path / "out", "SELECT octet_length(ids) // 4, offsets FROM sequences") == [(3, [0])]
