@@ -1,13 +1,14 @@
 """Near-duplicate embeddings: list-decode each vector to the spherical caps it lies in, join on them, and verify.
 
-Exact copies become one node first. Nodes with the same closest filter then travel as a bundle, which passes the
-filters of all its members, and two bundles that meet are verified by one matrix product. That yields counts and a
-spanning forest, never the pairs, so a crowd of near copies adds few rows to any shuffle.
+Copies are never paired up. Exact ones become one node. A crowd with the same closest filter travels in bundles,
+which pass the filters of all their members, and two bundles that meet are verified by one matrix product that
+yields counts and a spanning forest. The largest crowds need not even that, being cliques around a centre.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,21 @@ from bankaudit.llm.product_code import ProductCode, sign_sketches, sketch_tolera
 from bankaudit.llm.rows import with_component_ids
 from bankaudit.llm.tasks import batch_udf, in_parts, map_batches
 from bankaudit.operators.joins import join_in_tiles, join_parent
+from bankaudit.operators.ranking import top_per_group
 from bankaudit.sources.scratch import materialize
 
 BUNDLE_SIZE = 256
+SMALLEST_CROWD = 8
 FILTERS_PER_VECTOR = 8
 FEWEST_FILTERS = 4096
 
+# These bound what is collected and broadcast. Further crowds are verified bundle by bundle, with the same result.
+MOST_CLIQUES = 256
+VECTORS_PER_CENTRE = 16
+
 _COMPONENTS_PER_BATCH = 1 << 15
 _COMPARABLE = "exists(vector, x -> x <> 0) AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
+_ROUNDING = 1e-12
 
 
 def near_duplicate_vectors(
@@ -44,6 +52,7 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("The cosine and the recall must lie between 0 and 1")
+    context = embeddings.sparkSession.sparkContext
     single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), vector).selectExpr(
@@ -58,14 +67,17 @@ def near_duplicate_vectors(
     )
     count, dimension = nodes.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     filters = max(FILTERS_PER_VECTOR * count, FEWEST_FILTERS)
-    code = ProductCode.design(dimension or 0, filters, min_cosine, recall, seed)
-    code = rows.sparkSession.sparkContext.broadcast(code)
+    code = context.broadcast(ProductCode.design(dimension or 0, filters, min_cosine, recall, seed))
+
+    placed = _with_cells(nodes.select("node", "copies", "vector"), code)
+    cliques = context.broadcast(_Cliques.of_largest_crowds(placed, code.value, min_cosine))
+    bundles = materialize(_bundles(placed, code, cliques), "bundles")
+    pairs = _meeting_bundles(bundles, code, cliques, min_cosine)
+    links = materialize(_verify(pairs, bundles, min_cosine).unionByName(_links_within_cliques(bundles)), "links")
 
-    bundles = materialize(_bundles(nodes, code), "bundles")
-    verified = materialize(_verify(_meeting_bundles(bundles, code, min_cosine), bundles, min_cosine), "links")
-    forest = verified.where("node <> root").selectExpr("root AS a", "node AS b")
+    forest = links.where("node <> root").selectExpr("root AS a", "node AS b")
     labelled = with_component_ids(nodes.drop("vector"), forest)
-    linked = labelled.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    linked = labelled.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     return (
         join_parent(rows.drop("vector"), linked, ["hash", "second_hash"])
         .selectExpr(
@@ -77,53 +89,129 @@ def near_duplicate_vectors(
     )
 
 
-def _bundles(nodes: DataFrame, code: Broadcast) -> DataFrame:
-    """The nodes by length and closest filter, with a crowded filter cut into parts of about `BUNDLE_SIZE`."""
+@dataclass(frozen=True)
+class _Cliques:
+    """Rotated `centres` for vectors of some `lengths`, and the widest `angle` of a link.
+
+    By the triangle inequality, all vectors within half that angle of a centre link with each other, and a vector
+    that links with one of them is within one and a half times the angle of the centre.
+    """
+
+    centres: np.ndarray
+    lengths: np.ndarray
+    angle: float
+
+    @classmethod
+    def of_largest_crowds(cls, placed: DataFrame, code: ProductCode, min_cosine: float) -> _Cliques:
+        crowds = placed.groupBy("cell").count().where(F.col("count") > BUNDLE_SIZE)
+        members = placed.join(F.broadcast(crowds.orderBy(F.desc("count"), "cell").limit(MOST_CLIQUES)), "cell")
+        some = top_per_group(members, ["cell"], [F.hash("vector")], VECTORS_PER_CENTRE, "rank").toArrow()
+        some = some.sort_by([("count", "descending"), ("cell", "ascending")])
+        vectors, firsts = some["vector"].combine_chunks(), run_starts(some["cell"].to_numpy())
+        lengths = pc.list_value_length(vectors).to_numpy()
+        centres = unit_rows(np.add.reduceat(_rotated(vectors.flatten(), lengths, code), firsts))
+        return cls(centres, lengths[firsts], float(np.arccos(min_cosine)))
+
+    def memberships(self, rotated: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The first clique that each vector can join, or null."""
+        inside = np.pad(self._cosines(rotated, lengths) > np.cos(self.angle / 2) + _ROUNDING, [(0, 0), (0, 1)])
+        return pa.array(inside.argmax(axis=1), mask=~inside.any(axis=1))
+
+    def within_reach(self, rotated: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each vector and clique, whether a link is possible."""
+        return self._cosines(rotated, lengths) > np.cos(1.5 * self.angle) - _ROUNDING
+
+    def _cosines(self, rotated: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.where(lengths[:, None] == self.lengths, rotated @ self.centres.T, -1)
+
+
+def _with_cells(nodes: DataFrame, code: Broadcast) -> DataFrame:
+    """Vectors of one length with the same closest filter share a `cell`."""
 
     def closest_filter(vectors: pa.Array) -> np.ndarray:
         return code.value.nearest(_rotated(vectors.flatten(), pc.list_value_length(vectors).to_numpy(), code.value))
 
     closest = batch_udf(closest_filter, "long", _COMPONENTS_PER_BATCH)("vector")
-    placed = materialize(nodes.select("node", F.xxhash64(closest).alias("cell")), "cells")
-    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / BUNDLE_SIZE).alias("parts")).where("parts > 1")
+    return materialize(nodes.withColumn("cell", F.xxhash64(closest, F.array_size("vector"))), "cells")
+
+
+def _bundles(placed: DataFrame, code: Broadcast, cliques: Broadcast) -> DataFrame:
+    """Each crowded cell by clique, in parts of about `BUNDLE_SIZE`, and every other node alone.
+
+    A few nodes may share a cell by chance, and as a bundle they would have no telling sketch.
+    """
+
+    def find_clique(vectors: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(vectors).to_numpy()
+        return cliques.value.memberships(_rotated(vectors.flatten(), lengths, code.value), lengths)
+
+    crowded = placed.groupBy("cell").count().where(F.col("count") >= SMALLEST_CROWD)
+    part = F.expr(f"coalesce(pmod(xxhash64(node), ceil(count / {BUNDLE_SIZE})), node)")
+    clique = batch_udf(find_clique, "int", _COMPONENTS_PER_BATCH)("vector")
     return (
-        join_parent(placed, crowded, "cell")
-        .join(nodes, "node")
-        .groupBy("cell", F.pmod(F.xxhash64("node"), "parts"), F.array_size("vector").alias("length"))
+        join_parent(placed.withColumn("clique", clique), crowded, "cell")
+        .groupBy("cell", part, "clique", F.array_size("vector").alias("length"))
         .agg(F.min("node").alias("bundle"), F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
-        .selectExpr("bundle", "length", "members.node", "members.copies", "flatten(members.vector) AS components")
+        .withColumn("components", F.flatten("members.vector"))
+        .select("bundle", "clique", "length", "members.node", "members.copies", "components")
     )
 
 
-def _meeting_bundles(bundles: DataFrame, code: Broadcast, min_cosine: float) -> DataFrame:
-    """The pairs `a` <= `b` that share a filter, less those whose sign sketches show them to be far apart."""
+def _meeting_bundles(bundles: DataFrame, code: Broadcast, cliques: Broadcast, min_cosine: float) -> DataFrame:
+    """The pairs `a`, `b` that may hold a link, each once, apart from those within a clique.
+
+    Two bundles outside the cliques must share a filter and have close sign sketches. The reach of a clique is one
+    more cap, with a negative number, in which a bundle meets all those of the clique.
+    """
 
-    def list_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def list_caps(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in in_parts(batches, _COMPONENTS_PER_BATCH, "components"):
-            bounds = bounds_of(pc.list_value_length(batch["node"]).to_numpy())
-            bundle = owners(bounds)
-            rotated = _rotated(batch["components"].flatten(), batch["length"].to_numpy()[bundle], code.value)
-            sketches = sign_sketches(rotated)
-            centres = sketches[bounds[:-1]]
-            radii = np.maximum.reduceat(np.bitwise_count(sketches ^ centres[bundle]).sum(axis=1), bounds[:-1])
-
-            members, filters = code.value.decode(rotated)
-            order = np.lexsort([filters, bundle[members]])
-            order = order[run_starts(bundle[members][order], filters[order])]
-            rows = bundle[members[order]]
-            low, high = centres.view(np.int64)[rows].T
-            keys = {name: batch[name].take(rows) for name in ("bundle", "length")}
-            yield keys | {"cap": filters[order], "low": low, "high": high, "radius": radii[rows]}
+            for rows, columns in _caps_of_bundles(batch, code.value, cliques.value):
+                yield {name: batch[name].take(rows) for name in ("bundle", "length")} | columns
 
     schema = "cap long, length int, bundle long, low long, high long, radius int"
-    passed = materialize(map_batches(bundles, list_filters, schema), "filters")
+    passed = materialize(map_batches(bundles, list_caps, schema), "caps")
+    in_cliques = bundles.where("clique IS NOT NULL").selectExpr("-1L - clique AS cap", "length", "bundle")
     left, right = (
-        passed.toDF("cap", "length", side, f"low_{side}", f"high_{side}", f"radius_{side}") for side in ("a", "b")
+        caps.toDF("cap", "length", side, f"low_{side}", f"high_{side}", f"radius_{side}")
+        for side, caps in (("a", passed), ("b", passed.where("cap >= 0").unionByName(in_cliques, True)))
     )
     distance = "bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b) - radius_a - radius_b"
-    may_link = f"a < b AND {distance} <= {sketch_tolerance(min_cosine)}"
-    meeting = join_in_tiles(left, right, ["cap", "length"]).where(may_link)
-    return meeting.select("a", "b").distinct().union(bundles.where("size(node) > 1").select("bundle", "bundle"))
+    may_link = f"cap < 0 OR a < b AND {distance} <= {sketch_tolerance(min_cosine)}"
+    meeting = join_in_tiles(left, right, ["cap", "length"]).where(may_link).select("a", "b").distinct()
+    return meeting.union(bundles.where("size(node) > 1 AND clique IS NULL").select("bundle", "bundle"))
+
+
+def _caps_of_bundles(batch: pa.RecordBatch, code: ProductCode, cliques: _Cliques) -> Iterator[tuple[np.ndarray, dict]]:
+    bounds = bounds_of(pc.list_value_length(batch["node"]).to_numpy())
+    bundle = owners(bounds)
+    lengths = batch["length"].to_numpy()[bundle]
+    rotated = _rotated(batch["components"].flatten(), lengths, code)
+
+    # Of two cliques, only the later seeks the earlier.
+    own = batch["clique"].fill_null(MOST_CLIQUES).to_numpy()
+    reached = np.logical_or.reduceat(cliques.within_reach(rotated, lengths), bounds[:-1])
+    rows, numbers = (reached & (np.arange(reached.shape[1]) < own[:, None])).nonzero()
+    yield rows, {"cap": -1 - numbers} | dict.fromkeys(("low", "high", "radius"), pa.nulls(len(rows)))
+
+    outside = own[bundle] == MOST_CLIQUES
+    bundle, rotated = bundle[outside], rotated[outside]
+    members, filters = code.decode(rotated)
+    order = np.lexsort([filters, bundle[members]])
+    members, filters = members[order], filters[order]
+    firsts = run_starts(bundle[members], filters)
+    # In each filter a bundle has the sketch of one member there, and a radius that covers the others there.
+    sketches = sign_sketches(rotated)[members]
+    leading = np.repeat(sketches[firsts], np.diff(firsts, append=len(members)), axis=0)
+    radii = np.maximum.reduceat(np.bitwise_count(sketches ^ leading).sum(axis=1), firsts)
+    low, high = sketches[firsts].view(np.int64).T
+    yield bundle[members[firsts]], {"cap": filters[firsts], "low": low, "high": high, "radius": radii}
+
+
+def _links_within_cliques(bundles: DataFrame) -> DataFrame:
+    members = bundles.where("clique IS NOT NULL").select("clique", F.inline(F.arrays_zip("node", "copies")))
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return members.join(F.broadcast(totals), "clique").selectExpr("node", "total - copies AS links", "root")
 
 
 def _verify(pairs: DataFrame, bundles: DataFrame, min_cosine: float) -> DataFrame:
@@ -169,8 +257,8 @@ def _links(first: tuple, second: tuple, min_cosine: float) -> np.ndarray:
 
 
 def _rotated(components: pa.Array, lengths: np.ndarray, code: ProductCode) -> np.ndarray:
-    vectors = np.zeros((len(lengths), lengths.max()))
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = components.to_numpy()
+    vectors = np.zeros((len(lengths), lengths.max(initial=1)))
+    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = components.to_numpy()
     return code.rotate(unit_rows(_in_safe_range(vectors)))
 
 

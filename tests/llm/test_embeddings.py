@@ -4,6 +4,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from bankaudit.llm import embeddings
 from bankaudit.llm.embeddings import near_duplicate_vectors
 from bankaudit.llm.product_code import ProductCode, unit_rows
 from bankaudit.operators.frames import small_frame
@@ -40,6 +41,9 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, spread_out):
     random = np.random.default_rng(1)
     vectors = list(unit_rows(random.normal(size=(300, 48))))
     vectors += list(at_cosine(np.tile(vectors[0], (700, 1)), 0.9995, random))
+    # A second large crowd that links with only part of the first, and loners on the edge of the first.
+    vectors += list(at_cosine(np.tile(at_cosine(vectors[0], 0.9, random), (400, 1)), 0.99999, random))
+    vectors += list(at_cosine(np.tile(vectors[0], (5, 1)), 0.901, random))
     vectors += list(at_cosine(np.tile(vectors[1], (60, 1)), 0.985, random)) + [vectors[2]] * 30
     for _ in range(25):
         vectors.append(at_cosine(vectors[-1], 0.945, random))
@@ -52,6 +56,19 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, spread_out):
     assert bag(near_duplicate_vectors(table(spark, zip(ids, vectors.tolist()))), *COLUMNS) == expected
 
 
+def test_a_crowd_of_most_rows_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def verify_few(pairs, *arguments, verify=embeddings._verify):
+        assert pairs.count() < 100
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(embeddings, "_verify", verify_few)
+    random = np.random.default_rng(3)
+    others = unit_rows(random.normal(size=(100, 64)))
+    vectors = np.vstack([others, at_cosine(np.tile(others[7], (9999, 1)), 0.99, random)])
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()))).where("n_links > 0")
+    assert bag(found, "n_links", "component_id") == {(9999, 7): 10_000}
+
+
 def test_nearly_all_pairs_just_above_the_threshold_link_and_none_below(spark):
     random = np.random.default_rng(2)
     vectors = unit_rows(random.normal(size=(2000, 64)))
