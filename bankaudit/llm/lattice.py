@@ -2,7 +2,8 @@
 
 Texts are cut into words wherever no piece could span the cut. Each distinct word explodes into its substrings, an
 equi-join with the piece table turns those into edges, and a fold over the word's edges finds the best path.
-Documents then get their words' ids: those of frequent words by a bounded broadcast, all others by a join.
+Documents then get their words' ids: those of frequent words by a bounded broadcast, all others by a join. For that
+join a text travels as the frequency ranks of its words, in about two bytes a word, with 0 for a word that is rare.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
 
-from bankaudit.llm.arrays import WordIndex, Words, bounds_of, cut_bytes, list_array, utf8_bytes
+from bankaudit.llm import varints
+from bankaudit.llm.arrays import WordIndex, Words, bounds_of, cut_bytes, hash_strings, list_array, utf8_bytes
 from bankaudit.llm.piece_table import SPACE_MARK, PieceTable, byte_pairs
 from bankaudit.llm.rows import ROW_KEY, attach, keyed_texts, most_frequent, settle, word_counts
 from bankaudit.llm.tasks import batch_udf, in_parts, map_batches, slices_of
@@ -40,7 +41,7 @@ def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_words: int =
 
     A null or empty text has no ids. They are SentencePiece's own, except that a word is cut every
     `LONGEST_WORD_BYTES`, which may change the tokens at those cuts but not what they decode to.
-    `broadcast_words` doesn't affect the result.
+    The round trip is judged by 64-bit hashes of the two texts. `broadcast_words` doesn't affect the result.
     """
     spark, texts, joined = docs.sparkSession, keyed_texts(docs), pieces.joined_bytes()
     spellings = pa.array(pieces.spellings(), pa.binary())
@@ -54,28 +55,41 @@ def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_words: int =
             is_rare = index.value.find(words.distinct) < 0
             yield {name: batch[name] for name in ROW_KEY} | {"words": words.select(is_rare)}
 
+    def rank_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in in_parts(batches):
+            words = split(batch["text"])
+            ranks = words.spell(*varints.encode(index.value.find(words.distinct) + 1))
+            yield {name: batch[name] for name in ROW_KEY} | {
+                "size": pc.binary_length(batch["text"]),
+                "text_hash": hash_strings(batch["text"]).view(np.int64),
+                "ranks": cut_bytes(*ranks, pa.large_binary()),
+            }
+
     def look_up_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in _decompressed(batches):
-            ids = _spell(split(batch["text"]), index.value, frequent_ids.value, batch["rare"].flatten())
-            round_trip = pc.equal(_decode(ids, spellings), batch["text"].cast(pa.large_binary()))
+        for batch in (whole[part] for whole in batches for part in slices_of(whole["size"].to_numpy())):
+            ids = _spell(batch["ranks"], frequent_ids.value, batch["rare"].flatten())
+            round_trip = hash_strings(_decode(ids, spellings)).view(np.int64) == batch["text_hash"].to_numpy()
             yield {"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip}
 
-    folder = scratch_folder(spark, "rare-words")
+    folder = scratch_folder(spark, "ranked-words")
     with scratch_scope():
         counts = settle(word_counts(texts, split), scratch_folder(spark, "words"))
         tasks = max(shuffle_partitions(spark), ceil(counts.count() / WORDS_PER_TASK))
         with settings(spark, {_GROUPS_IN_MEMORY: 2 * WORDS_PER_TASK}):
             lexicon = settle(encode_words(counts.repartition(tasks, "word"), pieces), scratch_folder(spark, "lexicon"))
-        frequent = most_frequent(lexicon.where("count > 1"), broadcast_words).drop("count").toArrow()
+        frequent = most_frequent(lexicon.where("count > 1"), broadcast_words).toArrow()
+        frequent = frequent.sort_by([("count", "descending")])
         index = spark.sparkContext.broadcast(WordIndex(frequent["word"].combine_chunks()))
         frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
 
         listed = map_batches(texts, list_rare_words, "doc_id long, row_hash long, words array<string>")
         used = listed.select(*ROW_KEY, F.posexplode("words").alias("place", "word")).join(lexicon, "word")
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-        rare = settle(used.groupBy(*ROW_KEY).agg(in_order.alias("rare")), folder)
-    compressed = map_batches(texts, _compressed, "doc_id long, row_hash long, size long, packed binary")
-    return map_batches(attach(compressed, rare), look_up_ids, "doc_id long, ids array<int>, round_trip boolean")
+        rare = settle(used.groupBy(*ROW_KEY).agg(in_order.alias("rare")), scratch_folder(spark, "rare-words"))
+        ranked = map_batches(texts, rank_words, "doc_id long, row_hash long, size long, text_hash long, ranks binary")
+        # The ids are as large as the corpus, so every shuffle is gone from the disks before they are written.
+        complete = settle(attach(ranked, rare).drop("row_hash"), folder)
+    return map_batches(complete, look_up_ids, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decode(ids: Column, pieces: PieceTable) -> Column:
@@ -150,9 +164,11 @@ def _best_path(fold: str, first_byte_id: int) -> str:
     )"""
 
 
-def _spell(words: Words, index: WordIndex, frequent_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
-    """`rare_ids` has an entry for each occurrence of a word that the index lacks, in their order."""
-    places = index.find(words.distinct)
+def _spell(ranks: pa.Array, frequent_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
+    """`rare_ids` has an entry for each occurrence of the rank 0, in their order."""
+    numbers, word_bounds = varints.decode(ranks)
+    words = Words.encode(pa.array(numbers), word_bounds)
+    places = words.distinct.to_numpy() - 1
     ids = pa.concat_arrays([frequent_ids.take(pa.array(places, mask=places < 0)), rare_ids.cast(frequent_ids.type)])
     entries = words.codes.copy()
     entries[(places < 0)[words.codes]] = np.arange(len(places), len(ids))
@@ -168,22 +184,6 @@ def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pc.if_else(lists.is_valid(), pc.replace_substring_regex(spelled, "^ ", "", max_replacements=1), None)
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Texts travel to their rare words in Zstandard, which takes a third less disk than the shuffle's own codec."""
-    compressor = ZstdCompressor(level=1)
-    for batch in in_parts(batches):
-        packed = map(compressor.compress, batch["text"].cast(pa.large_binary()).to_pylist())
-        yield {name: batch[name] for name in ROW_KEY} | {"size": pc.binary_length(batch["text"]), "packed": packed}
-
-
-def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompressor = ZstdDecompressor()
-    for batch in batches:
-        for part in slices_of(batch["size"].to_numpy()):
-            texts = pa.array(map(decompressor.decompress, batch["packed"][part].to_pylist()), pa.string())
-            yield batch[part].append_column("text", texts)
-
-
 def _split(texts: pa.Array, joined_bytes: np.ndarray) -> Words:
     """The words of each text with a space put first. No token spans two of them."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")

@@ -1,0 +1,32 @@
+"""Non-negative 32-bit numbers in as few bytes as they need: seven bits a byte, lowest first, the first byte marked."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from bankaudit.llm.arrays import bounds_of, ranges, utf8_bytes
+
+_BITS = 7
+_MARK = 1 << _BITS
+
+
+def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all numbers, and their bounds by number."""
+    lengths = 1 + sum(numbers >= 1 << shift for shift in range(_BITS, 32, _BITS))
+    shifts, bounds = _BITS * ranges(np.zeros_like(lengths), lengths), bounds_of(lengths)
+    data = ((np.repeat(numbers, lengths) >> shifts) % _MARK).astype(np.uint8)
+    data[bounds[:-1]] |= _MARK
+    return data, bounds
+
+
+def decode(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in some binary values, and their bounds by value."""
+    data, bounds = utf8_bytes(rows)
+    starts = np.flatnonzero(data >= _MARK)
+    lengths = np.diff(starts, append=len(data))
+    numbers = data[starts].astype(np.int64) - _MARK
+    for place in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > place)
+        numbers[longer] |= data[starts[longer] + place].astype(np.int64) << _BITS * place
+    return numbers, np.searchsorted(starts, bounds)

@@ -1,0 +1,20 @@
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from bankaudit.llm import varints
+from bankaudit.llm.arrays import list_array
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1))))
+def test_rows_of_numbers_come_back(rows):
+    packed = pa.array([varints.encode(np.array(row, np.int64))[0].tobytes() for row in rows], pa.binary())
+    numbers, bounds = varints.decode(packed)
+    assert list_array(bounds, numbers).to_pylist() == rows
+
+
+def test_small_numbers_take_few_bytes():
+    _, bounds = varints.encode(np.array([0, 127, 128, 16_383, 16_384, 2**21 - 1, 2**21], np.int32))
+    assert np.diff(bounds).tolist() == [1, 1, 2, 2, 3, 3, 4]
