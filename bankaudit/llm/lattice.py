@@ -88,7 +88,8 @@ def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_words: int =
         rare = settle(used.groupBy(*ROW_KEY).agg(in_order.alias("rare")), scratch_folder(spark, "rare-words"))
         ranked = map_batches(texts, rank_words, "doc_id long, row_hash long, size long, text_hash long, ranks binary")
         # The ids are as large as the corpus, so every shuffle is gone from the disks before they are written.
-        complete = settle(attach(ranked, rare).drop("row_hash"), folder)
+        complete = settle(attach(ranked, rare).drop("row_hash"), folder, compression="zstd")
+        index.destroy()
     return map_batches(complete, look_up_ids, "doc_id long, ids array<int>, round_trip boolean")
 
 

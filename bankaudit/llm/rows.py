@@ -98,14 +98,14 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(band > too_many)
 
 
-def settle(rows: DataFrame, folder: str) -> DataFrame:
+def settle(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Continue from the rows as written to a new scratch folder, and have Spark drop the shuffles behind them.
 
     Shuffle files otherwise stay until the next garbage collection, and those of a corpus fill the executors' disks.
     """
     spark = rows.sparkSession
     with settings(spark, {_DROP_SHUFFLES: "true"}):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
