@@ -9,6 +9,7 @@ Terms above one threshold are generalised wherever they occur, and those above a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -31,6 +32,9 @@ TOPIC, HINT, ALIAS = "topic", "hint", "alias"
 SPAN_KINDS = (*identifiers.KINDS, TOPIC, HINT, ALIAS)
 """After the identifiers: a term that the policy protects, a term to generalise, and a term to remove."""
 
+TERMS_IN_MEMORY = 1 << 18
+"""A task that has counted this many different terms hands their counts on and starts afresh."""
+
 
 @dataclass(frozen=True)
 class PrivacyPolicy:
@@ -193,14 +197,22 @@ def _neighbourhoods(
 
 
 def _document_counts(docs: DataFrame, screen: HashScreen) -> DataFrame:
-    """The number of documents `with_term`, for the terms that pass the screen."""
+    """The number of documents `with_term`, for the terms that pass the screen.
+
+    A common term is in every batch, so a task adds up its batches and hands on each term once.
+    """
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        totals = Counter()
         for batch in in_parts(batches):
             terms = _Terms(batch["text"])
             held = pa.table({"term": terms.hashes, "row": terms.rows}).filter(screen.admits(terms.hashes))
             counts = held.group_by("term", use_threads=False).aggregate([("row", "count_distinct")])
-            yield {"term": counts["term"].to_numpy(), "documents": counts["row_count_distinct"].to_numpy()}
+            totals.update(dict(zip(counts["term"].to_pylist(), counts["row_count_distinct"].to_pylist())))
+            if len(totals) >= TERMS_IN_MEMORY:
+                yield {"term": list(totals), "documents": list(totals.values())}
+                totals.clear()
+        yield {"term": list(totals), "documents": list(totals.values())}
 
     partial = map_batches(docs.select(whole_text().alias("text")), count_documents, "term long, documents long")
     return partial.groupBy("term").agg(F.sum("documents").alias("with_term"))

@@ -8,6 +8,7 @@ import pytest
 
 from bankaudit.llm import privacy
 from bankaudit.llm.identifiers import find_identifiers
+from bankaudit.session import settings
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -105,3 +106,19 @@ def test_sanitising_masks_generalises_and_removes(spark, rows):
 
 def test_no_rows(spark):
     assert privacy.find_personal_data(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("terms_in_memory", "counts_handed_on"), [(100, 2), (2, 16)])
+def test_a_task_hands_on_each_term_once_unless_it_holds_too_many(spark, monkeypatch, terms_in_memory, counts_handed_on):
+    outputs, map_batches = {}, privacy.map_batches
+
+    def recorded(texts, function, schema):
+        return outputs.setdefault(function.__name__, map_batches(texts, function, schema))
+
+    monkeypatch.setattr(privacy, "map_batches", recorded)
+    monkeypatch.setattr(privacy, "TERMS_IN_MEMORY", terms_in_memory, raising=False)
+    texts = [f"rare common x{n} a@b.org" for n in range(4)] + ["rare common common"] * 28 + [None] * 32
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        found = privacy.term_disclosures(documents(spark, list(enumerate(texts)), partitions=1))
+        assert [row.disclosure for row in found.collect()] == pytest.approx([0.25, 0.25])
+        assert outputs["count_documents"].count() == counts_handed_on
