@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from bankaudit.schema import Table, Tables
 Measures = Mapping[str, Callable[[str], Column]]
 """For each column, an aggregate that can be applied again to its own results, such as sum, min or max."""
 
+ENTRIES_PER_TASK = 250_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as a report, as a local relation: Spark knows its size and needs no Python worker."""
@@ -35,6 +38,17 @@ def aggregate(rows: DataFrame, group: Sequence[Column | str], measures: Measures
     return rows.groupBy(*group).agg(*(combine(name).alias(name) for name, combine in measures.items()))
 
 
+def spread(rows: DataFrame, key: Sequence[str], entries: int) -> DataFrame:
+    """Partition by the key, into enough tasks for a step that holds up to `entries` groups or sorted rows in all.
+
+    Adaptive execution would go by the rows' compressed size, which is a small part of what they take in memory.
+    """
+    if entries <= ENTRIES_PER_TASK:
+        return rows.repartition(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(entries / ENTRIES_PER_TASK), cores), *key)
+
+
 def summary_rows(rows: DataFrame, summaries: Sequence[Mapping[str, str]]) -> DataFrame:
     """One row for each summary, which gives a SQL aggregate per column. All come from one pass, even over no rows."""
     columns = (", ".join(f"{sql} AS {name}" for name, sql in summary.items()) for summary in summaries)

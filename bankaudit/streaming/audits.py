@@ -13,12 +13,13 @@ from bankaudit.concurrency import run_together
 from bankaudit.functions.logic import holds
 from bankaudit.functions.money import money_total
 from bankaudit.functions.times import DAY, HOUR, day_of, floor_time, interval
-from bankaudit.operators.frames import aggregate, union_all
+from bankaudit.operators.frames import aggregate, spread, union_all
 from bankaudit.operators.joins import join_parent
 from bankaudit.operators.pruning import ranges_covering
 from bankaudit.policy import DEFAULT_POLICY, AuditPolicy
 from bankaudit.schema import AUTH_LOG, DATE, ID, MONEY, MONEY_TOTAL, PAYMENT, TEXT, TIME, Tables, struct_of
 from bankaudit.sources.commits import AppendTable, KeyedTable
+from bankaudit.sources.scratch import materialize
 from bankaudit.streaming.base import Journal, StreamJob, add_to_totals, day_span
 
 
@@ -146,6 +147,7 @@ class SlidingLimitWatch(StreamJob):
         payments = payments.withColumn("slide", floor_time("transaction_date", self._slide))
         cited_logs = {AUTH_LOG.name: self._tables[AUTH_LOG.name].where(ranges_covering(payments, "auth_log_id"))}
         spending = by_customer(with_spending(payments, cited_logs, self._policy), self._tables, SPENDING, "slide")
+        spending = spread(spending, ["customer_id"], payments.count())
         changed = add_to_totals(self._slides, spending.withColumn("day", day_of("slide")), SPENDING, number)
         nearby = F.col("day").between(*day_span(changed, "slide", self._policy.look_back))
 
@@ -166,8 +168,9 @@ class SlidingLimitWatch(StreamJob):
 
     def _windows(self, slides: DataFrame) -> DataFrame:
         """A customer has only a few slides a day, so they are brought together before they are copied into windows."""
-        slides_back = F.explode(F.sequence(F.lit(0), F.lit(self._policy.look_back // self._slide - 1)))
-        copies = slides.repartition("customer_id").withColumn("back", slides_back)
+        slides, per_window = materialize(slides, "slides"), self._policy.look_back // self._slide
+        slides_back = F.explode(F.sequence(F.lit(0), F.lit(per_window - 1)))
+        copies = spread(slides, ["customer_id"], slides.count() * per_window).withColumn("back", slides_back)
         start = (F.col("slide") - interval(self._slide) * F.col("back")).alias("window_start")
         windows = aggregate(copies, ["customer_id", "after", "until", start], SPENDING)
         return windows.withColumn("window_end", F.col("window_start") + interval(self._policy.look_back))

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankaudit.schema import PAYMENT
 from bankaudit.sources.commits import AppendTable
@@ -176,3 +177,19 @@ def test_one_new_row_costs_about_the_same_after_ten_times_the_days(spark, tmp_pa
         return records_read(spark, lambda: deliver(activity(table, [2000 * days])))
 
     assert cost_after(30) < 1.5 * cost_after(3)
+
+
+def test_many_windows_are_shared_out_however_few_bytes_their_slides_take(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bankaudit.operators.frames.ENTRIES_PER_TASK", 20, raising=False)
+    keys = range(1, 101)
+    folder = write_bank(
+        tmp_path / "in",
+        bank_customer=[row(key) for key in keys],
+        bank_account=[row(key, customer_id=key) for key in keys],
+        payment_transaction=[row(key, account_id=key, amount=30_000_000) for key in keys],
+    )
+    findings = queries.stream_daily_limit(spark, folder, output_dir=str(tmp_path / "out"))
+
+    assert_matches_sql(findings, "stream_daily_limit", folder)
+    by_task = values(findings.groupBy(F.input_file_name()).count(), "count")
+    assert sum(by_task) == 400 and max(by_task) <= 60
