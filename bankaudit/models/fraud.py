@@ -78,7 +78,7 @@ def _train(tables: Tables, cutoff: datetime, model_dir: str, reuse: bool = False
     """The payment scorecard as it was saved, and the labelled payments from `cutoff` on."""
     confirmed = confirmed_fraud(tables, "transaction_id")
     payments = flag_member(payment_traits(tables, cutoff), confirmed, "transaction_id", "is_fraud")
-    earlier = F.col("transaction_date") < moment(cutoff)
+    earlier = F.col("past")
     spark, path = payments.sparkSession, table_path(model_dir, "fraud_scorecard")
     if not (reuse and files.exists(spark, f"{path}/_SUCCESS")):
         save(Scorecard.fit(payments.where(earlier), PAYMENT_TRAITS, "is_fraud").to_frame(spark), path)

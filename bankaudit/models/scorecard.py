@@ -56,9 +56,13 @@ class Trait:
         return [*self.conditions, OTHERWISE]
 
     @property
-    def sql(self) -> str:
+    def level_sql(self) -> str:
         cases = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(self.conditions.values()))
-        return f"CASE {cases} ELSE {len(self.conditions)} END AS {self.name}"
+        return f"CASE {cases} ELSE {len(self.conditions)} END"
+
+    @property
+    def sql(self) -> str:
+        return f"{self.level_sql} AS {self.name}"
 
 
 def per_level(trait: str, values: Sequence[float]) -> str:

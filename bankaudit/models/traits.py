@@ -2,6 +2,9 @@
 
 An account's habits are taken from its payments before `cutoff`, so a model that learns from earlier rows owes
 nothing to the payments it will score.
+
+Every look-up in a large table shuffles all payments. So a value is reduced to its trait's level as soon as it is
+known, and the levels travel together in one number, `levels`.
 """
 
 from __future__ import annotations
@@ -9,13 +12,13 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankaudit.functions.times import HOUR, day_of, floor_time, moment
+from bankaudit.functions.times import EPOCH, HOUR, day_of, elapsed, floor_time, moment
 from bankaudit.models.scorecard import Trait
 from bankaudit.operators.bitmaps import look_up_labels
-from bankaudit.operators.frames import aggregate, once
+from bankaudit.operators.frames import once, spread
 from bankaudit.operators.joins import join_parent, look_up
 from bankaudit.schema import (
     ACCOUNT,
@@ -63,10 +66,17 @@ _OWN_ALERT_TRAITS = (
 
 ALERT_TRAITS = _OWN_ALERT_TRAITS + PAYMENT_TRAITS
 
+_LEVEL_BITS = max(len(trait.conditions) for trait in PAYMENT_TRAITS).bit_length()
+_PLACES = {trait.name: (trait, number * _LEVEL_BITS) for number, trait in enumerate(PAYMENT_TRAITS)}
+
 
 def payment_traits(tables: Tables, cutoff: datetime = datetime.max) -> DataFrame:
-    """Each payment once, with its `transaction_date` and `PAYMENT_TRAITS`, as a written table."""
-    return materialize(_traits_of(tables[PAYMENT.name], tables, cutoff), "payment-traits")
+    """Each payment once, with its `PAYMENT_TRAITS`, as a written table.
+
+    `past` tells whether it was made before `cutoff`, and is null if it has no date.
+    """
+    payments = _paced_payments(tables, cutoff)
+    return materialize(_traits_of(payments, _accounts(payments, tables), tables), "payment-traits")
 
 
 def alert_traits(tables: Tables, cutoff: datetime) -> DataFrame:
@@ -75,57 +85,77 @@ def alert_traits(tables: Tables, cutoff: datetime) -> DataFrame:
     days = alerts.groupBy("customer_id", "day").agg(F.count("*").alias("alerts_that_day"))
     customers = days.groupBy("customer_id").agg(F.sum("alerts_that_day").alias("alerts"))
     alerts = join_parent(join_parent(alerts, days, ["customer_id", "day"]), customers, "customer_id")
-    alerts = _with_device_and_log(alerts, tables).selectExpr(
+    alerts = _with_device(_with_log(alerts, tables), tables).selectExpr(
         "alert_id", "alert_date", "status", "transaction_id", *(trait.sql for trait in _OWN_ALERT_TRAITS)
     )
     named = tables[ALERT.name].select("transaction_id").distinct()
-    payments = join_parent(tables[PAYMENT.name], named, "transaction_id", "left_semi")
-    alerts = join_parent(alerts, _traits_of(payments, tables, cutoff), "transaction_id")
+    payments = _paced_payments(tables, cutoff)
+    alerted = join_parent(payments, named, "transaction_id", "left_semi")
+    alerts = join_parent(alerts, _traits_of(alerted, _accounts(payments, tables), tables), "transaction_id")
     return materialize(alerts.fillna({trait.name: len(trait.conditions) for trait in PAYMENT_TRAITS}), "alert-traits")
 
 
-def _traits_of(payments: DataFrame, tables: Tables, cutoff: datetime) -> DataFrame:
-    payments = payments.select(*PAYMENT.columns).drop("card_id", "risk_tag", "loaded_at").distinct()
-    payments = look_up(_with_device_and_log(payments, tables), tables, MERCHANT, "category", "risk_score")
-    payments = _with_account(payments, tables, cutoff)
-    return payments.selectExpr("transaction_id", "transaction_date", *(trait.sql for trait in PAYMENT_TRAITS))
+def _traits_of(payments: DataFrame, accounts: DataFrame, tables: Tables) -> DataFrame:
+    """The look-ups that free the most columns come first."""
+    rows = join_parent(payments, accounts, "account_id").selectExpr(
+        "*", "double(amount) / usual_amount AS times_usual_amount", "pace / usual_pace AS times_usual_pace"
+    )
+    rows = _with_levels(rows, "amount", "times_usual_amount", "times_usual_pace", "account_status")
+    rows = _with_levels(_with_device(rows, tables), "device_status", "device_owner")
+    rows = _with_levels(look_up(rows, tables, MERCHANT, "category", "risk_score"), "merchant_category", "merchant_risk")
+    rows = _with_levels(_with_log(rows, tables), "auth_type", "auth_status")
+    unpacked = (f"int((levels >> {place}) & {2**_LEVEL_BITS - 1}) AS {name}" for name, (_, place) in _PLACES.items())
+    return rows.selectExpr("transaction_id", "past", *unpacked)
+
+
+def _with_levels(rows: DataFrame, *traits: str) -> DataFrame:
+    """Enter the levels of some payment traits in `levels`, so that later shuffles needn't carry their columns."""
+    packed = (f"shiftleft(bigint({trait.level_sql}), {place})" for trait, place in map(_PLACES.get, traits))
+    return rows.withColumn("levels", F.expr(" | ".join(["levels", *packed])))
 
 
-def _with_device_and_log(rows: DataFrame, tables: Tables) -> DataFrame:
+def _with_log(rows: DataFrame, tables: Tables) -> DataFrame:
     logs = tables[AUTH_LOG.name].selectExpr("auth_log_id", "auth_type", "status AS auth_status")
-    rows = look_up_labels(rows, logs, "auth_log_id")
+    return look_up_labels(rows, logs, "auth_log_id")
+
+
+def _with_device(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, tables, DEVICE, device_status="status", device_owner="customer_id")
 
 
-def _account_activity(tables: Tables, cutoff: datetime) -> DataFrame:
-    """Each account's payments in each `hour` that has several, and in all its other hours together."""
-    payments = once(tables, PAYMENT, "account_id", "amount", "transaction_date")
-    payments = payments.withColumn("past", F.col("transaction_date") < moment(cutoff))
-    hours = payments.groupBy("account_id", floor_time("transaction_date", HOUR).alias("hour")).agg(
-        F.expr("count(*) AS payments"),
-        F.expr("count_if(past) AS past_payments"),
-        F.expr("int(bool_or(past)) AS past_hours"),
-        F.expr("count_if(past AND amount > 0) AS amounts"),
-        # As whole thousandths, the logarithms add up to the same in any order.
-        F.expr("sum(floor(1000 * ln(amount))) FILTER (WHERE past) AS log_amounts"),
+def _paced_payments(tables: Tables, cutoff: datetime) -> DataFrame:
+    """Each payment once, with `pace`, the number of its account's payments in that hour. The first one `opens_hour`.
+
+    Repeats share their account and hour, so one shuffle both removes them and counts the rest. A busy account is
+    spread by its hours, and payments without an account or a date by their ids.
+    """
+    kept = ["transaction_id", "account_id", "merchant_id", "device_id", "auth_log_id", "amount", "levels"]
+    group = ["account_id", "hour", "apart"]
+    rows = tables[PAYMENT.name].withColumn("levels", F.lit(0))
+    rows = _with_levels(rows, "hour_of_day", "transaction_type", "payment_status").select(
+        *kept,
+        "transaction_date",
+        elapsed(moment(EPOCH), floor_time("transaction_date", HOUR), HOUR).alias("hour"),
+        F.expr("if(account_id IS NULL OR transaction_date IS NULL, xxhash64(transaction_id), NULL) AS apart"),
     )
-    measures = dict.fromkeys(["payments", "past_payments", "past_hours", "amounts", "log_amounts"], F.sum)
-    busy_hour = F.expr("if(payments > 1, hour, NULL) AS hour")
-    return materialize(aggregate(hours, ["account_id", busy_hour], measures), "activity")
+    by_time = Window.partitionBy(*group).orderBy("transaction_date")
+    in_hour = F.count("*").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = spread(rows, group, rows.count()).distinct()
+    paced = rows.select(
+        *kept,
+        (F.col("transaction_date") < moment(cutoff)).alias("past"),
+        F.when(F.isnull("apart"), in_hour).otherwise(1).alias("pace"),
+        (F.row_number().over(by_time) == 1).alias("opens_hour"),
+    )
+    return materialize(paced, "paced-payments")
 
 
-def _with_account(payments: DataFrame, tables: Tables, cutoff: datetime) -> DataFrame:
-    """Add the account's owner and status, and compare with its geometric mean amount and payments per active hour."""
-    activity = _account_activity(tables, cutoff)
-    habits = activity.groupBy("account_id").agg(
-        F.expr("exp(try_divide(sum(log_amounts), sum(amounts)) / 1000) AS usual_amount"),
-        F.expr("coalesce(try_divide(sum(past_payments), sum(past_hours)), 1) AS usual_pace"),
-    )
-    accounts = materialize(look_up(habits, tables, ACCOUNT, "customer_id", account_status="status"), "accounts")
-    payments = payments.withColumn("hour", floor_time("transaction_date", HOUR))
-    payments = join_parent(payments, activity.select("account_id", "hour", "payments"), ["account_id", "hour"])
-    return join_parent(payments, accounts, "account_id").selectExpr(
-        "*",
-        "double(amount) / usual_amount AS times_usual_amount",
-        "coalesce(payments, 1) / usual_pace AS times_usual_pace",
+def _accounts(payments: DataFrame, tables: Tables) -> DataFrame:
+    """Each paying account's owner and status, its geometric mean amount and its payments per active hour."""
+    # As whole thousandths, the logarithms add up to the same in any order.
+    log_amounts = "sum(floor(1000 * ln(amount))) FILTER (WHERE past)"
+    habits = payments.groupBy("account_id").agg(
+        F.expr(f"exp(try_divide({log_amounts}, count_if(past AND amount > 0)) / 1000) AS usual_amount"),
+        F.expr("coalesce(try_divide(count_if(past), count_if(past AND opens_hour)), 1) AS usual_pace"),
     )
+    return materialize(look_up(habits, tables, ACCOUNT, "customer_id", account_status="status"), "accounts")

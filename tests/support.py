@@ -109,6 +109,11 @@ def final_plan(rows):
 
 def records_read(spark, action):
     """The number of rows that the action's tasks read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """Spark's figures for each stage that the action runs."""
 
     def by_stage():
         context = spark.sparkContext._jsc.sc()
@@ -118,11 +123,11 @@ def records_read(spark, action):
         newest_first = stages.iterator()
         while newest_first.hasNext():
             stage = newest_first.next()
-            yield stage.stageId(), stage.inputRecords()
+            yield stage.stageId(), stage
 
     last, _ = next(by_stage(), (-1, 0))
     action()
-    return sum(records for _, records in takewhile(lambda stage: stage[0] > last, by_stage()))
+    return [stage for _, stage in takewhile(lambda entry: entry[0] > last, by_stage())]
 
 
 class Stopped(Exception):
