@@ -59,3 +59,7 @@ def test_pace_counts_repeats_once_and_an_hour_that_the_cutoff_divides(spark):
 
 def test_anomaly_scores_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
     assert bytes_per_payment(spark, queries.payment_anomaly_scores, busy_dir) < 230
+
+
+def test_fraud_reasons_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
+    assert bytes_per_payment(spark, queries.explain_fraud_scores, busy_dir) < 260
