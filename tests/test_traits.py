@@ -61,5 +61,9 @@ def test_anomaly_scores_move_few_bytes_without_broadcasts(spark, spread_out, bus
     assert bytes_per_payment(spark, queries.payment_anomaly_scores, busy_dir) < 230
 
 
+def test_fraud_scores_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
+    assert bytes_per_payment(spark, queries.fraud_payment_scores, busy_dir) < 260
+
+
 def test_fraud_reasons_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
     assert bytes_per_payment(spark, queries.explain_fraud_scores, busy_dir) < 260
