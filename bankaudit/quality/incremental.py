@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankaudit.operators.checks import Check
-from bankaudit.operators.frames import small_frame
+from bankaudit.operators.checks import Check, ForeignKeyCheck
+from bankaudit.operators.frames import small_frame, union_all
 from bankaudit.operators.pruning import ranges_covering
 from bankaudit.operators.reports import FAIL, PASS, verdicts
 from bankaudit.operators.tallies import PLACE, Tally, for_all_tallies
 from bankaudit.quality.suites import quality_checks
 from bankaudit.schema import Tables
+from bankaudit.session import small_tasks
 from bankaudit.sources import files
 from bankaudit.sources.commits import COMMIT, AppendTable
 from bankaudit.sources.store import BankStore
@@ -64,7 +65,8 @@ class IncrementalQuality:
         def change_by(tally: Tally) -> DataFrame:
             return self._save_and_compare(tally, batch, run_number, finished)
 
-        changes = for_all_tallies(self._spark, batch, self._checks, change_by)
+        with small_tasks(self._spark, _checked_rows(batch, self._checks)):
+            changes = for_all_tallies(self._spark, batch, self._checks, change_by)
         rows = []
         for order, (check, before, change) in enumerate(zip(self._checks, self._violations_so_far(), changes), start=1):
             verdict = (FAIL if before + change else PASS, before + change, change if finished else None)
@@ -111,6 +113,13 @@ def report_on_store(store: BankStore, checks: Sequence[Check] | None = None) ->
     return quality.report()
 
 
+def _checked_rows(batch: Tables, checks: Sequence[Check]) -> int:
+    """The number of the batch's rows in the tables that the checks read."""
+    parents = {check.parent for check in checks if isinstance(check, ForeignKeyCheck)}
+    names = sorted(parents | {check.table for check in checks})
+    return union_all(batch[name].select() for name in names).count() if names else 0
+
+
 def _earlier_counts(tally: Tally, saved: AppendTable, finished: Sequence[int]) -> DataFrame:
     """The counts of the finished runs: their last merged total and those since, which are merged once they are many."""
     totals = AppendTable(saved.spark, f"{saved.path}-merged", saved.schema, sort_by=PLACE)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ROWS_PER_SMALL_TASK = 200_000
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+
+_sizing_tasks = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master` it runs wherever spark-submit says."""
@@ -42,3 +53,23 @@ def settings(spark: SparkSession, changes: Mapping[str, str | int]) -> Iterator[
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, let more `rows` make more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes, and an id that takes a few of those takes a hundred or more once it is
+    counted and sorted. Unlike `repartition`, this lets each task combine its rows before the shuffle. Settings that
+    give smaller tasks already are kept. Such blocks take turns, so that each restores the caller's own settings.
+    """
+    with _sizing_tasks:
+        sizes = {key: min(most, _bytes_of(spark.conf.get(key))) for key, most in SMALL_TASK_BYTES.items()}
+        partitions = max(shuffle_partitions(spark), ceil(rows / ROWS_PER_SMALL_TASK))
+        with settings(spark, sizes | {"spark.sql.shuffle.partitions": partitions}):
+            yield
+
+
+def _bytes_of(size: str) -> int:
+    number, unit = re.match(r"(\d+)(\w?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

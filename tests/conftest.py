@@ -33,6 +33,16 @@ def spread_out(spark):
         yield
 
 
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """Size the small tasks for thousands of rows as they otherwise are for millions."""
+    sizes = {"spark.sql.files.maxPartitionBytes": 1 << 20, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024}
+    monkeypatch.setattr("bankaudit.session.SMALL_TASK_BYTES", sizes, raising=False)
+    monkeypatch.setattr("bankaudit.session.ROWS_PER_SMALL_TASK", 500, raising=False)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield
+
+
 @pytest.fixture
 def losing_executors(spark):
     """Ten times over, make Spark forget all shuffle output, as it does when the executor that held it is lost."""

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from bankaudit.quality import incremental, jobs, queries, repair, suites, violat
 from bankaudit.quality.catalog import schema_catalog
 from bankaudit.quality.incremental import IncrementalQuality
 from bankaudit.schema import BANK_TABLES, ID, TEXT, struct_of
+from bankaudit.session import settings
 from bankaudit.sources.commits import AppendTable
 from bankaudit.sources.parquet import ParquetTables
 from tests.support import bank, final_plan, records_read, row, stopping_at, values, write_bank
@@ -211,3 +213,16 @@ def test_a_small_batch_reads_little_of_the_merged_state(spark, tmp_path, monkeyp
     assert records_read(spark, lambda: quality.add_batch(4, small)) < 10_000
     assert values(quality.report(), "column_name", "violations") == [("customer_id", 1), ("email", 1)]
     assert len(list(tmp_path.glob("*/*-merged/commit=2"))) == 2
+
+
+def test_a_large_batch_is_tallied_by_many_tasks_and_leaves_the_settings_alone(spark, tmp_path, tiny_tasks):
+    template = bank(spark, bank_customer=[row(1)])
+    many = template["bank_customer"].withColumn("customer_id", F.expr("explode(sequence(1L, 4000L))"))
+    quality = IncrementalQuality(spark, str(tmp_path), suites.foreign_key_checks()[:1])
+    own = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "1GB"}
+    with settings(spark, own):
+        quality.add_batch(1, template | {"bank_customer": many})
+        assert {key: spark.conf.get(key) for key in own} == own
+
+    by_task = [pq.read_metadata(part).num_rows for part in tmp_path.glob("*/keys-*/commit=1/*.parquet")]
+    assert sum(by_task) == 4000 and max(by_task) <= 1000
