@@ -25,6 +25,9 @@ from bankaudit.sources import files
 BATCH_DATE = "batch_date"
 BATCH_NAME = "batch_name"
 
+ROW_GROUP_BYTES = 8 << 20
+"""One task reads a whole row group, so small ones let the checks share out a large batch."""
+
 
 class Batch(NamedTuple):
     day: date
@@ -79,7 +82,7 @@ class BankStore:
 
         def write(table: Table) -> None:
             folder = f"{self._folder(table)}/{BATCH_DATE}={day}/{BATCH_NAME}={name}"
-            rows[table.name].write.parquet(folder, mode="overwrite")
+            rows[table.name].write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, mode="overwrite")
 
         run_for_each(self.spark, write, BANK_TABLES)
         self._mark_complete(Batch(day, name))
@@ -104,7 +107,7 @@ class BankStore:
         def write(table: Table) -> None:
             labels = {BATCH_DATE: day_of(table.arrival), BATCH_NAME: F.lit(name)}
             writer = _as_stored(missing[table.name], table).withColumns(labels).hint("rebalance", BATCH_DATE).write
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
+            writer.option("partitionOverwriteMode", "dynamic").option("parquet.block.size", ROW_GROUP_BYTES).parquet(
                 self._folder(table), mode="overwrite", partitionBy=list(labels)
             )
 
