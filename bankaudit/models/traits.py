@@ -3,14 +3,17 @@
 An account's habits are taken from its payments before `cutoff`, so a model that learns from earlier rows owes
 nothing to the payments it will score.
 
-Every look-up in a large table shuffles all payments. So a value is reduced to its trait's level as soon as it is
-known, and the levels travel together in one number, `levels`.
+A join to a table that is too large to broadcast would shuffle all payments again. So they are stored once, in buckets
+by account, and what is known of their accounts, devices and logs is brought to those buckets. Where payments do
+move, their values are reduced to the traits' levels, which travel together in one number, `levels`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from bankaudit.functions.times import EPOCH, HOUR, day_of, elapsed, floor_time, moment
 from bankaudit.models.scorecard import Trait
 from bankaudit.operators.bitmaps import look_up_labels
-from bankaudit.operators.frames import once, spread
+from bankaudit.operators.frames import ENTRIES_PER_TASK, once
 from bankaudit.operators.joins import join_parent, look_up
 from bankaudit.schema import (
     ACCOUNT,
@@ -31,7 +34,15 @@ from bankaudit.schema import (
     PAYMENT,
     Tables,
 )
-from bankaudit.sources.scratch import materialize
+from bankaudit.session import settings
+from bankaudit.sources.buckets import BucketedTable
+from bankaudit.sources.scratch import materialize, scratch_folder
+
+BUSY_ACCOUNT = ENTRIES_PER_TASK // 10
+"""An account with more payments than this is spread over the buckets by its hours."""
+
+# Without this, Spark shuffles a bucketed table again for a join on its bucket key and a further column.
+_KEEP_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _VALID_SCORE = "if(risk_score BETWEEN 0 AND 100, risk_score, NULL)"
 
@@ -71,12 +82,13 @@ _PLACES = {trait.name: (trait, number * _LEVEL_BITS) for number, trait in enumer
 
 
 def payment_traits(tables: Tables, cutoff: datetime = datetime.max) -> DataFrame:
-    """Each payment once, with its `PAYMENT_TRAITS`, as a written table.
+    """Each payment once, with its `PAYMENT_TRAITS`, from a written table.
 
     `past` tells whether it was made before `cutoff`, and is null if it has no date.
     """
     payments = _paced_payments(tables, cutoff)
-    return materialize(_traits_of(payments, _accounts(payments, tables), tables), "payment-traits")
+    rows = _levels_of(payments, _accounts(payments, tables), tables)
+    return _unpacked(rows)
 
 
 def alert_traits(tables: Tables, cutoff: datetime) -> DataFrame:
@@ -90,22 +102,39 @@ def alert_traits(tables: Tables, cutoff: datetime) -> DataFrame:
     )
     named = tables[ALERT.name].select("transaction_id").distinct()
     payments = _paced_payments(tables, cutoff)
-    alerted = join_parent(payments, named, "transaction_id", "left_semi")
-    alerts = join_parent(alerts, _traits_of(alerted, _accounts(payments, tables), tables), "transaction_id")
+    alerted = materialize(join_parent(payments, named, "transaction_id", "left_semi"), "alerted-payments")
+    alerts = join_parent(alerts, _unpacked(_levels_of(alerted, _accounts(payments, tables), tables)), "transaction_id")
     return materialize(alerts.fillna({trait.name: len(trait.conditions) for trait in PAYMENT_TRAITS}), "alert-traits")
 
 
-def _traits_of(payments: DataFrame, accounts: DataFrame, tables: Tables) -> DataFrame:
-    """The look-ups that free the most columns come first."""
-    rows = join_parent(payments, accounts, "account_id").selectExpr(
+def _levels_of(payments: DataFrame, accounts: DataFrame, tables: Tables) -> DataFrame:
+    """The paced payments with all their `levels`, as a written table.
+
+    Only the distinct keys that a home cites travel to their table and back. Merchants are joined directly, and last,
+    when a payment is at its narrowest: an account may pay nearly as many of them as it has payments.
+    """
+
+    def in_place(rows: DataFrame, key: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        cited = payments.select("home", key).dropna().distinct()
+        return rows.join(describe(cited), [key, "home"], "left")
+
+    rows = in_place(payments, "account_id", lambda cited: join_parent(cited, accounts, "account_id")).selectExpr(
         "*", "double(amount) / usual_amount AS times_usual_amount", "pace / usual_pace AS times_usual_pace"
     )
     rows = _with_levels(rows, "amount", "times_usual_amount", "times_usual_pace", "account_status")
-    rows = _with_levels(_with_device(rows, tables), "device_status", "device_owner")
+    rows = in_place(rows, "device_id", lambda cited: _with_device(cited, tables))
+    rows = _with_levels(rows, "device_status", "device_owner")
+    rows = in_place(rows, "auth_log_id", lambda cited: _with_log(cited, tables))
+    rows = _with_levels(rows, "auth_type", "auth_status").select("transaction_id", "merchant_id", "past", "levels")
     rows = _with_levels(look_up(rows, tables, MERCHANT, "category", "risk_score"), "merchant_category", "merchant_risk")
-    rows = _with_levels(_with_log(rows, tables), "auth_type", "auth_status")
+    with settings(payments.sparkSession, _KEEP_BUCKETS):
+        return materialize(rows.select("transaction_id", "past", "levels"), "payment-levels")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """Replace `levels` by a column for each payment trait."""
     unpacked = (f"int((levels >> {place}) & {2**_LEVEL_BITS - 1}) AS {name}" for name, (_, place) in _PLACES.items())
-    return rows.selectExpr("transaction_id", "past", *unpacked)
+    return rows.selectExpr("*", *unpacked).drop("levels")
 
 
 def _with_levels(rows: DataFrame, *traits: str) -> DataFrame:
@@ -126,28 +155,36 @@ def _with_device(rows: DataFrame, tables: Tables) -> DataFrame:
 def _paced_payments(tables: Tables, cutoff: datetime) -> DataFrame:
     """Each payment once, with `pace`, the number of its account's payments in that hour. The first one `opens_hour`.
 
-    Repeats share their account and hour, so one shuffle both removes them and counts the rest. A busy account is
-    spread by its hours, and payments without an account or a date by their ids.
+    The table is bucketed by `home`, which is the payment's account. A busy account is spread by its hours and its
+    undated payments by their ids, as are payments without an account. Repeats share their home, and so does an
+    account's hour, so one shuffle removes the repeats, counts the rest and fills the buckets.
     """
-    kept = ["transaction_id", "account_id", "merchant_id", "device_id", "auth_log_id", "amount", "levels"]
-    group = ["account_id", "hour", "apart"]
-    rows = tables[PAYMENT.name].withColumn("levels", F.lit(0))
-    rows = _with_levels(rows, "hour_of_day", "transaction_type", "payment_status").select(
-        *kept,
-        "transaction_date",
-        elapsed(moment(EPOCH), floor_time("transaction_date", HOUR), HOUR).alias("hour"),
-        F.expr("if(account_id IS NULL OR transaction_date IS NULL, xxhash64(transaction_id), NULL) AS apart"),
-    )
-    by_time = Window.partitionBy(*group).orderBy("transaction_date")
+    rows = tables[PAYMENT.name]
+    spark = rows.sparkSession
+    buckets = max(ceil(rows.count() / ENTRIES_PER_TASK), spark.sparkContext.defaultParallelism)
+    busy = rows.groupBy("account_id").agg((F.count("*") > BUSY_ACCOUNT).alias("busy")).where("busy")
+    # This list has at most one id for every `BUSY_ACCOUNT` payments.
+    rows = rows.join(F.broadcast(materialize(busy, "busy-accounts")), "account_id", "left")
+    hour = elapsed(moment(EPOCH), floor_time("transaction_date", HOUR), HOUR)
+    apart = F.expr("if(account_id IS NULL OR transaction_date IS NULL, xxhash64(transaction_id), NULL)")
+    home = F.when(F.expr("busy OR account_id IS NULL"), F.xxhash64("account_id", hour, apart))
+    rows = rows.withColumns({"home": F.coalesce(home, "account_id"), "levels": F.lit(0)})
+
+    kept = ["transaction_id", "home", "account_id", "merchant_id", "device_id", "auth_log_id", "amount", "levels"]
+    rows = _with_levels(rows, "hour_of_day", "transaction_type", "payment_status").select(*kept, "transaction_date")
+    rows = rows.repartition(buckets, "home").distinct().withColumns({"hour": hour, "apart": apart})
+    by_time = Window.partitionBy("home", "account_id", "hour", "apart").orderBy("transaction_date")
     in_hour = F.count("*").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rows = spread(rows, group, rows.count()).distinct()
     paced = rows.select(
         *kept,
         (F.col("transaction_date") < moment(cutoff)).alias("past"),
         F.when(F.isnull("apart"), in_hour).otherwise(1).alias("pace"),
         (F.row_number().over(by_time) == 1).alias("opens_hour"),
     )
-    return materialize(paced, "paced-payments")
+    path = f"{scratch_folder(spark, 'paced-payments')}/rows"
+    stored = BucketedTable(spark, path, ", ".join(map(" ".join, paced.dtypes)), ["home"], buckets)
+    stored.write(paced)
+    return stored.read()
 
 
 def _accounts(payments: DataFrame, tables: Tables) -> DataFrame:
@@ -158,4 +195,4 @@ def _accounts(payments: DataFrame, tables: Tables) -> DataFrame:
         F.expr(f"exp(try_divide({log_amounts}, count_if(past AND amount > 0)) / 1000) AS usual_amount"),
         F.expr("coalesce(try_divide(count_if(past), count_if(past AND opens_hour)), 1) AS usual_pace"),
     )
-    return materialize(look_up(habits, tables, ACCOUNT, "customer_id", account_status="status"), "accounts")
+    return look_up(habits, tables, ACCOUNT, "customer_id", account_status="status")

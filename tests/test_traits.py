@@ -7,6 +7,7 @@ import pytest
 
 from bankaudit.models import queries
 from bankaudit.models.traits import PAYMENT_TRAITS, payment_traits
+from bankaudit.sources.parquet import ParquetTables
 from tests.support import NOON, bank, row, stages_of, values, write_bank
 
 PAYMENTS = 20_000
@@ -40,6 +41,11 @@ def bytes_per_payment(spark, query, folder):
     return sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) / PAYMENTS
 
 
+def shuffles_of_all_payments(spark, query, folder):
+    stages = stages_of(spark, lambda: query(spark, folder).collect())
+    return sum(stage.shuffleWriteRecords() >= PAYMENTS for stage in stages)
+
+
 def test_pace_counts_repeats_once_and_an_hour_that_the_cutoff_divides(spark):
     def at(key, minutes, **others):
         return row(key, transaction_date=NOON + timedelta(minutes=minutes), **others)
@@ -57,6 +63,13 @@ def test_pace_counts_repeats_once_and_an_hour_that_the_cutoff_divides(spark):
     ]
 
 
+def test_spreading_busy_accounts_changes_no_trait(spark, spread_out, awkward_dir, monkeypatch):
+    tables, cutoff = ParquetTables(spark, awkward_dir), NOON - timedelta(minutes=30)
+    together = values(payment_traits(tables, cutoff))
+    monkeypatch.setattr("bankaudit.models.traits.BUSY_ACCOUNT", 2)
+    assert values(payment_traits(tables, cutoff)) == together != []
+
+
 def test_anomaly_scores_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
     assert bytes_per_payment(spark, queries.payment_anomaly_scores, busy_dir) < 230
 
@@ -67,3 +80,7 @@ def test_fraud_scores_move_few_bytes_without_broadcasts(spark, spread_out, busy_
 
 def test_fraud_reasons_move_few_bytes_without_broadcasts(spark, spread_out, busy_dir):
     assert bytes_per_payment(spark, queries.explain_fraud_scores, busy_dir) < 260
+
+
+def test_fraud_reasons_shuffle_all_payments_only_by_account_and_merchant(spark, spread_out, busy_dir):
+    assert shuffles_of_all_payments(spark, queries.explain_fraud_scores, busy_dir) == 2
