@@ -14,11 +14,11 @@ from bankaudit.functions.logic import holds
 from bankaudit.functions.times import moment
 from bankaudit.models.scorecard import Scorecard, level_counts, per_level
 from bankaudit.models.traits import ALERT_TRAITS, PAYMENT_TRAITS, alert_traits, payment_traits
-from bankaudit.operators.bitmaps import flag_member
 from bankaudit.operators.ordered import is_among_highest
 from bankaudit.schema import Tables
 from bankaudit.sources import files
 from bankaudit.sources.parquet import save, table_path
+from bankaudit.sources.scratch import materialize
 
 
 def fraud_scores(tables: Tables, cutoff: datetime, model_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def anomaly_scores(tables: Tables, flag_one_in: int = 100) -> DataFrame:
 
 def _train(tables: Tables, cutoff: datetime, model_dir: str, reuse: bool = False) -> tuple[Scorecard, DataFrame]:
     """The payment scorecard as it was saved, and the labelled payments from `cutoff` on."""
-    confirmed = confirmed_fraud(tables, "transaction_id")
-    payments = flag_member(payment_traits(tables, cutoff), confirmed, "transaction_id", "is_fraud")
+    confirmed = materialize(confirmed_fraud(tables, "transaction_id"), "confirmed")
+    payments = payment_traits(tables, cutoff, is_fraud=confirmed)
     earlier = F.col("past")
     spark, path = payments.sparkSession, table_path(model_dir, "fraud_scorecard")
     if not (reuse and files.exists(spark, f"{path}/_SUCCESS")):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bankaudit.functions.times import EPOCH, HOUR, day_of, elapsed, floor_time, moment
 from bankaudit.models.scorecard import Trait
-from bankaudit.operators.bitmaps import look_up_labels
+from bankaudit.operators.bitmaps import flag_member, look_up_labels
 from bankaudit.operators.frames import ENTRIES_PER_TASK, once
 from bankaudit.operators.joins import join_parent, look_up
 from bankaudit.schema import (
@@ -81,13 +81,16 @@ _LEVEL_BITS = max(len(trait.conditions) for trait in PAYMENT_TRAITS).bit_length(
 _PLACES = {trait.name: (trait, number * _LEVEL_BITS) for number, trait in enumerate(PAYMENT_TRAITS)}
 
 
-def payment_traits(tables: Tables, cutoff: datetime = datetime.max) -> DataFrame:
+def payment_traits(tables: Tables, cutoff: datetime = datetime.max, **flags: DataFrame) -> DataFrame:
     """Each payment once, with its `PAYMENT_TRAITS`, from a written table.
 
-    `past` tells whether it was made before `cutoff`, and is null if it has no date.
+    `past` tells whether it was made before `cutoff`, and is null if it has no date. Each of `flags` adds a column
+    that tells whether those rows name the payment.
     """
     payments = _paced_payments(tables, cutoff)
     rows = _levels_of(payments, _accounts(payments, tables), tables)
+    for flag, members in flags.items():
+        rows = flag_member(rows, members, "transaction_id", flag)
     return _unpacked(rows)
 
 

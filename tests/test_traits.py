@@ -84,3 +84,9 @@ def test_fraud_reasons_move_few_bytes_without_broadcasts(spark, spread_out, busy
 
 def test_fraud_reasons_shuffle_all_payments_only_by_account_and_merchant(spark, spread_out, busy_dir):
     assert shuffles_of_all_payments(spark, queries.explain_fraud_scores, busy_dir) == 2
+
+
+def test_fraud_scores_label_payments_before_their_levels_are_unpacked(spark, spread_out, busy_dir):
+    scored = queries.fraud_payment_scores(spark, busy_dir)
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, scored.collect))
+    assert shuffled / scored.count() < 25
